@@ -1,0 +1,28 @@
+"""Turn SQL formulas into columns.
+
+Formulas are text because a whole formula then reaches the JVM in one call, where a tree of
+``Column`` objects takes several calls per node.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def identifier(name: str) -> str:
+    """``name`` quoted as a column name, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(text: str) -> str:
+    """``text`` as a string literal that is safe from escapes and variable substitution."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
+def named(**formulas: str) -> list[Column]:
+    """One column per formula, for ``select``, ``groupBy`` or ``agg``."""
+    return [F.expr(f"{formula} AS {identifier(name)}") for name, formula in formulas.items()]
+
+
+def derive(df: DataFrame, /, **formulas: str) -> DataFrame:
+    """``df`` with one column added or replaced per formula."""
+    return df.withColumns({name: F.expr(formula) for name, formula in formulas.items()})

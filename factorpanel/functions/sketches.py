@@ -1,0 +1,9 @@
+"""Mergeable estimates of distinct counts."""
+
+# 2**14 registers give a standard error of 0.8%, so a miss of 5% is six standard errors.
+REGISTER_BITS = 14
+
+
+def distinct_sketch(value: str) -> str:
+    """An aggregate: a HyperLogLog sketch of ``value``, hashed so that empty text counts too."""
+    return f"hll_sketch_agg(xxhash64({value}), {REGISTER_BITS})"
