@@ -1,18 +1,15 @@
-"""Checks on the collected data: what changed, what disagrees, and what must be fetched again."""
+"""Checks on the collected data: what disagrees, what is common, and what must be fetched again."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from factorpanel.functions.expressions import derive, named
-from factorpanel.functions.numbers import finite, is_finite
-from factorpanel.functions.sketches import distinct_sketch
-from factorpanel.operators.keyed import union_all
-from factorpanel.operators.metrics import PANEL_KEY, ratio_columns, statement_columns
-from factorpanel.operators.universe import FIELD_POSITIONS
-from factorpanel.runtime import materialize
-from factorpanel.sources.listings import FETCH
-from factorpanel.sources.tables import DOWNLOAD
+from factorpanel.functions.aggregates import distinct_sketch
+from factorpanel.functions.numbers import is_finite
+from factorpanel.operators.keyed import attach, union_all
+from factorpanel.operators.metrics import wide_metrics
+from factorpanel.sources.tables import DOWNLOAD, PANEL_KEY
 
 # Figures that both sources report: the ratio key, in millions, and the statement key.
 SHARED_MEASURES = {
@@ -23,73 +20,50 @@ SHARED_MEASURES = {
 MILLION = 1_000_000
 
 
-def reporting_currencies(units: DataFrame, ratio_facts: DataFrame) -> DataFrame:
-    """Each currency that a company has reported in, how often and when, and whether it has more."""
-    downloads = union_all(
-        table.selectExpr(*DOWNLOAD, "currency", f"'{feed}' AS feed")
-        for feed, table in {"statements": units, "ratios": ratio_facts}.items()
-    )
-    return (
-        downloads.distinct()
-        .groupBy("ticker", "currency")
-        .agg(
-            *named(
-                statement_downloads="count_if(feed = 'statements')",
-                ratio_downloads="count_if(feed = 'ratios')",
-                first_seen="date(min(fetched_at))",
-                last_seen="date(max(fetched_at))",
-            )
-        )
-        .transform(derive, mixed="count(*) OVER (PARTITION BY ticker) > 1")
+def _downloads_by_feed(ratio_facts: DataFrame, units: DataFrame) -> DataFrame:
+    return union_all(
+        table.select(*DOWNLOAD, "currency", F.lit(feed).alias("feed"))
+        for feed, table in {"ratios": ratio_facts, "statements": units}.items()
     )
 
 
-def revision_history(ratio_facts: DataFrame) -> DataFrame:
-    """Every version of every ratio figure, valid from one fetch until the next that changes it.
-
-    The windows are per figure, so a company that is fetched very often is still spread over
-    all its labels and periods.
-    """
-    figure = ["ticker", "section_no", "row_label", "period_end"]
-    by_fetch = f"OVER (PARTITION BY {', '.join(figure)} ORDER BY fetched_at)"
-    sightings = ratio_facts.groupBy(*figure, "fetched_at").agg(
-        *named(amount=f"min_by({finite('amount')}, row_no)")
-    )
-    opens = f"row_number() {by_fetch} = 1 OR amount IS DISTINCT FROM lag(amount) {by_fetch}"
+def reporting_currencies(ratio_facts: DataFrame, units: DataFrame) -> DataFrame:
+    """Each currency that a company has reported in, how often and when, and whether it has more."""
     return (
-        derive(sightings, opens_version=opens)
-        .where("opens_version")
-        .selectExpr(
-            *figure,
-            f"row_number() {by_fetch} AS version_no",
-            "amount",
-            "fetched_at AS valid_from",
-            f"lead(fetched_at) {by_fetch} AS valid_to",
+        _downloads_by_feed(ratio_facts, units)
+        .distinct()
+        .groupBy("ticker", "currency")
+        .agg(
+            F.count_if(F.col("feed") == "statements").alias("statement_downloads"),
+            F.count_if(F.col("feed") == "ratios").alias("ratio_downloads"),
+            F.min("fetched_at").cast("date").alias("first_seen"),
+            F.max("fetched_at").cast("date").alias("last_seen"),
         )
+        .withColumn("mixed", F.count("*").over(Window.partitionBy("ticker")) > 1)
     )
 
 
-def reconcile_sources(
-    ratio_facts: DataFrame, statement_facts: DataFrame, units: DataFrame
-) -> DataFrame:
+def reconcile_sources(ratio_lines: DataFrame, statement_lines: DataFrame) -> DataFrame:
     """Compare :data:`SHARED_MEASURES` for the company-years that both sources have.
 
     They agree within a million, to which ratios are given, or within one percent.
     """
-    ratio_keys = {f"ratio_{name}": keys[0] for name, keys in SHARED_MEASURES.items()}
-    statement_keys = {f"statement_{name}": keys[1] for name, keys in SHARED_MEASURES.items()}
-    both = ratio_columns(ratio_facts, ratio_keys).join(
-        statement_columns(statement_facts, units, statement_keys), PANEL_KEY
+    ratio_keys, statement_keys = zip(*SHARED_MEASURES.values())
+    both = wide_metrics(ratio_lines, {key: key for key in ratio_keys}).join(
+        wide_metrics(statement_lines, {key: key for key in statement_keys}), PANEL_KEY
     )
-    pairs = ", ".join(f"'{m}', ratio_{m} * {MILLION}, statement_{m}" for m in SHARED_MEASURES)
-    gap = "abs(ratio_amount - statement_amount)"
-    status = f"""CASE WHEN {gap} IS NULL THEN 'missing'
-                      WHEN {gap} <= {MILLION} OR 100 * {gap} <= abs(statement_amount) THEN 'agrees'
-                      ELSE 'differs' END"""
-    return both.selectExpr(
-        *PANEL_KEY,
-        f"stack({len(SHARED_MEASURES)}, {pairs}) AS (measure, ratio_amount, statement_amount)",
-    ).transform(derive, status=status)
+    pairs = [
+        F.struct(
+            F.lit(measure).alias("measure"),
+            (F.col(ratio_key) * MILLION).alias("ratio_amount"),
+            F.col(statement_key).alias("statement_amount"),
+        )
+        for measure, (ratio_key, statement_key) in SHARED_MEASURES.items()
+    ]
+    gap = F.abs(F.col("ratio_amount") - F.col("statement_amount"))
+    agrees = (gap <= MILLION) | (100 * gap <= F.abs("statement_amount"))
+    status = F.when(gap.isNull(), "missing").when(agrees, "agrees").otherwise("differs")
+    return both.select(*PANEL_KEY, F.inline(F.array(*pairs))).withColumn("status", status)
 
 
 def overdue_feeds(
@@ -101,60 +75,25 @@ def overdue_feeds(
     prices_since: date,
 ) -> DataFrame:
     """For each listed company, the feeds that are absent or older than their ``since`` date."""
-    fetched = [
-        table.groupBy("ticker").agg(*named(**{feed: "date(max(fetched_at))"}))
-        for feed, table in {"ratios": ratio_facts, "statements": units}.items()
-    ]
-    traded = prices.where(is_finite("adj_close")).groupBy("symbol").agg(*named(day="max(trade_date)"))
-    companies = pairs.join(traded, "symbol", "left").groupBy("ticker").agg(*named(prices="max(day)"))
-    for feed in fetched:
-        companies = companies.join(feed, "ticker", "left")
-    return (
-        companies.unpivot("ticker", ["ratios", "statements", "prices"], "feed", "last_date")
-        .where(
-            f"""last_date IS NULL OR
-                last_date < if(feed = 'prices', DATE'{prices_since}', DATE'{fundamentals_since}')"""
-        )
-        .selectExpr(
-            "ticker", "feed", "if(last_date IS NULL, 'absent', 'stale') AS reason", "last_date"
-        )
-    )
-
-
-def _fetch_succession(fetches: DataFrame) -> DataFrame:
-    """``url, previous_at, fetched_at`` for each two consecutive fetches of a list.
-
-    Fetches are chained within each day and the days to one another, so that no window holds
-    every fetch of a much-polled list.
-    """
-    dated = derive(fetches.select(*FETCH), day="date(fetched_at)")
-    within_days = dated.selectExpr(
-        *FETCH, "lag(fetched_at) OVER (PARTITION BY url, day ORDER BY fetched_at) AS previous_at"
-    )
-    across_days = (
-        dated.groupBy("url", "day")
-        .agg(*named(fetched_at="min(fetched_at)", last_at="max(fetched_at)"))
-        .selectExpr(*FETCH, "lag(last_at) OVER (PARTITION BY url ORDER BY day) AS previous_at")
-    )
-    return within_days.unionByName(across_days).where("previous_at IS NOT NULL")
-
-
-def membership_changes(page_lists: DataFrame) -> DataFrame:
-    """The securities added to and removed from each list between its successful fetches."""
-    ids = f"transform(lines, fields -> get(fields, {FIELD_POSITIONS['security_id']}))"
-    fetches = materialize(
-        page_lists.where("lines IS NOT NULL").selectExpr(*FETCH, f"array_compact({ids}) AS members")
+    fetched = (
+        _downloads_by_feed(ratio_facts, units)
+        .groupBy("ticker")
+        .pivot("feed", ["ratios", "statements"])
+        .agg(F.max("fetched_at").cast("date"))
     )
+    closes = prices.where(is_finite("adj_close"))
+    traded = closes.groupBy("symbol").agg(F.max("trade_date").alias("last_trade"))
+    last_date = F.col("last_date")
+    since = F.when(F.col("feed") == "prices", prices_since).otherwise(fundamentals_since)
+    reason = F.when(last_date.isNull(), "absent").when(last_date < since, "stale")
     return (
-        _fetch_succession(fetches)
-        .join(fetches, FETCH)
-        .join(fetches.toDF("url", "previous_at", "before"), ["url", "previous_at"])
-        .selectExpr(
-            "*",
-            """stack(2, 'added', array_except(members, before),
-                        'removed', array_except(before, members)) AS (change, ids)""",
-        )
-        .selectExpr(*FETCH, "explode(ids) AS security_id", "change", "previous_at")
+        attach(pairs, traded, ["symbol"], "left")
+        .groupBy("ticker")
+        .agg(F.max("last_trade").alias("prices"))
+        .join(fetched, "ticker", "left")
+        .unpivot("ticker", ["ratios", "statements", "prices"], "feed", "last_date")
+        .select("ticker", "feed", reason.alias("reason"), "last_date")
+        .where("reason IS NOT NULL")
     )
 
 
@@ -164,10 +103,26 @@ def title_coverage(statement_facts: DataFrame) -> DataFrame:
         statement_facts.where(is_finite("amount"))
         .groupBy("report_type", "title")
         .agg(
-            *named(
-                first_period="min(period_end)",
-                last_period="max(period_end)",
-                tickers=f"hll_sketch_estimate({distinct_sketch('ticker')})",
-            )
+            F.min("period_end").alias("first_period"),
+            F.max("period_end").alias("last_period"),
+            F.hll_sketch_estimate(distinct_sketch("ticker")).alias("tickers"),
+        )
+    )
+
+
+def latest_failures(attempts: DataFrame) -> DataFrame:
+    """The companies and feeds whose last attempt failed, from one row per download.
+
+    An attempt has a ``feed``, and a ``reason`` that is null if it was loaded.
+    """
+    loaded_at = F.when(F.isnull("reason"), F.col("fetched_at"))
+    return (
+        attempts.groupBy("ticker", "feed")
+        .agg(
+            F.max("fetched_at").alias("failed_at"),
+            F.max_by("reason", "fetched_at").alias("reason"),
+            F.count("reason").alias("failures"),
+            F.max(loaded_at).alias("last_good_at"),
         )
+        .where("reason IS NOT NULL")
     )

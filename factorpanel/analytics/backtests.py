@@ -4,87 +4,70 @@ Every function takes a screen that went through
 :func:`factorpanel.operators.screen.with_next_year`.
 """
 
-from itertools import combinations_with_replacement
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from factorpanel.analytics.distributions import FACTOR_YEAR
-from factorpanel.functions.expressions import derive, named
-from factorpanel.functions.numbers import is_finite
+from factorpanel.functions.aggregates import varies
 from factorpanel.operators.ranking import tie_spans, with_middle, with_positions
 from factorpanel.operators.screen import (
     RANKING_KEYS,
     SIGNALS,
     VALUATION_RATIOS,
     factor_values,
-    valued,
+    signal_pattern,
 )
-
-REGRESSION_TERMS = ("p_score", "roic", "log_book_to_market")
-MIN_REGRESSION_CASES = 10
-# Terms whose correlation matrix has a smaller determinant count as linearly dependent.
-COLLINEAR = 1e-12
-
-_TALLY = {"cases": "count(*)", "winners": "sum(outcome)"}
-_ADD_TALLIES = {"cases": "sum(cases)", "winners": "sum(winners)"}
+from factorpanel.runtime import materialize
 
 
-def _varies(value: str) -> str:
-    """Whether a group has different values; a computed variance is seldom exactly zero."""
-    return f"min({value}) < max({value})"
+def _tally() -> list[Column]:
+    return [F.count("*").alias("cases"), F.sum("outcome").alias("winners")]
 
 
 def hit_rates(screen: DataFrame) -> DataFrame:
     """How often each score precedes a winning year, per year and, with a null year, overall."""
-    tallies = (
+    scores_of_year = Window.partitionBy("fiscal_year")
+    base_rate = F.sum("winners").over(scores_of_year) / F.sum("cases").over(scores_of_year)
+    return (
         screen.where("outcome IS NOT NULL")
         .groupingSets([["fiscal_year", "p_score"], ["p_score"]], "fiscal_year", "p_score")
-        .agg(*named(**_TALLY))
-    )
-    in_year = "OVER (PARTITION BY fiscal_year)"
-    return derive(
-        tallies,
-        hit_rate="winners / cases",
-        base_rate=f"sum(winners) {in_year} / sum(cases) {in_year}",
+        .agg(*_tally())
+        .withColumns({"hit_rate": F.col("winners") / F.col("cases"), "base_rate": base_rate})
     )
 
 
+def pattern_tallies(screen: DataFrame) -> DataFrame:
+    """``pattern, cases, winners`` for each of the at most 512 patterns of the nine signals."""
+    cases = screen.where("outcome IS NOT NULL")
+    return cases.groupBy(signal_pattern().alias("pattern")).agg(*_tally())
+
+
 def signal_set_hit_rates(screen: DataFrame, min_percent: int = 1) -> DataFrame:
     """Hit rate and lift of every set of signals that ``min_percent`` of the cases show.
 
-    The cases are first counted by their exact pattern of signals, of which there are at most
-    512. Only those counts are spread over the patterns' subsets.
+    The cases are first counted by their exact pattern of signals. Only those few counts are
+    spread over the patterns' subsets.
     """
-    pattern = " + ".join(f"shiftleft({signal}, {bit})" for bit, signal in enumerate(SIGNALS))
-    digits = ", ".join(f"if(getbit(subset, {n}) = 1, '{n + 1}', '')" for n in range(len(SIGNALS)))
-    sets = (
-        screen.where("outcome IS NOT NULL")
-        .groupBy(*named(pattern=pattern))
-        .agg(*named(**_TALLY))
-        .selectExpr("*", "explode(sequence(0, pattern)) AS subset")
-        .where("subset & pattern = subset")
-        .groupBy("subset")
-        .agg(*named(**_ADD_TALLIES))
-    )
-    # Every case supports the empty set, which sorts first and so supplies the totals.
+    patterns = materialize(pattern_tallies(screen))
+    all_cases = patterns.agg(F.sum("cases")).scalar()
+    base_rate = patterns.agg(F.sum("winners") / F.sum("cases")).scalar()
+    digits = [F.when(F.getbit("subset", F.lit(n)) == 1, str(n + 1)) for n in range(len(SIGNALS))]
     return (
-        sets.selectExpr("sort_array(collect_list(struct(subset, cases, winners))) AS sets")
-        .selectExpr("get(sets, 0) AS total", "inline(sets)")
-        .where(f"subset > 0 AND 100 * cases >= {min_percent} * total.cases")
-        .selectExpr(
-            f"concat({digits}) AS signals",
-            "cases",
-            "winners",
-            "winners / cases AS hit_rate",
-            "try_divide(winners / cases, total.winners / total.cases) AS lift",
-        )
+        patterns.selectExpr("*", "explode(sequence(0, pattern)) AS subset")
+        .where("subset > 0 AND subset & pattern = subset")
+        .groupBy(F.concat_ws("", *digits).alias("signals"))
+        .agg(F.sum("cases").alias("cases"), F.sum("winners").alias("winners"))
+        .where(100 * F.col("cases") >= min_percent * all_cases)
+        .withColumn("hit_rate", F.col("winners") / F.col("cases"))
+        .withColumn("lift", F.try_divide("hit_rate", base_rate))
     )
 
 
 def decile_returns(screen: DataFrame) -> DataFrame:
     """Mean and median forward return of each tenth of the market by each ranking key."""
-    values = derive(factor_values(screen, RANKING_KEYS, "forward_return"), value="-value")
-    deciles = with_positions(values, FACTOR_YEAR, ["value", "ticker"]).selectExpr(
+    values = factor_values(screen, RANKING_KEYS, "forward_return")
+    best_first = values.withColumn("value", -F.col("value"))
+    deciles = with_positions(best_first, FACTOR_YEAR, ["value", "ticker"]).selectExpr(
         *FACTOR_YEAR,
         "int(1 + 10 * (position - 1) div group_size) AS decile",
         "ticker",
@@ -95,12 +78,10 @@ def decile_returns(screen: DataFrame) -> DataFrame:
         with_middle(deciles, group, "forward_return", ["ticker"])
         .groupBy(*group)
         .agg(
-            *named(
-                companies="count(*)",
-                measured="count(forward_return)",
-                mean_return="avg(forward_return)",
-                median_return="avg(middle)",
-            )
+            F.count("*").alias("companies"),
+            F.count("forward_return").alias("measured"),
+            F.avg("forward_return").alias("mean_return"),
+            F.avg("middle").alias("median_return"),
         )
     )
 
@@ -109,68 +90,14 @@ def rank_correlations(screen: DataFrame) -> DataFrame:
     """Spearman's correlation between each factor and the forward return, year by year."""
     factors = (*VALUATION_RATIOS, "p_score", *RANKING_KEYS)
     cases = factor_values(screen.where("forward_return IS NOT NULL"), factors, "forward_return")
-    spans = tie_spans(cases, FACTOR_YEAR, ["ticker"], {"x": "value", "y": "forward_return"})
-    correlation = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
+    sides = {"x": F.col("value"), "y": F.col("forward_return")}
+    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     return (
-        derive(spans, x="(x_first + x_last) / 2", y="(y_first + y_last) / 2")
+        tie_spans(cases, FACTOR_YEAR, ["ticker"], sides)
+        .selectExpr(*FACTOR_YEAR, "(x_first + x_last) / 2 AS x", "(y_first + y_last) / 2 AS y")
         .groupBy(*FACTOR_YEAR)
         .agg(
-            *named(
-                companies="count(*)",
-                rank_correlation=f"if({_varies('x')} AND {_varies('y')}, {correlation}, NULL)",
-            )
+            F.count("*").alias("companies"),
+            F.when(varies("x") & varies("y"), pearson).alias("rank_correlation"),
         )
     )
-
-
-def _determinant(rows: list[list[str]]) -> str:
-    if len(rows) == 1:
-        return rows[0][0]
-    minors = [[row[:n] + row[n + 1 :] for row in rows[1:]] for n in range(len(rows))]
-    terms = [f"{(-1) ** n} * {rows[0][n]} * {_determinant(m)}" for n, m in enumerate(minors)]
-    return f"({' + '.join(terms)})"
-
-
-def return_regressions(screen: DataFrame) -> DataFrame:
-    """Yearly least squares of the log forward return on :data:`REGRESSION_TERMS`.
-
-    One aggregate gives each year's means and covariances, and Cramer's rule solves the normal
-    equations from those, so the cases of a year are never brought together.
-    """
-    cases = (
-        valued(screen)
-        .where(f"book_to_market > 0 AND {is_finite('roic')} AND forward_return IS NOT NULL")
-        .transform(derive, log_book_to_market="ln(book_to_market)", y="ln(next_price / eoy_price)")
-    )
-    terms, variables = REGRESSION_TERMS, (*REGRESSION_TERMS, "y")
-
-    def cov(a: str, b: str) -> str:
-        return "_with_".join(sorted((a, b)))
-
-    def determinant(swapped: str | None = None) -> str:
-        return _determinant([[cov(a, "y" if b == swapped else b) for b in terms] for a in terms])
-
-    pairs = combinations_with_replacement(variables, 2)
-    moments = cases.groupBy("fiscal_year").agg(
-        *named(
-            cases="count(*)",
-            terms_vary=" AND ".join(map(_varies, terms)),
-            y_varies=_varies("y"),
-            **{f"mean_{name}": f"avg({name})" for name in variables},
-            **{cov(a, b): f"covar_pop({a}, {b})" for a, b in pairs},
-        )
-    )
-    independent = f"{determinant()} > {COLLINEAR} * {' * '.join(cov(t, t) for t in terms)}"
-    slopes = derive(
-        moments.where(f"cases >= {MIN_REGRESSION_CASES} AND terms_vary AND {independent}"),
-        **{term: f"{determinant(swapped=term)} / {determinant()}" for term in terms},
-    )
-    explained = " + ".join(f"{term} * {cov(term, 'y')}" for term in terms)
-    fits = derive(
-        slopes,
-        intercept="mean_y" + "".join(f" - {term} * mean_{term}" for term in terms),
-        r_squared=f"if(y_varies, try_divide({explained}, {cov('y', 'y')}), NULL)",
-    )
-    return fits.unpivot(
-        ["fiscal_year", "cases", "r_squared"], ["intercept", *terms], "term", "coefficient"
-    ).select("fiscal_year", "term", "coefficient", "cases", "r_squared")

@@ -1,76 +1,76 @@
 """How valuation measures are spread over the market: cut-offs, z-scores and typical ranges."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from factorpanel.analytics.picks import PEER_GROUP, STRONG_SCORE
-from factorpanel.functions.expressions import derive, named
-from factorpanel.operators.keyed import attach, union_all
-from factorpanel.operators.metrics import PANEL_KEY
-from factorpanel.operators.ranking import with_middle, with_positions
+from factorpanel.functions.numbers import clipped
+from factorpanel.operators.keyed import union_all, with_group_totals
+from factorpanel.operators.ranking import share_of_group, with_middle, with_positions
 from factorpanel.operators.screen import RANKING_KEYS, VALUATION_RATIOS, factor_values
-from factorpanel.runtime import broadcast_if_small, materialize
+from factorpanel.runtime import broadcast_counted, materialize_and_count, stage
+from factorpanel.sources.tables import PANEL_KEY
 
 CORE_FACTORS = ("book_to_market", "ebitda_yield", "eps_yield", "roce")
 FACTOR_YEAR = ["factor", "fiscal_year"]
-PERCENTILES = (1, 10, 20, 30, 40, 50, 60, 70, 80, 90, 99)
+PERCENTILES = [1, 10, 20, 30, 40, 50, 60, 70, 80, 90, 99]
 # A sketched percentile is off by at most one part in this many of the group.
 SKETCH_ACCURACY = 2_000
 
 
 def winsorised_zscores(screen: DataFrame) -> DataFrame:
     """Each factor clipped to its peers' 5th and 95th percentile, then standardised among them."""
-    peers = ["factor", *PEER_GROUP]
-    values = factor_values(screen, CORE_FACTORS, "currency")
-    placed = with_positions(values, peers, ["value", "ticker"])
-    bounds = (
-        placed.where("position IN ((group_size + 19) div 20, (19 * group_size + 19) div 20)")
-        .groupBy(*peers)
-        .agg(*named(low="min(value)", high="max(value)"))
-    )
-    clipped = derive(
-        attach(placed, broadcast_if_small(bounds), peers),
-        clipped="least(greatest(value, low), high)",
+
+    def value_at(twentieths: int) -> Column:
+        return F.max(F.when(F.col("position") == share_of_group(twentieths, 20), F.col("value")))
+
+    peers, low, high = ["factor", *PEER_GROUP], F.col("low"), F.col("high")
+    placed = with_positions(
+        factor_values(screen, CORE_FACTORS, "currency"), peers, ["value", "ticker"]
     )
-    moments = clipped.groupBy(*peers).agg(*named(mean="avg(clipped)", spread="stddev(clipped)"))
-    return attach(clipped, broadcast_if_small(moments), peers).selectExpr(
-        *PANEL_KEY,
-        "factor",
-        "clipped",
-        "if(low < high, try_divide(clipped - mean, spread), NULL) AS z_score",
+    bounded = with_group_totals(placed, peers, value_at(1).alias("low"), value_at(19).alias("high"))
+    described = with_group_totals(
+        bounded.withColumn("clipped", clipped("value", low, high)),
+        peers,
+        F.avg("clipped").alias("mean"),
+        F.stddev_samp("clipped").alias("spread"),
     )
+    z_score = F.when(low < high, F.try_divide(F.col("clipped") - F.col("mean"), "spread"))
+    return described.select(*PANEL_KEY, "factor", "clipped", z_score.alias("z_score"))
 
 
-def sigma_clipped_ranges(screen: DataFrame, deviations: float = 3) -> DataFrame:
+def sigma_clipped_ranges(screen: DataFrame, deviations: float) -> DataFrame:
     """Describe each factor and year after discarding outliers again and again until none is left.
 
     The kept values always form an interval, so all that passes from one scan to the next is a
     row of statistics per unsettled group. The values are written once and never shuffled.
     """
-    values = materialize(factor_values(screen, CORE_FACTORS).select(*FACTOR_YEAR, "value"))
-    statistics = named(
-        kept="count(*)",
-        mean_value="avg(value)",
-        std_dev="stddev_pop(value)",
-        least_value="min(value)",
-        greatest_value="max(value)",
-    )
+    if deviations <= 1:
+        raise ValueError("within one standard deviation or less, every value may be an outlier")
+
+    def is_typical(value: str) -> Column:
+        return F.abs(F.col(value) - F.col("mean_value")) <= deviations * F.col("std_dev")
+
+    statistics = [
+        F.count("*").alias("kept"),
+        F.avg("value").alias("mean_value"),
+        F.stddev_pop("value").alias("std_dev"),
+        F.min("value").alias("least_value"),
+        F.max("value").alias("greatest_value"),
+    ]
+    ends_are_typical = is_typical("least_value") & is_typical("greatest_value")
+    has_outliers = F.expr("least_value < greatest_value") & ~ends_are_typical
+    stays = F.expr("value BETWEEN least_value AND greatest_value") & is_typical("value")
 
-    def is_typical(value: str) -> str:
-        return f"abs({value} - mean_value) <= {deviations} * std_dev"
-
-    is_settled = f"""least_value = greatest_value
-                     OR {is_typical("least_value")} AND {is_typical("greatest_value")}"""
-    groups = derive(values.groupBy(*FACTOR_YEAR).agg(*statistics), total="kept")
-    settled = []
-    while True:
-        groups = broadcast_if_small(groups)
-        settled.append(groups.where(is_settled))
-        unsettled = groups.where(f"NOT ({is_settled})")
-        if unsettled.isEmpty():
-            break
+    values = stage(factor_values(screen, CORE_FACTORS).select(*FACTOR_YEAR, "value"))
+    groups = values.groupBy(*FACTOR_YEAR).agg(F.count("*").alias("total"), *statistics)
+    settled, unsettled = [], True
+    while unsettled:
+        groups, unsettled = materialize_and_count(groups, has_outliers)
+        settled.append(groups.where(~has_outliers))
         groups = (
-            values.join(unsettled, FACTOR_YEAR)
-            .where(f"value BETWEEN least_value AND greatest_value AND {is_typical('value')}")
+            values.join(broadcast_counted(groups.where(has_outliers), unsettled), FACTOR_YEAR)
+            .where(stays)
             .groupBy(*FACTOR_YEAR, "total")
             .agg(*statistics)
         )
@@ -87,13 +87,13 @@ def sigma_clipped_ranges(screen: DataFrame, deviations: float = 3) -> DataFrame:
 
 def percentile_breakpoints(screen: DataFrame) -> DataFrame:
     """Each factor's yearly :data:`PERCENTILES`, from mergeable sketches and without a sort."""
-    fractions = ", ".join(str(pct / 100) for pct in PERCENTILES)
-    sketch = f"percentile_approx(value, array({fractions}), {SKETCH_ACCURACY})"
+    sketch = F.percentile_approx("value", [pct / 100 for pct in PERCENTILES], SKETCH_ACCURACY)
+    by_percentile = F.map_from_arrays(F.lit(PERCENTILES), "breakpoints")
     return (
         factor_values(screen, (*VALUATION_RATIOS, *RANKING_KEYS))
         .groupBy(*FACTOR_YEAR)
-        .agg(*named(companies="count(*)", breakpoints=sketch))
-        .selectExpr("*", f"inline(arrays_zip(array{PERCENTILES}, breakpoints)) AS (pct, breakpoint)")
+        .agg(F.count("*").alias("companies"), sketch.alias("breakpoints"))
+        .select("*", F.explode(by_percentile).alias("pct", "breakpoint"))
         .select(*FACTOR_YEAR, "pct", "companies", "breakpoint")
     )
 
@@ -114,12 +114,10 @@ def summarise_market(screen: DataFrame) -> DataFrame:
         with_middle(rows, group, "ebitda_yield", ["ticker"])
         .groupBy(*group)
         .agg(
-            *named(
-                company_years="count(*)",
-                tickers="count(DISTINCT ticker)",
-                mean_p_score="avg(p_score)",
-                strong_share=f"count_if(p_score >= {STRONG_SCORE}) / count(*)",
-                median_yield="avg(middle)",
-            )
+            F.count("*").alias("company_years"),
+            F.count_distinct("ticker").alias("tickers"),
+            F.avg("p_score").alias("mean_p_score"),
+            (F.count_if(F.col("p_score") >= STRONG_SCORE) / F.count("*")).alias("strong_share"),
+            F.avg("middle").alias("median_yield"),
         )
     )

@@ -1,43 +1,45 @@
 """Earnings yields that respect when the earnings became known."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from factorpanel.functions.expressions import derive, literal, named
-from factorpanel.functions.names import RATIO_SOURCE, metric_key
 from factorpanel.functions.numbers import is_finite
-from factorpanel.operators.keyed import top_rows, union_all
-from factorpanel.operators.metrics import PANEL_KEY, ratio_columns
+from factorpanel.operators.keyed import attach, top_rows, union_all
+from factorpanel.operators.metrics import ratio_key, ratio_lines, wide_metrics
 from factorpanel.operators.panel import RATIO_INPUTS
 from factorpanel.operators.prices import day_prices, month_end_prices
-from factorpanel.sources.tables import DOWNLOAD
+from factorpanel.sources.tables import DOWNLOAD, PANEL_KEY
 
-_EPS = {"eps": RATIO_INPUTS["eps"]}
+
+def _yearly_earnings(ratio_facts: DataFrame) -> DataFrame:
+    return wide_metrics(ratio_lines(ratio_facts), {"eps": RATIO_INPUTS["eps"]})
 
 
 def latest_earnings(ratio_facts: DataFrame) -> DataFrame:
     """``ticker, eps`` for the last year of the ratio panel in which the company has earnings."""
-    known = ratio_columns(ratio_facts, _EPS).where("eps IS NOT NULL")
-    return known.groupBy("ticker").agg(*named(eps="max_by(eps, fiscal_year)"))
+    known = _yearly_earnings(ratio_facts).where("eps IS NOT NULL")
+    return known.groupBy("ticker").agg(F.max_by("eps", "fiscal_year").alias("eps"))
 
 
 def earnings_as_known(ratio_facts: DataFrame) -> DataFrame:
-    """``ticker, known_from, period_end, eps``: the earnings to go by from the day after a fetch.
+    """``ticker, known_from, earnings``: the period and EPS to go by from the day after a fetch.
 
     A download's earnings are those of the last period that had ended when it was fetched. Of
     one day's downloads that have earnings, the last counts.
     """
-    key = metric_key("row_label", RATIO_SOURCE, own_currency="currency")
-    reported = f"if({is_finite('amount')} AND period_end <= date(fetched_at), period_end, NULL)"
+    fetch_day = F.col("fetched_at").cast("date")
+    is_reported = is_finite("amount") & (F.col("period_end") <= fetch_day)
+    earnings = F.struct("period_end", F.col("amount").alias("eps"))
     lines = (
-        ratio_facts.where(f"{key} = {literal(_EPS['eps'])}")
+        ratio_facts.where(ratio_key() == RATIO_INPUTS["eps"])
         .groupBy(*DOWNLOAD, "section_no", "row_no")
-        .agg(*named(period_end=f"max({reported})", eps=f"max_by(amount, {reported})"))
+        .agg(F.max(F.when(is_reported, earnings)).alias("earnings"))
     )
     return (
-        top_rows(lines, DOWNLOAD, "section_no, row_no", 1)
-        .where("eps IS NOT NULL")
-        .groupBy("ticker", *named(known_from="date_add(date(fetched_at), 1)"))
-        .agg(*named(period_end="max_by(period_end, fetched_at)", eps="max_by(eps, fetched_at)"))
+        top_rows(lines, DOWNLOAD, ["section_no", "row_no"], 1)
+        .where("earnings IS NOT NULL")
+        .groupBy("ticker", F.date_add(fetch_day, 1).alias("known_from"))
+        .agg(F.max_by("earnings", "fetched_at").alias("earnings"))
     )
 
 
@@ -45,22 +47,21 @@ def daily_yields(prices: DataFrame, ratio_facts: DataFrame, pairs: DataFrame) ->
     """Each listed pair's daily yield on the earnings fetched before that day.
 
     This is an as-of join. Earnings and prices are put on one timeline per pair, with at most two
-    events a day, and the last earnings are carried forward; no price meets more than one download.
+    events a day, and the last earnings are carried forward; no price meets a second download.
     """
-    reports = earnings_as_known(ratio_facts).selectExpr(
-        "ticker", "known_from AS trade_date", "struct(period_end, eps) AS earnings"
-    )
-    timeline = union_all(
-        [pairs.join(reports, "ticker"), pairs.join(day_prices(prices), "symbol").drop("fetched_at")]
+    reports = earnings_as_known(ratio_facts).withColumnRenamed("known_from", "trade_date")
+    days = day_prices(prices).drop("fetched_at")
+    timeline = union_all([attach(pairs, reports, ["ticker"]), pairs.join(days, "symbol")])
+    so_far = (
+        Window.partitionBy("ticker", "symbol")
+        .orderBy("trade_date", F.asc_nulls_first("price"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    carried = """last(earnings) IGNORE NULLS OVER (
-        PARTITION BY ticker, symbol ORDER BY trade_date, price NULLS FIRST
-        ROWS UNBOUNDED PRECEDING)"""
     return (
-        derive(timeline, earnings=carried)
+        timeline.withColumn("earnings", F.last("earnings", ignorenulls=True).over(so_far))
         .where("price IS NOT NULL AND earnings IS NOT NULL")
         .select("ticker", "symbol", "trade_date", "earnings.*", "price")
-        .transform(derive, eps_yield="try_divide(eps, price)")
+        .withColumn("eps_yield", F.try_divide("eps", "price"))
     )
 
 
@@ -69,15 +70,16 @@ def lookahead_rows(ratio_facts: DataFrame, prices: DataFrame, symbols: DataFrame
 
     ``symbols`` has one row per ticker.
     """
-    year_end = "make_date(fiscal_year, 12, 31)"
-    early = derive(ratio_columns(ratio_facts, _EPS), year_end=year_end).where("period_end > year_end")
     months = month_end_prices(prices).select("symbol", "month_end", "price")
+    at_year_end = months.toDF("symbol", "year_end", "panel_price")
+    at_period_end = months.toDF("symbol", "period_end", "period_end_price")
     return (
-        early.join(symbols, "ticker", "left")
-        .join(months.toDF("symbol", "year_end", "panel_price"), ["symbol", "year_end"], "left")
-        .join(
-            months.toDF("symbol", "period_end", "period_end_price"), ["symbol", "period_end"], "left"
-        )
+        _yearly_earnings(ratio_facts)
+        .withColumn("year_end", F.make_date("fiscal_year", F.lit(12), F.lit(31)))
+        .where("period_end > year_end")
+        .join(symbols, "ticker", "left")
+        .join(at_year_end, ["symbol", "year_end"], "left")
+        .join(at_period_end, ["symbol", "period_end"], "left")
         .selectExpr(
             *PANEL_KEY,
             "period_end",

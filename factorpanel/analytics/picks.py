@@ -1,17 +1,18 @@
 """Choose and rank companies from a screen. Ties are broken by ticker unless they are kept."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from factorpanel.functions.expressions import derive, named
 from factorpanel.functions.numbers import is_finite
 from factorpanel.operators.keyed import attach, top_rows
-from factorpanel.operators.metrics import PANEL_KEY
-from factorpanel.operators.ranking import tie_spans, with_positions
+from factorpanel.operators.ranking import share_of_group, tie_spans, with_positions
 from factorpanel.operators.screen import valued
 from factorpanel.runtime import broadcast_if_small, materialize
+from factorpanel.sources.tables import PANEL_KEY
 
-# The least score of a financially strong company.
+# The least scores of a financially strong company, and of a sound one.
 STRONG_SCORE = 8
+SOUND_SCORE = 7
 
 PEER_GROUP = ["fiscal_year", "currency"]
 
@@ -19,7 +20,7 @@ PEER_GROUP = ["fiscal_year", "currency"]
 def best_by_value_and_quality(screen: DataFrame, count: int) -> DataFrame:
     """Each year's ``count`` rows with the greatest ``value_quality_key``, with their ``place``."""
     ranked = screen.where("value_quality_key IS NOT NULL")
-    return top_rows(ranked, ["fiscal_year"], "value_quality_key DESC, ticker", count)
+    return top_rows(ranked, ["fiscal_year"], [F.desc("value_quality_key"), "ticker"], count)
 
 
 def leaders_by_quality(screen: DataFrame, places: int) -> DataFrame:
@@ -28,37 +29,44 @@ def leaders_by_quality(screen: DataFrame, places: int) -> DataFrame:
     Any number of companies may tie, so the places are worked out on the distinct keys.
     """
     rows = materialize(screen.select(*PANEL_KEY, "currency", "p_score", "quality_key"))
-    keys = rows.groupBy(*PEER_GROUP, "quality_key").agg(*named(tied="count(*)"))
-    better = "sum(tied) OVER (PARTITION BY fiscal_year, currency ORDER BY place) - tied"
-    podium = derive(top_rows(keys, PEER_GROUP, "quality_key DESC", places), place=f"{better} + 1")
-    sizes = keys.groupBy(*PEER_GROUP).agg(*named(peers="sum(tied)"))
-    leading = broadcast_if_small(attach(podium.where(f"place <= {places}"), sizes, PEER_GROUP))
-    return attach(rows, leading, [*PEER_GROUP, "quality_key"]).selectExpr(
+    keys = rows.groupBy(*PEER_GROUP, "quality_key").agg(F.count("*").alias("tied"))
+    better = F.sum("tied").over(Window.partitionBy(*PEER_GROUP).orderBy("place")) - F.col("tied")
+    podium = (
+        top_rows(keys, PEER_GROUP, [F.desc("quality_key")], places)
+        .withColumn("place", better + 1)
+        .where(F.col("place") <= places)
+    )
+    sizes = rows.groupBy(*PEER_GROUP).agg(F.count("*").alias("peers"))
+    leading_keys = broadcast_if_small(attach(podium, sizes, PEER_GROUP))
+    return attach(rows, leading_keys, [*PEER_GROUP, "quality_key"]).selectExpr(
         *PANEL_KEY, "currency", "int(place) AS place", "peers", "p_score", "quality_key"
     )
 
 
 def rank_by_yield_and_return(screen: DataFrame) -> DataFrame:
     """Place each year's valued companies by their EBITDA-yield rank plus their ROIC rank."""
-    rows = valued(screen).where(is_finite("roic")).select(*PANEL_KEY, "ebitda_yield", "roic")
-    spans = tie_spans(rows, ["fiscal_year"], ["ticker"], {"yield": "-ebitda_yield", "roic": "-roic"})
-    ranks = spans.select(
+    highest_first = {"yield": -F.col("ebitda_yield"), "roic": -F.col("roic")}
+    rows = valued(screen).where(is_finite("roic"))
+    ranks = tie_spans(rows, ["fiscal_year"], ["ticker"], highest_first).selectExpr(
         *PANEL_KEY,
-        *named(yield_rank="yield_first", roic_rank="roic_first", rank_sum="yield_first + roic_first"),
+        "yield_first AS yield_rank",
+        "roic_first AS roic_rank",
+        "yield_first + roic_first AS rank_sum",
     )
     placed = with_positions(ranks, ["fiscal_year"], ["rank_sum", "ticker"])
-    return placed.selectExpr(*ranks.columns, "position AS place")
+    return placed.withColumnRenamed("position", "place").drop("group_size")
 
 
-def cheap_and_strong(screen: DataFrame) -> DataFrame:
+def cheap_and_strong(screen: DataFrame, least_score: int = STRONG_SCORE) -> DataFrame:
     """Strong companies in the year's highest fifth by ``book_to_market``, ties included."""
     rows = valued(screen).select(*PANEL_KEY, "book_to_market", "p_score")
     placed = with_positions(rows, ["fiscal_year"], ["book_to_market", "ticker"])
-    cutoffs = placed.where("position = (4 * group_size + 4) div 5").selectExpr(
+    cutoffs = placed.where(F.col("position") == share_of_group(4, 5)).selectExpr(
         "fiscal_year", "book_to_market AS cutoff"
     )
     return (
-        placed.join(broadcast_if_small(cutoffs), "fiscal_year")
-        .where(f"book_to_market >= cutoff AND p_score >= {STRONG_SCORE}")
+        placed.where(F.col("p_score") >= least_score)
+        .join(broadcast_if_small(cutoffs), "fiscal_year")
+        .where("book_to_market >= cutoff")
         .select(*PANEL_KEY, "book_to_market", "cutoff", "p_score")
     )

@@ -1,25 +1,28 @@
 """Portfolios built from the screen: what they hold, in what weights, and how they did."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from factorpanel.analytics.picks import PEER_GROUP, best_by_value_and_quality
-from factorpanel.functions.expressions import derive, named
+from factorpanel.functions.aggregates import sorted_structs
 from factorpanel.functions.numbers import positive
-from factorpanel.operators.metrics import PANEL_KEY
-from factorpanel.operators.ranking import kth_least, with_positions, with_running_sums
-from factorpanel.operators.screen import BY_YEAR, valued
-from factorpanel.runtime import broadcast_if_small, collect_small, materialize
+from factorpanel.operators.keyed import with_group_totals
+from factorpanel.operators.ranking import (
+    kth_least,
+    share_of_group,
+    with_positions,
+    with_running_sum,
+)
+from factorpanel.operators.screen import by_year, valued
+from factorpanel.runtime import collect_small, materialize
+from factorpanel.sources.tables import PANEL_KEY
 
 
 def yearly_holdings(screen: DataFrame, count: int) -> DataFrame:
     """Each year's ``count`` best valued companies, from a screen with forward returns."""
-    return best_by_value_and_quality(valued(screen), count).selectExpr(
-        "fiscal_year",
-        "place",
-        "ticker",
-        "value_quality_key",
-        "forward_return",
-        f"lag(fiscal_year) {BY_YEAR} + 1 IS DISTINCT FROM fiscal_year AS is_new",
+    held_before = F.equal_null(F.lag("fiscal_year").over(by_year()) + 1, "fiscal_year")
+    return best_by_value_and_quality(valued(screen), count).select(
+        *PANEL_KEY, "place", "value_quality_key", "forward_return", (~held_before).alias("is_new")
     )
 
 
@@ -29,33 +32,28 @@ def equal_weight_performance(holdings: DataFrame, benchmark_returns: DataFrame)
     A return that is not known counts as 0.
     """
     benchmark = benchmark_returns.selectExpr("year - 1 AS fiscal_year", "benchmark_return")
-    years = (
+    one_row_per_year = (
         holdings.groupBy("fiscal_year")
         .agg(
-            *named(
-                holdings="int(count(*))",
-                new_holdings="int(count_if(is_new))",
-                unpriced="int(count_if(forward_return IS NULL))",
-                portfolio_return="avg(coalesce(forward_return, 0))",
-            )
+            F.count("*").cast("int").alias("holdings"),
+            F.count_if("is_new").cast("int").alias("new_holdings"),
+            F.count_if(F.isnull("forward_return")).cast("int").alias("unpriced"),
+            F.avg(F.zeroifnull("forward_return")).alias("portfolio_return"),
         )
         .join(benchmark, "fiscal_year", "left")
     )
 
-    def compounded(rate: str) -> str:
-        return f"""aggregate(slice(history, 1, year_no + 1), 1D,
-                             (wealth, past) -> wealth * (1 + coalesce(past.{rate}, 0)))"""
+    def compounded(rate: str) -> Column:
+        so_far = F.slice("history", 1, F.col("year_no") + 1)[rate]
+        return F.aggregate(so_far, F.lit(1.0), lambda wealth, r: wealth * (1 + F.zeroifnull(r)))
 
-    # The history has one entry per year.
     return (
-        years.selectExpr("sort_array(collect_list(struct(*))) AS history")
-        .selectExpr("history", "posexplode(history) AS (year_no, year)")
+        one_row_per_year.agg(sorted_structs(*one_row_per_year.columns).alias("history"))
+        .select("history", F.posexplode("history").alias("year_no", "year"))
         .select(
             "year.*",
-            *named(
-                wealth=compounded("portfolio_return"),
-                benchmark_wealth=compounded("benchmark_return"),
-            ),
+            compounded("portfolio_return").alias("wealth"),
+            compounded("benchmark_return").alias("benchmark_wealth"),
         )
     )
 
@@ -67,23 +65,22 @@ def capped_weights(screen: DataFrame, least_score: int, cap: float) -> DataFrame
     above some member sit at the limit: that leaves a known weight for the rest, and so a weight
     per unit of market value. The greatest of these rates is the one that adds up to 1.
     """
-    members = screen.where(f"p_score >= {least_score} AND currency IS NOT NULL").selectExpr(
-        *PANEL_KEY,
-        "currency",
-        f"{positive('shares_basic')} * {positive('eoy_price')} AS market_value",
+    if cap < 1:
+        raise ValueError("weights capped below the equal weight cannot add up to 1")
+    market_value = positive("shares_basic") * positive("eoy_price")
+    members = (
+        screen.where(F.col("p_score") >= least_score)
+        .select(*PANEL_KEY, "currency", market_value.alias("market_value"))
+        .dropna()
     )
-    summed = with_running_sums(
-        members.where("market_value IS NOT NULL"),
-        PEER_GROUP,
-        ["market_value", "ticker"],
-        members="1",
-        value="market_value",
-    ).transform(derive, weight_limit=f"{float(cap)!r}D / members_total")
-    rates = summed.groupBy(*PEER_GROUP).agg(
-        *named(rate="max(try_divide(1 - (members_total - members) * weight_limit, value))")
+    smallest_first = materialize(
+        with_running_sum(members, PEER_GROUP, ["market_value", "ticker"], "market_value")
     )
-    return summed.join(broadcast_if_small(rates), PEER_GROUP).selectExpr(
-        *members.columns, "least(weight_limit, rate * market_value) AS weight"
+    limit = cap / F.col("group_size")
+    weight_left = 1 - (F.col("group_size") - F.col("position")) * limit
+    rate = F.max(F.try_divide(weight_left, "running_sum"))
+    return with_group_totals(smallest_first, PEER_GROUP, rate.alias("rate")).select(
+        *members.columns, F.least(limit, F.col("rate") * F.col("market_value")).alias("weight")
     )
 
 
@@ -95,32 +92,30 @@ def buffered_holdings(screen: DataFrame, one_in: int, buffer: int) -> DataFrame:
     follows from its own places and one cut-off per year. The years are walked in order to find
     those cut-offs, over a table of one row per company that is never joined or shuffled again.
     """
-    keys = valued(screen).selectExpr(*PANEL_KEY, "-value_quality_key AS key")
-    candidates = derive(
-        with_positions(keys, ["fiscal_year"], ["key", "ticker"]),
-        size=f"(group_size + {one_in - 1}) div {one_in}",
-    ).where(f"position <= {buffer} * size")
-    sizes = collect_small(candidates.where("position = 1").select("fiscal_year", "size"), "years")
-    companies = materialize(
-        candidates.groupBy("ticker").agg(
-            *named(places="map_from_entries(collect_list(struct(fiscal_year, position)))")
-        )
+    keys = valued(screen).selectExpr(*PANEL_KEY, "-value_quality_key AS best_first")
+    candidates = (
+        with_positions(keys, ["fiscal_year"], ["best_first", "ticker"])
+        .withColumn("size", share_of_group(1, one_in))
+        .where(F.col("position") <= buffer * F.col("size"))
     )
+    sizes = collect_small(candidates.where("position = 1").select("fiscal_year", "size"), "years")
+    places = F.map_from_entries(sorted_structs("fiscal_year", "position"))
+    companies = materialize(candidates.groupBy("ticker").agg(places.alias("places")))
 
-    held_since: dict[int, str] = {}
+    held_since: dict[int, Column] = {}
     for year, size in sorted(sizes):
-        before, places = held_since.get(year - 1, "NULL"), buffer * size
-        queued = derive(companies, queue_no=f"places[{year}] + if({before} IS NULL, {places}, 0)")
-        cutoff = kth_least(queued, "queue_no", size, below=2 * places + 1)
-        held_since[year] = f"held_since_{len(held_since)}"
-        since = f"if(queue_no <= {cutoff}, coalesce({before}, {year}), NULL)"
-        companies = derive(queued, **{held_since[year]: since})
-
-    runs = ", ".join(f"{year}, {column}" for year, column in held_since.items())
+        before, last_place = held_since.get(year - 1, F.lit(None)), buffer * size
+        queue_no = F.col("places")[year] + F.when(before.isNull(), last_place).otherwise(0)
+        queued = companies.withColumn("queue_no", queue_no)
+        cutoff = kth_least(queued, "queue_no", size, below=2 * last_place + 1)
+        since = F.when(F.col("queue_no") <= cutoff, F.coalesce(before, F.lit(year)))
+        companies = queued.withColumn(f"held_since_{year}", since)
+        held_since[year] = F.col(f"held_since_{year}")
+
+    runs = F.map_from_arrays(F.lit(list(held_since)), F.array(*held_since.values()))
+    holdings = F.explode(runs.cast("map<int, int>")).alias("fiscal_year", "held_since")
     return (
-        companies.selectExpr(
-            "ticker", "places", f"explode(map({runs})::map<int, int>) AS (fiscal_year, held_since)"
-        )
+        companies.select("ticker", "places", holdings)
         .where("held_since IS NOT NULL")
         .selectExpr("fiscal_year", "ticker", "places[fiscal_year] AS place", "held_since")
     )

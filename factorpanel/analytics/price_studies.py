@@ -1,18 +1,19 @@
 """Studies of the price history: other winner flags, risk, data quality and coverage.
 
 Windows over a symbol run on day prices, so the calendar bounds them, the benchmark's included.
+For the same reason the benchmark's own series is small enough to broadcast.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from factorpanel.defaults import BENCHMARK, WINNER_MARGIN
-from factorpanel.functions.expressions import derive, literal, named
-from factorpanel.functions.numbers import finite, growth, is_finite
-from factorpanel.functions.sketches import distinct_sketch
-from factorpanel.operators.prices import day_prices, month_end_prices, winner_flag
+from factorpanel.functions.aggregates import distinct_sketch, varies
+from factorpanel.functions.numbers import finite, flag, growth, is_finite, positive
+from factorpanel.operators.prices import beats_benchmark, day_prices, month_end_prices
 
 TRADING_DAYS_PER_YEAR = 252
 # A daily return may span a weekend and holidays, but not a trading halt.
@@ -21,36 +22,39 @@ MIN_PAIRED_DAYS = 30
 # A move by more than this factor between two closes is taken for an error.
 JUMP_FACTOR = 10
 
-_BY_DAY = "PARTITION BY symbol ORDER BY trade_date"
+
+def _by_day(*within: str) -> WindowSpec:
+    return Window.partitionBy("symbol", *within).orderBy("trade_date")
 
 
 def margin_sweep(
     returns: DataFrame, margin_points: Sequence[int], benchmark: str = BENCHMARK
 ) -> DataFrame:
     """Winners per year and margin, and how many of them had only a carried price."""
-    wins = "annual_return > benchmark_return + margin_points / 100"
+    wins = beats_benchmark("annual_return", F.col("margin_points") / 100)
     return (
-        returns.where(f"symbol <> {literal(benchmark)}")
+        returns.where(F.col("symbol") != benchmark)
         .where("annual_return IS NOT NULL AND benchmark_return IS NOT NULL")
         .withColumn("margin_points", F.explode(F.lit(list(margin_points))))
         .groupBy("year", "margin_points")
         .agg(
-            *named(
-                symbols="count(*)",
-                winners=f"count_if({wins})",
-                carried_winners=f"count_if({wins} AND eoy_price IS NULL)",
-            )
+            F.count("*").alias("symbols"),
+            F.count_if(wins).alias("winners"),
+            F.count_if(wins & F.isnull("eoy_price")).alias("carried_winners"),
         )
-        .transform(derive, winner_share="winners / symbols")
+        .withColumn("winner_share", F.col("winners") / F.col("symbols"))
     )
 
 
 def _twelve_month_returns(prices: DataFrame) -> DataFrame:
-    same_month = "OVER (PARTITION BY symbol, month(month_end) ORDER BY month_end)"
-    year_before = f"year(lag(month_end) {same_month}) + 1 = year(month_end)"
-    earlier = f"if({year_before}, lag(price) {same_month}, NULL)"
+    same_month = Window.partitionBy("symbol", F.month("month_end")).orderBy("month_end")
+    follows = F.year(F.lag("month_end").over(same_month)) + 1 == F.year("month_end")
+    earlier = F.when(follows, F.lag("price").over(same_month))
     return month_end_prices(prices).select(
-        "symbol", "month_end", *named(month_price="price", return_12m=growth("price", earlier))
+        "symbol",
+        "month_end",
+        F.col("price").alias("month_price"),
+        growth("price", earlier).alias("return_12m"),
     )
 
 
@@ -58,79 +62,74 @@ def monthly_flags(
     prices: DataFrame, benchmark: str = BENCHMARK, margin: float = WINNER_MARGIN
 ) -> DataFrame:
     """The twelve-month return and winner flag at every priced month end; nothing is carried."""
-    one_row_per_month = _twelve_month_returns(
-        prices.where(f"symbol = {literal(benchmark)}")
-    ).selectExpr("month_end", "return_12m AS benchmark_return")
-    shares = _twelve_month_returns(prices.where(f"symbol <> {literal(benchmark)}"))
+    is_benchmark = F.col("symbol") == benchmark
+    shares = _twelve_month_returns(prices.where(~is_benchmark))
+    one_row_per_month = _twelve_month_returns(prices.where(is_benchmark)).selectExpr(
+        "month_end", "return_12m AS benchmark_return"
+    )
+    winner = flag(beats_benchmark("return_12m", margin))
     return shares.join(F.broadcast(one_row_per_month), "month_end", "left").select(
-        *shares.columns, "benchmark_return", *named(winner_12m=winner_flag("return_12m", margin))
+        *shares.columns, "benchmark_return", winner.alias("winner_12m")
     )
 
 
 def _daily_moves(prices: DataFrame) -> DataFrame:
-    recent = f"datediff(trade_date, lag(trade_date) OVER ({_BY_DAY})) <= {LONGEST_GAP_DAYS}"
-    peak = "max(price) OVER (PARTITION BY symbol, year(trade_date) ORDER BY trade_date)"
-    return derive(
-        day_prices(prices).where("price > 0"),
-        day_return=f"if({recent}, {growth('price', f'lag(price) OVER ({_BY_DAY})')}, NULL)",
-        drawdown=f"1 - price / {peak}",
+    gap = F.datediff("trade_date", F.lag("trade_date").over(_by_day()))
+    day_return = F.when(gap <= LONGEST_GAP_DAYS, growth("price", F.lag("price").over(_by_day())))
+    return (
+        day_prices(prices)
+        .where("price > 0")
+        .withColumns({"day_return": day_return, "year": F.year("trade_date")})
+        .withColumn("drawdown", 1 - F.col("price") / F.max("price").over(_by_day("year")))
     )
 
 
 def yearly_risk(prices: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     """Volatility, beta and deepest fall for each symbol and year with enough trading days."""
-    one_row_per_day = _daily_moves(prices.where(f"symbol = {literal(benchmark)}")).selectExpr(
-        "trade_date", "day_return AS market"
-    )
-    days = derive(
-        _daily_moves(prices).join(F.broadcast(one_row_per_day), "trade_date", "left"),
-        own="if(market IS NULL, NULL, day_return)",
-        market="if(day_return IS NULL, NULL, market)",
+    one_row_per_day = _daily_moves(prices.where(F.col("symbol") == benchmark)).selectExpr(
+        "trade_date", "day_return AS market_return"
     )
-    beta = "try_divide(covar_pop(own, market), var_pop(market))"
+    own = F.when(F.isnotnull("market_return"), F.col("day_return"))
+    market = F.when(F.isnotnull("day_return"), F.col("market_return"))
+    beta = F.try_divide(F.covar_pop(own, market), F.var_pop(market))
     return (
-        days.groupBy("symbol", *named(year="year(trade_date)"))
+        _daily_moves(prices)
+        .join(F.broadcast(one_row_per_day), "trade_date", "left")
+        .groupBy("symbol", "year")
         .agg(
-            *named(
-                paired_days="int(count(own))",
-                volatility=f"stddev(own) * sqrt({TRADING_DAYS_PER_YEAR})",
-                beta=f"if(min(market) < max(market), {beta}, NULL)",
-                max_drawdown="max(drawdown)",
-            )
+            F.count(own).cast("int").alias("paired_days"),
+            (F.stddev_samp(own) * math.sqrt(TRADING_DAYS_PER_YEAR)).alias("volatility"),
+            F.when(varies(market), beta).alias("beta"),
+            F.max("drawdown").alias("max_drawdown"),
         )
-        .where(f"paired_days >= {MIN_PAIRED_DAYS}")
+        .where(F.col("paired_days") >= MIN_PAIRED_DAYS)
     )
 
 
 def quality_report(prices: DataFrame) -> DataFrame:
     """Per symbol, its raw rows and its priced, empty, revised, impossible and jumping days."""
-    days = (
-        derive(prices, close=finite("adj_close"))
-        .groupBy("symbol", "trade_date")
-        .agg(
-            *named(
-                raw_rows="count(*)",
-                price="max_by(close, if(close IS NULL, NULL, fetched_at))",
-                revised="min(close) < max(close)",
-            )
-        )
+    close = finite("adj_close")
+    days = prices.groupBy("symbol", "trade_date").agg(
+        F.count("*").alias("raw_rows"),
+        F.max_by(close, F.when(close.isNotNull(), F.col("fetched_at"))).alias("price"),
+        varies(close).alias("revised"),
     )
-    previous = f"lag(if(price > 0, price, NULL)) IGNORE NULLS OVER ({_BY_DAY})"
-    jumps = f"price > 0 AND (price > {JUMP_FACTOR} * previous OR previous > {JUMP_FACTOR} * price)"
+    price, previous = positive("price"), F.col("previous")
+    jumps = (price > JUMP_FACTOR * previous) | (previous > JUMP_FACTOR * price)
+    priced_on = F.when(F.isnotnull("price"), F.col("trade_date"))
+    earlier_days = _by_day().rowsBetween(Window.unboundedPreceding, -1)
     return (
-        derive(days, previous=previous, priced_on="if(price IS NULL, NULL, trade_date)")
+        days.withColumn("previous", F.last(price, ignorenulls=True).over(earlier_days))
         .groupBy("symbol")
         .agg(
-            *named(
-                raw_rows="sum(raw_rows)",
-                priced_days="count(price)",
-                empty_days="count_if(price IS NULL)",
-                revised_days="count_if(revised)",
-                nonpositive_days="count_if(price <= 0)",
-                jump_days=f"count_if({jumps})",
-                first_date="min(priced_on)",
-                last_date="max(priced_on)",
-            )
+            F.sum("raw_rows").alias("raw_rows"),
+            F.count("price").alias("priced_days"),
+            F.count_if(F.isnull("price")).alias("empty_days"),
+            F.count_if("revised").alias("revised_days"),
+            F.count_if(F.col("price") <= 0).alias("nonpositive_days"),
+            F.count_if(jumps).alias("jump_days"),
+            F.min(priced_on).alias("first_date"),
+            F.max(priced_on).alias("last_date"),
         )
     )
 
@@ -140,20 +139,19 @@ def priced_symbol_counts(prices: DataFrame) -> DataFrame:
 
     The prices are read once into a sketch per month; a trailing year is a union of twelve.
     """
+    suffix = F.substring_index("symbol", ".", -1)
+    exchange = F.when(F.col("symbol").contains("."), suffix).otherwise("none")
     months = (
         prices.where(is_finite("adj_close"))
-        .select("symbol", *named(month_start="trunc(trade_date, 'month')"))
-        .groupBy(
-            *named(exchange="if(contains(symbol, '.'), substring_index(symbol, '.', -1), 'none')"),
-            "month_start",
-        )
-        .agg(*named(sketch=distinct_sketch("symbol")))
+        .withColumns({"exchange": exchange, "month_start": F.trunc("trade_date", "month")})
+        .groupBy("exchange", "month_start")
+        .agg(distinct_sketch("symbol").alias("sketch"))
     )
-    trailing_year = """OVER (PARTITION BY exchange ORDER BY month_start
-                             RANGE INTERVAL 11 MONTHS PRECEDING)"""
-    return months.selectExpr(
+    month_no = F.year("month_start") * 12 + F.month("month_start")
+    trailing_year = Window.partitionBy("exchange").orderBy(month_no).rangeBetween(-11, 0)
+    return months.select(
         "exchange",
         "month_start",
-        "hll_sketch_estimate(sketch) AS symbols",
-        f"hll_sketch_estimate(hll_union_agg(sketch) {trailing_year}) AS symbols_12m",
+        F.hll_sketch_estimate("sketch").alias("symbols"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(trailing_year)).alias("symbols_12m"),
     )

@@ -1,101 +1,118 @@
 """How strength scores develop over the years, and how far they rest on real figures."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from factorpanel.functions.expressions import derive, named
 from factorpanel.functions.numbers import finite
-from factorpanel.operators.metrics import PANEL_KEY
-from factorpanel.operators.screen import BY_YEAR, INPUTS, SIGNALS, with_score
+from factorpanel.operators.screen import INPUTS, by_year, signal_tests, with_score
+from factorpanel.sources.tables import PANEL_KEY
 
 # A change of this many points from one row to the next raises an alert.
 ALERT_POINTS = 3
 
 
-def transitions(panel: DataFrame) -> DataFrame:
-    """How often each score leads to each other in the next year.
+def _with_previous_score(panel: DataFrame) -> DataFrame:
+    """Add ``p_score``, ``previous_score`` and whether the two are ``comparable``.
 
-    A company's first score is incomplete, so no move starts there.
+    They are not if the previous score is a company's first, which is incomplete.
     """
-    moves = derive(
-        with_score(panel),
-        from_score=f"lag(p_score) {BY_YEAR}",
-        counts=f"lag(fiscal_year) {BY_YEAR} + 1 = fiscal_year AND row_number() {BY_YEAR} > 2",
+    history = by_year()
+    return with_score(panel).withColumns(
+        {
+            "previous_score": F.lag("p_score").over(history),
+            "comparable": F.row_number().over(history) > 2,
+        }
     )
+
+
+def transitions(panel: DataFrame) -> DataFrame:
+    """How often each score leads to each other in the next year."""
+    consecutive = F.lag("fiscal_year").over(by_year()) + 1 == F.col("fiscal_year")
+    moves_from_score = F.sum("moves").over(Window.partitionBy("from_score"))
     return (
-        moves.where("counts")
-        .groupBy("from_score", *named(to_score="p_score"))
-        .agg(*named(moves="count(*)"))
-        .transform(derive, share="moves / sum(moves) OVER (PARTITION BY from_score)")
+        _with_previous_score(panel)
+        .withColumn("consecutive", consecutive)
+        .where("comparable AND consecutive")
+        .groupBy(F.col("previous_score").alias("from_score"), F.col("p_score").alias("to_score"))
+        .agg(F.count("*").alias("moves"))
+        .withColumn("share", F.col("moves") / moves_from_score)
     )
 
 
 def streaks(panel: DataFrame, least_score: int) -> DataFrame:
     """Runs of two or more consecutive years in which a company scores at least ``least_score``."""
-    strong = with_score(panel).where(f"p_score >= {least_score}")
-    runs = (
-        derive(strong, run=f"bigint(fiscal_year) - row_number() {BY_YEAR}")
+    # Within a run the year and the row number rise together, so their difference names the run.
+    run = F.col("fiscal_year").cast("bigint") - F.row_number().over(by_year())
+    final_year = panel.agg(F.max("fiscal_year")).scalar()
+    return (
+        with_score(panel)
+        .where(F.col("p_score") >= least_score)
+        .withColumn("run", run)
         .groupBy("ticker", "run")
         .agg(
-            *named(
-                first_year="min(fiscal_year)",
-                last_year="max(fiscal_year)",
-                streak_years="int(count(*))",
-                mean_p_score="avg(p_score)",
-            )
+            F.min("fiscal_year").alias("first_year"),
+            F.max("fiscal_year").alias("last_year"),
+            F.count("*").cast("int").alias("streak_years"),
+            F.avg("p_score").alias("mean_p_score"),
         )
         .where("streak_years >= 2")
+        .withColumn("ongoing", F.col("last_year") == final_year)
+        .drop("run")
     )
-    final_year = panel.selectExpr("max(fiscal_year)").scalar()
-    return runs.withColumn("ongoing", runs["last_year"] == final_year).drop("run")
 
 
 def latest_scores(panel: DataFrame) -> DataFrame:
-    """Each company's latest and preceding score, with an ``alert`` on a sharp change.
-
-    A company with under three years gets no alert, since its first score is incomplete.
-    """
-    history = derive(
-        with_score(panel),
-        previous_score=f"lag(p_score) {BY_YEAR}",
-        years=f"row_number() {BY_YEAR}",
-        is_latest=f"lead(fiscal_year) {BY_YEAR} IS NULL",
-    )
-    alert = f"""CASE WHEN years < 3 THEN 'none'
-                     WHEN p_score - previous_score >= {ALERT_POINTS} THEN 'upgrade'
-                     WHEN previous_score - p_score >= {ALERT_POINTS} THEN 'downgrade'
-                     ELSE 'none' END"""
-    return history.where("is_latest").select(
-        *PANEL_KEY, "p_score", "previous_score", *named(alert=alert)
+    """Each company's latest and preceding score, with an ``alert`` on a sharp change."""
+    change = F.when(F.col("comparable"), F.col("p_score") - F.col("previous_score"))
+    alert = F.when(change >= ALERT_POINTS, "upgrade").when(change <= -ALERT_POINTS, "downgrade")
+    return (
+        _with_previous_score(panel)
+        .withColumn("next_year", F.lead("fiscal_year").over(by_year()))
+        .where("next_year IS NULL")
+        .select(*PANEL_KEY, "p_score", "previous_score", alert.otherwise("none").alias("alert"))
     )
 
 
 def input_profile(panel: DataFrame) -> DataFrame:
     """Per year and screen input, how many values are missing, zero or negative, and their range."""
-    values = panel.unpivot("fiscal_year", list(INPUTS), "input_name", "value")
+    value = finite("value")
     return (
-        derive(values, value=finite("value"))
+        panel.unpivot("fiscal_year", list(INPUTS), "input_name", "value")
         .groupBy("fiscal_year", "input_name")
         .agg(
-            *named(
-                companies="count(*)",
-                missing="count_if(value IS NULL)",
-                zeros="count_if(value = 0)",
-                negatives="count_if(value < 0)",
-                least_value="min(value)",
-                greatest_value="max(value)",
-            )
+            F.count("*").alias("companies"),
+            F.count_if(value.isNull()).alias("missing"),
+            F.count_if(value == 0).alias("zeros"),
+            F.count_if(value < 0).alias("negatives"),
+            F.min(value).alias("least_value"),
+            F.max(value).alias("greatest_value"),
         )
     )
 
 
 def supported_scores(panel: DataFrame) -> DataFrame:
     """Split each score into points won on known values and points that zero-filling gave."""
-    known = {name: finite(name) for name in INPUTS}
-    verdicts = [f" {test.comparison} ".join(test.sides(known)) for test in SIGNALS.values()]
-    tested = derive(with_score(panel), verdicts=f"array({', '.join(verdicts)})")
-    return tested.selectExpr(
-        *PANEL_KEY,
-        "p_score",
-        "size(array_compact(verdicts)) AS testable_signals",
-        "size(filter(verdicts, passed -> passed)) AS supported_score",
-    ).transform(derive, unsupported_points="p_score - supported_score")
+    verdicts = F.array(*signal_tests(value_of=finite).values())
+    return (
+        with_score(panel)
+        .withColumn("verdicts", verdicts)
+        .select(
+            *PANEL_KEY,
+            "p_score",
+            F.size(F.array_compact("verdicts")).alias("testable_signals"),
+            F.size(F.filter("verdicts", lambda passed: passed)).alias("supported_score"),
+        )
+        .withColumn("unsupported_points", F.col("p_score") - F.col("supported_score"))
+    )
+
+
+def score_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The score and ranking key of each row of two screens, and whether it came, went or stayed."""
+    old = before.selectExpr(*PANEL_KEY, "p_score AS old_p_score", "value_quality_key AS old_key")
+    new = after.selectExpr(*PANEL_KEY, "p_score AS new_p_score", "value_quality_key AS new_key")
+    status = F.when(F.isnull("old_p_score"), "added").when(F.isnull("new_p_score"), "removed")
+    return (
+        old.join(new, PANEL_KEY, "full")
+        .withColumn("status", status.otherwise("kept"))
+        .select(*PANEL_KEY, "status", "old_p_score", "new_p_score", "old_key", "new_key")
+    )

@@ -1 +1 @@
-"""Column formulas. Each takes and returns Spark SQL text, so they nest inside one another."""
+"""Column expressions for numbers, names, periods and raw text."""

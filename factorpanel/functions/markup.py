@@ -1,23 +1,28 @@
 """Pull raw strings out of fetched HTML, the one step for which Spark has no function.
 
 ``xpath`` and ``from_xml`` need well-formed XML, which these pages are not. The helpers here only
-locate text; typing, validation and reshaping happen in Spark. The module travels to the
-executors with the UDFs that use it, so it imports nothing but the standard library.
+locate text; typing, validation and reshaping happen in Spark. Tags are found with one pattern,
+because ``html.parser`` is several times slower and raises on some broken markup. The module
+travels to the executors with the UDFs that use it, so it imports only the standard library.
 """
 
 import json
 import re
 from collections.abc import Iterator
+from functools import cache
 from html import unescape
+from itertools import zip_longest
 from xml.etree.ElementTree import Element, TreeBuilder
 
-_TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*+>?
-      | <(?P<raw>script|style)(?=[\s>]).*?(?:</(?P=raw)\s*>|\Z)
-      | <(/?)([a-z][^\s/>]*+)((?:[^>=/]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)|/(?!>))*+)(/?>|\Z)
-      | ([^<]++|<)""",
+_MARKUP = re.compile(
+    r"""(<(?: !--.*?(?:-->|\Z)
+            | [!?][^>]*+>?
+            | script(?=[\s>]).*?(?:</script\s*>|\Z)
+            | style(?=[\s>]).*?(?:</style\s*>|\Z)
+            | /?[a-z](?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+>? ))""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_TAG = re.compile(r"<(/?)(?!script[\s>]|style[\s>])([a-z][^\s/>]*+)(.*)>\Z", re.DOTALL | re.I)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 # HTML elements that never have content.
@@ -30,45 +35,53 @@ _IMPLIED_ENDS = {
 }
 
 
+def _read_tag(markup: str) -> tuple[tuple[str, ...], str | None, dict[str, str]]:
+    """The elements that a piece of markup ends, the one that it starts, and its attributes."""
+    if not (tag := _TAG.match(markup)):
+        return (), None, {}
+    name = tag[2].lower()
+    if tag[1]:
+        return (name,), None, {}
+    found = reversed(_ATTRIBUTE.findall(tag[3]))
+    attributes = {key.lower(): unescape(double or single or bare) for key, double, single, bare in found}
+    return _IMPLIED_ENDS.get(name, ()), name, attributes
+
+
 def parse_html(page: str) -> Element:
-    """The element tree of ``page``, without comments and scripts. Never fails on bad markup."""
-    tree = TreeBuilder()
-    root = tree.start("document", {})
-    open_tags: list[str] = []
-
-    def close(tag: str) -> None:
-        for depth in range(len(open_tags) - 1, -1, -1):
-            if open_tags[depth] == tag:
-                while len(open_tags) > depth:
-                    tree.end(open_tags.pop())
-                return
-            if open_tags[depth] == "table":
-                return
-
-    for _, slash, tag, attributes, ending, text in _TOKEN.findall(page):
-        tag = tag.lower()
+    """The element tree of ``page``, without comments and scripts. Unbalanced tags are mended."""
+    tree, read_tag = TreeBuilder(), cache(_read_tag)
+    root, open_tags = tree.start("#page", {}), ["#page"]
+    pieces = _MARKUP.split(page)
+    for text, markup in zip_longest(pieces[::2], pieces[1::2], fillvalue=""):
         if text:
             tree.data(unescape(text))
-        elif slash:
-            close(tag)
-        elif ending:
-            for ended in _IMPLIED_ENDS.get(tag, ()):
-                if ended in open_tags:
-                    close(ended)
-            found = reversed(_ATTRIBUTE.findall(attributes))
-            tree.start(tag, {name.lower(): unescape(a or b or c) for name, a, b, c in found})
-            if tag in _VOID or ending == "/>":
-                tree.end(tag)
+        ended, started, attributes = read_tag(markup)
+        for name in ended:
+            # An end tag closes what was opened inside its element, but never leaves a table.
+            if name in open_tags and (open_tags[-1] == name or _in_scope(name, open_tags)):
+                while tree.end(open_tags.pop()).tag != name:
+                    pass
+        if started:
+            tree.start(started, attributes)
+            if started in _VOID or markup.endswith("/>"):
+                tree.end(started)
             else:
-                open_tags.append(tag)
-    for tag in reversed(["document", *open_tags]):
-        tree.end(tag)
+                open_tags.append(started)
+    while open_tags:
+        tree.end(open_tags.pop())
     return root
 
 
+def _in_scope(name: str, open_tags: list[str]) -> bool:
+    return next(tag for tag in reversed(open_tags) if tag in (name, "table")) == name
+
+
 def listing_table(page: str) -> list[list[str | None]] | None:
     """The text of every cell of the page's company table, row by row; None without the table."""
-    table = parse_html(page).find(".//table[@id='listedCompanies']")
+    try:
+        table = parse_html(page).find(".//table[@id='listedCompanies']")
+    except ValueError:
+        return None
     if table is None:
         return None
     return [[_sole_text(cell) for cell in row.iter("td")] for row in table.iter("tr")]
@@ -117,9 +130,9 @@ def statement_outline(body: str) -> dict | None:
 
 def _div(node: Element | None, css_class: str = "", div_id: str = "") -> Element | None:
     """The first div inside ``node`` that has the class or id asked for, if any."""
-    for div in () if node is None else node.iterfind(".//div"):
+    for div in () if node is None else node.iter("div"):
         has_class = not css_class or css_class in div.get("class", "").split()
-        if has_class and (not div_id or div.get("id") == div_id):
+        if div is not node and has_class and (not div_id or div.get("id") == div_id):
             return div
     return None
 

@@ -1,6 +1,7 @@
 """The names under which provider labels appear in panels and in storage."""
 
-from factorpanel.functions.expressions import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Currency codes taken out of labels, in this order, so companies line up across markets.
 CURRENCY_CODES = ("SEK", "EUR", "NOK", "USD", "DKK", "GBP")
@@ -8,26 +9,37 @@ CURRENCY_CODES = ("SEK", "EUR", "NOK", "USD", "DKK", "GBP")
 # The last character of a metric key tells which source the metric came from.
 RATIO_SOURCE = "1"
 STATEMENT_SOURCE = "2"
+PRICE_SOURCE = "3"
 
 # Signs that are spelled out in table and column names.
 SPELLED_SIGNS = {"/": "per", "&": "and", "%": "percent"}
 
 
-def metric_key(label: str, source: str, own_currency: str | None = None) -> str:
+def metric_key(label: Column | str, source: str, own_currency: str | None = None) -> Column:
     """A label's currency-free key: the ratio ``Net Income SEK Mil`` is ``NETINCOMEMIL1``.
 
-    ``own_currency`` is a column holding one more code to take out.
+    ``own_currency`` names a column that holds one more code to take out.
     """
     for noise in (" ", *CURRENCY_CODES):
-        label = f"replace({label}, {literal(noise)})"
+        label = F.replace(label, F.lit(noise))
     if own_currency:
-        label = f"replace({label}, {own_currency})"
-    return f"concat(upper({label}), {literal(source)})"
+        label = F.replace(label, own_currency)
+    return F.concat(F.upper(label), F.lit(source))
 
 
-def storage_name(text: str) -> str:
-    """A name for tables and columns: ``Debt/Equity %`` is ``debt_per_equity_percent``."""
-    text = f"lower({text})"
+def words(text: Column | str, word_pattern: str) -> Column:
+    """The lower-case words of ``text`` as an array, with :data:`SPELLED_SIGNS` among them."""
+    text = F.lower(text)
     for sign, word in SPELLED_SIGNS.items():
-        text = f"replace({text}, {literal(sign)}, ' {word} ')"
-    return f"array_join(regexp_extract_all({text}, '[a-z0-9]+', 0), '_')"
+        text = F.replace(text, F.lit(sign), F.lit(f" {word} "))
+    return F.regexp_extract_all(text, F.lit(word_pattern), 0)
+
+
+def storage_name(text: Column | str) -> Column:
+    """A name for tables and columns: ``Debt/Equity %`` is ``debt_per_equity_percent``."""
+    return F.array_join(words(text, "[a-z0-9]+"), "_")
+
+
+def column_named(name: str) -> Column:
+    """The column called exactly ``name``, even if that holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")

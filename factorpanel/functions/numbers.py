@@ -4,7 +4,10 @@ Spark orders NaN above every number, so a stray NaN would win comparisons and ra
 NaN and the infinities always mean "missing".
 """
 
-from factorpanel.functions.expressions import literal
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 AMOUNT_TYPE = "decimal(20,5)"
 
@@ -12,31 +15,53 @@ AMOUNT_TYPE = "decimal(20,5)"
 _DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
-def is_finite(value: str) -> str:
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def is_finite(value: Column | str) -> Column:
     """True for a finite number, false for NaN and the infinities, null for null."""
-    return f"(abs({value}) < double('inf'))"
+    return F.abs(value) < math.inf
+
+
+def finite(value: Column | str) -> Column:
+    """``value`` if it is a finite number, else null."""
+    value = _column(value)
+    return F.when(is_finite(value), value)
 
 
-def finite(value: str, otherwise: str = "NULL") -> str:
-    """``value`` if it is a finite number, else ``otherwise``."""
-    return f"if({is_finite(value)}, {value}, {otherwise})"
+def zero_filled(value: Column | str) -> Column:
+    """``value`` if it is a finite number, else 0."""
+    return finite(value).otherwise(0.0)
 
 
-def positive(value: str) -> str:
+def positive(value: Column | str) -> Column:
     """``value`` if it is finite and above zero, else null."""
-    return f"if({value} > 0 AND {is_finite(value)}, {value}, NULL)"
+    value = _column(value)
+    return F.when((value > 0) & (value < math.inf), value)
 
 
-def growth(value: str, earlier: str) -> str:
+def clipped(value: Column | str, low: Column | float, high: Column | float) -> Column:
+    """``value`` limited to the range from ``low`` to ``high``; null stays null."""
+    value = _column(value)
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
+def growth(value: Column | str, earlier: Column | str) -> Column:
     """The relative change from ``earlier`` to ``value``; null if ``earlier`` is zero."""
-    return f"(try_divide({value}, {earlier}) - 1)"
+    return F.try_divide(value, earlier) - 1
+
+
+def flag(condition: Column) -> Column:
+    """1 where ``condition`` holds, and 0 where it does not or is unknown."""
+    return F.when(condition, 1).otherwise(0)
 
 
-def parse_number(text: str, otherwise: str = "NULL") -> str:
+def parse_number(text: Column, otherwise: float | None = None) -> Column:
     """``text`` as a double if it is a decimal number with optional sign and exponent."""
-    return f"if({text} RLIKE {literal(_DECIMAL_NUMBER)}, try_cast({text} AS double), {otherwise})"
+    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double")).otherwise(otherwise)
 
 
-def stored_amount(value: str) -> str:
+def stored_amount(value: Column) -> Column:
     """``value`` to five decimals, halves away from zero; null if not finite or too large."""
-    return f"try_cast({value} AS {AMOUNT_TYPE})"
+    return value.try_cast(AMOUNT_TYPE)

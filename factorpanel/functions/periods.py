@@ -1,32 +1,30 @@
 """Fiscal periods, and the calendar year that each is filed under."""
 
-from factorpanel.functions.expressions import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _YEAR_MONTH = r"\A(?!0000)\d{4}-(?:0[1-9]|1[0-2])\z"
 
 # Months from a yearly period's last month to the month that names its year.
-_YEAR_BASES = {"start": -11, "end": 0}
+YEAR_BASES = {"start": -11, "end": 0}
 
 
-def parse_month_end(text: str) -> str:
+def parse_month_end(text: Column) -> Column:
     """The last day of the month that ``text`` names as YYYY-MM; null for any other text."""
-    return (
-        f"if({text} RLIKE {literal(_YEAR_MONTH)}, "
-        f"last_day(try_cast(concat({text}, '-01') AS date)), NULL)"
-    )
+    return F.when(text.rlike(_YEAR_MONTH), F.last_day(text.try_cast("date")))
 
 
-def years_later(month_end: str, years: str) -> str:
+def years_later(month_end: Column | str, years: Column) -> Column:
     """The last day of the same month, ``years`` years on."""
-    return f"last_day(add_months({month_end}, 12 * {years}))"
+    return F.last_day(F.add_months(month_end, years * 12))
 
 
-def fiscal_year(period_end: str, basis: str = "start") -> str:
+def fiscal_year(period_end: Column | str, basis: str = "start") -> Column:
     """The year in which a yearly period starts or, with ``basis="end"``, ends.
 
     By its start, a year ending in September 2015 is 2014 and meets the price of December 2014,
     when its results were not yet known. Filing by the end avoids that look-ahead.
     """
-    if basis not in _YEAR_BASES:
-        raise ValueError(f"the year basis must be one of {list(_YEAR_BASES)}, not {basis!r}")
-    return f"year(add_months({period_end}, {_YEAR_BASES[basis]}))"
+    if basis not in YEAR_BASES:
+        raise ValueError(f"the year basis must be one of {list(YEAR_BASES)}, not {basis!r}")
+    return F.year(F.add_months(period_end, YEAR_BASES[basis]))

@@ -1,38 +1,49 @@
 """Decoding, trimming and splitting of raw text."""
 
-from factorpanel.functions.expressions import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# Every character that Unicode counts as white space; none lies beyond U+3000.
+# Every character that counts as white space; none lies beyond U+3000.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
+_BAD_BYTE_MARK = "\N{REPLACEMENT CHARACTER}"
 # A comma, then a field that may open with a quoted part in which commas do not separate.
 _CSV_FIELD = r',((?:"(?:[^"]++|"")*+"?)?[^,]*+)'
 _QUOTED_PART = r'^"((?:[^"]++|"")*+)"?'
 
 
-def stripped(text: str) -> str:
+def replaced(text: Column | str, old: str, new: str = "") -> Column:
+    """``text`` with every ``old`` turned into ``new``."""
+    return F.replace(text, F.lit(old), F.lit(new))
+
+
+def matches(text: Column | str, pattern: str, group: int = 0) -> Column:
+    """Every match of ``pattern`` in ``text``, as an array."""
+    return F.regexp_extract_all(text, F.lit(pattern), group)
+
+
+def stripped(text: Column) -> Column:
     """``text`` without white space at either end."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def valid_utf8(content: str) -> str:
+def valid_utf8(content: Column) -> Column:
     """Binary ``content`` as text, with the bytes that are not valid UTF-8 dropped.
 
     Spark marks bad bytes with U+FFFD. That character is escaped while the marks are removed,
     so one that really is in the text survives.
     """
-    escaped = rf"replace(replace(string({content}), '~', '~0'), '�', '~1')"
-    cleaned = rf"replace(make_valid_utf8({escaped}), '�', '')"
-    return rf"replace(replace({cleaned}, '~1', '�'), '~0', '~')"
-
-
-def csv_cells(line: str) -> str:
-    """The fields of one comma-separated ``line`` of any width, as an array."""
-    return f"""
-        if(contains({line}, '"'),
-           transform(
-               regexp_extract_all(concat(',', {line}), {literal(_CSV_FIELD)}, 1),
-               field -> if(startswith(field, '"'),
-                           replace(regexp_replace(field, {literal(_QUOTED_PART)}, '$1'), '""', '"'),
-                           field)),
-           split({line}, ','))"""
+    escaped = replaced(replaced(content.cast("string"), "~", "~0"), _BAD_BYTE_MARK, "~1")
+    cleaned = replaced(F.make_valid_utf8(escaped), _BAD_BYTE_MARK)
+    return replaced(replaced(cleaned, "~1", _BAD_BYTE_MARK), "~0", "~")
+
+
+def csv_cells(line: Column) -> Column:
+    """The fields of one comma-separated ``line``. Unlike ``from_csv``, it takes any width."""
+
+    def unquoted(field: Column) -> Column:
+        inside = replaced(F.regexp_replace(field, _QUOTED_PART, "$1"), '""', '"')
+        return F.when(field.startswith('"'), inside).otherwise(field)
+
+    fields = matches(F.concat(F.lit(","), line), _CSV_FIELD, 1)
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))

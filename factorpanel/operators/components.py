@@ -5,8 +5,8 @@ number of passes grows with the logarithm of the longest chain, and the links ne
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from factorpanel.functions.expressions import named
 from factorpanel.operators.keyed import attach
 from factorpanel.runtime import materialize
 
@@ -16,36 +16,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named by its least node, which gets no row of its own.
     """
-    links = (
+    links = materialize(
         edges.toDF("a", "b")
         .where("a <> b")
         .selectExpr("greatest(a, b) AS node", "least(a, b) AS lesser")
         .distinct()
-        .transform(materialize)
     )
     while not _only_stars(links):
         links = materialize(_small_star(materialize(_large_star(links))))
     return links.withColumnRenamed("lesser", "component")
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, node, lesser, lesser, node) AS (node, neighbour)")
-
-
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node with a lesser neighbour has no other link."""
-    nodes = _both_ways(links).groupBy("node").agg(*named(links="count(*)", low="min(neighbour)"))
+    ends = links.selectExpr("stack(2, node, lesser, lesser, node) AS (node, neighbour)")
+    nodes = ends.groupBy("node").agg(F.count("*").alias("links"), F.min("neighbour").alias("low"))
     return nodes.where("low < node AND links > 1").isEmpty()
 
 
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("lesser").alias("low"))
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each node's greater neighbours to the least node that it knows."""
-    lows = links.groupBy("node").agg(*named(low="min(lesser)")).toDF("lesser", "low")
-    moved = attach(links, lows, ["lesser"], "left")
+    moved = attach(links, _least_neighbours(links).toDF("lesser", "low"), ["lesser"], "left")
     return moved.selectExpr("node", "coalesce(low, lesser) AS lesser")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    moved = attach(links, links.groupBy("node").agg(*named(low="min(lesser)")), ["node"])
+    moved = attach(links, _least_neighbours(links), ["node"])
     return moved.selectExpr("if(lesser = low, node, lesser) AS node", "low AS lesser").distinct()

@@ -1,78 +1,72 @@
 """Find and drop panel columns that merely repeat another column's values.
 
 Two columns are equal if in every row both are missing or both hold the same number. The panel
-is taken in long form, and no pair of columns is compared unless it is almost surely equal.
+comes as the keyed lines of :mod:`factorpanel.operators.metrics`, and no two columns are compared
+unless they are almost surely equal.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from factorpanel.functions.expressions import derive, named
 from factorpanel.operators.keyed import attach
-from factorpanel.operators.metrics import PANEL_KEY
 from factorpanel.runtime import broadcast_if_small
 
 
-def duplicate_columns(ratio_metrics: DataFrame) -> DataFrame:
-    """``metric_key, same_as`` for each column of the ratio panel that equals a later one.
+def _known_figures() -> Column:
+    return F.filter("figures", lambda figure: figure.amount.isNotNull())
 
-    Columns are ordered by where they first occur in an export, and ``same_as`` is the last
-    equal one. Columns are grouped by an order-free 128-bit digest of their cells; each is then
-    checked, cell by cell, against the last of its group.
-    """
-    digests = {
-        f"digest_{seed}": f"""bit_xor(
-            if(amount IS NULL, 0, xxhash64({seed}, ticker, fiscal_year, amount + 0)))"""
+
+def _likely_duplicates(series: DataFrame) -> DataFrame:
+    """Pair each column with the last one that has the same order-free 128-bit digest."""
+    has_amounts = F.size("known") > 0
+    digests = [
+        F.bit_xor(F.when(has_amounts, F.xxhash64(F.lit(seed), "ticker", "known")))
         for seed in (1, 2)
-    }
-    content = ["cells", *digests]
-    columns = ratio_metrics.groupBy("metric_key").agg(
-        *named(
-            place="min(shiftleft(bigint(section_no), 32) + row_no)",
-            cells="count(amount)",
-            **digests,
-        )
+    ]
+    columns = series.groupBy("metric_key").agg(
+        F.min(F.struct("section_no", "row_no")).alias("place"),
+        F.array(F.count_if(has_amounts), *digests).alias("content"),
     )
-    last = columns.groupBy(*content).agg(*named(same_as="max(struct(place, metric_key)).metric_key"))
-    suspects = broadcast_if_small(
-        attach(columns, last, content)
-        .where("metric_key <> same_as")
-        .select("metric_key", "same_as")
+    last = columns.groupBy("content").agg(
+        F.max(F.struct("place", "metric_key")).metric_key.alias("same_as")
     )
+    paired = attach(columns, last, ["content"])
+    return paired.where("metric_key <> same_as").select("metric_key", "same_as")
+
 
-    # Both columns have equally many cells, so it is enough to look in one direction.
-    cells = ratio_metrics.where("amount IS NOT NULL").select(*PANEL_KEY, "metric_key", "amount")
-    counterparts = cells.withColumnRenamed("metric_key", "same_as").join(
+def duplicate_columns(ratio_lines: DataFrame) -> DataFrame:
+    """``metric_key, same_as`` for each column of the ratio panel that equals a later one.
+
+    Columns are ordered by where they first occur in an export, and ``same_as`` is the last
+    equal one. Digests propose the pairs, which are then checked cell by cell. The lines are
+    read three times, so they should be a checkpoint.
+    """
+    series = ratio_lines.withColumn("known", _known_figures())
+    suspects = broadcast_if_small(_likely_duplicates(series))
+
+    # Both columns have amounts for equally many companies, so one direction is enough.
+    filled = series.where("size(known) > 0").select("ticker", "metric_key", "known")
+    counterparts = filled.withColumnRenamed("metric_key", "same_as").join(
         suspects.select("same_as"), "same_as", "left_semi"
     )
-    differing = cells.join(suspects, "metric_key").join(
-        counterparts, [*PANEL_KEY, "same_as", "amount"], "left_anti"
+    differing = filled.join(suspects, "metric_key").join(
+        counterparts, ["ticker", "same_as", "known"], "left_anti"
     )
     return suspects.join(differing.select("metric_key").distinct(), "metric_key", "left_anti")
 
 
-def without_duplicate_columns(ratio_metrics: DataFrame) -> DataFrame:
-    """The ratio panel with only the last of each set of equal columns."""
-    duplicates = broadcast_if_small(duplicate_columns(ratio_metrics))
-    kept = ratio_metrics.join(duplicates, "metric_key", "left_anti")
-    return kept.select(*PANEL_KEY, "metric_key", "amount")
+def without_duplicate_columns(ratio_lines: DataFrame) -> DataFrame:
+    """The lines of the ratio panel with only the last of each set of equal columns."""
+    duplicates = broadcast_if_small(duplicate_columns(ratio_lines))
+    return ratio_lines.join(duplicates, "metric_key", "left_anti")
 
 
-def without_repeated_items(statement_metrics: DataFrame) -> DataFrame:
-    """The statement panel with, per company, only the first of each set of equal items.
+def without_repeated_items(statement_lines: DataFrame) -> DataFrame:
+    """The lines of the statement panel with, per company, only the first of each equal set.
 
     Items are ordered by report and position, except that the per-share and share-count items
-    come last. Each item's few years are compared directly, and the work stays in the partition
-    that already holds the company's download.
+    come last. The work stays in the partition that already holds the company's download.
     """
-    items = statement_metrics.groupBy(
-        "ticker", "fetched_at", "share_title_no", "report_no", "item_no", "metric_key"
-    ).agg(*named(years="sort_array(collect_list(struct(fiscal_year, amount)))"))
-    copy_no = """row_number() OVER (
-        PARTITION BY ticker, fetched_at, filter(years, year -> year.amount IS NOT NULL)
-        ORDER BY share_title_no, report_no, item_no)"""
-    return (
-        derive(items, copy_no=copy_no)
-        .where("copy_no = 1")
-        .selectExpr("ticker", "metric_key", "inline(years)")
-        .select(*PANEL_KEY, "metric_key", "amount")
-    )
+    equals = Window.partitionBy("ticker", _known_figures())
+    copy_no = F.row_number().over(equals.orderBy("share_title_no", "report_no", "item_no"))
+    return statement_lines.withColumn("copy_no", copy_no).where("copy_no = 1").drop("copy_no")

@@ -3,42 +3,57 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorpanel.functions.expressions import derive
+from factorpanel.runtime import broadcast_if_small
 
 
 def top_rows(
-    df: DataFrame, group: Sequence[str], order: str, count: int, place: str = "place"
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    count: int,
+    place: str = "place",
 ) -> DataFrame:
     """The first ``count`` rows of each group by ``order``, numbered from 1 in ``place``.
 
     Up to ``spark.sql.optimizer.windowGroupLimitThreshold``, Spark applies the limit before the
     shuffle too, so no task sends more than ``count`` rows of a group.
     """
-    number = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order})"
-    return derive(df, **{place: number}).where(f"{place} <= {count}")
+    number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return df.withColumn(place, number).where(F.col(place) <= count)
 
 
-def newest(df: DataFrame, key: Sequence[str], recency: Sequence[str] = ("fetched_at",)) -> DataFrame:
-    """All rows that have their key's greatest ``recency``; older ones mostly go map-side."""
-    order = ", ".join(f"{column} DESC" for column in recency)
-    age = f"rank() OVER (PARTITION BY {', '.join(key)} ORDER BY {order})"
-    return derive(df, _age=age).where("_age = 1").drop("_age")
+def newest(
+    df: DataFrame, key: Sequence[str], recency: Sequence[str] = ("fetched_at",)
+) -> DataFrame:
+    """All rows that have their key's greatest ``recency``.
+
+    Each task drops its own older rows before the shuffle. Copies of a row would all pass, so
+    remove those first.
+    """
+    age = F.rank().over(Window.partitionBy(*key).orderBy(*map(F.desc, recency)))
+    return df.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
 def attach(df: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a per-key ``summary`` to the rows of ``df``, with null as a key like any other.
 
-    This stands in for a window over a group that may be huge. A null-safe join also never
-    reuses the summary's own partitioning, which leaves adaptive execution free to split a hot
-    key over many tasks.
+    A null-safe join never reuses the partitioning of the aggregate behind ``summary``. That
+    leaves adaptive execution free to split a hot key of ``df`` over many tasks.
     """
     renamed = {column: f"_{column}_key" for column in key}
-    same_key = " AND ".join(f"{column} <=> {other}" for column, other in renamed.items())
-    joined = df.join(summary.withColumnsRenamed(renamed), F.expr(same_key), how)
-    return joined.drop(*renamed.values())
+    same_key = [F.equal_null(column, other) for column, other in renamed.items()]
+    return df.join(summary.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def with_group_totals(df: DataFrame, group: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Add ``aggregates`` of each row's group, like a window but without gathering the group.
+
+    ``df`` is read twice, so it should be a scan or a checkpoint.
+    """
+    return attach(df, broadcast_if_small(df.groupBy(*group).agg(*aggregates)), group)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -48,7 +63,6 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 def require_unique(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """``df``, made to fail the job that computes it if any ``key`` occurs twice."""
-    columns = ", ".join(key)
-    complaint = f"concat('more than one row for ', to_json(struct({columns})))"
-    counted = derive(df, _copies=f"count(*) OVER (PARTITION BY {columns})")
-    return counted.where(f"assert_true(_copies = 1, {complaint}) IS NULL").drop("_copies")
+    complaint = F.concat(F.lit("more than one row for "), F.to_json(F.struct(*key)))
+    counted = df.withColumn("_copies", F.count("*").over(Window.partitionBy(*key)))
+    return counted.where(F.assert_true(F.col("_copies") == 1, complaint).isNull()).drop("_copies")

@@ -1,193 +1,136 @@
 """Line up each company's latest figures under currency-free metric keys, long or wide.
 
-Facts stay long, so that a new label is data and not a change of schema; they are pivoted late,
-and only for the keys asked for. When several lines of a download get the same key, the first
-keeps it, even where it has no amount, and the later ones get ``_2``, ``_3`` and so on.
+Facts are first folded into *lines*: one row per ratio or statement item, with its few years in
+an array. That drops repeats map-side, shrinks every later shuffle and sort several times over,
+and works out a key once per line. A new label is thus data and not a change of schema; lines
+are made wide last, and only for the keys asked for.
 
-Every window here runs over a single download after its repeated rows are gone, so its size is
-that of one fetched document, however often the company was fetched.
+Every window here runs after a company's older downloads are gone, so its size is that of one
+fetched document, however often the company was fetched.
 """
 
-import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from factorpanel.functions.expressions import derive, literal, named
+from factorpanel.functions.aggregates import sorted_structs
 from factorpanel.functions.names import RATIO_SOURCE, STATEMENT_SOURCE, metric_key
 from factorpanel.functions.numbers import finite
 from factorpanel.functions.periods import fiscal_year
-from factorpanel.operators.keyed import attach, newest
+from factorpanel.operators.keyed import newest
 from factorpanel.sources.tables import DOWNLOAD
 
-PANEL_KEY = ["ticker", "fiscal_year"]
-
 # The order in which reports claim a metric key. The first also decides which years exist.
-REPORT_PRECEDENCE = ("bs", "cf", "is")
+REPORT_PRECEDENCE = ["bs", "cf", "is"]
 
 # Income statement titles that first name earnings per share, and after that share counts.
-SHARE_TITLES = ("Basic", "Diluted")
+SHARE_TITLES = ["Basic", "Diluted"]
+PER_SHARE_ENDING = "_eps"
+SHARE_COUNT_ENDING = "_nos"
 
-_IN_DOWNLOAD = "OVER (PARTITION BY ticker, fetched_at)"
-_IN_FIRST_SECTION = f"first_part = min(first_part) {_IN_DOWNLOAD}"
-_IN_BALANCE_SHEET = "first_part = 0"
 
+def fold_periods(facts: DataFrame, *line: str) -> DataFrame:
+    """One row per download and ``line``, with ``figures``: its periods and finite amounts."""
+    figures = sorted_structs("period_end", finite("amount").alias("amount"))
+    return facts.groupBy(*DOWNLOAD, *line).agg(figures.alias("figures"))
 
-def ratio_metrics(facts: DataFrame, year_basis: str = "start") -> DataFrame:
-    """Every ratio of each company's latest download, for the years of its first section."""
-    latest = facts.groupBy("ticker").agg(*named(fetched_at="max(fetched_at)"))
-    lines = _ratio_lines(facts).distinct().join(latest, DOWNLOAD, "left_semi")
-    return _numbered(lines, _IN_FIRST_SECTION, year_basis).withColumnsRenamed(
-        {"part_no": "section_no", "line_no": "row_no"}
-    )
 
+def ratio_key() -> Column:
+    """The metric key of a ratio's ``row_label``, before repeated keys are numbered."""
+    return metric_key("row_label", RATIO_SOURCE, own_currency="currency")
 
-def statement_metrics(facts: DataFrame, units: DataFrame, year_basis: str = "start") -> DataFrame:
-    """Every item of each company's latest finished download, for its balance sheet's years.
 
-    ``share_title_no`` is the item's place in :data:`SHARE_TITLES` from 1, or 0 for other items.
-    """
-    lines = _statement_lines(facts, units).distinct()
-    return _numbered(lines, _IN_BALANCE_SHEET, year_basis).withColumnsRenamed(
-        {"part_no": "report_no", "line_no": "item_no"}
+def ratio_lines(facts: DataFrame) -> DataFrame:
+    """The keyed lines of each company's latest ratio download, in its first section's years."""
+    lines = fold_periods(facts, "currency", "section_no", "row_no", "row_label")
+    first_section = F.min("section_no").over(Window.partitionBy("ticker"))
+    keyed = newest(lines, ["ticker"]).withColumns(
+        {"metric_key": ratio_key(), "sets_years": F.col("section_no") == first_section}
     )
+    return _aligned(keyed, ["section_no", "row_no"])
 
 
-def widen(
-    metrics: DataFrame, keys: Mapping[str, str], rows: Sequence[str] = tuple(PANEL_KEY)
-) -> DataFrame:
-    """Long ``metrics`` with one column per entry of ``keys``, a map from column to metric key.
+def statement_lines(facts: DataFrame, units: DataFrame) -> DataFrame:
+    """The keyed items of each company's latest finished download, in its balance sheet's years.
 
-    A cell is null where the company lacks the metric.
+    ``report_no`` and ``share_title_no`` are places in :data:`REPORT_PRECEDENCE` and
+    :data:`SHARE_TITLES`, from 1; the latter is 0 for other items.
     """
-    # Only the wanted metrics of one company-year meet in a map, so ``keys`` bounds its size.
-    wanted = f"metric_key IN ({', '.join(map(literal, keys.values())) or 'NULL'})"
-    cells = f"map_from_entries(collect_list(if({wanted}, struct(metric_key, amount), NULL)))"
-    return (
-        metrics.groupBy(*rows)
-        .agg(*named(cells=cells))
-        .selectExpr(*rows, *[f"cells[{literal(key)}]" for key in keys.values()])
-        .toDF(*rows, *keys)
-    )
-
-
-def ratio_columns(facts: DataFrame, keys: Mapping[str, str], year_basis: str = "start") -> DataFrame:
-    """:func:`ratio_metrics` with one row per company and year, and one column per key."""
-    rows = [*PANEL_KEY, "period_end"]
-    if _names_later_line(keys):
-        return widen(ratio_metrics(facts, year_basis), keys, rows)
-    periods = _first_lines(_ratio_lines(facts), keys, _IN_FIRST_SECTION, year_basis)
-    return periods.select(*rows, *_slots(keys)).toDF(*rows, *keys)
-
-
-def statement_columns(
-    facts: DataFrame, units: DataFrame, keys: Mapping[str, str], year_basis: str = "start"
-) -> DataFrame:
-    """:func:`statement_metrics` with one row per company and year, and one column per key."""
-    rows = [*PANEL_KEY, "period_end", "currency"]
-    if _names_later_line(keys):
-        return widen(statement_metrics(facts, units, year_basis), keys, rows)
-    periods = _first_lines(_statement_lines(facts, units), keys, _IN_BALANCE_SHEET, year_basis)
-    return periods.select(*rows, *_slots(keys)).toDF(*rows, *keys)
-
-
-def _ratio_lines(facts: DataFrame) -> DataFrame:
-    """Ratio facts in the form shared with statements: lines within parts, each with a key."""
-    return facts.select(
-        *DOWNLOAD,
-        "currency",
-        "period_end",
-        *named(
-            part_no="section_no",
-            line_no="row_no",
-            metric_key=metric_key("row_label", RATIO_SOURCE, own_currency="currency"),
-            amount=finite("amount"),
-        ),
+    finished = fold_periods(facts, "report_type", "item_no", "title").join(
+        units.select(*DOWNLOAD, "currency").distinct(), DOWNLOAD
     )
-
-
-def _statement_lines(facts: DataFrame, units: DataFrame) -> DataFrame:
-    """The facts of each company's latest download that has units, as lines within parts."""
-    is_titled = {title: f"report_type = 'is' AND title = '{title}'" for title in SHARE_TITLES}
-    first_items = {
-        f"first_{title}": f"min(if({test}, item_no, NULL))" for title, test in is_titled.items()
-    }
-    finished = (
-        facts.groupBy(*DOWNLOAD)
-        .agg(*named(**first_items))
-        .join(units.select(*DOWNLOAD, "currency").distinct(), DOWNLOAD)
+    report_type = F.col("report_type")
+    share_title_no = F.array_position(F.lit(SHARE_TITLES), F.col("title"))
+    items = newest(finished, ["ticker"]).withColumns(
+        {
+            "report_no": F.array_position(F.lit(REPORT_PRECEDENCE), report_type),
+            "share_title_no": F.when(report_type == "is", share_title_no).otherwise(0),
+            "sets_years": report_type == REPORT_PRECEDENCE[0],
+        }
     )
-    endings = "".join(
-        f" WHEN {test} THEN if(item_no = first_{title}, '_eps', '_nos')"
-        for title, test in is_titled.items()
-    )
-    share_titles = "".join(f" WHEN {test} THEN {n}" for n, test in enumerate(is_titled.values(), 1))
-    reports = "".join(f" WHEN '{code}' THEN {n}" for n, code in enumerate(REPORT_PRECEDENCE))
-    known = facts.where(f"report_type IN {REPORT_PRECEDENCE}")
-    return attach(known, newest(finished, ["ticker"]), DOWNLOAD).select(
-        *DOWNLOAD,
-        "currency",
-        "period_end",
-        "report_type",
-        *named(
-            part_no=f"CASE report_type {reports} END",
-            line_no="item_no",
-            share_title_no=f"CASE {share_titles} ELSE 0 END",
-            metric_key=metric_key(f"title || CASE {endings} ELSE '' END", STATEMENT_SOURCE),
-            amount=finite("amount"),
-        ),
+    keyed = (
+        items.where("report_no > 0")
+        .withColumn("title", _with_share_ending())
+        .withColumn("metric_key", metric_key("title", STATEMENT_SOURCE))
     )
+    return _aligned(keyed, ["report_no", "item_no"])
 
 
-def _numbered(lines: DataFrame, year_exists: str, year_basis: str) -> DataFrame:
-    """Tell apart the lines that share a key, and keep the periods where ``year_exists``."""
-    placed = derive(
-        lines.repartition(*DOWNLOAD),
-        occurrence="""dense_rank() OVER (
-            PARTITION BY ticker, fetched_at, metric_key ORDER BY part_no, line_no)""",
-        first_part="min(part_no) OVER (PARTITION BY ticker, fetched_at, period_end)",
-    )
-    keyed = derive(
-        placed,
-        metric_key="if(occurrence = 1, metric_key, concat(metric_key, '_', occurrence))",
-        fiscal_year=fiscal_year("period_end", year_basis),
-        year_exists=year_exists,
+def _with_share_ending() -> Column:
+    """An item's title, telling earnings per share from the share counts that are titled alike."""
+    same_title = Window.partitionBy("ticker", "share_title_no")
+    return F.concat(
+        "title",
+        F.when(F.col("share_title_no") == 0, "")
+        .when(F.col("item_no") == F.min("item_no").over(same_title), PER_SHARE_ENDING)
+        .otherwise(SHARE_COUNT_ENDING),
     )
-    return keyed.where("year_exists").drop("occurrence", "first_part", "year_exists")
 
 
-def _names_later_line(keys: Mapping[str, str]) -> bool:
-    return any(re.search(r"_\d+$", key) for key in keys.values())
+def _aligned(lines: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Cut ``figures`` to the ``periods`` of the lines that set the years, and number the keys.
+
+    Of lines with the same key the first keeps it, even where it has no amount, and the later
+    ones get ``_2``, ``_3`` and so on.
+    """
+    own_periods = F.when(F.col("sets_years"), F.col("figures.period_end"))
+    period_lists = F.collect_set(own_periods).over(Window.partitionBy("ticker"))
+    occurrence = F.row_number().over(Window.partitionBy("ticker", "metric_key").orderBy(*order))
+    in_periods = F.filter("figures", lambda figure: F.array_contains("periods", figure.period_end))
+    return (
+        lines.withColumn("periods", F.array_distinct(F.flatten(period_lists)))
+        .withColumns({"occurrence": occurrence, "figures": in_periods})
+        .withColumn("metric_key", F.concat_ws("_", "metric_key", F.nullif("occurrence", F.lit(1))))
+        .where("size(figures) > 0")
+        .drop("sets_years", "occurrence")
+    )
 
 
-def _slots(keys: Mapping[str, str]) -> dict[str, str]:
-    """Plain working names for the callers' columns, whose own names may be anything."""
-    return {f"slot_{n}": key for n, key in enumerate(keys.values())}
+def long_metrics(lines: DataFrame, *carried: str, year_basis: str = "start") -> DataFrame:
+    """``ticker, fiscal_year, metric_key``, the ``carried`` columns and ``amount``, per figure."""
+    year = fiscal_year("period_end", year_basis).alias("fiscal_year")
+    figures = lines.select("*", F.inline("figures"))
+    return figures.select("ticker", year, "metric_key", *carried, "amount")
 
 
-def _first_lines(
-    lines: DataFrame, keys: Mapping[str, str], year_exists: str, year_basis: str
-) -> DataFrame:
-    """Pivot each key's first line without numbering the lines.
+def wide_metrics(lines: DataFrame, keys: Mapping[str, str], year_basis: str = "start") -> DataFrame:
+    """``ticker, fiscal_year, period_end, currency`` and a column per entry of ``keys``.
 
-    One map-side aggregate folds a download's facts, repeats included, into a row per period
-    that holds each key's earliest line and its amount. Only those rows are shuffled. An amount
-    then stands if no other period of the download saw an earlier line for the key.
+    ``keys`` maps column names to metric keys. A cell is null where the company lacks the metric.
     """
-    earliest, amounts = {}, {}
-    for slot, key in _slots(keys).items():
-        place = f"if(metric_key = {literal(key)}, place, NULL)"
-        earliest[f"{slot}_place"] = f"min({place})"
-        earliest[slot] = f"min_by(amount, {place})"
-        amounts[slot] = f"if({slot}_place = min({slot}_place) {_IN_DOWNLOAD}, {slot}, NULL)"
-    periods = (
-        derive(lines, place="shiftleft(bigint(part_no), 32) + line_no")
-        .groupBy(*DOWNLOAD, "currency", "period_end")
-        .agg(*named(first_part="min(part_no)", **earliest))
+    series = F.struct("metric_key", F.map_from_entries("figures"))
+    wanted_series = F.collect_list(F.when(F.col("metric_key").isin(list(keys.values())), series))
+    years = (
+        lines.groupBy("ticker", "currency", "periods")
+        .agg(F.map_from_entries(wanted_series).alias("amounts"))
+        .withColumn("period_end", F.explode("periods"))
+    )
+    amounts, period_end = F.col("amounts"), F.col("period_end")
+    return years.select(
+        "ticker",
+        fiscal_year(period_end, year_basis).alias("fiscal_year"),
+        "period_end",
+        "currency",
+        *[amounts[key][period_end].alias(column) for column, key in keys.items()],
     )
-    return derive(
-        newest(periods, ["ticker"]),
-        **amounts,
-        fiscal_year=fiscal_year("period_end", year_basis),
-        year_exists=year_exists,
-    ).where("year_exists")

@@ -1,13 +1,19 @@
-"""The annual panel: one row per company and fiscal year, holding the screen's inputs."""
+"""The annual panel: one row per company and fiscal year, holding the screen's inputs.
+
+It is made of the keyed lines of :mod:`factorpanel.operators.metrics` and the price labels of
+:mod:`factorpanel.operators.prices`.
+"""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from factorpanel.functions.expressions import identifier, named
-from factorpanel.functions.numbers import finite
-from factorpanel.operators.keyed import require_unique, top_rows
-from factorpanel.operators.metrics import PANEL_KEY, ratio_columns, statement_columns
+from factorpanel.functions.names import PRICE_SOURCE, column_named
+from factorpanel.functions.numbers import zero_filled
+from factorpanel.operators.keyed import require_unique, top_rows, union_all
+from factorpanel.operators.metrics import long_metrics, wide_metrics
+from factorpanel.sources.tables import PANEL_KEY
 
 # The metric key behind each screen input that comes from the ratio export.
 RATIO_INPUTS = {
@@ -36,47 +42,92 @@ STATEMENT_INPUTS = {
     "assets": "ASSETS2",
 }
 
+# The metric key of each price label.
+PRICE_METRICS = {"eoy_price": "EOY_PRICE" + PRICE_SOURCE, "winner_12m": "12MWINNER" + PRICE_SOURCE}
+
 
-def ratio_panel(
-    facts: DataFrame, keys: Mapping[str, str] | None = None, year_basis: str = "start"
+def ratio_inputs(
+    lines: DataFrame, keys: Mapping[str, str] | None = None, year_basis: str = "start"
 ) -> DataFrame:
     """The screen's ratio inputs. ``keys`` binds columns to other metric keys, or adds columns."""
-    return ratio_columns(facts, {**RATIO_INPUTS, **(keys or {})}, year_basis).drop("period_end")
+    wide = wide_metrics(lines, {**RATIO_INPUTS, **(keys or {})}, year_basis)
+    return wide.drop("period_end", "currency")
 
 
-def statement_panel(
-    facts: DataFrame,
-    units: DataFrame,
-    keys: Mapping[str, str] | None = None,
-    year_basis: str = "start",
+def statement_inputs(
+    lines: DataFrame, keys: Mapping[str, str] | None = None, year_basis: str = "start"
 ) -> DataFrame:
     """The screen's statement inputs, with period and currency. ``keys`` rebinds or adds columns."""
-    return statement_columns(facts, units, {**STATEMENT_INPUTS, **(keys or {})}, year_basis)
+    return wide_metrics(lines, {**STATEMENT_INPUTS, **(keys or {})}, year_basis)
+
+
+def _company_labels(labels: DataFrame) -> DataFrame:
+    """Price labels by panel key. A company with several symbols is priced by the least."""
+    by_year = labels.withColumnRenamed("year", "fiscal_year")
+    return top_rows(by_year, PANEL_KEY, ["symbol"], 1).select(*PANEL_KEY, *PRICE_METRICS)
 
 
 def combine_panel(ratios: DataFrame, statements: DataFrame, labels: DataFrame) -> DataFrame:
-    """Join a ratio panel, a statement panel and price labels, and turn what is missing into 0.
+    """Join ratio inputs, statement inputs and price labels, and turn what is missing into 0.
 
-    The ratios decide which rows exist. A column that both panels have is taken from the
-    statements. A company with several symbols is priced by the least. Its statement currency
-    stands on all its years, and amounts are not converted. The job fails if the inputs would
-    give a company two rows for one year.
+    The ratios decide which rows exist. A column that both inputs have is taken from the
+    statements. A company's statement currency stands on all its years, and amounts are not
+    converted. The job fails if the inputs would give a company two rows for one year.
     """
-    ratio_measures = [column for column in ratios.columns if column not in statements.columns]
     statement_measures = statements.drop(*PANEL_KEY, "period_end", "currency").columns
-    prices = top_rows(labels.withColumnRenamed("year", "fiscal_year"), PANEL_KEY, "symbol", 1)
+    ratios = ratios.drop(*statement_measures)
+    measures = [*ratios.drop(*PANEL_KEY).columns, *statement_measures, "eoy_price"]
+    # Years that only the statements have stay just long enough to pass on their currency.
     joined = (
-        ratios.drop(*statement_measures)
-        .join(statements, PANEL_KEY, "left")
-        .join(prices.select(*PANEL_KEY, "eoy_price", "winner_12m"), PANEL_KEY, "left")
+        ratios.withColumn("_has_ratios", F.lit(True))
+        .join(_company_labels(labels), PANEL_KEY, "left")
+        .join(statements, PANEL_KEY, "full")
+        .withColumn("currency", F.max("currency").over(Window.partitionBy("ticker")))
+        .where("_has_ratios")
     )
-    measures = [*ratio_measures, *statement_measures, "eoy_price"]
     panel = joined.select(
         *PANEL_KEY,
-        *named(
-            currency="max(currency) OVER (PARTITION BY ticker)",
-            **{measure: finite(identifier(measure), otherwise="0") for measure in measures},
-            winner_12m="coalesce(winner_12m, 0)",
-        ),
+        "currency",
+        *[zero_filled(column_named(measure)).alias(measure) for measure in measures],
+        F.coalesce("winner_12m", F.lit(0)).alias("winner_12m"),
     )
     return require_unique(panel, PANEL_KEY)
+
+
+def build_panel(
+    ratio_lines: DataFrame,
+    statement_lines: DataFrame,
+    labels: DataFrame,
+    ratio_keys: Mapping[str, str] | None = None,
+    statement_keys: Mapping[str, str] | None = None,
+    year_basis: str = "start",
+) -> DataFrame:
+    """:func:`combine_panel`, starting from keyed lines."""
+    return combine_panel(
+        ratio_inputs(ratio_lines, ratio_keys, year_basis),
+        statement_inputs(statement_lines, statement_keys, year_basis),
+        labels,
+    )
+
+
+def combine_metrics(
+    ratio_lines: DataFrame, statement_lines: DataFrame, labels: DataFrame
+) -> DataFrame:
+    """The panel in long form, with every metric of all three sources.
+
+    As in :func:`combine_panel` the ratios decide which years exist. Only cells with an amount
+    get a row, so the table does not grow with the labels that other companies use.
+    """
+    prices = _company_labels(labels).withColumnsRenamed(PRICE_METRICS)
+    cells = union_all(
+        [
+            long_metrics(ratio_lines).withColumn("is_ratio", F.lit(True)),
+            long_metrics(statement_lines),
+            prices.unpivot(PANEL_KEY, None, "metric_key", "amount"),
+        ]
+    )
+    return (
+        cells.withColumn("in_panel", F.bool_or("is_ratio").over(Window.partitionBy(*PANEL_KEY)))
+        .where("in_panel AND amount IS NOT NULL")
+        .select(*PANEL_KEY, "metric_key", "amount")
+    )

@@ -5,12 +5,18 @@ its finite close that was fetched last. That choice is always an aggregate, so r
 before the shuffle and a symbol is left with at most one row per calendar day.
 """
 
-from pyspark.sql import DataFrame
+import operator
+from datetime import date
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorpanel.defaults import AS_OF_YEAR, BENCHMARK, WINNER_MARGIN
-from factorpanel.functions.expressions import derive, literal, named
-from factorpanel.functions.numbers import growth, is_finite
+from factorpanel.functions.aggregates import sorted_structs
+from factorpanel.functions.numbers import flag, growth, is_finite
+from factorpanel.operators.keyed import attach
+from factorpanel.runtime import materialize
 
 # The years priced before the as-of year, and the closing days of a month that are averaged.
 PRICED_YEARS = 11
@@ -22,17 +28,29 @@ def priced_years(as_of_year: int) -> range:
     return range(as_of_year - PRICED_YEARS, as_of_year)
 
 
-def within_years(prices: DataFrame, years: range) -> DataFrame:
-    """The closes of ``years``, as a plain date range that reaches the Parquet scan."""
-    return prices.where(f"trade_date BETWEEN DATE'{years[0]}-01-01' AND DATE'{years[-1]}-12-31'")
+def year_end_closes(prices: DataFrame, years: range) -> DataFrame:
+    """The closes of 25 to 31 December of ``years``, as date ranges that reach the Parquet scan."""
+    day = F.col("trade_date")
+    weeks = [day.between(date(year, 12, 32 - CLOSING_DAYS), date(year, 12, 31)) for year in years]
+    return prices.where(reduce(operator.or_, weeks))
 
 
 def day_prices(prices: DataFrame) -> DataFrame:
     """``symbol, trade_date, price`` per priced day, with the ``fetched_at`` of that close."""
+    days = prices.where(is_finite("adj_close")).groupBy("symbol", "trade_date")
+    return days.agg(
+        F.max_by("adj_close", "fetched_at").alias("price"), F.max("fetched_at").alias("fetched_at")
+    )
+
+
+def current_prices(prices: DataFrame) -> DataFrame:
+    """``symbol, trade_date, price`` for each symbol's last priced day. Runs on a stream too."""
+    last_close = F.max(F.struct("trade_date", "fetched_at", "adj_close"))
     return (
         prices.where(is_finite("adj_close"))
-        .groupBy("symbol", "trade_date")
-        .agg(*named(price="max_by(adj_close, fetched_at)", fetched_at="max(fetched_at)"))
+        .groupBy("symbol")
+        .agg(last_close.alias("last"))
+        .selectExpr("symbol", "last.trade_date", "last.adj_close AS price")
     )
 
 
@@ -42,21 +60,22 @@ def month_end_prices(prices: DataFrame) -> DataFrame:
     Each closing day has its own slot in a single aggregate. That takes one shuffle, adds the
     prices in date order whatever the partitioning, and also runs on a stream.
     """
-    closes = (
-        derive(prices.where(is_finite("adj_close")), month_end="last_day(trade_date)")
-        .transform(derive, days_left="datediff(month_end, trade_date)")
-        .where(f"days_left < {CLOSING_DAYS}")
-    )
+    days_left, fetched_at = F.col("days_left"), F.col("fetched_at")
     slots = {
-        f"close_{days_left}": f"max_by(adj_close, if(days_left = {days_left}, fetched_at, NULL))"
-        for days_left in reversed(range(CLOSING_DAYS))
+        f"close_{slot}": F.max_by("adj_close", F.when(days_left == slot, fetched_at))
+        for slot in reversed(range(CLOSING_DAYS))
     }
-    days = " + ".join(f"int({slot} IS NOT NULL)" for slot in slots)
-    total = " + ".join(f"coalesce({slot}, 0)" for slot in slots)
+    priced_days = sum(flag(F.isnotnull(name)) for name in slots)
+    total = sum(F.coalesce(name, F.lit(0.0)) for name in slots)
     return (
-        closes.groupBy("symbol", "month_end")
-        .agg(*named(**slots))
-        .select("symbol", "month_end", *named(priced_days=days, price=f"({total}) / ({days})"))
+        prices.where(is_finite("adj_close"))
+        .withColumn("month_end", F.last_day("trade_date"))
+        .withColumn("days_left", F.datediff("month_end", "trade_date"))
+        .where(days_left < CLOSING_DAYS)
+        .groupBy("symbol", "month_end")
+        .agg(*[close.alias(name) for name, close in slots.items()])
+        .withColumn("priced_days", priced_days)
+        .select("symbol", "month_end", "priced_days", (total / F.col("priced_days")).alias("price"))
     )
 
 
@@ -67,41 +86,47 @@ def year_end_prices(prices: DataFrame) -> DataFrame:
     )
 
 
+def priced_year_ends(prices: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """:func:`year_end_prices` of the priced years, computed once for shares and benchmark alike."""
+    return materialize(year_end_prices(year_end_closes(prices, priced_years(as_of_year))))
+
+
 def yearly_returns(year_ends: DataFrame, symbols: DataFrame, years: range) -> DataFrame:
     """Every row of ``symbols`` for each of ``years``, with ``carried_price`` and ``annual_return``.
 
     A year without a price carries the last known one, and so returns 0. A symbol's few years
     travel as one array, so filling the gaps needs no window.
     """
+    year = F.col("year")
     series = (
-        year_ends.where(f"year BETWEEN {years[0]} AND {years[-1]}")
+        year_ends.where(year.between(years[0], years[-1]))
         .groupBy("symbol")
-        .agg(*named(series="sort_array(collect_list(struct(year, priced_days, eoy_price)))"))
+        .agg(sorted_structs("year", "priced_days", "eoy_price").alias("series"))
     )
-    grid = symbols.join(series, "symbol", "left").selectExpr(
-        "*", f"explode(sequence({years[0]}, {years[-1]})) AS year"
-    )
-    known = derive(
-        grid,
-        latest="try_element_at(filter(series, priced -> priced.year <= year), -1)",
-        earlier="try_element_at(filter(series, priced -> priced.year < year), -1)",
+
+    def last_priced(up_to: Column) -> Column:
+        return F.try_element_at(F.filter("series", lambda priced: priced.year <= up_to), F.lit(-1))
+
+    grid = (
+        attach(symbols, series, ["symbol"], "left")
+        .withColumn("year", F.explode(F.sequence(F.lit(years[0]), F.lit(years[-1]))))
+        .withColumns({"latest": last_priced(year), "earlier": last_priced(year - 1)})
     )
-    return known.select(
+    latest = F.col("latest")
+    return grid.select(
         *symbols.columns,
         "year",
-        *named(
-            priced_days="if(latest.year = year, latest.priced_days, 0)",
-            eoy_price="if(latest.year = year, latest.eoy_price, NULL)",
-            carried_price="latest.eoy_price",
-            annual_return=growth("latest.eoy_price", "earlier.eoy_price"),
-        ),
+        F.when(latest.year == year, latest.priced_days).otherwise(0).alias("priced_days"),
+        F.when(latest.year == year, latest.eoy_price).alias("eoy_price"),
+        latest.eoy_price.alias("carried_price"),
+        growth("latest.eoy_price", "earlier.eoy_price").alias("annual_return"),
     )
 
 
 def benchmark_returns(year_ends: DataFrame, years: range, benchmark: str = BENCHMARK) -> DataFrame:
     """``year, benchmark_return``: exactly one row for each of ``years``."""
-    symbol = year_ends.sparkSession.sql(f"VALUES ({literal(benchmark)}) AS benchmark(symbol)")
-    returns = yearly_returns(year_ends.where(f"symbol = {literal(benchmark)}"), symbol, years)
+    symbol = year_ends.sparkSession.sql("SELECT :benchmark AS symbol", {"benchmark": benchmark})
+    returns = yearly_returns(year_ends.where(F.col("symbol") == benchmark), symbol, years)
     return returns.selectExpr("year", "annual_return AS benchmark_return")
 
 
@@ -113,16 +138,13 @@ def returns_beside_benchmark(
 ) -> DataFrame:
     """:func:`yearly_returns` with each year's ``benchmark_return``."""
     years = priced_years(as_of_year)
-    one_row_per_year = benchmark_returns(year_ends, years, benchmark)
-    returns = yearly_returns(year_ends, symbols, years)
-    return returns.join(F.broadcast(one_row_per_year), "year", "left").select(
-        *returns.columns, "benchmark_return"
-    )
+    one_row_per_year = F.broadcast(benchmark_returns(year_ends, years, benchmark))
+    return attach(yearly_returns(year_ends, symbols, years), one_row_per_year, ["year"], "left")
 
 
-def winner_flag(own_return: str, margin: float = WINNER_MARGIN) -> str:
-    """1 if ``own_return`` exceeds ``benchmark_return`` plus ``margin``; 0 if not or unknown."""
-    return f"if({own_return} > benchmark_return + {float(margin)!r}D, 1, 0)"
+def beats_benchmark(own_return: str, margin: Column | float = WINNER_MARGIN) -> Column:
+    """Whether ``own_return`` exceeds ``benchmark_return`` plus ``margin``; null if unknown."""
+    return F.col(own_return) > F.col("benchmark_return") + margin
 
 
 def label_year_ends(
@@ -133,12 +155,9 @@ def label_year_ends(
     margin: float = WINNER_MARGIN,
 ) -> DataFrame:
     """``eoy_price`` and ``winner_12m`` for each ``ticker, symbol`` pair and year, priced or not."""
+    winner = flag(beats_benchmark("annual_return", margin))
     return returns_beside_benchmark(year_ends, pairs, as_of_year, benchmark).select(
-        "ticker",
-        "symbol",
-        "year",
-        "eoy_price",
-        *named(winner_12m=winner_flag("annual_return", margin)),
+        "ticker", "symbol", "year", "eoy_price", winner.alias("winner_12m")
     )
 
 
@@ -150,5 +169,5 @@ def label_prices(
     margin: float = WINNER_MARGIN,
 ) -> DataFrame:
     """:func:`label_year_ends`, starting from raw closes."""
-    year_ends = year_end_prices(within_years(prices, priced_years(as_of_year)))
+    year_ends = priced_year_ends(prices, as_of_year)
     return label_year_ends(year_ends, pairs, as_of_year, benchmark, margin)

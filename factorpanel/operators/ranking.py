@@ -11,9 +11,9 @@ that tell the group's rows apart, which also lets a common value spread over man
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from factorpanel.functions.expressions import derive, named
 from factorpanel.operators.keyed import attach
 from factorpanel.runtime import broadcast_if_small, collect_small, materialize
 
@@ -21,42 +21,63 @@ HISTOGRAM_BINS = 10_000
 
 
 def _sorted_slices(df: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``slice_no``, and a ``_serial`` that counts up by one through each slice.
+    """Add ``_slice``, and a ``_serial`` that counts up by one through each slice.
 
     Slice bounds come from a sample and would differ between two evaluations, so the result is
     materialized.
     """
     ordered = df.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    return materialize(
-        derive(ordered, slice_no="spark_partition_id()", _serial="monotonically_increasing_id()")
-    )
+    places = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return materialize(ordered.withColumns(places))
 
 
-def _in_earlier_slices(amount: str, group: Sequence[str]) -> str:
-    return f"""coalesce(sum({amount}) OVER (
-        PARTITION BY {", ".join(group)} ORDER BY slice_no
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"""
+def _in_earlier_slices(amount: str, group: Sequence[str]) -> Column:
+    slices = Window.partitionBy(*group).orderBy("_slice")
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
 
 
-def _positioned(df: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _positioned(
+    df: DataFrame, group: Sequence[str], order: Sequence[str], summed: str | None = None
+) -> DataFrame:
+    """Add ``position`` and ``group_size``, and the sum of ``summed`` in earlier slices."""
     sliced = _sorted_slices(df, group, order)
-    key = [*group, "slice_no"]
-    slices = sliced.groupBy(*key).agg(*named(_start="min(_serial)", _rows="count(*)"))
-    offsets = derive(
-        slices,
-        _before=_in_earlier_slices("_rows", group),
-        group_size=f"sum(_rows) OVER (PARTITION BY {', '.join(group)})",
+    slices = sliced.groupBy(*group, "_slice").agg(
+        F.min("_serial").alias("_start"),
+        F.count("*").alias("rows"),
+        F.sum(summed or F.lit(0)).alias("total"),
     )
-    return derive(
-        attach(sliced, broadcast_if_small(offsets), key),
-        position="_before + _serial - _start + 1",
-        _continues_group="_serial = _start AND _before > 0",
-    ).drop("_serial", "_start", "_rows", "_before")
+    offsets = slices.select(
+        *group,
+        "_slice",
+        "_start",
+        _in_earlier_slices("rows", group).alias("_rows_before"),
+        _in_earlier_slices("total", group).alias("_sum_before"),
+        F.sum("rows").over(Window.partitionBy(*group)).alias("group_size"),
+    )
+    placed = attach(sliced, broadcast_if_small(offsets), [*group, "_slice"])
+    return placed.withColumn("position", F.expr("_rows_before + (_serial - _start) + 1"))
 
 
 def with_positions(df: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's ``position`` in its group, counted from 1, and the ``group_size``."""
-    return _positioned(df, group, order).drop("slice_no", "_continues_group")
+    return _positioned(df, group, order).select(*df.columns, "position", "group_size")
+
+
+def share_of_group(numerator: int, denominator: int) -> Column:
+    """That fraction of ``group_size``, rounded up in whole-number arithmetic."""
+    return F.expr(f"({numerator} * group_size + {denominator - 1}) div {denominator}")
+
+
+def with_running_sum(
+    df: DataFrame, group: Sequence[str], order: Sequence[str], amount: str
+) -> DataFrame:
+    """Like :func:`with_positions`, plus ``running_sum`` of ``amount`` up to and with the row."""
+    in_slice = Window.partitionBy(*group, "_slice").orderBy("position")
+    running_sum = F.col("_sum_before") + F.sum(amount).over(in_slice)
+    return _positioned(df, group, order, amount).select(
+        *df.columns, "position", "group_size", running_sum.alias("running_sum")
+    )
 
 
 def with_middle(
@@ -64,70 +85,50 @@ def with_middle(
 ) -> DataFrame:
     """Add ``middle``: the ``value`` of a group's one or two middle rows, and null in the others.
 
-    ``avg(middle)`` is then the exact median of the group's non-null values.
+    The mean of ``middle`` is then the exact median of the group's non-null values.
     """
-    flagged = derive(df, _known=f"{value} IS NOT NULL")
-    placed = with_positions(flagged, [*group, "_known"], [value, *row_key])
-    middle = f"if(2 * position BETWEEN group_size AND group_size + 2, {value}, NULL)"
-    return derive(placed, middle=middle).drop("_known", "position", "group_size")
+    flagged = df.withColumn("_known", F.isnotnull(value))
+    placed = _positioned(flagged, [*group, "_known"], [value, *row_key])
+    is_middle = F.expr("2 * position BETWEEN group_size AND group_size + 2")
+    return placed.select(*df.columns, F.when(is_middle, F.col(value)).alias("middle"))
+
+
+def _with_tie_span(placed: DataFrame, tie: Sequence[str]) -> DataFrame:
+    """Add the ``first`` and ``last`` position of the rows that are equal in ``tie``."""
+    # Only the value that opens a slice can reach back into another, so both broadcast tables
+    # have at most one row per slice.
+    openers = placed.where("_serial = _start AND _rows_before > 0").select(*tie)
+    across_slices = (
+        attach(placed, F.broadcast(openers), tie, "left_semi")
+        .groupBy(*tie)
+        .agg(F.min("position").alias("first"), F.max("position").alias("last"))
+    )
+    in_slice = Window.partitionBy("_slice", *tie)
+    return attach(placed, F.broadcast(across_slices), tie, "left").withColumns(
+        {
+            "first": F.coalesce("first", F.min("position").over(in_slice)),
+            "last": F.coalesce("last", F.max("position").over(in_slice)),
+        }
+    )
 
 
 def tie_spans(
-    df: DataFrame, group: Sequence[str], row_key: Sequence[str], measures: Mapping[str, str]
+    df: DataFrame, group: Sequence[str], row_key: Sequence[str], measures: Mapping[str, Column]
 ) -> DataFrame:
     """For each row and measure, the positions ``NAME_first`` to ``NAME_last`` of its equals.
 
     ``NAME_first`` is the rank that ties share, and the mean of the two is the mid-rank.
-    ``measures`` maps names to formulas, which must not be null; all are ranked in one sort.
+    ``measures`` maps names to values, which must not be null; all are ranked in one sort.
     """
-    pairs = ", ".join(f"{n}, double({formula})" for n, formula in enumerate(measures.values()))
-    long = df.selectExpr(*group, *row_key, f"stack({len(measures)}, {pairs}) AS (_measure, _value)")
-    tie = [*group, "_measure", "_value"]
+    row = [*group, *row_key]
+    long = df.select(*row, F.posexplode(F.array(*measures.values())).alias("_measure", "_value"))
     placed = _positioned(long, [*group, "_measure"], ["_value", *row_key])
-
-    # Only a value that opens a slice can reach into another, so there is at most one per slice.
-    openers = broadcast_if_small(placed.where("_continues_group").select(*tie))
-    across_slices = (
-        attach(placed, openers, tie, "left_semi")
-        .groupBy(*tie)
-        .agg(*named(_first="min(position)", _last="max(position)"))
-    )
-    in_slice = f"OVER (PARTITION BY slice_no, {', '.join(tie)})"
-    spans = derive(
-        attach(placed, broadcast_if_small(across_slices), tie, "left"),
-        _first=f"coalesce(_first, min(position) {in_slice})",
-        _last=f"coalesce(_last, max(position) {in_slice})",
-    )
-    ends = {
-        f"{name}_{end}": f"max(if(_measure = {n}, _{end}, NULL))"
-        for n, name in enumerate(measures)
+    ends = [
+        F.max(F.when(F.col("_measure") == number, F.col(end))).alias(f"{name}_{end}")
+        for number, name in enumerate(measures)
         for end in ("first", "last")
-    }
-    return spans.groupBy(*group, *row_key).agg(*named(**ends))
-
-
-def with_running_sums(
-    df: DataFrame, group: Sequence[str], order: Sequence[str], **amounts: str
-) -> DataFrame:
-    """For each amount add ``NAME``, its sum up to and including the row, and ``NAME_total``."""
-    sliced = _sorted_slices(df, group, order)
-    key = [*group, "slice_no"]
-    in_group = f"OVER (PARTITION BY {', '.join(group)})"
-    offsets = (
-        sliced.groupBy(*key)
-        .agg(*named(**{name: f"sum({amount})" for name, amount in amounts.items()}))
-        .selectExpr(
-            *key,
-            *[f"{_in_earlier_slices(name, group)} AS _{name}_before" for name in amounts],
-            *[f"sum({name}) {in_group} AS {name}_total" for name in amounts],
-        )
-    )
-    so_far = f"""OVER (
-        PARTITION BY {", ".join(key)} ORDER BY {", ".join(order)} ROWS UNBOUNDED PRECEDING)"""
-    sums = {name: f"_{name}_before + sum({amount}) {so_far}" for name, amount in amounts.items()}
-    return derive(attach(sliced, broadcast_if_small(offsets), key), **sums).select(
-        *df.columns, *amounts, *[f"{name}_total" for name in amounts]
-    )
+    ]
+    return _with_tie_span(placed, ["_value", *group, "_measure"]).groupBy(*row).agg(*ends)
 
 
 def kth_least(df: DataFrame, value: str, k: int, below: int) -> int:
@@ -138,8 +139,8 @@ def kth_least(df: DataFrame, value: str, k: int, below: int) -> int:
     low, width = 0, below
     while width > 1:
         step = math.ceil(width / HISTOGRAM_BINS)
-        in_range = df.where(f"{value} >= {low} AND {value} < {low + width}")
-        counts = in_range.groupBy(*named(bin_no=f"({value} - {low}) div {step}")).count()
+        in_range = df.where(F.col(value).between(low, low + width - 1))
+        counts = in_range.groupBy(F.floor((F.col(value) - low) / step)).count()
         for bin_no, count in sorted(collect_small(counts, "histogram bins", HISTOGRAM_BINS)):
             if count >= k:
                 break

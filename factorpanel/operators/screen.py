@@ -2,74 +2,33 @@
 
 The signals resemble the F-score of Piotroski (2000), "Value Investing: The Use of Historical
 Financial Statement Information". Every function takes a panel with one row per company and
-fiscal year, so a window over a company is only as long as its history.
+fiscal year, so a window over a company is only as long as its history. A missing input counts
+as 0 in every formula, but the panel's own columns are left as they are.
 """
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from factorpanel.functions.expressions import derive
-from factorpanel.functions.numbers import finite, growth, positive
+from factorpanel.functions.numbers import flag, growth, positive, zero_filled
 from factorpanel.operators.panel import RATIO_INPUTS, STATEMENT_INPUTS
+from factorpanel.sources.tables import PANEL_KEY
 
 INPUTS = (*STATEMENT_INPUTS, *RATIO_INPUTS, "eoy_price")
+SIGNAL_INPUTS = (
+    "roa",
+    "ocf",
+    "net_income",
+    "lt_debt",
+    "current_ratio",
+    "shares_mil",
+    "gross_margin",
+    "asset_turnover",
+)
 
-BY_YEAR = "OVER (PARTITION BY ticker ORDER BY fiscal_year)"
-
-# In these formulas an input in braces stands for its value, or for 0 where that is missing.
-_FILLED = {name: finite(f"double({name})", otherwise="0") for name in INPUTS}
-_AMOUNTS = {
-    "book_value": "{shares_basic} * {bvps}",
-    "enterprise_value": """if({shares_basic} = 0 OR {eoy_price} = 0, 0,
-                              {shares_basic} * {eoy_price} + {st_debt} + {lt_debt} - {cash})""",
-    "ebit": "{revenue} - {opex}",
-}
-_RATIOS = {
-    "book_to_market": "try_divide(book_value, enterprise_value)",
-    "ebitda_yield": """if(enterprise_value = 0 AND {ebitda} > 0, 0,
-                          try_divide({ebitda}, enterprise_value))""",
-    "ebit_yield": "try_divide(ebit, enterprise_value)",
-    "eps_yield": "try_divide({eps}, {eoy_price})",
-    "roce": "try_divide({ebitda}, {assets} - {current_liabilities})",
-}
-_KEYS = {
-    "quality_key": "p_score * {roic}",
-    "value_quality_key": "ebitda_yield * {roic} * p_score",
-}
-
-
-class Signal(NamedTuple):
-    """A test of one input against zero, another input, or its own value in the preceding row."""
-
-    measure: str
-    comparison: str
-    against: str
-
-    def sides(self, values: dict[str, str]) -> tuple[str, str]:
-        """The two formulas compared, given the formula of each input's value."""
-        left = values[self.measure]
-        others = {**values, "zero": "0", "previous": f"lag({left}) {BY_YEAR}"}
-        return left, others[self.against]
-
-
-SIGNALS = {
-    "sig_roa_positive": Signal("roa", ">", "zero"),
-    "sig_ocf_positive": Signal("ocf", ">", "zero"),
-    "sig_roa_up": Signal("roa", ">", "previous"),
-    "sig_accruals": Signal("ocf", ">", "net_income"),
-    "sig_debt_down": Signal("lt_debt", "<", "previous"),
-    "sig_liquidity_up": Signal("current_ratio", ">", "previous"),
-    "sig_no_dilution": Signal("shares_mil", "<=", "previous"),
-    "sig_margin_up": Signal("gross_margin", ">", "previous"),
-    "sig_turnover_up": Signal("asset_turnover", ">", "previous"),
-}
-SIGNAL_INPUTS = tuple(name for name in INPUTS if any(name in test for test in SIGNALS.values()))
-
-VALUATION_RATIOS = tuple(_RATIOS)
-RANKING_KEYS = tuple(_KEYS)
-DERIVED = (
+VALUATION_RATIOS = ("book_to_market", "ebitda_yield", "ebit_yield", "eps_yield", "roce")
+VALUATIONS = (
     "book_value",
     "enterprise_value",
     "book_to_market",
@@ -78,49 +37,100 @@ DERIVED = (
     "ebit_yield",
     "eps_yield",
     "roce",
-    *SIGNALS,
-    "p_score",
-    *RANKING_KEYS,
 )
+SIGNALS = (
+    "sig_roa_positive",
+    "sig_ocf_positive",
+    "sig_roa_up",
+    "sig_accruals",
+    "sig_debt_down",
+    "sig_liquidity_up",
+    "sig_no_dilution",
+    "sig_margin_up",
+    "sig_turnover_up",
+)
+RANKING_KEYS = ("quality_key", "value_quality_key")
+DERIVED = (*VALUATIONS, *SIGNALS, "p_score", *RANKING_KEYS)
 
 
-def _require_inputs(panel: DataFrame, inputs: Sequence[str]) -> None:
-    lacking = [name for name in ("ticker", "fiscal_year", *inputs) if name not in panel.columns]
-    if lacking:
-        raise ValueError(f"the panel lacks the columns {', '.join(lacking)}")
+def by_year() -> WindowSpec:
+    """A company's rows from its first year to its last."""
+    return Window.partitionBy("ticker").orderBy("fiscal_year")
 
 
-def _with_formulas(panel: DataFrame, formulas: dict[str, str]) -> DataFrame:
-    return derive(panel, **{name: text.format(**_FILLED) for name, text in formulas.items()})
+def _require_inputs(panel: DataFrame, inputs: Sequence[str]) -> None:
+    present = set(panel.columns)
+    if lacking := [name for name in (*PANEL_KEY, *inputs) if name not in present]:
+        raise ValueError(f"the panel lacks the columns {', '.join(lacking)}")
 
 
 def with_valuations(panel: DataFrame) -> DataFrame:
-    """Add book value, enterprise value, EBIT and the five valuation ratios.
+    """Add the :data:`VALUATIONS`.
 
     Enterprise value is 0 without a share count or a price. A division by zero gives null,
     except that a positive EBITDA then yields 0.
     """
     _require_inputs(panel, INPUTS)
-    return _with_formulas(_with_formulas(panel, _AMOUNTS), _RATIOS)
+    shares, price, ebitda = map(zero_filled, ["shares_basic", "eoy_price", "ebitda"])
+    claims = shares * price + zero_filled("st_debt") + zero_filled("lt_debt") - zero_filled("cash")
+    amounts = {
+        "book_value": shares * zero_filled("bvps"),
+        "enterprise_value": F.when((shares == 0) | (price == 0), 0.0).otherwise(claims),
+        "ebit": zero_filled("revenue") - zero_filled("opex"),
+    }
+    capital_employed = zero_filled("assets") - zero_filled("current_liabilities")
+    ebitda_yield = F.try_divide(ebitda, "enterprise_value")
+    ratios = {
+        "book_to_market": F.try_divide("book_value", "enterprise_value"),
+        "ebitda_yield": F.coalesce(ebitda_yield, F.when(ebitda > 0, 0.0)),
+        "ebit_yield": F.try_divide("ebit", "enterprise_value"),
+        "eps_yield": F.try_divide(zero_filled("eps"), price),
+        "roce": F.try_divide(ebitda, capital_employed),
+    }
+    return panel.withColumns(amounts).withColumns(ratios)
+
+
+def signal_tests(value_of: Callable[[str], Column] = zero_filled) -> dict[str, Column]:
+    """The comparison behind each of the :data:`SIGNALS`; null where a side is unknown.
+
+    ``value_of`` reads an input. The preceding row is the company's latest earlier year, even
+    across a gap.
+    """
+    now, history = {name: value_of(name) for name in SIGNAL_INPUTS}, by_year()
+    before = {name: F.lag(value).over(history) for name, value in now.items()}
+    return {
+        "sig_roa_positive": now["roa"] > 0,
+        "sig_ocf_positive": now["ocf"] > 0,
+        "sig_roa_up": now["roa"] > before["roa"],
+        "sig_accruals": now["ocf"] > now["net_income"],
+        "sig_debt_down": now["lt_debt"] < before["lt_debt"],
+        "sig_liquidity_up": now["current_ratio"] > before["current_ratio"],
+        "sig_no_dilution": now["shares_mil"] <= before["shares_mil"],
+        "sig_margin_up": now["gross_margin"] > before["gross_margin"],
+        "sig_turnover_up": now["asset_turnover"] > before["asset_turnover"],
+    }
 
 
 def with_score(panel: DataFrame) -> DataFrame:
     """Add the nine signals, each 0 or 1, and their sum ``p_score``.
 
-    The preceding row is the company's latest earlier year, even across a gap. A signal that
-    needs one is 0 in the company's first row, which therefore scores at most 3.
+    A signal that needs a preceding row is 0 in a company's first, which so scores at most 3.
     """
     _require_inputs(panel, SIGNAL_INPUTS)
-    signals = {
-        name: f"if({f' {signal.comparison} '.join(signal.sides(_FILLED))}, 1, 0)"
-        for name, signal in SIGNALS.items()
-    }
-    return panel.transform(derive, **signals).transform(derive, p_score=" + ".join(SIGNALS))
+    signals = {name: flag(test) for name, test in signal_tests().items()}
+    return panel.withColumns(signals).withColumn("p_score", F.expr(" + ".join(SIGNALS)))
+
+
+def signal_pattern() -> Column:
+    """A row's signals as one number, in which bit ``n`` is signal ``n`` of :data:`SIGNALS`."""
+    return sum(F.shiftleft(signal, bit) for bit, signal in enumerate(SIGNALS))
 
 
 def screen_panel(panel: DataFrame) -> DataFrame:
-    """Add all :data:`DERIVED` columns. The panel's own rows and columns stay as they are."""
-    return _with_formulas(with_valuations(with_score(panel)), _KEYS)
+    """Add all :data:`DERIVED` columns. No row is filtered."""
+    roic, score = zero_filled("roic"), F.col("p_score")
+    keys = {"quality_key": score * roic, "value_quality_key": F.col("ebitda_yield") * roic * score}
+    return with_score(with_valuations(panel)).withColumns(keys)
 
 
 def with_next_year(panel: DataFrame) -> DataFrame:
@@ -129,14 +139,13 @@ def with_next_year(panel: DataFrame) -> DataFrame:
     ``outcome`` is that year's ``winner_12m``. ``forward_return`` leads from this year-end price
     to that year's ``next_price``, if both are positive.
     """
-    follows = f"lead(fiscal_year) {BY_YEAR} - 1 = fiscal_year"
-    label = "if(winner_12m IN (0, 1), winner_12m, NULL)"
-    ahead = derive(
-        panel,
-        outcome=f"if({follows}, lead({label}) {BY_YEAR}, NULL)",
-        next_price=f"if({follows}, lead({positive('eoy_price')}) {BY_YEAR}, NULL)",
-    )
-    return derive(ahead, forward_return=growth("next_price", positive("eoy_price")))
+    history, price, winner = by_year(), positive("eoy_price"), F.col("winner_12m")
+    follows = F.lead("fiscal_year").over(history) - 1 == F.col("fiscal_year")
+    ahead = {
+        "outcome": F.when(follows, F.lead(F.when(winner.isin(0, 1), winner)).over(history)),
+        "next_price": F.when(follows, F.lead(price).over(history)),
+    }
+    return panel.withColumns(ahead).withColumn("forward_return", growth("next_price", price))
 
 
 def valued(screen: DataFrame) -> DataFrame:
@@ -146,11 +155,5 @@ def valued(screen: DataFrame) -> DataFrame:
 
 def factor_values(screen: DataFrame, factors: Sequence[str], *carried: str) -> DataFrame:
     """One row per valued company-year and ``factor`` that has a ``value`` there."""
-    pairs = ", ".join(f"'{factor}', double({factor})" for factor in factors)
-    return (
-        valued(screen)
-        .selectExpr(
-            "ticker", "fiscal_year", *carried, f"stack({len(factors)}, {pairs}) AS (factor, value)"
-        )
-        .where("value IS NOT NULL")
-    )
+    values = valued(screen).unpivot([*PANEL_KEY, *carried], list(factors), "factor", "value")
+    return values.where("value IS NOT NULL")

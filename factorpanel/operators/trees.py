@@ -1,96 +1,141 @@
-"""Statements as trees: the path to every line item, and subtotals rebuilt from their leaves."""
+"""Statements as trees: the path to every line item, and subtotals rebuilt from their leaves.
 
-from pyspark.sql import DataFrame
+An item is a root unless its ``parent_no`` names an earlier item of the report. Items are first
+traced within blocks of neighbouring positions, which settles an ordinary report without a join.
+Links between blocks are then followed by pointer jumping, so a tree may have any size and depth.
+"""
 
-from factorpanel.functions.expressions import derive, literal, named
-from factorpanel.functions.numbers import finite
-from factorpanel.operators.keyed import union_all
-from factorpanel.runtime import materialize
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from factorpanel.functions.arrays import without_last
+from factorpanel.operators.keyed import newest, union_all
+from factorpanel.operators.metrics import fold_periods
+from factorpanel.runtime import materialize_and_count
 
 REPORT = ["ticker", "report_type"]
 ITEM = [*REPORT, "item_no"]
+BLOCK_ITEMS = 256
 PATH_SEPARATOR = " > "
 # A subtotal may differ from the sum of its parts by this much and still agree.
 SUBTOTAL_TOLERANCE = 0.5
 
 
-def latest_reports(facts: DataFrame) -> DataFrame:
-    """The facts of each company's latest download of each report, finished or not."""
-    latest = facts.groupBy(*REPORT).agg(*named(fetched_at="max(fetched_at)"))
-    return facts.join(latest, [*REPORT, "fetched_at"], "left_semi")
+def latest_items(facts: DataFrame) -> DataFrame:
+    """The items of each company's latest download of each report, with their ``figures``."""
+    return newest(fold_periods(facts, "report_type", "item_no", "parent_no", "title"), REPORT)
 
 
-def _lineages(reports: DataFrame, step: str) -> DataFrame:
-    """For each item its ``lineage``: one ``step`` for every item from its root down to itself.
+def _continued(upper_lineage: Column, lineage: Column) -> Column:
+    return F.coalesce(F.concat(upper_lineage, lineage), lineage)
 
-    An item is a root unless its ``parent_no`` names an earlier item of the report. Each pass
-    joins an unfinished lineage to that of the item above it and so doubles its length; a tree
-    of any depth is done in a logarithmic number of passes, and finished items are not rewritten.
-    """
-    items = reports.selectExpr(
-        *ITEM, f"{step} AS step", "if(parent_no < item_no, parent_no, NULL) AS above"
+
+def _traced_within_blocks(nodes: DataFrame, block_items: int) -> DataFrame:
+    """Extend each ``lineage`` as far as its block reaches; ``above`` is where it goes on."""
+
+    def block_of(item_no: Column) -> Column:
+        return (item_no / block_items).cast("int")
+
+    def add_node(traced: Column, node: Column) -> Column:
+        parent = F.get(traced, F.array_position(traced.item_no, node.above).cast("int") - 1)
+        in_block = block_of(node.above) == block_of(node.item_no)
+        above = F.when(in_block, parent.above).otherwise(node.above)
+        extended = node.withField("lineage", _continued(parent.lineage, node.lineage))
+        return F.array_append(traced, extended.withField("above", above))
+
+    node = F.struct("item_no", *nodes.drop(*ITEM).columns)
+    return (
+        nodes.groupBy(*REPORT, block_of(F.col("item_no")))
+        .agg(F.sort_array(F.collect_list(node)).alias("nodes"))
+        .select(
+            *REPORT,
+            F.array_compact("nodes.above").alias("parents"),
+            F.inline(F.aggregate("nodes", F.slice("nodes", 1, 0), add_node)),
+        )
+        .withColumn("is_leaf", ~F.array_contains("parents", F.col("item_no")))
+        .drop("parents")
     )
-    latest = materialize(items.distinct().selectExpr(*ITEM, "array(step) AS lineage", "above"))
-    finished = []
-    while not (unfinished := latest.where("above IS NOT NULL")).isEmpty():
-        upper = union_all([*finished, latest]).toDF(*REPORT, "above", "upper_lineage", "further")
+
+
+def _traced_across_blocks(traced: DataFrame) -> DataFrame:
+    """Finish the lineages that go on in another block.
+
+    Each pass joins an open lineage to that of the item above it and so doubles its reach.
+    Finished items are not rewritten.
+    """
+    finished, latest, unfinished = [], traced, True
+    while unfinished:
+        upper = union_all([*finished, latest]).selectExpr(
+            *REPORT, "item_no AS above", "lineage AS upper_lineage", "above AS further"
+        )
         finished.append(latest.where("above IS NULL"))
-        latest = materialize(
-            unfinished.join(upper, [*REPORT, "above"], "left").selectExpr(
-                *ITEM,
-                "concat(coalesce(upper_lineage, array()), lineage) AS lineage",
-                "further AS above",
-            )
+        jumped = (
+            latest.where("above IS NOT NULL")
+            .join(upper, [*REPORT, "above"], "left")
+            .withColumn("lineage", _continued(F.col("upper_lineage"), F.col("lineage")))
+            .withColumn("above", F.col("further"))
+            .select(*traced.columns)
         )
-    return union_all([*finished, latest]).drop("above")
+        latest, unfinished = materialize_and_count(jumped, F.isnotnull("above"))
+
+    far_parents = traced.selectExpr(*REPORT, "above AS item_no", "true AS has_far_child").distinct()
+    return (
+        union_all([*finished, latest])
+        .join(far_parents, ITEM, "left")
+        .withColumn("is_leaf", F.expr("is_leaf AND has_far_child IS NULL"))
+        .drop("has_far_child")
+    )
 
 
-def _with_leaf_flag(lineages: DataFrame, numbers: str) -> DataFrame:
-    parents = lineages.selectExpr(
-        *REPORT, f"try_element_at({numbers}, -2) AS item_no", "false AS is_leaf"
+def _lineages(items: DataFrame, step: Column, *carried: str, block_items: int) -> DataFrame:
+    """Each item with ``is_leaf`` and its ``lineage``: a ``step`` per item from its root down."""
+    nodes = items.select(
+        *ITEM,
+        F.expr("if(parent_no < item_no, parent_no, NULL) AS above"),
+        F.array(step).alias("lineage"),
+        *carried,
     )
-    return derive(lineages.join(parents.distinct(), ITEM, "left"), is_leaf="is_leaf IS NULL")
+    traced, unfinished = materialize_and_count(
+        _traced_within_blocks(nodes, block_items), F.isnotnull("above")
+    )
+    return _traced_across_blocks(traced) if unfinished else traced
 
 
-def item_paths(reports: DataFrame) -> DataFrame:
+def item_paths(items: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """Each item's root, depth, path of titles and whether it is a leaf."""
-    lineages = _lineages(reports, "struct(item_no, title)")
-    return _with_leaf_flag(lineages, "lineage.item_no").selectExpr(
+    return _lineages(items, F.struct("item_no", "title"), block_items=block_items).select(
         *ITEM,
-        "lineage[0].item_no AS root_no",
-        "size(lineage) - 1 AS depth",
-        f"array_join(lineage.title, {literal(PATH_SEPARATOR)}) AS item_path",
+        F.col("lineage")[0].item_no.alias("root_no"),
+        (F.size("lineage") - 1).alias("depth"),
+        F.array_join("lineage.title", PATH_SEPARATOR).alias("item_path"),
         "is_leaf",
     )
 
 
-def subtotal_checks(reports: DataFrame) -> DataFrame:
+def subtotal_checks(items: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """Per subtotal and period, the sum of the leaves at any depth beside the reported amount."""
-    amounts = reports.select(*ITEM, "period_end", *named(amount=finite("amount"))).distinct()
-    beneath = (
-        _with_leaf_flag(_lineages(reports, "item_no"), "lineage")
-        .where("is_leaf")
-        .selectExpr(*ITEM, "explode(array_remove(lineage, item_no)) AS subtotal_no")
+    traced = _lineages(items, F.col("item_no"), "figures", block_items=block_items)
+    beneath = traced.where("is_leaf").select(
+        *REPORT, F.explode(without_last("lineage")).alias("item_no"), "figures"
     )
-    subtotal = [*REPORT, "subtotal_no"]
-    leaves = beneath.groupBy(*subtotal).agg(*named(leaves="int(count(*))"))
+    leaves = beneath.groupBy(*ITEM).agg(F.count("*").alias("leaves"))
     sums = (
-        beneath.join(amounts, ITEM)
-        .groupBy(*subtotal, "period_end")
-        .agg(*named(known_leaves="int(count(amount))", leaf_sum="sum(amount)"))
+        beneath.select(*ITEM, F.inline("figures"))
+        .groupBy(*ITEM, "period_end")
+        .agg(F.count("amount").alias("known_leaves"), F.sum("amount").alias("leaf_sum"))
     )
     return (
-        amounts.withColumnRenamed("item_no", "subtotal_no")
-        .join(leaves, subtotal)
-        .join(sums, [*subtotal, "period_end"], "left")
+        traced.where("NOT is_leaf")
+        .join(leaves, ITEM)
+        .select(*ITEM, "leaves", F.inline("figures"))
+        .join(sums, [*ITEM, "period_end"], "left")
         .selectExpr(
-            *REPORT,
-            "subtotal_no AS item_no",
+            *ITEM,
             "period_end",
-            "leaves",
-            "leaves - coalesce(known_leaves, 0) AS missing_leaves",
+            "int(leaves) AS leaves",
+            "int(leaves - coalesce(known_leaves, 0)) AS missing_leaves",
             "leaf_sum",
             "amount AS reported",
-            f"abs(amount - leaf_sum) <= {SUBTOTAL_TOLERANCE} AS agrees",
         )
+        .withColumn("agrees", F.abs(F.col("reported") - F.col("leaf_sum")) <= SUBTOTAL_TOLERANCE)
     )

@@ -4,10 +4,11 @@ The functions take the lists of :mod:`factorpanel.sources.listings`. ``source``
 that names a list, a file name or a URL, and the market is recognised from that name.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from factorpanel.defaults import BENCHMARK
-from factorpanel.functions.expressions import derive, literal, named
+from factorpanel.functions.text import replaced
 from factorpanel.operators.components import connected_components
 from factorpanel.operators.keyed import attach
 from factorpanel.runtime import materialize
@@ -22,46 +23,58 @@ EXCHANGE_SUFFIXES = {"SEK": ".ST", "EUR": ".HE", "NOK": ".OL", "DKK": ".CO"}
 # provider's prefix in its place they serve as the id.
 OSLO_CODE_PREFIX = "OSE: "
 OSLO_TICKER_PREFIX = "XOSL:"
+# Other lists mark a Norwegian share with this letter, which its price symbol lacks.
+NORWEGIAN_MARK = "o"
+
+
+def field(name: str, fields: Column | str = "fields") -> Column:
+    """One of the :data:`FIELD_POSITIONS` of a listing line; null if the line is too short."""
+    return F.get(fields, FIELD_POSITIONS[name])
+
+
+def fundamentals_id(source: Column) -> Column:
+    """The id under which the fundamentals provider knows a line's company."""
+    oslo_id = replaced(field("code"), OSLO_CODE_PREFIX, OSLO_TICKER_PREFIX)
+    return F.when(source.contains("oslo"), oslo_id).otherwise(field("security_id"))
+
+
+def price_symbol(source: Column) -> Column:
+    """The symbol under which a line's share is priced: its code and its exchange's suffix."""
+    code = field("code")
+    oslo_symbol = F.concat(replaced(code, OSLO_CODE_PREFIX), F.lit(EXCHANGE_SUFFIXES["NOK"]))
+
+    currency = F.when(source.contains("copenhagen"), "DKK").otherwise(field("currency"))
+    suffixes = [F.when(currency == name, suffix) for name, suffix in EXCHANGE_SUFFIXES.items()]
+    suffix = F.coalesce(*suffixes, F.lit(EXCHANGE_SUFFIXES["SEK"]))
+    stem = F.when(currency == "NOK", replaced(code, NORWEGIAN_MARK)).otherwise(code)
+    symbol = F.concat(replaced(stem, " ", "-"), suffix)
+    return F.when(source.contains("oslo"), oslo_symbol).otherwise(symbol)
 
 
 def _identified_lines(lists: DataFrame, source: str) -> DataFrame:
     """Every line with its ids, and after each list's last line one row with null ``fields``."""
-    lines = lists.selectExpr("*", "posexplode(array_append(lines, NULL)) AS (row_no, fields)")
-    values = {name: f"get(fields, {position})" for name, position in FIELD_POSITIONS.items()}
-    suffixes = "".join(f" WHEN '{code}' THEN '{end}'" for code, end in EXCHANGE_SUFFIXES.items())
-    return (
-        derive(lines.drop("lines"), **values, in_oslo=f"contains({source}, 'oslo')")
-        .transform(derive, currency=f"if(contains({source}, 'copenhagen'), 'DKK', currency)")
-        .transform(
-            derive,
-            ticker=f"""
-                if(in_oslo, replace(code, '{OSLO_CODE_PREFIX}', '{OSLO_TICKER_PREFIX}'),
-                   security_id)""",
-            # Other exchanges mark a Norwegian share with a lower-case o, which its symbol lacks.
-            symbol=f"""
-                if(in_oslo, replace(code, '{OSLO_CODE_PREFIX}') || '{EXCHANGE_SUFFIXES["NOK"]}',
-                   replace(if(currency = 'NOK', replace(code, 'o'), code), ' ', '-')
-                   || CASE currency {suffixes} ELSE '{EXCHANGE_SUFFIXES["SEK"]}' END)""",
-        )
-    )
+    lines = F.posexplode(F.array_append("lines", None)).alias("row_no", "fields")
+    ids = {"ticker": fundamentals_id(F.col(source)), "symbol": price_symbol(F.col(source))}
+    return lists.select("*", lines).drop("lines").withColumns(ids)
 
 
 def build_universe(lists: DataFrame, source: str, benchmark: str = BENCHMARK) -> DataFrame:
     """``source, row_no, ticker, symbol`` per usable line, and a closing benchmark row per list."""
-    lines = _identified_lines(lists, source)
-    return lines.where("fields IS NULL OR ticker IS NOT NULL AND symbol IS NOT NULL").selectExpr(
-        source, "row_no", "ticker", f"coalesce(symbol, {literal(benchmark)}) AS symbol"
+    return (
+        _identified_lines(lists, source)
+        .where("fields IS NULL OR (ticker IS NOT NULL AND symbol IS NOT NULL)")
+        .select(source, "row_no", "ticker", F.coalesce("symbol", F.lit(benchmark)).alias("symbol"))
     )
 
 
 def unusable_lines(lists: DataFrame, source: str) -> DataFrame:
-    """The lines that name no company, with their fields and the ``reason``."""
-    lines = _identified_lines(lists, source)
-    return lines.where("fields IS NOT NULL AND (ticker IS NULL OR symbol IS NULL)").selectExpr(
-        *[column for column in lists.columns if column != "lines"],
-        "row_no",
-        "if(code IS NULL, 'no_share_code', 'no_security_id') AS reason",
-        "fields",
+    """The lines that name no company, with their ``fields`` and the ``reason``."""
+    reason = F.when(field("code").isNull(), "no_share_code").otherwise("no_security_id")
+    return (
+        _identified_lines(lists, source)
+        .where("fields IS NOT NULL AND (ticker IS NULL OR symbol IS NULL)")
+        .drop("ticker", "symbol")
+        .withColumn("reason", reason)
     )
 
 
@@ -72,7 +85,8 @@ def listed_pairs(universe: DataFrame) -> DataFrame:
 
 def primary_symbols(universe: DataFrame) -> DataFrame:
     """One ``ticker, symbol`` pair per company: of several symbols, the least prices it."""
-    return universe.where("ticker IS NOT NULL").groupBy("ticker").agg(*named(symbol="min(symbol)"))
+    companies = universe.where("ticker IS NOT NULL").groupBy("ticker")
+    return companies.agg(F.min("symbol").alias("symbol"))
 
 
 def identity_groups(pairs: DataFrame) -> DataFrame:
@@ -82,17 +96,15 @@ def identity_groups(pairs: DataFrame) -> DataFrame:
     A ticker is linked only to the least ticker of each of its symbols, so a symbol shared by
     many tickers adds one link per ticker and not one per pair of them.
     """
-    pairs = materialize(pairs)
-    owners = pairs.groupBy("symbol").agg(*named(owner="min(ticker)"))
-    owned = materialize(attach(pairs, owners, ["symbol"]))
-    components = connected_components(owned.select("ticker", "owner")).toDF("ticker", "component")
+    owners = pairs.groupBy("symbol").agg(F.min("ticker").alias("owner"))
+    owned = materialize(attach(pairs, owners, ["symbol"]).select("ticker", "owner"))
     members = (
         owned.groupBy("ticker")
-        .agg(*named(own_symbols="count_if(ticker = owner)"))
-        .join(components, "ticker", "left")
-        .transform(derive, group_ticker="coalesce(component, ticker)")
+        .agg(F.count_if(F.col("ticker") == F.col("owner")).alias("own_symbols"))
+        .join(connected_components(owned).toDF("ticker", "component"), "ticker", "left")
+        .withColumn("group_ticker", F.coalesce("component", "ticker"))
     )
     sizes = members.groupBy("group_ticker").agg(
-        *named(group_tickers="count(*)", group_symbols="sum(own_symbols)")
+        F.count("*").alias("group_tickers"), F.sum("own_symbols").alias("group_symbols")
     )
     return attach(members.select("ticker", "group_ticker"), sizes, ["group_ticker"])

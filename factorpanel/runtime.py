@@ -2,15 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-# The most rows that are ever collected, or broadcast on this library's own decision.
+# The most rows of a summary that are ever collected or broadcast.
 SMALL_TABLE_ROWS = 100_000
 CONCURRENT_ACTIONS = 8
 
@@ -37,9 +40,9 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
-    """``out_dir``, or a new folder in shared storage if the caller named none."""
-    return out_dir or f"{shared_root(spark)}/factorpanel-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path in shared storage."""
+    return f"{shared_root(spark)}/factorpanel-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -48,9 +51,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_and_count(df: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+    """:func:`materialize` ``df``, and in the same pass count its rows, or those ``where``."""
+    seen = Observation()
+    rows = F.count("*") if where is None else F.count_if(where)
+    return materialize(df.observe(seen, rows.alias("rows"))), seen.get["rows"]
+
+
 def stage(df: DataFrame, *partition_by: str) -> DataFrame:
     """Like :func:`materialize`, but as Parquet, so readers can skip columns and partitions."""
-    path = output_folder(df.sparkSession)
+    path = scratch_folder(df.sparkSession)
     df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -75,23 +85,32 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def collect_small(df: DataFrame, what: str, limit: int = SMALL_TABLE_ROWS) -> list[Row]:
-    """All rows of a table of names or settings; fails if there are more than ``limit``."""
+    """All rows of a table of names, settings or totals; fails if there are over ``limit``."""
     rows = df.take(limit + 1)
     if len(rows) > limit:
         raise ValueError(f"expected at most {limit} {what}")
     return rows
 
 
-def broadcast_if_small(df: DataFrame, limit: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """``df`` computed and marked for broadcast if it has at most ``limit`` rows, else as is."""
-    head = df.limit(limit + 1).toArrow()
-    if head.num_rows > limit:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A few rows of fitted values or settings as a table that needs no Python worker to read."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def broadcast_counted(df: DataFrame, rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast if its ``rows`` are few; a larger one is left to a shuffle join."""
+    return F.broadcast(df) if rows <= SMALL_TABLE_ROWS else df
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Compute and count ``df`` once, and mark it for broadcast only if its rows are few."""
+    return broadcast_counted(*materialize_and_count(df))
 
 
-def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions side by side, and return their results in order."""
+def concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Submit one independent Spark action per item side by side; results come in item order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]

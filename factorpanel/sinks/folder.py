@@ -19,6 +19,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def next_number(self) -> str:
+        """A numbered name that comes after all those in the folder."""
+        taken = [int(name) for name in self.names() if name.isdecimal()]
+        return f"{max(taken, default=0) + 1:06d}"
+
     def read_json(self, name: str) -> dict:
         """The content of a file written by :meth:`write_json`."""
         stream = self._files.open(self._path_class(self._path, name))

@@ -1,11 +1,11 @@
 """The price store: one close per symbol and day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from factorpanel.functions.expressions import derive
 from factorpanel.operators.keyed import newest
 from factorpanel.operators.prices import day_prices
-from factorpanel.sinks.table import KeyedTable
+from factorpanel.runtime import stage
+from factorpanel.sinks.workspace import Workspace
 
 DAY = ["symbol", "trade_date"]
 # The close fetched last stands. On a tie the greater sheet wins, and any sheet beats the
@@ -13,28 +13,25 @@ DAY = ["symbol", "trade_date"]
 RECENCY = ["fetched_at", "sheet_id"]
 
 
-class PriceStore(KeyedTable):
+class PriceStore:
     """Closes with their ``origin``: kept from the history, or replaced or inserted by a sheet."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, DAY, RECENCY)
+    def __init__(self, out: Workspace):
+        self.table = out.keyed("day_prices", DAY, RECENCY)
 
     def load_history(self, prices: DataFrame) -> None:
         """Compact raw closes to the day prices and store those."""
-        self.upsert(
-            day_prices(prices).selectExpr(
-                *DAY,
-                "price AS adj_close",
-                "fetched_at",
-                "bigint(NULL) AS sheet_id",
-                "'kept' AS origin",
-            )
-        )
+        history = day_prices(prices).withColumnRenamed("price", "adj_close")
+        self.table.upsert(history.selectExpr("*", "bigint(NULL) AS sheet_id", "'kept' AS origin"))
 
     def merge_sheets(self, closes: DataFrame) -> None:
         """Merge in the closes of price sheets. A day that they lack is left as it is."""
-        offered = newest(closes, DAY, RECENCY)
+        offered = stage(newest(closes, DAY, RECENCY))
         # The semi-join first shrinks the store to the offered days, so it need not be shuffled.
-        stored = self.read().join(closes, DAY, "left_semi").selectExpr(*DAY, "true AS known")
-        rows = derive(offered.join(stored, DAY, "left"), origin="if(known, 'replaced', 'inserted')")
-        self.upsert(rows.drop("known"))
+        in_history = (
+            self.table.read()
+            .join(offered, DAY, "left_semi")
+            .where("origin <> 'inserted'")
+            .selectExpr(*DAY, "'replaced' AS origin")
+        )
+        self.table.upsert(offered.join(in_history, DAY, "left").fillna("inserted", ["origin"]))

@@ -10,14 +10,16 @@ An interrupted write leaves a folder without a marker, which readers ignore. A t
 writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from factorpanel.functions.expressions import derive
 from factorpanel.operators.keyed import newest, union_all
+from factorpanel.runtime import concurrently, small_table
 from factorpanel.sinks.folder import Folder
 
 # A keyed table is rewritten whole once this many batches of changes have gathered.
@@ -45,9 +47,9 @@ class Table:
 
     def versions(self) -> list[Version]:
         """The last whole version and the batches written after it; empty if there is no table."""
+        markers = filter(None, (re.fullmatch(r"(\d+)\.json", name) for name in self._folder.names()))
         live: list[Version] = []
-        markers = [name.removesuffix(".json") for name in self._folder.names() if name.endswith(".json")]
-        for name in sorted(filter(str.isdigit, markers), key=int, reverse=True):
+        for name in sorted((marker[1] for marker in markers), key=int, reverse=True):
             live.insert(0, self._written.get(name) or self._read_marker(name))
             if live[0].whole:
                 break
@@ -70,7 +72,7 @@ class Table:
             return self._rows(versions)
         if or_empty is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return self.spark.createDataFrame([], or_empty)
+        return small_table(self.spark, [], or_empty)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
@@ -97,8 +99,7 @@ class Table:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{version.name}")
 
     def _write(self, rows: DataFrame, whole: bool, tag: str | None = None) -> Version:
-        taken = [int(name) for name in self._folder.names() if name.isdigit()]
-        version = Version(f"{max(taken, default=0) + 1:06d}", whole, rows.schema, tag)
+        version = Version(self._folder.next_number(), whole, rows.schema, tag)
         rows.write.parquet(f"{self.path}/{version.name}")
         marker = {"whole": whole, "schema": version.schema.jsonValue(), "tag": tag}
         self._folder.write_json(f"{version.name}.json", marker)
@@ -127,12 +128,16 @@ class KeyedTable(Table):
         self.key = list(key)
         self.recency = list(recency)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Merge in ``rows``, which hold one version of each of their keys and may add columns."""
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Merge in ``rows``, and return just those as read back.
+
+        They must hold one version of each of their keys, and may add columns.
+        """
         earlier = self.versions()
-        self._write(rows, whole=not earlier)
-        if len(earlier) >= BATCHES_BEFORE_COMPACTION:
+        if len(earlier) > BATCHES_BEFORE_COMPACTION:
             self.compact()
+        batch = self._write(rows, whole=not earlier)
+        return self._scan(batch, batch.schema)
 
     def compact(self) -> DataFrame:
         """Fold all batches into a new whole version, which any Parquet reader can use.
@@ -164,18 +169,14 @@ def overlay(layers: Sequence[DataFrame], key: list[str], recency: Sequence[str])
     """
     if len(layers) == 1:
         return layers[0]
-    base, *batches = [derive(layer, _layer=str(number)) for number, layer in enumerate(layers)]
+    base, *batches = [layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers)]
     changed = union_all(batches).select(*key)
     contenders = [*batches, base.join(changed, key, "left_semi")] if recency else batches
     winners = newest(union_all(contenders), key, [*recency, "_layer"])
     return winners.unionByName(base.join(changed, key, "left_anti")).drop("_layer")
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
-    """Save any table as the snapshot at ``path``, in place of the last one, and load it back."""
-    return Table(rows.sparkSession, path).replace(rows)
-
-
-def load(spark: SparkSession, path: str) -> DataFrame:
-    """The snapshot last saved at ``path``."""
-    return Table(spark, path).read()
+def upsert_all(batches: Mapping[KeyedTable, DataFrame]) -> None:
+    """Merge a batch into each of several tables, side by side."""
+    spark = next(iter(batches)).spark
+    concurrently(spark, lambda table: table.upsert(batches[table]), batches)

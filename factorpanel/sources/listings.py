@@ -7,25 +7,27 @@ is its array position, so numbering needs no window over a list, however long th
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factorpanel.functions import markup, pages
-from factorpanel.functions.expressions import derive, named
-from factorpanel.functions.text import valid_utf8
+from factorpanel.functions.arrays import without_first, without_last
+from factorpanel.functions.text import matches, valid_utf8
 from factorpanel.runtime import spread
 
 FETCH = ["url", "fetched_at"]
 
+_LINE_WITH_FIELDS = r"[^\t\n][^\n]*"
+_FIELD = r"[^\t]+"
+
 
 def read_listing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``*.txt`` files of a folder, in the shape of the ``listing_files`` table."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(folder)
-    contents = files.selectExpr(
-        "substring_index(path, '/', -1) AS file_name", "content AS file_bytes"
-    )
-    # The scan passes over empty files, though they are lists too; the file index still has them.
-    names = [(unquote(path.rpartition("/")[2]),) for path in files.inputFiles()]
-    listed = spark.createDataFrame(names, "file_name string").join(contents, "file_name", "left")
-    return derive(listed, file_bytes="coalesce(file_bytes, X'')")
+    scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(folder)
+    files = scan.selectExpr("substring_index(path, '/', -1) AS file_name", "content AS file_bytes")
+    # The scan passes over empty files, though they are lists too; its file index still has them.
+    names = [(unquote(path.rpartition("/")[2]), b"") for path in scan.inputFiles()]
+    empty_files = spark.createDataFrame(names, files.schema).join(files, "file_name", "left_anti")
+    return files.unionByName(empty_files)
 
 
 def file_lists(files: DataFrame) -> DataFrame:
@@ -34,10 +36,9 @@ def file_lists(files: DataFrame) -> DataFrame:
     Invalid bytes, empty fields and lines without fields are dropped. Nothing is trimmed, quotes
     mean nothing, and there is no header.
     """
-    lines = rf"regexp_extract_all({valid_utf8('file_bytes')}, r'[^\t\n][^\n]*', 0)"
-    return files.where("endswith(file_name, '.txt')").select(
-        "file_name",
-        *named(lines=rf"transform({lines}, line -> regexp_extract_all(line, r'[^\t]+', 0))"),
+    lines = matches(valid_utf8(F.col("file_bytes")), _LINE_WITH_FIELDS)
+    return files.where(F.col("file_name").endswith(".txt")).select(
+        "file_name", F.transform(lines, lambda line: matches(line, _FIELD)).alias("lines")
     )
 
 
@@ -48,18 +49,16 @@ def page_lists(fetched_pages: DataFrame) -> DataFrame:
     its cell is empty or holds more than one piece of content.
     """
     table = pages.extract(markup.listing_table, "html", "array<array<string>>")
-    lines = """transform(filter(cells, (row, row_no) -> row_no > 0),
-                         row -> slice(row, 1, greatest(size(row) - 1, 0)))"""
     return (
         spread(fetched_pages)
         .select(*FETCH, table.alias("cells"))
-        .select(*FETCH, *named(lines=lines))
+        .select(*FETCH, F.transform(without_first("cells"), without_last).alias("lines"))
         .dropDuplicates(FETCH)
     )
 
 
 def list_fields(lists: DataFrame) -> DataFrame:
     """One row per field of every list, with ``row_no`` and ``field_no`` counted from 0."""
-    source = [column for column in lists.columns if column != "lines"]
-    lines = lists.selectExpr(*source, "posexplode(lines) AS (row_no, fields)")
-    return lines.selectExpr(*source, "row_no", "posexplode(fields) AS (field_no, field_text)")
+    source = lists.drop("lines").columns
+    lines = lists.select(*source, F.posexplode("lines").alias("row_no", "fields"))
+    return lines.select(*source, "row_no", F.posexplode("fields").alias("field_no", "field_text"))

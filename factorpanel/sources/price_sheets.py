@@ -1,8 +1,8 @@
 """Fetched date-by-symbol price matrices."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from factorpanel.functions.expressions import named
 from factorpanel.functions.numbers import is_finite
 
 
@@ -12,17 +12,21 @@ def sheet_closes(sheets: DataFrame) -> DataFrame:
     Entries that lack a symbol, a date or a finite close are dropped. Where a sheet repeats a
     symbol or a date, its first usable entry counts.
     """
-    days = sheets.selectExpr("*", "posexplode(quotes) AS (quote_no, quote)")
-    entries = days.selectExpr("*", "posexplode(quote.closes) AS (symbol_no, adj_close)").selectExpr(
-        "sheet_id",
-        "fetched_at",
-        "get(symbols, symbol_no) AS symbol",
-        "quote.trade_date",
-        "adj_close",
-        "shiftleft(bigint(quote_no), 32) + symbol_no AS entry_no",
+    entries = (
+        sheets.select("*", F.posexplode("quotes").alias("quote_no", "quote"))
+        .select("*", F.posexplode("quote.closes").alias("symbol_no", "adj_close"))
+        .selectExpr(
+            "sheet_id",
+            "fetched_at",
+            "get(symbols, symbol_no) AS symbol",
+            "quote.trade_date",
+            "adj_close",
+            "bigint(quote_no) * size(symbols) + symbol_no AS entry_no",
+        )
     )
     return (
-        entries.where(f"symbol IS NOT NULL AND trade_date IS NOT NULL AND {is_finite('adj_close')}")
+        entries.where("symbol IS NOT NULL AND trade_date IS NOT NULL")
+        .where(is_finite("adj_close"))
         .groupBy("sheet_id", "fetched_at", "symbol", "trade_date")
-        .agg(*named(adj_close="min_by(adj_close, entry_no)"))
+        .agg(F.min_by("adj_close", "entry_no").alias("adj_close"))
     )

@@ -4,12 +4,15 @@ An export is split, typed and judged inside its own row with array functions. Th
 Python and no shuffle, works on streams too, and keeps a bad export from touching another.
 """
 
-from pyspark.sql import DataFrame
+import math
 
-from factorpanel.functions.expressions import derive, literal, named
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from factorpanel.functions.arrays import without_first
 from factorpanel.functions.numbers import parse_number
 from factorpanel.functions.periods import parse_month_end, years_later
-from factorpanel.functions.text import csv_cells, stripped
+from factorpanel.functions.text import csv_cells, matches, replaced, stripped
 from factorpanel.runtime import collect_small, spread
 from factorpanel.sources.tables import DOWNLOAD
 
@@ -24,6 +27,7 @@ _DATA_ROW = r"(?:[^,\n]*+,){5}"
 _BEFORE_HEADING = rf"\n(?=[^\n])(?!{_DATA_ROW})"
 _UNBROKEN_ROWS = r"\n([^\n]++(?:\n[^\n]++)*+)"
 _PERIOD_HEADER = r"\A\d{4}-\d{2}\z"
+_CURRENCY_IN_LABEL = r" ([A-Z]+) Mil\z"
 
 
 def read_layout(layout: DataFrame) -> Layout:
@@ -32,52 +36,82 @@ def read_layout(layout: DataFrame) -> Layout:
     return {row.section_no: (row.heading, row.section_name) for row in rows}
 
 
+def _sections_under_heading(block: Column) -> Column:
+    """The sections of a heading line and the lines below it: one per unbroken run of rows."""
+    return F.transform(
+        matches(block, _UNBROKEN_ROWS, 1),
+        lambda run: F.struct(
+            F.substring_index(block, "\n", 1).alias("heading"),
+            F.transform(F.split(run, "\n"), csv_cells).alias("rows"),
+        ),
+    )
+
+
 def _with_sections(payloads: DataFrame) -> DataFrame:
     """Add ``text`` (every line stripped and led by a line feed) and its ``sections``."""
-    lines = rf"transform(split(body, '\n'), line -> {stripped('line')})"
-    blocks = f"filter(split(text, {literal(_BEFORE_HEADING)}), (block, block_no) -> block_no > 0)"
-    sections = rf"""
-        flatten(transform({blocks}, block ->
-            transform(regexp_extract_all(block, {literal(_UNBROKEN_ROWS)}, 1), run -> named_struct(
-                'heading', substring_index(block, '\n', 1),
-                'rows', transform(split(run, '\n'), line -> {csv_cells('line')})))))"""
-    return payloads.transform(derive, text=rf"concat('\n', array_join({lines}, '\n'))").transform(
-        derive, sections=sections
+    lines = F.transform(F.split("body", "\n"), stripped)
+    headed_blocks = without_first(F.split("text", _BEFORE_HEADING))
+    return payloads.withColumn("text", F.concat(F.lit("\n"), F.array_join(lines, "\n"))).withColumn(
+        "sections", F.flatten(F.transform(headed_blocks, _sections_under_heading))
     )
 
 
 def export_cells(payloads: DataFrame) -> DataFrame:
     """Every cell of every export as text, numbered by section, row and cell, and unchecked."""
-    exports = _with_sections(spread(payloads)).dropDuplicates(DOWNLOAD)
-    place = [*DOWNLOAD, "section_no"]
     return (
-        exports.selectExpr(*DOWNLOAD, "posexplode(sections) AS (section_no, section)")
-        .selectExpr(*place, "section.heading", "posexplode(section.rows) AS (row_no, cells)")
-        .selectExpr(*place, "heading", "row_no", "posexplode(cells) AS (cell_no, cell_text)")
+        _with_sections(spread(payloads))
+        .dropDuplicates(DOWNLOAD)
+        .select(*DOWNLOAD, F.posexplode("sections").alias("section_no", "section"))
+        .select("*", F.posexplode("section.rows").alias("row_no", "cells"))
+        .select("*", F.posexplode("cells").alias("cell_no", "cell_text"))
+        .select(*DOWNLOAD, "section_no", "section.heading", "row_no", "cell_no", "cell_text")
+    )
+
+
+def _typed_line(cells: Column) -> Column:
+    """A row's label and amounts. A blank cell is null, and one that is no number is NaN."""
+    texts = F.transform(without_first(cells), lambda cell: stripped(replaced(cell, ",")))
+    amounts = F.transform(texts, lambda text: F.when(text != "", parse_number(text, math.nan)))
+    return F.struct(cells[0].alias("label"), amounts.alias("amounts"))
+
+
+def _holds_data(cells: Column, row_no: Column) -> Column:
+    return (row_no > 0) | (F.size(cells) < 2) | ~F.get(cells, 1).rlike(_PERIOD_HEADER)
+
+
+def _kept_sections(layout: Layout) -> Column:
+    """The typed sections that have the position and heading of the layout, and hold data."""
+
+    def typed(section: Column, section_no: Column) -> Column:
+        name = F.when(F.lit(False), "")
+        for number, (heading, section_name) in layout.items():
+            name = name.when((section_no == number) & (section.heading == heading), section_name)
+        return F.struct(
+            section_no.alias("section_no"),
+            name.alias("section_name"),
+            (F.array_max(F.transform(section.rows, F.size)) - 1).alias("periods"),
+            F.transform(F.filter(section.rows, _holds_data), _typed_line).alias("lines"),
+        )
+
+    return F.filter(
+        F.transform("sections", typed),
+        lambda section: section.section_name.isNotNull() & (F.size(section.lines) > 0),
     )
 
 
-def _kept_sections(layout: Layout) -> str:
-    """The sections that match the layout and hold data. Cells that are no number become NaN."""
-    names = "".join(
-        f" WHEN section_no = {number} AND section.heading = {literal(heading)} THEN {literal(name)}"
-        for number, (heading, name) in layout.items()
+def _first_fault() -> Column:
+    text = F.col("text")
+    has_bad_number = F.exists(
+        F.flatten("kept.lines"), lambda line: F.array_contains(line.amounts, math.nan)
+    )
+    return (
+        F.when(text.isNull() | ~text.rlike(r"[^\n]"), "empty_body")
+        .when(text.rlike(rf"\A\n{_DATA_ROW}"), "data_first")
+        .when(F.size("sections") < SECTIONS_PER_EXPORT, "few_sections")
+        .when(F.isnull("first_period_end"), "bad_period")
+        .when(has_bad_number, "bad_number")
+        .when(F.isnull("currency"), "no_currency")
     )
-    values = f"""transform(slice(cells, 2, size(cells)), cell -> {stripped("replace(cell, ',')")})"""
-    amount = f"""if(value = '', NULL, {parse_number("value", otherwise="double('NaN')")})"""
-    is_header = f"row_no = 0 AND coalesce(get(cells, 1), '') RLIKE {literal(_PERIOD_HEADER)}"
-    return f"""
-        filter(
-            transform(sections, (section, section_no) -> named_struct(
-                'section_no', section_no,
-                'section_name', {f"CASE {names} END" if layout else "string(NULL)"},
-                'periods', array_max(transform(section.rows, cells -> size(cells) - 1)),
-                'lines', transform(
-                    filter(section.rows, (cells, row_no) -> NOT ({is_header})),
-                    cells -> named_struct(
-                        'label', cells[0],
-                        'amounts', transform({values}, value -> {amount}))))),
-            kept -> kept.section_name IS NOT NULL AND size(kept.lines) > 0)"""
 
 
 def judge_exports(payloads: DataFrame, layout: Layout) -> DataFrame:
@@ -85,29 +119,25 @@ def judge_exports(payloads: DataFrame, layout: Layout) -> DataFrame:
 
     ``reason`` is the first fault that keeps the export from loading, and null if it has none.
     """
-    typed = derive(
-        _with_sections(payloads),
-        kept=_kept_sections(layout),
-        first_period_end=parse_month_end("get(get(sections, 0).rows[0], 1)"),
+    first_header = F.get(F.get("sections", 0).rows[0], 1)
+    first_label = F.get("kept", 0).lines[0].label
+    return (
+        _with_sections(payloads)
+        .withColumn("kept", _kept_sections(layout))
+        .withColumn("first_period_end", parse_month_end(first_header))
+        .withColumn("currency", F.get(matches(first_label, _CURRENCY_IN_LABEL, 1), 0))
+        .withColumn("reason", _first_fault())
+        .drop("text", "sections")
     )
-    currency = r"nullif(regexp_extract(get(kept, 0).lines[0].label, r' ([A-Z]+) Mil\z'), '')"
-    reason = rf"""
-        CASE WHEN body IS NULL OR text NOT RLIKE r'[^\n]' THEN 'empty_body'
-             WHEN text RLIKE r'\A\n{_DATA_ROW}' THEN 'data_first'
-             WHEN size(sections) < {SECTIONS_PER_EXPORT} THEN 'few_sections'
-             WHEN first_period_end IS NULL THEN 'bad_period'
-             WHEN exists(flatten(kept.lines), line -> array_contains(line.amounts, double('NaN')))
-                 THEN 'bad_number'
-             WHEN currency IS NULL THEN 'no_currency'
-        END"""
-    judged = typed.transform(derive, currency=currency).transform(derive, reason=reason)
-    return judged.drop("text", "sections")
 
 
 def parse_exports(payloads: DataFrame, layout: Layout) -> DataFrame:
     """One judged row per export. Only rejected exports carry their body through the shuffle."""
-    judged = judge_exports(spread(payloads), layout)
-    return derive(judged, body="if(reason IS NULL, NULL, body)").dropDuplicates(DOWNLOAD)
+    return (
+        judge_exports(spread(payloads), layout)
+        .withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
+        .dropDuplicates(DOWNLOAD)
+    )
 
 
 def rejected_exports(exports: DataFrame) -> DataFrame:
@@ -122,21 +152,21 @@ def export_facts(exports: DataFrame) -> DataFrame:
     twelve-month column counts as the next fiscal year. Short rows are filled with nulls. The
     first section holds money, so its name ends in the currency.
     """
+    one_per_period = F.array_repeat(F.lit(0), F.col("section.periods"))
     cells = (
         exports.where("reason IS NULL")
-        .selectExpr("*", "posexplode(kept) AS (kept_no, section)")
-        .selectExpr("*", "posexplode(section.lines) AS (row_no, line)")
-        .selectExpr("*", "posexplode(array_repeat(0, section.periods)) AS (period_no, filler)")
+        .select("*", F.posexplode("kept").alias("kept_no", "section"))
+        .select("*", F.posexplode("section.lines").alias("row_no", "line"))
+        .select("*", F.posexplode(one_per_period).alias("period_no", "filler"))
     )
+    name_ending = F.when(F.col("kept_no") == 0, F.col("currency"))
     return cells.select(
         *DOWNLOAD,
         "currency",
-        *named(
-            section_no="section.section_no",
-            section_name="concat_ws(' ', section.section_name, if(kept_no = 0, currency, NULL))",
-            row_no="row_no",
-            row_label="line.label",
-            period_end=years_later("first_period_end", "period_no"),
-            amount="get(line.amounts, period_no)",
-        ),
+        "section.section_no",
+        F.concat_ws(" ", "section.section_name", name_ending).alias("section_name"),
+        "row_no",
+        F.col("line.label").alias("row_label"),
+        years_later("first_period_end", F.col("period_no")).alias("period_end"),
+        F.get("line.amounts", "period_no").alias("amount"),
     )

@@ -4,11 +4,10 @@ Pages are parsed where they are read, in one Arrow pass. Only their much smaller
 shuffled, once, to drop repeats and bring the three reports of a download together.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorpanel.functions import markup, pages
-from factorpanel.functions.expressions import derive, named
 from factorpanel.functions.numbers import parse_number
 from factorpanel.functions.periods import parse_month_end, years_later
 from factorpanel.functions.text import stripped
@@ -17,8 +16,8 @@ from factorpanel.sources.tables import DOWNLOAD
 
 # The reports of a download, in the order in which they are fetched and checked.
 REPORTS = {"is": "income_statement", "bs": "balance_sheet", "cf": "cash_flow"}
-# The report whose fiscal year end and currency stand for the whole download.
-UNIT_REPORT = "cf"
+# The report that ends a download. Its fiscal year end and currency stand for all three.
+LAST_REPORT = "cf"
 
 RESPONSE = [*DOWNLOAD, "report_type"]
 HEADER = ["first_period_end", "period_count", "fiscal_year_end", "currency"]
@@ -29,35 +28,48 @@ _OUTLINE = """struct<
     items: array<struct<parent_no: int, label_id: string, title: string, data_no: int>>,
     data_rows: array<struct<label_id: string, cells: array<string>>>>"""
 
-_FAULT = f"""
-    CASE WHEN page IS NULL THEN 'bad_json'
-         WHEN {" OR ".join(f"{value} IS NULL" for value in HEADER)} THEN 'bad_header'
-         WHEN exists(items, item -> item.title IS NULL) THEN 'bad_label'
-         WHEN size(array_compact(items.data_no)) < size(page.data_rows) THEN 'orphan_data'
-         WHEN exists(page.data_rows, row -> size(row.cells) > period_count
-                                            OR exists(row.cells, cell -> cell IS NULL))
-             THEN 'bad_cells'
-    END"""
+
+def _typed_row(row: Column) -> Column:
+    amounts = F.transform(F.transform(row.cells, stripped), lambda text: parse_number(text))
+    return F.struct(row.label_id.alias("label_id"), amounts.alias("amounts"))
+
+
+def _first_fault() -> Column:
+    def has_bad_cells(row: Column) -> Column:
+        return (F.size(row.cells) > F.col("period_count")) | F.exists(row.cells, F.isnull)
+
+    return (
+        F.when(F.isnull("page"), "bad_json")
+        .when(F.greatest(*map(F.isnull, HEADER)), "bad_header")
+        .when(F.exists("items.title", F.isnull), "bad_label")
+        .when(F.size(F.array_compact("items.data_no")) < F.size("page.data_rows"), "orphan_data")
+        .when(F.exists("page.data_rows", has_bad_cells), "bad_cells")
+    )
 
 
 def parse_responses(payloads: DataFrame) -> DataFrame:
-    """Every response with its header values, ``items``, ``data_rows`` and first ``fault``."""
+    """Every response with its header values, ``items``, ``data_rows`` and first ``fault``.
+
+    Only a faulty response keeps its body.
+    """
     known = spread(payloads.where(F.col("report_type").isin(*REPORTS)))
     outlines = known.withColumn("page", pages.extract(markup.statement_outline, "body", _OUTLINE))
-    texts = f"transform(row.cells, cell -> {stripped('cell')})"
-    typed = derive(
-        outlines,
-        first_period_end=parse_month_end("page.first_period"),
-        period_count="page.period_count",
-        fiscal_year_end="try_cast(page.fiscal_year_end AS int)",
-        currency="page.currency",
-        items="page.items",
-        data_rows=f"""transform(page.data_rows, row -> named_struct(
-            'label_id', row.label_id,
-            'amounts', transform({texts}, text -> {parse_number("text")})))""",
+    page = F.col("page")
+    typed = outlines.withColumns(
+        {
+            "first_period_end": parse_month_end(page.first_period),
+            "period_count": page.period_count,
+            "fiscal_year_end": page.fiscal_year_end.try_cast("int"),
+            "currency": page.currency,
+            "items": page.items,
+            "data_rows": F.transform(page.data_rows, _typed_row),
+        }
+    )
+    return (
+        typed.withColumn("fault", _first_fault())
+        .withColumn("body", F.when(F.isnotnull("fault"), F.col("body")))
+        .drop("page")
     )
-    judged = derive(typed, fault=_FAULT)
-    return derive(judged, body="if(fault IS NULL, NULL, body)").drop("page")
 
 
 def response_headers(responses: DataFrame) -> DataFrame:
@@ -69,45 +81,53 @@ def response_items(responses: DataFrame) -> DataFrame:
     """The visible line items of each response, as a tree in which a root is its own parent."""
     return (
         responses.dropDuplicates(RESPONSE)
-        .selectExpr(*RESPONSE, "posexplode(items) AS (item_no, item)")
+        .select(*RESPONSE, F.posexplode("items").alias("item_no", "item"))
         .select(*RESPONSE, "item_no", "item.parent_no", "item.label_id", "item.title")
     )
 
 
 def response_cells(responses: DataFrame) -> DataFrame:
     """The cells of each response's visible data rows, whether or not a label matches them."""
+    cells = F.posexplode("row.amounts").alias("period_no", "amount")
     return (
         responses.dropDuplicates(RESPONSE)
-        .selectExpr(*RESPONSE, "posexplode(data_rows) AS (data_no, row)")
-        .selectExpr(
-            *RESPONSE, "data_no", "row.label_id", "posexplode(row.amounts) AS (period_no, amount)"
-        )
+        .select(*RESPONSE, F.posexplode("data_rows").alias("data_no", "row"))
+        .select(*RESPONSE, "data_no", "row.label_id", cells)
     )
 
 
+def _failure(report_type: str) -> Column:
+    """Why a download's report cannot be loaded, as a struct; null if it can."""
+    report = F.col(REPORTS[report_type])
+    reason = F.when(report.isNull(), "missing_report").otherwise(report.fault)
+    details = F.struct(
+        F.lit(report_type).alias("report_type"), reason.alias("reason"), report.body.alias("body")
+    )
+    return F.when(reason.isNotNull(), details)
+
+
 def assemble_downloads(responses: DataFrame) -> DataFrame:
     """One row per download, with a struct per report, ``complete`` and ``failure``.
 
     ``failure`` tells the first report that is missing or faulty, and is null for a download
     that can be loaded.
     """
-    report = f"struct(report_type, {', '.join(HEADER)}, items, data_rows, fault, body)"
-    reports = {
-        name: f"any_value(if(report_type = '{code}', {report}, NULL), true)"
-        for code, name in REPORTS.items()
-    }
-    failures = "".join(
-        f""" WHEN {name} IS NULL OR {name}.fault IS NOT NULL THEN named_struct(
-            'report_type', '{code}',
-            'reason', coalesce({name}.fault, 'missing_report'),
-            'body', {name}.body)"""
+    report = F.struct("report_type", *HEADER, "items", "data_rows", "fault", "body")
+    reports = [
+        F.first(F.when(F.col("report_type") == code, report), ignorenulls=True).alias(name)
         for code, name in REPORTS.items()
+    ]
+    return (
+        responses.groupBy(*DOWNLOAD)
+        .agg(*reports)
+        .withColumn("complete", F.least(*map(F.isnotnull, REPORTS.values())))
+        .withColumn("failure", F.coalesce(*map(_failure, REPORTS)))
     )
-    return derive(
-        responses.groupBy(*DOWNLOAD).agg(*named(**reports)),
-        complete=" AND ".join(f"{name} IS NOT NULL" for name in reports),
-        failure=f"CASE {failures} END",
-    )
+
+
+def download_responses(downloads: DataFrame) -> DataFrame:
+    """The parsed responses from which ``downloads`` were assembled, without repeats."""
+    return downloads.select(*DOWNLOAD, F.inline(F.array_compact(F.array(*REPORTS.values()))))
 
 
 def rejected_downloads(downloads: DataFrame) -> DataFrame:
@@ -116,8 +136,8 @@ def rejected_downloads(downloads: DataFrame) -> DataFrame:
 
 
 def _accepted(downloads: DataFrame) -> DataFrame:
-    units = {unit: f"{REPORTS[UNIT_REPORT]}.{unit}" for unit in UNITS}
-    return derive(downloads.where("failure IS NULL"), **units)
+    units = {unit: F.col(REPORTS[LAST_REPORT])[unit] for unit in UNITS}
+    return downloads.where("failure IS NULL").withColumns(units)
 
 
 def download_units(downloads: DataFrame) -> DataFrame:
@@ -132,17 +152,17 @@ def download_facts(downloads: DataFrame) -> DataFrame:
     """
     cells = (
         _accepted(downloads)
-        .selectExpr(*DOWNLOAD, *UNITS, f"explode(array({', '.join(REPORTS.values())})) AS report")
-        .selectExpr("*", "posexplode(report.items) AS (item_no, item)")
+        .select(*DOWNLOAD, *UNITS, F.explode(F.array(*REPORTS.values())).alias("report"))
+        .select("*", F.posexplode("report.items").alias("item_no", "item"))
         .selectExpr("*", "explode(sequence(0, report.period_count - 1)) AS period_no")
     )
-    return cells.selectExpr(
+    return cells.select(
         *DOWNLOAD,
         "report.report_type",
         "item_no",
         "item.parent_no",
         "item.title",
-        f"{years_later('report.first_period_end', 'period_no')} AS period_end",
-        "get(get(report.data_rows, item.data_no).amounts, period_no) AS amount",
+        years_later("report.first_period_end", F.col("period_no")).alias("period_end"),
+        F.get(F.get("report.data_rows", "item.data_no").amounts, "period_no").alias("amount"),
         *UNITS,
     )

@@ -1,9 +1,14 @@
 """The input tables and their schemas. Each is the Parquet file or folder ``NAME.parquet``."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # One download is what was fetched for one company at one time.
 DOWNLOAD = ["ticker", "fetched_at"]
+# An annual panel has one row per company and fiscal year.
+PANEL_KEY = ["ticker", "fiscal_year"]
 
 SCHEMAS = {
     "listing_files": "file_name string, file_bytes binary",
@@ -44,11 +49,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 0
 ) -> DataFrame:
-    """An input table as a stream of the files that land in it."""
+    """An input table as a stream of the files that land in it; 0 sets no batch size."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # Spark otherwise passes over a file that is dated a week before the newest one it has seen.
+    reader = reader.option("maxFileAge", "36500d")
     # A plain path must be a folder, whereas a glob may match a folder or a single file.
     return reader.parquet(table_path(data_dir, "{" + name + "}"))
+
+
+def fingerprint(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
+    """A text that changes when a file of these tables comes, goes or changes. No file is read."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .load([table_path(data_dir, name) for name in names])
+    )
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
