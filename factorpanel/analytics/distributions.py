@@ -16,6 +16,8 @@ FACTOR_YEAR = ["factor", "fiscal_year"]
 PERCENTILES = [1, 10, 20, 30, 40, 50, 60, 70, 80, 90, 99]
 # A sketched percentile is off by at most one part in this many of the group.
 SKETCH_ACCURACY = 2_000
+# Keeps a value that lies exactly on a limit, as one odd value among nine equal ones does.
+ARITHMETIC_NOISE = 1e-14
 
 
 def winsorised_zscores(screen: DataFrame) -> DataFrame:
@@ -49,7 +51,8 @@ def sigma_clipped_ranges(screen: DataFrame, deviations: float) -> DataFrame:
         raise ValueError("within one standard deviation or less, every value may be an outlier")
 
     def is_typical(value: str) -> Column:
-        return F.abs(F.col(value) - F.col("mean_value")) <= deviations * F.col("std_dev")
+        reach = deviations * (1 + ARITHMETIC_NOISE) * F.col("std_dev")
+        return F.abs(F.col(value) - F.col("mean_value")) <= reach
 
     statistics = [
         F.count("*").alias("kept"),

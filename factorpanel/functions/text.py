@@ -9,7 +9,7 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _BAD_BYTE_MARK = "\N{REPLACEMENT CHARACTER}"
 # A comma, then a field that may open with a quoted part in which commas do not separate.
 _CSV_FIELD = r',((?:"(?:[^"]++|"")*+"?)?[^,]*+)'
-_QUOTED_PART = r'^"((?:[^"]++|"")*+)"?'
+_QUOTED_AND_REST = r'(?s)"((?:[^"]++|"")*+)"?(.*)'
 
 
 def replaced(text: Column | str, old: str, new: str = "") -> Column:
@@ -42,8 +42,9 @@ def csv_cells(line: Column) -> Column:
     """The fields of one comma-separated ``line``. Unlike ``from_csv``, it takes any width."""
 
     def unquoted(field: Column) -> Column:
-        inside = replaced(F.regexp_replace(field, _QUOTED_PART, "$1"), '""', '"')
-        return F.when(field.startswith('"'), inside).otherwise(field)
+        quoted, rest = (F.regexp_extract(field, _QUOTED_AND_REST, group) for group in (1, 2))
+        content = F.concat(replaced(quoted, '""', '"'), rest)
+        return F.when(field.startswith('"'), content).otherwise(field)
 
     fields = matches(F.concat(F.lit(","), line), _CSV_FIELD, 1)
     return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))

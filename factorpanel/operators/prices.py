@@ -91,43 +91,45 @@ def priced_year_ends(prices: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFra
     return materialize(year_end_prices(year_end_closes(prices, priced_years(as_of_year))))
 
 
-def yearly_returns(year_ends: DataFrame, symbols: DataFrame, years: range) -> DataFrame:
-    """Every row of ``symbols`` for each of ``years``, with ``carried_price`` and ``annual_return``.
+def _price_series() -> Column:
+    return sorted_structs("year", "priced_days", "eoy_price").alias("series")
 
-    A year without a price carries the last known one, and so returns 0. A symbol's few years
-    travel as one array, so filling the gaps needs no window.
-    """
-    year = F.col("year")
-    series = (
-        year_ends.where(year.between(years[0], years[-1]))
-        .groupBy("symbol")
-        .agg(sorted_structs("year", "priced_days", "eoy_price").alias("series"))
-    )
+
+def _returns_of_series(series: DataFrame, years: range) -> DataFrame:
+    """One row per row and year. A symbol's few years are one array, so gaps need no window."""
 
     def last_priced(up_to: Column) -> Column:
-        return F.try_element_at(F.filter("series", lambda priced: priced.year <= up_to), F.lit(-1))
+        known = F.filter("series", lambda priced: priced.year.between(years[0], up_to))
+        return F.try_element_at(known, F.lit(-1))
 
-    grid = (
-        attach(symbols, series, ["symbol"], "left")
-        .withColumn("year", F.explode(F.sequence(F.lit(years[0]), F.lit(years[-1]))))
+    year, latest = F.col("year"), F.col("latest")
+    return (
+        series.withColumn("year", F.explode(F.sequence(F.lit(years[0]), F.lit(years[-1]))))
         .withColumns({"latest": last_priced(year), "earlier": last_priced(year - 1)})
+        .select(
+            *series.drop("series").columns,
+            "year",
+            F.when(latest.year == year, latest.priced_days).otherwise(0).alias("priced_days"),
+            F.when(latest.year == year, latest.eoy_price).alias("eoy_price"),
+            latest.eoy_price.alias("carried_price"),
+            growth("latest.eoy_price", "earlier.eoy_price").alias("annual_return"),
+        )
     )
-    latest = F.col("latest")
-    return grid.select(
-        *symbols.columns,
-        "year",
-        F.when(latest.year == year, latest.priced_days).otherwise(0).alias("priced_days"),
-        F.when(latest.year == year, latest.eoy_price).alias("eoy_price"),
-        latest.eoy_price.alias("carried_price"),
-        growth("latest.eoy_price", "earlier.eoy_price").alias("annual_return"),
-    )
+
+
+def yearly_returns(year_ends: DataFrame, symbols: DataFrame, years: range) -> DataFrame:
+    """Every row of ``symbols`` for each of ``years``, with ``carried_price`` and ``annual_return``.
+
+    A year without a price carries the last known one, and so returns 0.
+    """
+    series = year_ends.groupBy("symbol").agg(_price_series())
+    return _returns_of_series(attach(symbols, series, ["symbol"], "left"), years)
 
 
 def benchmark_returns(year_ends: DataFrame, years: range, benchmark: str = BENCHMARK) -> DataFrame:
     """``year, benchmark_return``: exactly one row for each of ``years``."""
-    symbol = year_ends.sparkSession.sql("SELECT :benchmark AS symbol", {"benchmark": benchmark})
-    returns = yearly_returns(year_ends.where(F.col("symbol") == benchmark), symbol, years)
-    return returns.selectExpr("year", "annual_return AS benchmark_return")
+    series = year_ends.where(F.col("symbol") == benchmark).agg(_price_series())
+    return _returns_of_series(series, years).selectExpr("year", "annual_return AS benchmark_return")
 
 
 def returns_beside_benchmark(

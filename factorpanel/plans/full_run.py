@@ -11,7 +11,7 @@ from factorpanel.operators.metrics import ratio_lines, statement_lines
 from factorpanel.operators.panel import build_panel
 from factorpanel.operators.prices import label_prices
 from factorpanel.operators.screen import screen_panel
-from factorpanel.operators.universe import listed_pairs, unusable_lines
+from factorpanel.operators.universe import build_universe, listed_pairs, unusable_lines
 from factorpanel.plans.inputs import Inputs
 from factorpanel.runtime import cached, concurrently
 from factorpanel.sinks.workspace import Workspace
@@ -38,13 +38,17 @@ class FullRun:
     def _tag(self, *input_tables: str) -> str:
         return fingerprint(self.inputs.spark, self.inputs.data_dir, input_tables)
 
+    def _load_listings(self) -> str:
+        tag, table, lists = self._tag("listing_files"), self.out.table, self.inputs.file_lists()
+        table("listing_quarantine").ensure(tag, lambda: unusable_lines(lists, "file_name"))
+        table("universe").ensure(tag, lambda: build_universe(lists, "file_name"))
+        return tag
+
     def _label_prices(self) -> str:
-        inputs, table = self.inputs, self.out.table
-        tag = f"{self._tag('listing_files', 'prices')} as of {self.as_of_year}"
-        table("listing_quarantine").ensure(tag, lambda: unusable_lines(inputs.file_lists(), "file_name"))
-        pairs = listed_pairs(table("universe").ensure(tag, inputs.universe))
-        prices = inputs.table("prices")
-        table("price_labels").ensure(tag, lambda: label_prices(prices, pairs, self.as_of_year))
+        tag = f"{self._load_listings()} {self._tag('prices')} as of {self.as_of_year}"
+        prices, pairs = self.inputs.table("prices"), listed_pairs(self.out.load("universe"))
+        labels = self.out.table("price_labels")
+        labels.ensure(tag, lambda: label_prices(prices, pairs, self.as_of_year))
         return tag
 
     def _load_ratios(self) -> str:

@@ -98,11 +98,12 @@ def ratio_columns_pruned(
 
     The result is long; ``pruned_ratio_panel`` is written wide, with a column per metric.
     """
-    lines = without_duplicate_columns(materialize(Inputs(spark, data_dir).ratio_lines()))
-    keys = sorted(collect_small(lines.select("metric_key").distinct(), "columns"))
+    lines = materialize(Inputs(spark, data_dir).ratio_lines())
+    pruned = without_duplicate_columns(lines)
+    keys = sorted(collect_small(pruned.select("metric_key").distinct(), "columns"))
     wide = wide_metrics(lines, {key: key for (key,) in keys})
     Workspace(spark, out_dir).save("pruned_ratio_panel", wide)
-    return long_metrics(lines)
+    return long_metrics(pruned)
 
 
 def statement_columns_pruned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -52,10 +52,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_and_count(df: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-    """:func:`materialize` ``df``, and in the same pass count its rows, or those ``where``."""
-    seen = Observation()
-    rows = F.count("*") if where is None else F.count_if(where)
-    return materialize(df.observe(seen, rows.alias("rows"))), seen.get["rows"]
+    """:func:`materialize` ``df``, and count its rows or those ``where`` a condition holds."""
+    # An Observation would save the second pass, but in Spark 4.1 it leaves the session unable to
+    # serialize MLlib models that have a training summary.
+    computed = materialize(df)
+    return computed, (computed if where is None else computed.where(where)).count()
 
 
 def stage(df: DataFrame, *partition_by: str) -> DataFrame:

@@ -1,17 +1,22 @@
 """Build small tables, and compare results."""
 
+import calendar
+import io
 import math
-from collections.abc import Iterable, Sequence
-from datetime import datetime
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from factorpanel import runtime
 from factorpanel.sources.tables import SCHEMAS, table_path
 
 NAN, INF = math.nan, math.inf
@@ -22,6 +27,35 @@ def at(day: int, hour: int = 0, month: int = 1, year: int = 2025) -> datetime:
     return datetime(year, month, day, hour)
 
 
+def month_end(year: int, month: int = 12) -> date:
+    """The last day of a month."""
+    return date(year, month, calendar.monthrange(year, month)[1])
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def large_data_paths(spark: SparkSession) -> Iterator[None]:
+    """Take the paths that large data takes: nothing counts as small, and partitions stay apart."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings), patch.object(runtime, "SMALL_TABLE_ROWS", 0):
+        yield
+
+
 def arrow_table(name: str, rows: Iterable[Sequence | dict]) -> pa.Table:
     """Rows in the schema of an input table. A dict may leave columns out."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
@@ -34,7 +68,9 @@ def land(data_dir: Path | str, name: str, rows: Iterable[Sequence | dict] | pa.T
     folder = Path(table_path(data_dir, name))
     folder.mkdir(parents=True, exist_ok=True)
     table = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(table, folder / "_draft")
+    (folder / "_draft").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def landed(data_dir: Path | str, name: str) -> pa.Table:
@@ -82,9 +118,15 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows."""
-    table = actual.toArrow()
-    columns = [[(field.name, field.type) for field in side.schema] for side in (table, expected)]
+    columns = [[(field.name, field.type) for field in side.schema] for side in (actual, expected)]
     assert columns[0] == columns[1], f"got {columns[0]}, expected {columns[1]}"
-    assert_same_rows(table, expected)
+    assert_same_rows(actual, expected)
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The text of the plan that Spark would start with."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue()
