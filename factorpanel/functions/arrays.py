@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 def without_first(array: Column | str) -> Column:
     """All elements but the first."""
-    return F.filter(array, lambda _, position: position > 0)
+    return F.slice(array, 2, F.size(array))
 
 
 def without_last(array: Column | str) -> Column:

@@ -43,7 +43,7 @@ def _read_tag(markup: str) -> tuple[tuple[str, ...], str | None, dict[str, str]]
     if tag[1]:
         return (name,), None, {}
     found = reversed(_ATTRIBUTE.findall(tag[3]))
-    attributes = {key.lower(): unescape(double or single or bare) for key, double, single, bare in found}
+    attributes = {key.lower(): unescape(a or b or bare) for key, a, b, bare in found}
     return _IMPLIED_ENDS.get(name, ()), name, attributes
 
 

@@ -21,7 +21,9 @@ def extract(helper: Callable[[str], object], column: str, result_type: str) -> C
     arrow_type = to_arrow_type(spark_type)
 
     def extract_markup(texts: pa.Array) -> pa.Array:
-        found = [None if text is None else helper(text) for text in texts.to_pylist()]
-        return pa.array(found, arrow_type)
+        # Copies within a batch, such as one error page served again and again, are read once.
+        distinct = texts.dictionary_encode()
+        found = pa.array([helper(text.as_py()) for text in distinct.dictionary], arrow_type)
+        return found.take(distinct.indices)
 
     return F.arrow_udf(extract_markup, spark_type)(column)

@@ -6,6 +6,7 @@ labelled years is predicted from the years before it, as the model would have be
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -26,6 +27,11 @@ from factorpanel.operators.keyed import union_all
 from factorpanel.runtime import collect_small, concurrently, small_table
 
 SEED = 7
+FAMILIES = {
+    "logistic": logistic_regression,
+    "forest": partial(RandomForestClassifier, numTrees=24, minInstancesPerNode=20, seed=SEED),
+    "boosting": partial(GBTClassifier, stepSize=0.3, minInstancesPerNode=20, seed=SEED),
+}
 
 _LEADERBOARD = """place int, family string, feature_set string, settings string,
                   validation_years int, mean_auc double, worst_auc double"""
@@ -41,18 +47,14 @@ class Candidate:
 
     def estimator(self) -> Estimator:
         """A new MLlib estimator that reads the column of this candidate's feature set."""
-        families = {
-            "logistic": logistic_regression,
-            "forest": lambda: RandomForestClassifier(numTrees=24, minInstancesPerNode=20, seed=SEED),
-            "boosting": lambda: GBTClassifier(stepSize=0.3, minInstancesPerNode=20, seed=SEED),
-        }
-        return families[self.family]().setParams(featuresCol=self.feature_set, **self.settings)
+        return FAMILIES[self.family]().setParams(featuresCol=self.feature_set, **self.settings)
 
     def fit(self, examples: DataFrame, for_year: int) -> Transformer:
         """The model that the outcomes known in ``for_year`` give."""
         # Declared, since a tree would otherwise count only the classes that it happens to see.
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        return self.estimator().fit(training_rows(examples, for_year).withMetadata("label", two_classes))
+        training = training_rows(examples, for_year).withMetadata("label", two_classes)
+        return self.estimator().fit(training)
 
 
 CANDIDATES = (
@@ -127,7 +129,7 @@ def leaderboard(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
 
 
 def feature_importances(examples: DataFrame, candidate: Candidate, model: Transformer) -> DataFrame:
-    """``feature, importance``, adding up to 1: impurity gain, or a weight per standard deviation."""
+    """``feature, importance``, adding up to 1: impurity gain, or the standardised weight."""
     if candidate.family == "logistic":
         spreads = examples.agg(Summarizer.std(F.col(candidate.feature_set))).first()[0]
         sizes = np.abs(model.coefficients.toArray() * spreads.toArray())

@@ -35,7 +35,10 @@ def fit_signal_weights(training: DataFrame, penalty: float) -> DataFrame:
     return small_table(training.sparkSession, zip(TERMS, weights), WEIGHTS_SCHEMA)
 
 
-def _newton(design: np.ndarray, cases: np.ndarray, winners: np.ndarray, penalty: float) -> np.ndarray:
+def _newton(
+    design: np.ndarray, cases: np.ndarray, winners: np.ndarray, penalty: float
+) -> np.ndarray:
+    """The best weights, given each pattern's cases and winners as shares of all cases."""
     ridge = np.diag([0] + [2 * penalty] * len(SIGNALS))
     weights = np.zeros(len(TERMS))
     for _ in range(_MAX_STEPS):

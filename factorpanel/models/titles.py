@@ -55,10 +55,11 @@ def _placed_items(facts: DataFrame) -> DataFrame:
 def _likely_stand_ins(items: DataFrame) -> DataFrame:
     """For each wording, the ``usual`` one in whose slots it mostly stands."""
     occupants = materialize(items.groupBy(*_SLOT, "wording").agg(F.count("*").alias("uses")))
+    hold = F.max("uses") / F.sum("uses")
     usual = (
         occupants.where("preceding IS NOT NULL OR following IS NOT NULL")
         .groupBy(*_SLOT)
-        .agg(F.max_by("wording", "uses").alias("usual"), (F.max("uses") / F.sum("uses")).alias("hold"))
+        .agg(F.max_by("wording", "uses").alias("usual"), hold.alias("hold"))
         .where("hold > 0.5")
     )
     all_uses = occupants.groupBy(*_WORDING).agg(F.sum("uses").alias("all_uses"))
@@ -87,7 +88,8 @@ def _stand_ins(facts: DataFrame) -> DataFrame:
         .select(*_WORDING, "usual", "slot_share")
     )
     # A wording that others stand in for keeps its own column, so that no chain or cycle forms.
-    return confirmed.join(confirmed.selectExpr("report_type", "usual AS wording"), _WORDING, "left_anti")
+    targets = confirmed.selectExpr("report_type", "usual AS wording")
+    return confirmed.join(targets, _WORDING, "left_anti")
 
 
 def harmonised_titles(facts: DataFrame) -> DataFrame:
@@ -104,7 +106,9 @@ def harmonised_titles(facts: DataFrame) -> DataFrame:
     )
     meaning = ["report_type", "meaning"]
     most_used = [F.isnotnull("usual"), F.desc("tickers"), "title"]
-    canonical = top_rows(meanings, meaning, most_used, 1).selectExpr(*meaning, "title AS canonical_title")
+    canonical = top_rows(meanings, meaning, most_used, 1).selectExpr(
+        *meaning, "title AS canonical_title"
+    )
     evidence = (
         F.when(F.col("title") == F.col("canonical_title"), "itself")
         .when(F.isnull("usual"), "spelling")

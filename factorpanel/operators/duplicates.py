@@ -1,17 +1,42 @@
 """Find and drop panel columns that merely repeat another column's values.
 
-Two columns are equal if in every row both are missing or both hold the same number. The panel
-comes as the keyed lines of :mod:`factorpanel.operators.metrics`, and no two columns are compared
-unless they are almost surely equal.
+Two columns are equal if in every row both are missing or both hold the same value. A panel comes
+as an ordinary wide table, or as the keyed lines of :mod:`factorpanel.operators.metrics`. Either
+way, no two columns are compared unless their digests say that they are almost surely equal.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factorpanel.functions.names import column_named
+from factorpanel.functions.numbers import finite
 from factorpanel.operators.keyed import attach
 from factorpanel.runtime import broadcast_if_small
 
 
+def equal_columns(table: DataFrame, key: Sequence[str], keep_first: bool = False) -> dict[str, str]:
+    """Each redundant column of a wide ``table``, with the equal column of its type to keep.
+
+    That is the last of them unless ``keep_first``. ``key`` must tell the rows apart, and its
+    columns are never reported. ``table.drop(*equal_columns(table, key))`` prunes the table.
+    """
+    kinds = {name: kind for name, kind in table.dtypes if name not in key}
+    values = {
+        name: finite(column_named(name)) if kind in ("float", "double") else column_named(name)
+        for name, kind in (reversed(kinds.items()) if keep_first else kinds.items())
+    }
+    digests = [F.bit_xor(F.xxhash64(*key, value)) for value in values.values()]
+    contents = dict(zip(values, table.agg(F.array(digests)).first()[0]))
+    kept = {(kinds[name], digest): name for name, digest in contents.items()}
+    proposed = {name: kept[kinds[name], digest] for name, digest in contents.items()}
+    suspects = [(name, other) for name, other in proposed.items() if name != other]
+    differences = [F.count_if(~values[name].eqNullSafe(values[other])) for name, other in suspects]
+    counts = table.agg(F.array(differences)).first()[0] if suspects else []
+    return dict(pair for pair, differing in zip(suspects, counts) if not differing)
+
+
 def _known_figures() -> Column:
     return F.filter("figures", lambda figure: figure.amount.isNotNull())
 

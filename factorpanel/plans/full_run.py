@@ -17,7 +17,6 @@ from factorpanel.runtime import cached, concurrently
 from factorpanel.sinks.workspace import Workspace
 from factorpanel.sources.ratio_exports import export_facts, rejected_exports
 from factorpanel.sources.statement_pages import download_facts, download_units, rejected_downloads
-from factorpanel.sources.tables import fingerprint
 
 
 class FullRun:
@@ -35,31 +34,29 @@ class FullRun:
         panel = self.out.table("panel").ensure(tag, self._panel)
         return self.out.table("screen").ensure(tag, lambda: screen_panel(panel))
 
-    def _tag(self, *input_tables: str) -> str:
-        return fingerprint(self.inputs.spark, self.inputs.data_dir, input_tables)
-
     def _load_listings(self) -> str:
-        tag, table, lists = self._tag("listing_files"), self.out.table, self.inputs.file_lists()
+        tag, table = self.inputs.fingerprint("listing_files"), self.out.table
+        lists = self.inputs.file_lists()
         table("listing_quarantine").ensure(tag, lambda: unusable_lines(lists, "file_name"))
         table("universe").ensure(tag, lambda: build_universe(lists, "file_name"))
         return tag
 
     def _label_prices(self) -> str:
-        tag = f"{self._load_listings()} {self._tag('prices')} as of {self.as_of_year}"
+        tag = f"{self._load_listings()} {self.inputs.fingerprint('prices')} as of {self.as_of_year}"
         prices, pairs = self.inputs.table("prices"), listed_pairs(self.out.load("universe"))
         labels = self.out.table("price_labels")
         labels.ensure(tag, lambda: label_prices(prices, pairs, self.as_of_year))
         return tag
 
     def _load_ratios(self) -> str:
-        tag, table = self._tag("ratio_payloads", "ratio_layout"), self.out.table
+        tag, table = self.inputs.fingerprint("ratio_payloads", "ratio_layout"), self.out.table
         with cached(self.inputs.ratio_exports()) as exports:
             table("ratio_quarantine").ensure(tag, lambda: rejected_exports(exports))
             table("ratio_facts").ensure(tag, lambda: export_facts(exports))
         return tag
 
     def _load_statements(self) -> str:
-        tag, table = self._tag("statement_payloads"), self.out.table
+        tag, table = self.inputs.fingerprint("statement_payloads"), self.out.table
         with cached(self.inputs.statement_downloads()) as downloads:
             table("statement_quarantine").ensure(tag, lambda: rejected_downloads(downloads))
             table("statement_units").ensure(tag, lambda: download_units(downloads))

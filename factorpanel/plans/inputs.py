@@ -9,7 +9,7 @@ from factorpanel.operators.universe import build_universe, listed_pairs, primary
 from factorpanel.sources.listings import file_lists, page_lists, read_listing_folder
 from factorpanel.sources.ratio_exports import Layout, parse_exports, read_layout
 from factorpanel.sources.statement_pages import assemble_downloads, parse_responses
-from factorpanel.sources.tables import PANEL_KEY, read_table
+from factorpanel.sources.tables import PANEL_KEY, fingerprint, read_table
 
 
 class Inputs:
@@ -23,6 +23,10 @@ class Inputs:
         """An input table as it was landed."""
         return read_table(self.spark, self.data_dir, name)
 
+    def fingerprint(self, *names: str) -> str:
+        """A text that stands for the present files of the named tables."""
+        return "-".join([*names, fingerprint(self.spark, self.data_dir, names)])
+
     def file_lists(self, listing_dir: str | None = None) -> DataFrame:
         """The lists in the ``listing_files`` table, or those in the folder ``listing_dir``."""
         if listing_dir:
@@ -75,7 +79,9 @@ class Inputs:
 
     def panel(self) -> DataFrame:
         """The saved panel without its repeated rows."""
-        return self.table("saved_panel").dropDuplicates(PANEL_KEY)
+        # Repeats are exact copies. With the one text column among the keys, Spark can drop them
+        # by hashing instead of sorting, and still read only the inputs that a job needs.
+        return self.table("saved_panel").dropDuplicates([*PANEL_KEY, "currency"])
 
     def screen(self) -> DataFrame:
         """The saved panel with all derived columns."""

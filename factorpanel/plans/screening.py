@@ -66,7 +66,8 @@ def incremental_screen_refresh(
     """
     inputs, out = Inputs(spark, data_dir), Workspace(spark, out_dir)
     ratios, units = inputs.table("ratio_facts"), inputs.table("statement_units")
-    statements, labels = inputs.table("statement_facts"), materialize(inputs.price_labels(as_of_year))
+    statements = inputs.table("statement_facts")
+    labels = materialize(inputs.price_labels(as_of_year))
 
     def screen_of(part: Callable[[DataFrame], DataFrame]) -> DataFrame:
         lines = ratio_lines(part(ratios)), statement_lines(part(statements), part(units))

@@ -7,5 +7,6 @@ joined AS (
     LEFT JOIN ${company_labels} USING (ticker, fiscal_year)
     LEFT JOIN (SELECT DISTINCT ticker, currency FROM statements) USING (ticker)
 )
-SELECT ticker, fiscal_year, currency, coalesce(COLUMNS(* EXCLUDE (ticker, fiscal_year, currency)), 0)
+SELECT ticker, fiscal_year, currency,
+       coalesce(COLUMNS(* EXCLUDE (ticker, fiscal_year, currency)), 0)
 FROM joined

@@ -16,6 +16,6 @@ WITH RECURSIVE items AS (
     FROM paths JOIN children USING (ticker, report_type)
     WHERE children.parent_no = paths.item_no
 )
-SELECT *, (ticker, report_type, item_no) NOT IN (SELECT ticker, report_type, parent_no FROM children)
-              AS is_leaf
+SELECT *, (ticker, report_type, item_no)
+              NOT IN (SELECT ticker, report_type, parent_no FROM children) AS is_leaf
 FROM paths

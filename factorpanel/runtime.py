@@ -93,7 +93,9 @@ def collect_small(df: DataFrame, what: str, limit: int = SMALL_TABLE_ROWS) -> li
     return rows
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few rows of fitted values or settings as a table that needs no Python worker to read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
@@ -110,7 +112,9 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return broadcast_counted(*materialize_and_count(df))
 
 
-def concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def concurrently[T, R](
+    spark: SparkSession, action: Callable[[T], R], items: Iterable[T]
+) -> list[R]:
     """Submit one independent Spark action per item side by side; results come in item order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]

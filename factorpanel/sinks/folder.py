@@ -1,6 +1,7 @@
 """Small-file access to a folder on any file system that Spark is set up for."""
 
 import json
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -34,7 +35,7 @@ class Folder:
 
     def write_json(self, name: str, content: dict) -> None:
         """Create a file that appears whole or not at all."""
-        draft = self._path_class(self._path, f"_{name}.draft")
+        draft = self._path_class(self._path, f"_draft_{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(content).encode())

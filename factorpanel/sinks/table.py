@@ -25,6 +25,8 @@ from factorpanel.sinks.folder import Folder
 # A keyed table is rewritten whole once this many batches of changes have gathered.
 BATCHES_BEFORE_COMPACTION = 10
 
+_MARKER = re.compile(r"(\d+)\.json")
+
 
 @dataclass(frozen=True)
 class Version:
@@ -47,7 +49,7 @@ class Table:
 
     def versions(self) -> list[Version]:
         """The last whole version and the batches written after it; empty if there is no table."""
-        markers = filter(None, (re.fullmatch(r"(\d+)\.json", name) for name in self._folder.names()))
+        markers = filter(None, map(_MARKER.fullmatch, self._folder.names()))
         live: list[Version] = []
         for name in sorted((marker[1] for marker in markers), key=int, reverse=True):
             live.insert(0, self._written.get(name) or self._read_marker(name))

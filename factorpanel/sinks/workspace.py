@@ -1,6 +1,6 @@
 """The folder in which a job keeps its tables, models and stream checkpoints."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +42,13 @@ class Workspace:
         """The snapshot last saved as ``name``."""
         return self.table(name).read()
 
+    def once(self, step: str, action: Callable[[], object]) -> None:
+        """Run ``action``, unless an earlier run finished the ``step`` of that name."""
+        finished, marker = Folder(self.spark, self.path("finished_steps")), f"{step}.json"
+        if marker not in finished.names():
+            action()
+            finished.write_json(marker, {})
+
     def save_model(self, name: str, model: MLWritable) -> str:
         """Save an MLlib model as the next numbered version of ``name``, and return its path."""
         path = self.path(f"{name}/{Folder(self.spark, self.path(name)).next_number()}")

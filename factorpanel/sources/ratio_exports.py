@@ -68,10 +68,14 @@ def export_cells(payloads: DataFrame) -> DataFrame:
     )
 
 
+def _amount(cell: Column) -> Column:
+    """A cell's number; null if it is blank, and NaN if it is no number. Few need cleaning."""
+    cleaned = stripped(replaced(cell, ","))
+    return F.coalesce(parse_number(cell), F.when(cleaned != "", parse_number(cleaned, math.nan)))
+
+
 def _typed_line(cells: Column) -> Column:
-    """A row's label and amounts. A blank cell is null, and one that is no number is NaN."""
-    texts = F.transform(without_first(cells), lambda cell: stripped(replaced(cell, ",")))
-    amounts = F.transform(texts, lambda text: F.when(text != "", parse_number(text, math.nan)))
+    amounts = F.transform(without_first(cells), _amount)
     return F.struct(cells[0].alias("label"), amounts.alias("amounts"))
 
 

@@ -30,7 +30,10 @@ _OUTLINE = """struct<
 
 
 def _typed_row(row: Column) -> Column:
-    amounts = F.transform(F.transform(row.cells, stripped), lambda text: parse_number(text))
+    def amount(cell: Column) -> Column:
+        return F.coalesce(parse_number(cell), parse_number(stripped(cell)))
+
+    amounts = F.transform(row.cells, amount)
     return F.struct(row.label_id.alias("label_id"), amounts.alias("amounts"))
 
 

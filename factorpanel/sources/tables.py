@@ -68,4 +68,5 @@ def fingerprint(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str
         .option("recursiveFileLookup", True)
         .load([table_path(data_dir, name) for name in names])
     )
-    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.hex(digest)).first()[0] or "empty"

@@ -40,7 +40,7 @@ RATIO_LABELS = [
     "Ticker",
     "***",
 ]
-TITLES = ["Basic", "Basic", "Diluted", "Basic_nos", "Revenue", "REVENUE USD", "EBITDA", "Assets", ""]
+TITLES = ["Basic"] * 2 + ["Diluted", "Basic_nos", "Revenue", "REVENUE USD", "EBITDA", "Assets", ""]
 EXPORT_DAMAGE = [
     ("\n", "\r\n"),
     ("\n", " \t\n\xa0"),
@@ -106,15 +106,17 @@ def listing_files(rng: Random) -> Iterator[tuple]:
     yield "all.txt", "".join(f"x\t{rng.choice(CODES[:2])}\tSEK\t{t}\n" for t in TICKERS).encode()
     for name in ["nordic.txt", "copenhagen.txt", "Oslo.txt", "oslo_copenhagen.txt", "list.TXT"]:
         lines = [rng.choice(["\t", "\t\t"]).join(_listing_row(rng)).encode() for _ in range(9)]
-        yield name, b"".join(line + rng.choice([b"\n", b"\n", b"\xe2\x82\n", b"\t\r\n"]) for line in lines)
+        endings = [b"\n", b"\n", b"\xe2\x82\n", b"\t\r\n"]
+        yield name, b"".join(line + rng.choice(endings) for line in lines)
 
 
 def listing_pages(rng: Random) -> Iterator[tuple]:
     for url in ["example.test/oslo", "example.test/copenhagen", "example.test/nordic"]:
         for time in _some(rng, TIMES, 6, least=4):
             page = samples.listing_page(*[_listing_row(rng) for _ in range(rng.randint(0, 6))])
-            variants = [page.replace(">E<", "><b><i>E</i></b><"), page.replace(">B<", ">B<br><")]
-            yield url, time, rng.choice([None, f"<!--{page}-->", page.replace("td", "TD"), *variants])
+            changes = [("td", "TD"), (">E<", "><b><i>E</i></b><"), (">B<", ">B<br><")]
+            variants = [page.replace(old, new) for old, new in changes]
+            yield url, time, rng.choice([None, f"<!--{page}-->", *variants])
 
 
 def ratio_layout(_: Random) -> list[tuple]:
@@ -134,7 +136,8 @@ def statement_payloads(rng: Random) -> Iterator[tuple]:
         for report_type in _some(rng, ["is", "bs", "cf", "xx"], 4, least=rng.choice([3, 4, 4])):
             ids = [f"i{rng.randint(0, 3)}" for _ in range(5)]
             a, b, c, d, e = [samples.label(label_id, rng.choice(TITLES)) for label_id in ids]
-            labels = rng.choice([a, samples.nested(a)]) + samples.nested(b, samples.nested(c), d) + e
+            first = rng.choice([a, samples.nested(a)])
+            labels = first + samples.nested(b, samples.nested(c), d) + e
             rows = [
                 samples.data_row(label_id, *_some(rng, [7, -2.5, "1e3", "—", "NaN"], 2, least=0))
                 for label_id in ids
@@ -149,7 +152,8 @@ def prices(rng: Random) -> Iterator[tuple]:
     year_ends = [date(year, 12, day) for year in range(2013, 2026) for day in (24, 25, 28, 31)]
     winter = [date(2024, 1, 1) + timedelta(days) for days in range(100)]
     for symbol in SYMBOLS:
-        for day in [*_some(rng, year_ends, 40, least=8), *_some(rng, winter, 100), date(2023, 2, 28)]:
+        days = _some(rng, year_ends, 40, least=8) + _some(rng, winter, 100)
+        for day in [*days, date(2023, 2, 28)]:
             for time in _some(rng, TIMES, 3):
                 yield symbol, day, rng.choice([*AMOUNTS, 4.0, 5.0, 6.0, 50.0]), time
     yield from [("^GDAXI", day, rng.uniform(90, 110), datetime(2025, 1, 1)) for day in winter]
@@ -171,7 +175,7 @@ def ratio_facts(rng: Random) -> Iterator[tuple]:
     for ticker, time in _downloads(rng, 3):
         currency, month = rng.choice(["SEK", "CHF"]), rng.choice([2, 9, 12])
         for section_no in _some(rng, range(3), 3):
-            name = rng.choice([f"Key Financials {currency}", "Key Profitability", "key profitability!"])
+            name = rng.choice([f"Money {currency}", "Key Profitability", "key profitability!"])
             for row_no, row_label in enumerate(rng.choices(RATIO_LABELS, k=rng.randint(1, 7))):
                 line = samples.ratio_line(
                     ticker, row_label, _amounts(rng), row_no, section_no, time, currency, month
@@ -209,8 +213,8 @@ def saved_panel(rng: Random) -> Iterator[dict]:
                 inputs |= dict.fromkeys(rising, year - 2000.0)
                 inputs |= {"shares_basic": rng.choice([1e2, 1e2, 1e2, 3e3, 1e5])}
                 inputs |= {name: rng.choice([2.0, 4.0, 5.0]) for name in ("eoy_price", "bvps")}
-            label = rng.choice([None, 0, 0, 1, 1, 2])
-            yield dict(ticker=ticker, fiscal_year=year, currency=currency, winner_12m=label, **inputs)
+            inputs["winner_12m"] = rng.choice([None, 0, 0, 1, 1, 2])
+            yield {"ticker": ticker, "fiscal_year": year, "currency": currency, **inputs}
 
 
 def write_tables(folder: Path, seed: int) -> None:

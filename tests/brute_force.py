@@ -62,7 +62,8 @@ class Page(HTMLParser):
 
     def first(self, outer: Tag | None, name="div", of_class=None, with_id=None) -> Tag | None:
         for tag in self.inside(outer, name):
-            if (of_class is None or tag.has_class(of_class)) and with_id in (None, tag.attributes.get("id")):
+            has_id = with_id in (None, tag.attributes.get("id"))
+            if has_id and (of_class is None or tag.has_class(of_class)):
                 return tag
         return None
 
@@ -118,7 +119,8 @@ class Response:
     def _header(page: Page, labels: Tag | None, figures: Tag | None) -> tuple:
         years = page.first(figures, with_id="Year")
         units = getattr(page.first(labels, with_id="unitsAndFiscalYear"), "attributes", {})
-        start = page.first(years) and re.fullmatch(r"(\d{4})-(0[1-9]|1[0-2])", page.first(years).text())
+        first = page.first(years)
+        start = first and re.fullmatch(r"(\d{4})-(0[1-9]|1[0-2])", first.text())
         return (
             start and month_end(int(start[1]), int(start[2])),
             years and len(years.children()),
@@ -179,7 +181,9 @@ def loaded_statements(data_dir: str) -> tuple[list[tuple], list[tuple], list[tup
         downloads[tuple(key)][report_type] = response
     facts, units, rejects = [], [], []
     for key, reports in downloads.items():
-        faults = [reports[kind].fault() if kind in reports else "missing_report" for kind in REPORT_ORDER]
+        faults = [
+            reports[kind].fault() if kind in reports else "missing_report" for kind in REPORT_ORDER
+        ]
         if any(faults):
             rejects.append(next((*key, *pair) for pair in zip(REPORT_ORDER, faults) if pair[1]))
             continue

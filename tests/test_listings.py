@@ -60,8 +60,9 @@ def test_a_folder_of_files_reads_like_the_table(spark, tmp_path):
 
 
 def test_invalid_bytes_are_dropped_as_python_drops_them(table):
-    pieces = [bytes([byte]) for byte in b"a~01\t\n\r\x00\x80\xbd\xbf\xc0\xc3\xe2\xed\xa0\xef\xf0\xf5"]
-    pieces += [text.encode() for text in ("�", "﻿", "å", " ", "\N{GRINNING FACE}")]
+    lone_bytes = b"a~01\t\n\r\x00\x80\xbd\xbf\xc0\xc3\xe2\xed\xa0\xef\xf0\xf5"
+    pieces = [bytes([byte]) for byte in lone_bytes]
+    pieces += [text.encode() for text in ("\ufffd", "\ufeff", "å", "\u2028", "\N{GRINNING FACE}")]
     rng = Random(3)
     files = {f"{n}.txt": b"".join(rng.choices(pieces, k=rng.randint(0, 20))) for n in range(3000)}
     for name, lines in rows_of(file_lists(table("listing_files", files.items()))):

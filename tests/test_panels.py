@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from factorpanel.operators import trees
-from factorpanel.operators.duplicates import duplicate_columns
+from factorpanel.operators.duplicates import duplicate_columns, equal_columns
 from factorpanel.operators.metrics import long_metrics, ratio_lines, statement_lines
 from factorpanel.operators.panel import combine_panel, ratio_inputs
 from factorpanel.plans import panels
@@ -31,9 +31,9 @@ def test_keys_lose_their_currency_and_repeated_ones_are_numbered(table):
 
 
 def test_share_titles_are_told_apart_and_an_unfinished_download_is_ignored(table):
-    titles = ["Basic", "Diluted", "Basic", "Diluted", "Basic"]
-    facts = [fact for n, title in enumerate(titles) for fact in statement_item("A", "is", n, title, {2020: n})]
-    facts += statement_item("A", "bs", 0, "Basic", {2020: 7})
+    facts = statement_item("A", "bs", 0, "Basic", {2020: 7})
+    for item_no, title in enumerate(["Basic", "Diluted", "Basic", "Diluted", "Basic"]):
+        facts += statement_item("A", "is", item_no, title, {2020: item_no})
     facts += statement_item("A", "bs", 0, "Unfinished", {2020: 8}, fetched_at=at(2))
     units = table("statement_units", [("A", at(1), 12, "SEK"), ("A", at(3), 12, "EUR")])
     metrics = long_metrics(statement_lines(table("statement_facts", facts), units))
@@ -48,7 +48,8 @@ def test_share_titles_are_told_apart_and_an_unfinished_download_is_ignored(table
 
 
 def test_callers_can_rebind_add_and_refile_columns(table):
-    facts = ratio_line("A", "Own ROA", {2020: 5}, month=6) + ratio_line("A", "Own ROA", {2020: 6}, 1, month=6)
+    facts = ratio_line("A", "Own ROA", {2020: 5}, month=6)
+    facts += ratio_line("A", "Own ROA", {2020: 6}, 1, month=6)
     keys = {"roa": "OWNROA1", "second": "OWNROA1_2", "absent": "NOSUCH1"}
     panel = ratio_inputs(ratio_lines(table("ratio_facts", facts)), keys, year_basis="end")
     assert rows_of(panel.select("fiscal_year", *keys, "eps")) == [(2020, 5, 6, None, None)]
@@ -65,7 +66,7 @@ def test_further_metrics_become_zero_filled_columns(spark, sample_dir):
 
 def test_currency_reaches_years_without_statements_and_a_repeated_key_fails(spark):
     ratios = spark.sql("VALUES ('A', 2010, 1D), ('B', 2010, NULL) AS r(ticker, fiscal_year, roa)")
-    statements = spark.sql("VALUES ('A', 2020, 'SEK', 5D) AS s(ticker, fiscal_year, currency, cash)")
+    statements = spark.sql("VALUES ('A', 2020, 'SEK', 5D) s(ticker, fiscal_year, currency, cash)")
     labels = spark.sql(
         """VALUES ('A', 'A.ST', 2010, 9D, 1), ('A', 'A.CO', 2010, NULL, 0)
            AS l(ticker, symbol, year, eoy_price, winner_12m)"""
@@ -101,6 +102,16 @@ def test_the_pruned_panel_is_written_wide(spark, tmp_path):
     assert rows_of(wide) == [("A", 2020, 1, 1), ("A", 2021, 2, None), ("B", 2020, None, None)]
 
 
+def test_equal_columns_of_a_wide_table(spark):
+    wide = spark.sql(
+        """VALUES (1, 1D, 1D, 1D, 1D, 1, 2D), (2, NULL, double('NaN'), 2D, NULL, 2, 1D)
+           AS wide(id, a, b, c, `d.d`, integers, swapped)"""
+    )
+    assert equal_columns(wide, ["id"]) == {"a": "d.d", "b": "d.d"}
+    assert equal_columns(wide, ["id"], keep_first=True) == {"b": "a", "d.d": "a"}
+    assert equal_columns(wide.drop("a", "b"), ["id"]) == {}
+
+
 def test_equal_digests_alone_do_not_make_columns_equal(table, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(0).cast("bigint"))
     duplicates = duplicate_columns(ratio_lines(table("ratio_facts", EQUAL_COLUMNS)))
@@ -118,7 +129,7 @@ def test_trees_that_span_many_blocks(spark, awkward_dir, trace, job):
 
 def test_a_very_deep_tree(table):
     depth = 3 * trees.BLOCK_ITEMS
-    chain = [statement_item("A", "bs", n, "x", {2020: 5}, parent_no=n - 1)[0] for n in range(depth + 1)]
+    chain = [statement_item("A", "bs", n, "x", {2020: 5}, n - 1)[0] for n in range(depth + 1)]
     checks = trees.subtotal_checks(trees.latest_items(table("statement_facts", chain)))
     expected = [("A", "bs", n, month_end(2020), 1, 0, 5.0, 5.0, True) for n in range(depth)]
     assert_same_rows(checks, expected)

@@ -20,14 +20,16 @@ from tests.helpers import assert_same_rows, rows_of, run_sql, session_settings
 def skewed(spark, as_on_a_cluster):
     """Rows of which most share a group, and many of those a value, to be cut into 13 slices."""
     rng = np.random.default_rng(2)
-    values = np.where(rng.random(900) < 0.5, rng.choice([0.0, -0.0], 900), rng.integers(-40, 40, 900))
+    is_zero = rng.random(900) < 0.5
+    values = np.where(is_zero, rng.choice([0.0, -0.0], 900), rng.integers(-40, 40, 900))
     groups = rng.choice(np.array(["hot", "cold", None]), 900, p=[0.8, 0.1, 0.1])
     with session_settings(spark, {"spark.sql.shuffle.partitions": "13"}):
         yield pd.DataFrame({"id": range(900), "team": groups, "value": values})
 
 
 def test_positions_and_running_sums(spark, skewed):
-    summed = ranking.with_running_sum(spark.createDataFrame(skewed), ["team"], ["value", "id"], "value")
+    rows = spark.createDataFrame(skewed)
+    summed = ranking.with_running_sum(rows, ["team"], ["value", "id"], "value")
     ordered = skewed.sort_values(["value", "id"])
     teams = ordered.groupby("team", dropna=False).value
     expected = [ordered.id, teams.cumcount() + 1, teams.transform("size"), teams.cumsum()]
@@ -38,7 +40,8 @@ def test_ties_that_span_slices_share_their_ranks(spark, skewed):
     measures = {"up": F.col("value"), "down": -F.col("value")}
     spans = ranking.tie_spans(spark.createDataFrame(skewed), ["team"], ["id"], measures)
     teams = skewed.groupby("team", dropna=False).value
-    ranks = [teams.rank(end, ascending=up).astype(int) for up in (True, False) for end in ("min", "max")]
+    ends = ("min", "max")
+    ranks = [teams.rank(end, ascending=up).astype(int) for up in (True, False) for end in ends]
     assert_same_rows(spans.drop("team"), zip(skewed.id, *ranks))
 
 
@@ -64,7 +67,9 @@ def test_kth_least_narrows_down_over_several_passes(spark):
 
 def test_a_value_exactly_on_the_clipping_limit_stays(spark):
     factors = [f"if(id = 0, {n + 1} / 7D, 0.1D) AS {name}" for n, name in enumerate(CORE_FACTORS)]
-    screen = spark.range(10).selectExpr("id AS ticker", "1 AS fiscal_year", "1 AS enterprise_value", *factors)
+    screen = spark.range(10).selectExpr(
+        "id AS ticker", "1 AS fiscal_year", "1 AS enterprise_value", *factors
+    )
     assert rows_of(sigma_clipped_ranges(screen, 3).select("kept")) == [(10,)] * 4
 
 

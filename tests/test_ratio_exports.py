@@ -55,7 +55,7 @@ def test_each_fault_is_named_and_only_its_export_is_set_aside(spark, tmp_path):
         (RATIO_EXPORT.replace("Financials", "Renamed"), "no_currency"),
     ]
     bodies = {f"{n:02}": body for n, (body, _) in enumerate(faulty)}
-    tolerated = RATIO_EXPORT.replace(",,3,", ",,text in an unwanted section,").replace("\n", " \r\n")
+    tolerated = RATIO_EXPORT.replace(",,3,", ",,unwanted text,").replace("\n", " \r\n")
     out = Workspace(spark, str(tmp_path / "out"))
     facts = ingest.load_ratios(spark, land_exports(tmp_path, {**bodies, "ok": tolerated}), out.root)
     assert rows_of(facts.groupBy("ticker").count()) == [("ok", 60)]
@@ -65,7 +65,8 @@ def test_each_fault_is_named_and_only_its_export_is_set_aside(spark, tmp_path):
 def test_the_widest_row_sets_the_periods_and_february_keeps_its_last_day(spark, tmp_path):
     body = RATIO_EXPORT.replace("2019-09", "2019-02").replace("3,3.1", "3,3.1,9")
     facts = ingest.load_ratios(spark, land_exports(tmp_path, {"A": body}))
-    assert rows_of(facts.where("year(period_end) = 2024").select("row_no", "period_end", "amount")) == [
+    last_year = facts.where("year(period_end) = 2024")
+    assert rows_of(last_year.select("row_no", "period_end", "amount")) == [
         (0, date(2024, 2, 29), None),
         (1, date(2024, 2, 29), 9.0),
     ]

@@ -52,7 +52,8 @@ def test_a_large_table_is_never_collected(spark):
 
 def test_options_are_read_by_their_type():
     parse = cli.argument_parser().parse_args
-    assert parse(["refresh_worklist", "in", "--prices-since", "2020-01-02"]).prices_since == date(2020, 1, 2)
+    options = parse(["refresh_worklist", "in", "--prices-since", "2020-01-02"])
+    assert options.prices_since == date(2020, 1, 2)
     assert parse(["ratio_panel", "in", '--keys={"roa": "X1"}']).keys == {"roa": "X1"}
     options = parse(["price_labels", "in", "--margin=0.1", "--out-dir=2024"])
     assert (options.margin, options.out_dir, options.as_of_year) == (0.1, "2024", 2025)

@@ -59,7 +59,8 @@ def test_failing_companies_match_brute_force(spark, data_dir):
     for key, reasons in attempts.items():
         last, good = max(reasons), [time for time, reason in reasons.items() if not reason]
         if reasons[last]:
-            expected.append((*key, last, reasons[last], len(reasons) - len(good), max(good, default=None)))
+            failures = len(reasons) - len(good)
+            expected.append((*key, last, reasons[last], failures, max(good, default=None)))
     assert_same_rows(ingest.failing_companies(spark, data_dir), expected)
 
 
@@ -115,7 +116,7 @@ def test_the_first_fault_of_the_first_failing_report_is_quarantined(spark, tmp_p
     ]
 
 
-SHARDS = ["<", ">", "</", "/>", "<!--", "<![", "=", '"', " ", "div", "table", "p", "td", "&#", "\ud800"]
+SHARDS = [" ", *'< > </ /> <!-- <![ = " div table p td &# \ud800'.split()]
 
 
 @settings(database=None, deadline=None, derandomize=True, max_examples=500)

@@ -96,18 +96,20 @@ def test_ingested_statements_match_brute_force_also_when_run_again(spark, sample
               LEFT JOIN ({defining_sql("unit_upsert")}) USING (ticker)"""
     expected = run_sql(sample_dir, sql, **everything)
     for _ in range(2):
-        assert_same_rows(stores.statement_ingest_to_store(spark, sample_dir, str(tmp_path)), expected)
+        stored = stores.statement_ingest_to_store(spark, sample_dir, str(tmp_path))
+        assert_same_rows(stored, expected)
 
 
 @pytest.mark.parametrize("job", [stores.ratio_ingest_to_store, stores.price_merge])
 def test_merging_again_changes_no_amount(spark, awkward_dir, tmp_path, job):
-    first, second = [rows_of(job(spark, awkward_dir, str(tmp_path)).drop("origin")) for _ in "12"]
-    assert first == second
+    first = rows_of(job(spark, awkward_dir, str(tmp_path)).drop("origin"))
+    assert rows_of(job(spark, awkward_dir, str(tmp_path)).drop("origin")) == first
 
 
 def test_published_tables_hold_the_stored_rows(spark, awkward_dir):
     database = Database(spark, embedded_url(spark))
-    first, second = [stores.database_publish(spark, awkward_dir, database.url).collect() for _ in "12"]
+    first = stores.database_publish(spark, awkward_dir, database.url).collect()
+    second = stores.database_publish(spark, awkward_dir, database.url).collect()
     assert [(row.inserted, row.replaced) for row in second] == [(0, row.inserted) for row in first]
 
     def published(name: str):
@@ -133,7 +135,8 @@ def test_publishing_widens_a_table_and_a_failed_swap_changes_nothing(spark):
     database, long_name = Database(spark, embedded_url(spark)), "select " + "x" * 200
 
     def publish(values: str, *columns: str) -> tuple[int, int]:
-        return database.publish(Publication("t", spark.sql(f"VALUES {values}").toDF(*columns), ["id"]))
+        rows = spark.sql(f"VALUES {values}").toDF(*columns)
+        return database.publish(Publication("t", rows, ["id"]))
 
     assert publish("(1, 'a'), (2, 'b'), (2, 'b')", "id", "old") == (2, 0)
     assert publish("(2, 5), (3, 6)", "id", long_name) == (1, 1)

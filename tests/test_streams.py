@@ -30,9 +30,9 @@ def batch_result(name: str, data_dir: str):
     facts, units, _ = brute_force.loaded_statements(data_dir)
     latest = {ticker: fetched_at for ticker, fetched_at, *_ in sorted(units)}
     return [
-        (ticker, report, item_no, period_end, fetched_at, parent_no, title, amount, currency)
-        for ticker, fetched_at, report, item_no, parent_no, title, period_end, amount, _, currency in facts
-        if fetched_at == latest[ticker]
+        (ticker, report, item_no, period, time, parent_no, title, amount, currency)
+        for ticker, time, report, item_no, parent_no, title, period, amount, _, currency in facts
+        if time == latest[ticker]
     ]
 
 
@@ -76,7 +76,8 @@ def test_a_download_is_held_until_it_is_complete_and_then_let_go(spark, tmp_path
     def arrive(responses: list[tuple]) -> tuple[list, int]:
         land(tmp_path, "statement_payloads", responses)
         published = streams.stream_statement_ingest(spark, str(tmp_path), out.root)
-        return rows_of(published.select("fetched_at").distinct()), out.load("held_responses").count()
+        held = out.load("held_responses")
+        return rows_of(published.select("fetched_at").distinct()), held.count()
 
     old, new, bad = download("A", at(1)), download("A", at(2)), download("A", at(3), cash=None)
     assert arrive(old + new[:2] + new[:1]) == ([(at(1),)], 2)
@@ -90,7 +91,8 @@ def test_a_late_close_revises_its_symbol_and_a_late_benchmark_all(spark, tmp_pat
 
     def winners_after(*closes: tuple[str, int, float]) -> list:
         day = len(list(tmp_path.glob("prices.parquet/*"))) + 1
-        land(tmp_path, "prices", [(name, month_end(year), price, at(day)) for name, year, price in closes])
+        rows = [(symbol, month_end(year), price, at(day)) for symbol, year, price in closes]
+        land(tmp_path, "prices", rows)
         labels = streams.stream_winner_flags(spark, str(tmp_path), str(tmp_path / "out"))
         return rows_of(labels.where("winner_12m = 1").select("ticker", "year"))
 

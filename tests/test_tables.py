@@ -1,5 +1,6 @@
 """Snapshots and keyed tables."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -7,13 +8,14 @@ import pytest
 from factorpanel.plans import stores
 from factorpanel.sinks import table as table_module
 from factorpanel.sinks.table import KeyedTable, Table
+from factorpanel.sinks.workspace import Workspace
 from factorpanel.sources.tables import read_table
 from tests.helpers import assert_same_table, landed, rows_of
 
 
 @pytest.fixture
 def rows(spark):
-    return lambda values, columns="id, seen, value": spark.sql(f"VALUES {values} AS t({columns})")
+    return lambda values: spark.sql(f"VALUES {values} AS t(id, seen, value)")
 
 
 def test_a_snapshot_comes_back_exactly_and_the_one_before_is_gone(spark, data_dir, tmp_path):
@@ -38,7 +40,7 @@ def test_a_missing_table_is_an_error_unless_given_a_schema(spark, tmp_path):
 def test_the_latest_version_of_a_key_replaces_all_its_rows(spark, rows, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], ["seen"])
     table.upsert(rows("(1, 5, 'a'), (1, 5, 'b'), (2, 5, 'c'), (3, 5, 'd'), (4, 5, 'e')"))
-    batch = rows("(1, 6, 'newer', 0), (2, 4, 'late', 0), (3, 5, 'tie', 0)", "id, seen, value, extra")
+    batch = rows("(1, 6, 'newer'), (2, 4, 'late'), (3, 5, 'tie')").selectExpr("*", "0 AS added")
     table.upsert(batch)
     table.upsert(batch)
     assert rows_of(KeyedTable(spark, str(tmp_path), ["id"], ["seen"]).read()) == [
@@ -54,7 +56,8 @@ def test_the_latest_version_of_a_key_replaces_all_its_rows(spark, rows, tmp_path
 def test_an_interrupted_write_loses_nothing(spark, rows, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.upsert(rows("(1L, 0, 'kept')"))
-    failing = spark.range(4).selectExpr("id", "0 AS seen", "if(id < 3, 'x', raise_error('lost')) AS value")
+    value = "if(id < 3, 'x', raise_error('lost')) AS value"
+    failing = spark.range(4).selectExpr("id", "0 AS seen", value)
     for write in (table.upsert, table.replace):
         with pytest.raises(Exception, match="lost"):
             write(failing)
@@ -63,7 +66,7 @@ def test_an_interrupted_write_loses_nothing(spark, rows, tmp_path):
     assert rows_of(table.read()) == [(1, 0, "kept"), (2, 0, "new")]
 
 
-def test_compaction_keeps_the_rows_and_deletes_only_its_own_files(spark, rows, tmp_path, monkeypatch):
+def test_compaction_deletes_only_its_own_files(spark, rows, tmp_path, monkeypatch):
     monkeypatch.setattr(table_module, "BATCHES_BEFORE_COMPACTION", 2)
     (tmp_path / "notes.txt").write_text("someone else's")
     KeyedTable(spark, str(tmp_path), ["id"]).upsert(rows("(9, 0, 'from an earlier run')"))
@@ -74,3 +77,12 @@ def test_compaction_keeps_the_rows_and_deletes_only_its_own_files(spark, rows, t
     assert rows_of(table.read()) == [(0, 4, "x"), (1, 5, "x"), (9, 0, "from an earlier run")]
     present = {path.name for path in Path(tmp_path).iterdir()}
     assert {"notes.txt", "000001"} <= present and "000002" not in present
+
+
+def test_a_step_is_tried_again_until_it_has_finished_once(spark, tmp_path):
+    out, runs = Workspace(spark, str(tmp_path)), []
+    with pytest.raises(ZeroDivisionError):
+        out.once("load", lambda: 1 / 0)
+    for step in ("load", "load", "other"):
+        out.once(step, partial(runs.append, step))
+    assert runs == ["load", "other"]
