@@ -35,16 +35,17 @@ _IMPLIED_ENDS = {
 }
 
 
-def _read_tag(markup: str) -> tuple[tuple[str, ...], str | None, dict[str, str]]:
-    """The elements that a piece of markup ends, the one that it starts, and its attributes."""
+def _read_tag(markup: str) -> tuple[tuple[str, ...], str | None, dict[str, str], bool]:
+    """The elements that markup ends, the one it starts, its attributes, and if it stays open."""
     if not (tag := _TAG.match(markup)):
-        return (), None, {}
+        return (), None, {}, False
     name = tag[2].lower()
     if tag[1]:
-        return (name,), None, {}
+        return (name,), None, {}, False
     found = reversed(_ATTRIBUTE.findall(tag[3]))
     attributes = {key.lower(): unescape(a or b or bare) for key, a, b, bare in found}
-    return _IMPLIED_ENDS.get(name, ()), name, attributes
+    closes_itself = markup.endswith("/>") and _ATTRIBUTE.sub("a", tag[3]).endswith("/")
+    return _IMPLIED_ENDS.get(name, ()), name, attributes, not (closes_itself or name in _VOID)
 
 
 def parse_html(page: str) -> Element:
@@ -55,7 +56,7 @@ def parse_html(page: str) -> Element:
     for text, markup in zip_longest(pieces[::2], pieces[1::2], fillvalue=""):
         if text:
             tree.data(unescape(text))
-        ended, started, attributes = read_tag(markup)
+        ended, started, attributes, stays_open = read_tag(markup)
         for name in ended:
             # An end tag closes what was opened inside its element, but never leaves a table.
             if name in open_tags and (open_tags[-1] == name or _in_scope(name, open_tags)):
@@ -63,10 +64,10 @@ def parse_html(page: str) -> Element:
                     pass
         if started:
             tree.start(started, attributes)
-            if started in _VOID or markup.endswith("/>"):
-                tree.end(started)
-            else:
+            if stays_open:
                 open_tags.append(started)
+            else:
+                tree.end(started)
     while open_tags:
         tree.end(open_tags.pop())
     return root

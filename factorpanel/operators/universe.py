@@ -1,6 +1,6 @@
 """The universe: the fundamentals id (``ticker``) and price ``symbol`` of each listed company.
 
-The functions take the lists of :mod:`factorpanel.sources.listings`. ``source`` is the column
+The functions take the rows of :mod:`factorpanel.sources.listings`. ``source`` is the column
 that names a list, a file name or a URL, and the market is recognised from that name.
 """
 
@@ -51,27 +51,25 @@ def price_symbol(source: Column) -> Column:
     return F.when(source.contains("oslo"), oslo_symbol).otherwise(symbol)
 
 
-def _identified_lines(lists: DataFrame, source: str) -> DataFrame:
-    """Every line with its ids, and after each list's last line one row with null ``fields``."""
-    lines = F.posexplode(F.array_append("lines", None)).alias("row_no", "fields")
-    ids = {"ticker": fundamentals_id(F.col(source)), "symbol": price_symbol(F.col(source))}
-    return lists.select("*", lines).drop("lines").withColumns(ids)
+def _with_ids(rows: DataFrame, source: str) -> DataFrame:
+    name = F.col(source)
+    return rows.withColumns({"ticker": fundamentals_id(name), "symbol": price_symbol(name)})
 
 
-def build_universe(lists: DataFrame, source: str, benchmark: str = BENCHMARK) -> DataFrame:
-    """``source, row_no, ticker, symbol`` per usable line, and a closing benchmark row per list."""
+def build_universe(rows: DataFrame, source: str, benchmark: str = BENCHMARK) -> DataFrame:
+    """``source, row_no, ticker, symbol`` per usable line; a list's closing row is the benchmark."""
     return (
-        _identified_lines(lists, source)
+        _with_ids(rows, source)
         .where("fields IS NULL OR (ticker IS NOT NULL AND symbol IS NOT NULL)")
         .select(source, "row_no", "ticker", F.coalesce("symbol", F.lit(benchmark)).alias("symbol"))
     )
 
 
-def unusable_lines(lists: DataFrame, source: str) -> DataFrame:
+def unusable_lines(rows: DataFrame, source: str) -> DataFrame:
     """The lines that name no company, with their ``fields`` and the ``reason``."""
     reason = F.when(field("code").isNull(), "no_share_code").otherwise("no_security_id")
     return (
-        _identified_lines(lists, source)
+        _with_ids(rows, source)
         .where("fields IS NOT NULL AND (ticker IS NULL OR symbol IS NULL)")
         .drop("ticker", "symbol")
         .withColumn("reason", reason)

@@ -36,9 +36,9 @@ class FullRun:
 
     def _load_listings(self) -> str:
         tag, table = self.inputs.fingerprint("listing_files"), self.out.table
-        lists = self.inputs.file_lists()
-        table("listing_quarantine").ensure(tag, lambda: unusable_lines(lists, "file_name"))
-        table("universe").ensure(tag, lambda: build_universe(lists, "file_name"))
+        rows = self.inputs.file_rows()
+        table("listing_quarantine").ensure(tag, lambda: unusable_lines(rows, "file_name"))
+        table("universe").ensure(tag, lambda: build_universe(rows, "file_name"))
         return tag
 
     def _label_prices(self) -> str:

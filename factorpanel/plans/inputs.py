@@ -6,7 +6,7 @@ from factorpanel.operators import metrics
 from factorpanel.operators.prices import label_prices
 from factorpanel.operators.screen import screen_panel, with_next_year
 from factorpanel.operators.universe import build_universe, listed_pairs, primary_symbols
-from factorpanel.sources.listings import file_lists, page_lists, read_listing_folder
+from factorpanel.sources.listings import file_rows, page_lists, read_listing_folder
 from factorpanel.sources.ratio_exports import Layout, parse_exports, read_layout
 from factorpanel.sources.statement_pages import assemble_downloads, parse_responses
 from factorpanel.sources.tables import PANEL_KEY, fingerprint, read_table
@@ -27,11 +27,11 @@ class Inputs:
         """A text that stands for the present files of the named tables."""
         return "-".join([*names, fingerprint(self.spark, self.data_dir, names)])
 
-    def file_lists(self, listing_dir: str | None = None) -> DataFrame:
-        """The lists in the ``listing_files`` table, or those in the folder ``listing_dir``."""
+    def file_rows(self, listing_dir: str | None = None) -> DataFrame:
+        """The rows of the ``listing_files`` table's lists, or of those in ``listing_dir``."""
         if listing_dir:
-            return file_lists(read_listing_folder(self.spark, listing_dir))
-        return file_lists(self.table("listing_files"))
+            return file_rows(read_listing_folder(self.spark, listing_dir))
+        return file_rows(self.table("listing_files"))
 
     def page_lists(self) -> DataFrame:
         """The list on every fetched listing page."""
@@ -39,7 +39,7 @@ class Inputs:
 
     def universe(self) -> DataFrame:
         """The universe of the listing files."""
-        return build_universe(self.file_lists(), "file_name")
+        return build_universe(self.file_rows(), "file_name")
 
     def listed_pairs(self) -> DataFrame:
         """The distinct tickers and symbols of the listing files."""

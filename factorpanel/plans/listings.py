@@ -10,7 +10,7 @@ from factorpanel.operators.universe import build_universe, identity_groups, unus
 from factorpanel.plans.inputs import Inputs
 from factorpanel.runtime import materialize
 from factorpanel.sinks.workspace import Workspace
-from factorpanel.sources.listings import FETCH, list_fields
+from factorpanel.sources.listings import FETCH, page_rows, row_fields
 
 
 def listing_text_scan(
@@ -20,12 +20,12 @@ def listing_text_scan(
 
     With ``listing_dir``, the files of that folder are read in place of the table.
     """
-    return list_fields(Inputs(spark, data_dir).file_lists(listing_dir))
+    return row_fields(Inputs(spark, data_dir).file_rows(listing_dir))
 
 
 def listing_html_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the rows and cells of the company table from every fetched listing page."""
-    return list_fields(Inputs(spark, data_dir).page_lists())
+    return row_fields(page_rows(Inputs(spark, data_dir).page_lists()))
 
 
 def universe_from_files(
@@ -40,10 +40,10 @@ def universe_from_files(
     Writes ``universe``, and ``listing_quarantine`` with the lines that are too short. With
     ``listing_dir``, the files of that folder are read in place of the table.
     """
-    lists = Inputs(spark, data_dir).file_lists(listing_dir)
+    rows = Inputs(spark, data_dir).file_rows(listing_dir)
     saved = Workspace(spark, out_dir).save_all(
-        universe=build_universe(lists, "file_name", benchmark),
-        listing_quarantine=unusable_lines(lists, "file_name"),
+        universe=build_universe(rows, "file_name", benchmark),
+        listing_quarantine=unusable_lines(rows, "file_name"),
     )
     return saved["universe"]
 
@@ -56,7 +56,7 @@ def universe_from_pages(
     Writes ``universe``, and ``listing_quarantine`` with the failed pages and unusable rows.
     """
     fetches = materialize(Inputs(spark, data_dir).page_lists())
-    latest = newest(fetches.where("lines IS NOT NULL"), ["url"])
+    latest = page_rows(newest(fetches.where("lines IS NOT NULL"), ["url"]))
     failed = fetches.where("lines IS NULL").select(*FETCH, F.lit("no_table").alias("reason"))
     saved = Workspace(spark, out_dir).save_all(
         universe=build_universe(latest, "url", benchmark),

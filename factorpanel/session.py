@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from factorpanel.runtime import is_local
+
 # Results do not depend on any of these; they only save time and space.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -26,4 +28,8 @@ SETTINGS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with :data:`SETTINGS`, of which ``settings`` may override any."""
     options = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("factorpanel").config(map=options).getOrCreate()
+    spark = SparkSession.builder.appName("factorpanel").config(map=options).getOrCreate()
+    # A stream keeps state files for every partition, and Spark's 200 are too many for one machine.
+    if is_local(spark) and not spark.conf.get("spark.sql.shuffle.partitions", None):
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark

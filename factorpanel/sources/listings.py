@@ -1,7 +1,8 @@
 """Exchange listings, from tab-separated files or from fetched web pages.
 
-Both become one row per list, whose ``lines`` is an array of arrays of fields. A line's number
-is its array position, so numbering needs no window over a list, however long the list is.
+Both become one row per line, with its ``row_no`` and an array of ``fields``. After its last line
+every list has a closing row whose ``fields`` is null. A line's number is its position in an array,
+so numbering needs no window over a list, however long the list is.
 """
 
 from urllib.parse import unquote
@@ -15,6 +16,7 @@ from factorpanel.functions.text import matches, valid_utf8
 from factorpanel.runtime import spread
 
 FETCH = ["url", "fetched_at"]
+LINES_PER_PIECE = 10_000
 
 _LINE_WITH_FIELDS = r"[^\t\n][^\n]*"
 _FIELD = r"[^\t]+"
@@ -30,15 +32,24 @@ def read_listing_folder(spark: SparkSession, folder: str) -> DataFrame:
     return files.unionByName(empty_files)
 
 
-def file_lists(files: DataFrame) -> DataFrame:
-    """``file_name, lines`` for every ``.txt`` file.
+def file_rows(files: DataFrame) -> DataFrame:
+    """``file_name, row_no, fields`` for the lines of every ``.txt`` file, and its closing row.
 
     Invalid bytes, empty fields and lines without fields are dropped. Nothing is trimmed, quotes
-    mean nothing, and there is no header.
+    mean nothing, and there is no header. A few files may hold most lines, so a file is cut into
+    pieces that are spread over the cluster before their lines are taken apart.
     """
-    lines = matches(valid_utf8(F.col("file_bytes")), _LINE_WITH_FIELDS)
-    return files.where(F.col("file_name").endswith(".txt")).select(
-        "file_name", F.transform(lines, lambda line: matches(line, _FIELD)).alias("lines")
+    lines = F.array_append(matches(valid_utf8(F.col("file_bytes")), _LINE_WITH_FIELDS), None)
+    starts = F.sequence(F.lit(0), F.size("lines") - 1, F.lit(LINES_PER_PIECE))
+    split_lines = F.transform("lines", lambda line: matches(line, _FIELD))
+    return (
+        files.where(F.col("file_name").endswith(".txt"))
+        .select("file_name", lines.alias("lines"))
+        .withColumn("start", F.explode(starts))
+        .withColumn("lines", F.slice("lines", F.col("start") + 1, LINES_PER_PIECE))
+        .repartition("file_name", "start")
+        .select("file_name", "start", F.posexplode(split_lines).alias("offset", "fields"))
+        .select("file_name", (F.col("start") + F.col("offset")).alias("row_no"), "fields")
     )
 
 
@@ -57,8 +68,12 @@ def page_lists(fetched_pages: DataFrame) -> DataFrame:
     )
 
 
-def list_fields(lists: DataFrame) -> DataFrame:
-    """One row per field of every list, with ``row_no`` and ``field_no`` counted from 0."""
-    source = lists.drop("lines").columns
-    lines = lists.select(*source, F.posexplode("lines").alias("row_no", "fields"))
-    return lines.select(*source, "row_no", F.posexplode("fields").alias("field_no", "field_text"))
+def page_rows(lists: DataFrame) -> DataFrame:
+    """``url, fetched_at, row_no, fields`` for the lines of every table, and its closing row."""
+    lines = F.array_append("lines", None)
+    return lists.select(*FETCH, F.posexplode(lines).alias("row_no", "fields"))
+
+
+def row_fields(rows: DataFrame) -> DataFrame:
+    """One row per field of every listing row, with ``field_no`` counted from 0."""
+    return rows.select("*", F.posexplode("fields").alias("field_no", "field_text")).drop("fields")

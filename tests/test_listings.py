@@ -8,7 +8,7 @@ import pyarrow as pa
 from factorpanel.plans import listings
 from factorpanel.plans.catalog import defining_sql
 from factorpanel.sinks.workspace import Workspace
-from factorpanel.sources.listings import file_lists
+from factorpanel.sources.listings import LINES_PER_PIECE, file_rows
 from tests import brute_force
 from tests.helpers import assert_same_rows, at, land, rows_of, run_sql
 from tests.samples import listing_page
@@ -65,9 +65,19 @@ def test_invalid_bytes_are_dropped_as_python_drops_them(table):
     pieces += [text.encode() for text in ("\ufffd", "\ufeff", "å", "\u2028", "\N{GRINNING FACE}")]
     rng = Random(3)
     files = {f"{n}.txt": b"".join(rng.choices(pieces, k=rng.randint(0, 20))) for n in range(3000)}
-    for name, lines in rows_of(file_lists(table("listing_files", files.items()))):
-        split = [line.split("\t") for line in files[name].decode(errors="ignore").split("\n")]
-        assert lines == [[field for field in line if field] for line in split if any(line)]
+    expected = []
+    for name, content in files.items():
+        split = [line.split("\t") for line in content.decode(errors="ignore").split("\n")]
+        lines = [[field for field in line if field] for line in split if any(line)]
+        expected += [(name, *row) for row in enumerate([*lines, None])]
+    assert_same_rows(file_rows(table("listing_files", files.items())), expected)
+
+
+def test_lines_keep_their_numbers_when_a_file_is_cut_into_pieces(table):
+    count = 2 * LINES_PER_PIECE
+    files = table("listing_files", [("a.txt", "\n\n".join(map(str, range(count))).encode())])
+    expected = [(row_no, [str(row_no)]) for row_no in range(count)]
+    assert_same_rows(file_rows(files).drop("file_name"), [*expected, (count, None)])
 
 
 def test_cells_of_sloppy_html(spark, tmp_path):
@@ -75,7 +85,7 @@ def test_cells_of_sloppy_html(spark, tmp_path):
         <script>document.write('<table id="listedCompanies">')</script>
         <table id=other><tr><tr><td>other<td></table>
         <TABLE title='a>b' ID=listedCompanies><tr><td>header<td>
-        <tr><td><a href=/x/y><b>A &amp; B</b></a><td> padded <td></td><td>a<br>b<td>link
+        <tr><td><a href=/x/y/><b>A &amp; B</b></a><td> padded <td></td><td>a<br>b<td>link
         <tr><td>lonely</td></tr>
         <tr><td>1 < 2</td><td><img src=x></td><td>link</td></TABLE>"""
     land(tmp_path, "listing_pages", [("u", at(1), page), ("u", at(1), page), ("u", at(2), None)])

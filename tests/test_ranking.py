@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from factorpanel.analytics.distributions import CORE_FACTORS, sigma_clipped_ranges
 from factorpanel.operators import neighbours, ranking
 from factorpanel.operators.components import connected_components
+from factorpanel.operators.keyed import with_group_totals
 from factorpanel.plans import backtests
 from factorpanel.plans.catalog import defining_sql
-from tests.helpers import assert_same_rows, rows_of, run_sql, session_settings
+from tests.helpers import assert_same_rows, physical_plan, rows_of, run_sql, session_settings
 
 
 @pytest.fixture
@@ -58,6 +59,18 @@ def test_no_task_gets_a_whole_hot_group(spark, skewed):
     assert max(sizes.values()) < len(skewed) / 3
 
 
+def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark, as_on_a_cluster):
+    rows = spark.range(0, 60_000, numPartitions=6).selectExpr("id", "if(id % 50 = 0, id, 0) AS key")
+    tiny_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with session_settings(spark, tiny_partitions):
+        totalled = with_group_totals(rows, ["key"], F.count("*").alias("rows"))
+        assert len(totalled.collect()) == 60_000
+        assert "skew=true" in physical_plan(totalled)
+
+
 def test_kth_least_narrows_down_over_several_passes(spark):
     squares = spark.range(1000).selectExpr("id * id * 1000 AS value")
     assert ranking.kth_least(squares, "value", 778, below=10**9) == 777**2 * 1000
