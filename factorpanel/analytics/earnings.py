@@ -8,6 +8,7 @@ from factorpanel.operators.keyed import attach, top_rows, union_all
 from factorpanel.operators.metrics import ratio_key, ratio_lines, wide_metrics
 from factorpanel.operators.panel import RATIO_INPUTS
 from factorpanel.operators.prices import day_prices, month_end_prices
+from factorpanel.runtime import materialize
 from factorpanel.sources.tables import DOWNLOAD, PANEL_KEY
 
 
@@ -70,7 +71,7 @@ def lookahead_rows(ratio_facts: DataFrame, prices: DataFrame, symbols: DataFrame
 
     ``symbols`` has one row per ticker.
     """
-    months = month_end_prices(prices).select("symbol", "month_end", "price")
+    months = materialize(month_end_prices(prices).select("symbol", "month_end", "price"))
     at_year_end = months.toDF("symbol", "year_end", "panel_price")
     at_period_end = months.toDF("symbol", "period_end", "period_end_price")
     return (

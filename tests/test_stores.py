@@ -16,7 +16,7 @@ from factorpanel.sinks.database import (
     Database,
     Publication,
     database_name,
-    embedded_url,
+    trial_database,
 )
 from factorpanel.sinks.ratio_store import RatioStore, filled_cells
 from factorpanel.sinks.statement_store import StatementStore
@@ -106,8 +106,13 @@ def test_merging_again_changes_no_amount(spark, awkward_dir, tmp_path, job):
     assert rows_of(job(spark, awkward_dir, str(tmp_path)).drop("origin")) == first
 
 
-def test_published_tables_hold_the_stored_rows(spark, awkward_dir):
-    database = Database(spark, embedded_url(spark))
+@pytest.fixture
+def database(spark):
+    with trial_database(spark) as url:
+        yield Database(spark, url)
+
+
+def test_published_tables_hold_the_stored_rows(spark, awkward_dir, database):
     first = stores.database_publish(spark, awkward_dir, database.url).collect()
     second = stores.database_publish(spark, awkward_dir, database.url).collect()
     assert [(row.inserted, row.replaced) for row in second] == [(0, row.inserted) for row in first]
@@ -131,12 +136,12 @@ def test_published_tables_hold_the_stored_rows(spark, awkward_dir):
     assert_same_rows(cells.dropna(), shares)
 
 
-def test_publishing_widens_a_table_and_a_failed_swap_changes_nothing(spark):
-    database, long_name = Database(spark, embedded_url(spark)), "select " + "x" * 200
+def test_publishing_widens_a_table_and_a_failed_swap_changes_nothing(spark, database):
+    long_name = "select " + "x" * 200
 
     def publish(values: str, *columns: str) -> tuple[int, int]:
         rows = spark.sql(f"VALUES {values}").toDF(*columns)
-        return database.publish(Publication("t", rows, ["id"]))
+        return database.publish(Publication("t", rows, ["id"])).first()[-2:]
 
     assert publish("(1, 'a'), (2, 'b'), (2, 'b')", "id", "old") == (2, 0)
     assert publish("(2, 5), (3, 6)", "id", long_name) == (1, 1)
