@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from factorpanel.analytics.picks import PEER_GROUP, STRONG_SCORE
 from factorpanel.functions.numbers import clipped
-from factorpanel.operators.keyed import union_all, with_group_totals
+from factorpanel.operators.keyed import with_group_totals
 from factorpanel.operators.ranking import share_of_group, with_middle, with_positions
 from factorpanel.operators.screen import RANKING_KEYS, VALUATION_RATIOS, factor_values
-from factorpanel.runtime import broadcast_counted, materialize_and_count, stage
+from factorpanel.runtime import collect_small, small_table, stage
 from factorpanel.sources.tables import PANEL_KEY
 
 CORE_FACTORS = ("book_to_market", "ebitda_yield", "eps_yield", "roce")
@@ -45,7 +45,7 @@ def sigma_clipped_ranges(screen: DataFrame, deviations: float) -> DataFrame:
     """Describe each factor and year after discarding outliers again and again until none is left.
 
     The kept values always form an interval, so all that passes from one scan to the next is a
-    row of statistics per unsettled group. The values are written once and never shuffled.
+    row of statistics per factor and year. The values are written once and never shuffled.
     """
     if deviations <= 1:
         raise ValueError("within one standard deviation or less, every value may be an outlier")
@@ -65,19 +65,22 @@ def sigma_clipped_ranges(screen: DataFrame, deviations: float) -> DataFrame:
     has_outliers = F.expr("least_value < greatest_value") & ~ends_are_typical
     stays = F.expr("value BETWEEN least_value AND greatest_value") & is_typical("value")
 
+    spark = screen.sparkSession
     values = stage(factor_values(screen, CORE_FACTORS).select(*FACTOR_YEAR, "value"))
     groups = values.groupBy(*FACTOR_YEAR).agg(F.count("*").alias("total"), *statistics)
-    settled, unsettled = [], True
-    while unsettled:
-        groups, unsettled = materialize_and_count(groups, has_outliers)
-        settled.append(groups.where(~has_outliers))
+    schema, settled = groups.withColumn("has_outliers", has_outliers).schema, []
+    while True:
+        described = collect_small(groups.withColumn("has_outliers", has_outliers), "factor years")
+        settled += [group for group in described if not group.has_outliers]
+        if not (unsettled := [group for group in described if group.has_outliers]):
+            break
         groups = (
-            values.join(broadcast_counted(groups.where(has_outliers), unsettled), FACTOR_YEAR)
+            values.join(F.broadcast(small_table(spark, unsettled, schema)), FACTOR_YEAR)
             .where(stays)
             .groupBy(*FACTOR_YEAR, "total")
             .agg(*statistics)
         )
-    return union_all(settled).selectExpr(
+    return small_table(spark, settled, schema).selectExpr(
         *FACTOR_YEAR,
         "kept",
         "total - kept AS discarded",

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -49,6 +50,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that ``arguments`` name, and print the first rows of its result."""
     options = vars(argument_parser().parse_args(arguments))
     job, save_path, shown_rows = (options.pop(name) for name in ("job", "save", "show"))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("factorpanel").setLevel(logging.INFO)
     spark = build_session()
     result = JOBS[job](spark, **options)
     if save_path:

@@ -10,6 +10,7 @@ An interrupted write leaves a folder without a marker, which readers ignore. A t
 writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -26,6 +27,7 @@ from factorpanel.sinks.folder import Folder
 BATCHES_BEFORE_COMPACTION = 10
 
 _MARKER = re.compile(r"(\d+)\.json")
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,10 @@ class Table:
 
     def ensure(self, tag: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Replace the table with ``build()``, unless an earlier run did so under the same tag."""
-        return self.read() if self.has_tag(tag) else self.replace(build(), tag)
+        if not self.has_tag(tag):
+            return self.replace(build(), tag)
+        _log.info("%s is up to date", self.path)
+        return self.read()
 
     def discard_superseded(self) -> None:
         """Delete the versions that this very object wrote and that have since been replaced."""
@@ -106,6 +111,7 @@ class Table:
         marker = {"whole": whole, "schema": version.schema.jsonValue(), "tag": tag}
         self._folder.write_json(f"{version.name}.json", marker)
         self._written[version.name] = version
+        _log.info("wrote %s/%s", self.path, version.name)
         return version
 
     def _read_marker(self, name: str) -> Version:

@@ -1,5 +1,6 @@
 """The folder in which a job keeps its tables, models and stream checkpoints."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.ml.util import MLWritable
@@ -9,6 +10,8 @@ from factorpanel.runtime import concurrently, scratch_folder
 from factorpanel.sinks.folder import Folder
 from factorpanel.sinks.table import KeyedTable, Table
 
+_log = logging.getLogger(__name__)
+
 
 class Workspace:
     """The folder ``out_dir``, or without one a new folder under ``spark.checkpoint.dir``."""
@@ -53,4 +56,5 @@ class Workspace:
         """Save an MLlib model as the next numbered version of ``name``, and return its path."""
         path = self.path(f"{name}/{Folder(self.spark, self.path(name)).next_number()}")
         model.save(path)
+        _log.info("wrote %s", path)
         return path
