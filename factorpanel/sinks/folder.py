@@ -25,6 +25,10 @@ class Folder:
         taken = [int(name) for name in self.names() if name.isdecimal()]
         return f"{max(taken, default=0) + 1:06d}"
 
+    def size(self, name: str) -> int:
+        """The bytes in one entry and all that lies beneath it."""
+        return self._files.getContentSummary(self._path_class(self._path, name)).getLength()
+
     def read_json(self, name: str) -> dict:
         """The content of a file written by :meth:`write_json`."""
         stream = self._files.open(self._path_class(self._path, name))

@@ -4,7 +4,7 @@ Plain Parquet has no MERGE, and overwriting a folder destroys the old rows befor
 are safe. So every write goes to a new numbered folder, and counts only once its marker exists::
 
     prices/000001/       ordinary Parquet files
-    prices/000001.json   marker, written last: the schema, and whether this is the whole table
+    prices/000001.json   marker, written last: the schema, and the versions that it builds on
 
 An interrupted write leaves a folder without a marker, which readers ignore. A table has one
 writer at a time.
@@ -23,8 +23,8 @@ from factorpanel.operators.keyed import newest, union_all
 from factorpanel.runtime import concurrently, small_table
 from factorpanel.sinks.folder import Folder
 
-# A keyed table is rewritten whole once this many batches of changes have gathered.
-BATCHES_BEFORE_COMPACTION = 10
+# The most versions that a reader of a keyed table has to lay over one another; at least 3.
+MAX_LAYERS = 10
 
 _MARKER = re.compile(r"(\d+)\.json")
 _log = logging.getLogger(__name__)
@@ -32,10 +32,10 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Version:
-    """One finished write: either the ``whole`` table or a batch of changed rows."""
+    """One finished write: changes to the versions that it ``builds_on``, or the whole table."""
 
     name: str
-    whole: bool
+    builds_on: list[str]
     schema: StructType
     tag: str | None
 
@@ -52,12 +52,10 @@ class Table:
     def versions(self) -> list[Version]:
         """The last whole version and the batches written after it; empty if there is no table."""
         markers = filter(None, map(_MARKER.fullmatch, self._folder.names()))
-        live: list[Version] = []
-        for name in sorted((marker[1] for marker in markers), key=int, reverse=True):
-            live.insert(0, self._written.get(name) or self._read_marker(name))
-            if live[0].whole:
-                break
-        return live
+        if not (names := [marker[1] for marker in markers]):
+            return []
+        last = self._version(max(names, key=int))
+        return [*map(self._version, last.builds_on), last]
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -80,7 +78,7 @@ class Table:
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        return self._rows([self._write(rows, whole=True, tag=tag)])
+        return self._rows([self._write(rows, beneath=[], tag=tag)])
 
     def ensure(self, tag: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Replace the table with ``build()``, unless an earlier run did so under the same tag."""
@@ -105,25 +103,29 @@ class Table:
     def _scan(self, version: Version, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{version.name}")
 
-    def _write(self, rows: DataFrame, whole: bool, tag: str | None = None) -> Version:
-        version = Version(self._folder.next_number(), whole, rows.schema, tag)
+    def _write(self, rows: DataFrame, beneath: list[Version], tag: str | None = None) -> Version:
+        builds_on = [version.name for version in beneath]
+        version = Version(self._folder.next_number(), builds_on, rows.schema, tag)
         rows.write.parquet(f"{self.path}/{version.name}")
-        marker = {"whole": whole, "schema": version.schema.jsonValue(), "tag": tag}
+        marker = {"builds_on": builds_on, "schema": version.schema.jsonValue(), "tag": tag}
         self._folder.write_json(f"{version.name}.json", marker)
         self._written[version.name] = version
         _log.info("wrote %s/%s", self.path, version.name)
         return version
 
-    def _read_marker(self, name: str) -> Version:
+    def _version(self, name: str) -> Version:
+        if name in self._written:
+            return self._written[name]
         marker = self._folder.read_json(f"{name}.json")
-        return Version(name, marker["whole"], StructType.fromJson(marker["schema"]), marker["tag"])
+        schema = StructType.fromJson(marker["schema"])
+        return Version(name, marker["builds_on"], schema, marker["tag"])
 
 
 class KeyedTable(Table):
     """A table whose rows are replaced by ``key``.
 
     An upsert writes only its own batch, so it costs the same however large the table is.
-    Readers lay the batches over the last whole version, and now and then they are folded in.
+    Readers lay the batches over the last whole version, and now and then they are folded together.
     Of a key's versions the one with the greatest ``recency`` stands, and among equals the one
     written last, so repeating or reordering batches changes nothing. A key may have several
     rows, which are then replaced together.
@@ -141,24 +143,35 @@ class KeyedTable(Table):
 
         They must hold one version of each of their keys, and may add columns.
         """
-        earlier = self.versions()
-        if len(earlier) > BATCHES_BEFORE_COMPACTION:
-            self.compact()
-        batch = self._write(rows, whole=not earlier)
+        versions = self.versions()
+        if len(versions) >= MAX_LAYERS:
+            versions = self._fold(versions, self._first_outgrown(versions))
+        batch = self._write(rows, beneath=versions)
         return self._scan(batch, batch.schema)
 
     def compact(self) -> DataFrame:
-        """Fold all batches into a new whole version, which any Parquet reader can use.
-
-        The files that it supersedes stay until the next compaction, for readers still at work.
-        """
-        self.discard_superseded()
-        return self.replace(self.read(), self.versions()[0].tag)
+        """Fold all batches into a new whole version, which any Parquet reader can use."""
+        return self._rows(self._fold(self.versions(), start=0))
 
     def layers(self) -> list[DataFrame]:
         """The last whole version and each later batch, all with every column."""
         return self._layers(self.versions())
 
+    def _first_outgrown(self, versions: list[Version]) -> int:
+        """Where to fold from: a large version is left alone until the changes to it outweigh it."""
+        sizes = [self._folder.size(version.name) for version in versions]
+        outgrown = (n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :]))
+        return next(outgrown, len(versions) - 2)
+
+    def _fold(self, versions: list[Version], start: int) -> list[Version]:
+        """Rewrite the versions from ``start`` on as one.
+
+        The files that it supersedes stay until the next fold, for readers still at work.
+        """
+        self.discard_superseded()
+        beneath, folded = versions[:start], versions[start:]
+        return [*beneath, self._write(self._rows(folded), beneath, folded[0].tag)]
+
     def _layers(self, versions: list[Version]) -> list[DataFrame]:
         fields = {}
         for version in versions:

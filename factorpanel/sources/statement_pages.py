@@ -128,11 +128,6 @@ def assemble_downloads(responses: DataFrame) -> DataFrame:
     )
 
 
-def download_responses(downloads: DataFrame) -> DataFrame:
-    """The parsed responses from which ``downloads`` were assembled, without repeats."""
-    return downloads.select(*DOWNLOAD, F.inline(F.array_compact(F.array(*REPORTS.values()))))
-
-
 def rejected_downloads(downloads: DataFrame) -> DataFrame:
     """The downloads that cannot be loaded, with the failing report, its reason and its body."""
     return downloads.where("failure IS NOT NULL").select(*DOWNLOAD, "failure.*")

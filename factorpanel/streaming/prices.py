@@ -1,5 +1,7 @@
 """Streams of closes, with their repeats and corrections."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,21 +43,25 @@ def current_labels(
     changes = year_end_prices(year_end_closes(prices, priced_years(as_of_year)))
     year_ends = out.keyed("labelled_year_ends", SYMBOL_YEAR)
     labels = out.keyed("price_labels", ["ticker", "symbol"])
-
-    def labels_of(some_pairs: DataFrame) -> DataFrame:
-        stored = year_ends.read(or_empty=changes.schema)
-        return label_year_ends(stored, some_pairs, as_of_year, benchmark, margin)
+    label = partial(label_year_ends, as_of_year=as_of_year, benchmark=benchmark, margin=margin)
+    is_benchmark = F.col("symbol") == benchmark
 
     def relabel(batch: DataFrame) -> None:
-        changed = year_ends.upsert(batch)
-        if labels.exists() and changed.where(F.col("symbol") == benchmark).isEmpty():
-            labels.upsert(labels_of(pairs.join(changed, "symbol", "left_semi")))
+        changed, stored = year_ends.upsert(batch), year_ends.read()
+        if labels.exists() and changed.where(is_benchmark).isEmpty():
+            own = stored.join(changed, "symbol", "left_semi")
+            own_pairs = pairs.join(changed, "symbol", "left_semi")
+            labels.upsert(label(own.unionByName(stored.where(is_benchmark)), own_pairs))
         else:
             labels.discard_superseded()
-            labels.replace(labels_of(pairs))
+            labels.replace(label(stored, pairs))
+
+    def read() -> DataFrame:
+        if labels.exists():
+            return labels.read()
+        return label(year_ends.read(or_empty=changes.schema), pairs)
 
-    query = on_changes(changes, relabel, out, "price_labels", interval)
-    return LiveTable(query, lambda: labels.read() if labels.exists() else labels_of(pairs))
+    return LiveTable(on_changes(changes, relabel, out, "price_labels", interval), read)
 
 
 def current_yields(

@@ -76,7 +76,7 @@ def test_a_download_is_held_until_it_is_complete_and_then_let_go(spark, tmp_path
     def arrive(responses: list[tuple]) -> tuple[list, int]:
         land(tmp_path, "statement_payloads", responses)
         published = streams.stream_statement_ingest(spark, str(tmp_path), out.root)
-        held = out.load("held_responses")
+        held = out.keyed("download_ledger", DOWNLOAD).read().selectExpr("explode(held)")
         return rows_of(published.select("fetched_at").distinct()), held.count()
 
     old, new, bad = download("A", at(1)), download("A", at(2)), download("A", at(3), cash=None)

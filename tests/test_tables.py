@@ -66,8 +66,8 @@ def test_an_interrupted_write_loses_nothing(spark, rows, tmp_path):
     assert rows_of(table.read()) == [(1, 0, "kept"), (2, 0, "new")]
 
 
-def test_compaction_deletes_only_its_own_files(spark, rows, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "BATCHES_BEFORE_COMPACTION", 2)
+def test_folding_deletes_only_its_own_files(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_LAYERS", 3)
     (tmp_path / "notes.txt").write_text("someone else's")
     KeyedTable(spark, str(tmp_path), ["id"]).upsert(rows("(9, 0, 'from an earlier run')"))
     table = KeyedTable(spark, str(tmp_path), ["id"])
@@ -79,6 +79,20 @@ def test_compaction_deletes_only_its_own_files(spark, rows, tmp_path, monkeypatc
     assert {"notes.txt", "000001"} <= present and "000002" not in present
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_LAYERS", 3)
+    table = KeyedTable(spark, str(tmp_path), ["id"], ["seen"])
+    table.upsert(spark.range(20_000).selectExpr("int(id) AS id", "5 AS seen", "'old' AS value"))
+    for change in ["(1, 7, 'newest')", "(1, 6, 'newer')", "(2, 4, 'late')", "(3, 5, 'tie')"]:
+        table.upsert(rows(change))
+    assert table.versions()[0].name == "000001"
+
+    table.compact()
+    plain = spark.read.parquet(*[f"{tmp_path}/{version.name}" for version in table.versions()])
+    assert plain.count() == 20_000
+    assert rows_of(plain.where("value <> 'old'")) == [(1, 7, "newest"), (3, 5, "tie")]
+
+
 def test_a_step_is_tried_again_until_it_has_finished_once(spark, tmp_path):
     out, runs = Workspace(spark, str(tmp_path)), []
     with pytest.raises(ZeroDivisionError):
