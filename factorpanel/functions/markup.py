@@ -82,6 +82,7 @@ def listing_table(page: str) -> list[list[str | None]] | None:
     try:
         table = parse_html(page).find(".//table[@id='listedCompanies']")
     except ValueError:
+        # A character code with thousands of digits; such a page is no listing.
         return None
     if table is None:
         return None
@@ -101,6 +102,7 @@ def statement_outline(body: str) -> dict | None:
     ``data_no`` is the next unclaimed row if that row has the item's id.
     """
     try:
+        # JSON can spell lone surrogates, which Arrow would refuse, so those are replaced.
         page = parse_html(json.loads(body)["result"].encode(errors="replace").decode())
     except (ValueError, LookupError, TypeError, AttributeError, RecursionError):
         return None

@@ -13,6 +13,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Facts and closes compress to a few bytes a row, so a file is worth splitting early.
+    "spark.sql.files.maxPartitionBytes": "64m",
+    "spark.sql.files.openCostInBytes": "512k",
     # The collected lists are short (the years of one line), so many fit before a sort is needed.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
     # Lets Spark drop the checkpoints of an iterative job once later passes have replaced them.

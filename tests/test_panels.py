@@ -1,5 +1,7 @@
 """Metric keys, panels, redundant columns and statement trees."""
 
+import re
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -82,6 +84,7 @@ def test_currency_reaches_years_without_statements_and_a_repeated_key_fails(spar
 def test_a_ratio_panel_takes_one_scan_and_two_shuffles(spark, sample_dir):
     plan = physical_plan(panels.ratio_panel(spark, sample_dir))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 2)
+    assert re.search(r"WindowGroupLimit.*Partial", plan), "old downloads go before the shuffle"
 
 
 EQUAL_COLUMNS = [
