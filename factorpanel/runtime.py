@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,9 +18,9 @@ SMALL_TABLE_ROWS = 100_000
 CONCURRENT_ACTIONS = 8
 
 
-def is_local(spark: SparkSession) -> bool:
+def is_local(context: SparkContext) -> bool:
     """Whether the whole application runs in one JVM."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    return context.master.partition("[")[0] == "local"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -32,7 +32,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not is_local(spark):
+        if not is_local(context):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="factorpanel-")
     if not context.getCheckpointDir():

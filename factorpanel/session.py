@@ -1,16 +1,20 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs. No result depends on them."""
 
 from collections.abc import Mapping
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 from factorpanel.runtime import is_local
 
-# Results do not depend on any of these; they only save time and space.
-SETTINGS = {
+APPLICATION_SETTINGS = {
+    "spark.app.name": "factorpanel",
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lets Spark drop the checkpoints of an iterative job once later passes have replaced them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+SQL_DEFAULTS = {
     # Split a hot join key even where that costs the next step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Facts and closes compress to a few bytes a row, so a file is worth splitting early.
@@ -18,8 +22,6 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # The collected lists are short (the years of one line), so many fit before a sort is needed.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
-    # Lets Spark drop the checkpoints of an iterative job once later passes have replaced them.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Keep generated code for reuse, also across the sessions that streams and caches clone.
@@ -29,10 +31,15 @@ SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with :data:`SETTINGS`, of which ``settings`` may override any."""
-    options = {**SETTINGS, **(settings or {})}
-    spark = SparkSession.builder.appName("factorpanel").config(map=options).getOrCreate()
-    # A stream keeps state files for every partition, and Spark's 200 are too many for one machine.
-    if is_local(spark) and not spark.conf.get("spark.sql.shuffle.partitions", None):
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
-    return spark
+    """A session in which ``settings`` override all others.
+
+    The :data:`SQL_DEFAULTS` also give way to the cluster's own and to ``spark-submit --conf``.
+    """
+    chosen = {**APPLICATION_SETTINGS, **(settings or {})}
+    context = SparkContext.getOrCreate(SparkConf().setAll(chosen.items()))
+    defaults, given = dict(SQL_DEFAULTS), context.getConf()
+    if is_local(context):
+        # A stream keeps state files per partition, and Spark's 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    unset = {name: value for name, value in defaults.items() if not given.contains(name)}
+    return SparkSession.builder.config(map=unset).getOrCreate()

@@ -67,6 +67,7 @@ def fingerprint(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
         .load([table_path(data_dir, name) for name in names])
+        .coalesce(spark.sparkContext.defaultParallelism)
     )
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return files.agg(F.hex(digest)).first()[0] or "empty"

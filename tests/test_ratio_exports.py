@@ -70,3 +70,13 @@ def test_the_widest_row_sets_the_periods_and_february_keeps_its_last_day(spark,
         (0, date(2024, 2, 29), None),
         (1, date(2024, 2, 29), 9.0),
     ]
+
+
+def test_a_very_long_section_and_cell_are_read_whole(spark, tmp_path):
+    rows = "".join(f'Line {n},1,2,"3,000",4,5\n' for n in range(20_000))
+    body = RATIO_EXPORT + rows + '"' + 'a""' * 100_000 + '",,,,,'
+    facts = ingest.load_ratios(spark, land_exports(tmp_path, {"A": body}))
+    last_section = facts.where("section_no = 11")
+    assert rows_of(last_section.selectExpr("max(row_no)", "max(length(row_label))")) == [
+        (20_001, 200_000)
+    ]
