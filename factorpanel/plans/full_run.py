@@ -13,7 +13,7 @@ from factorpanel.operators.prices import label_prices
 from factorpanel.operators.screen import screen_panel
 from factorpanel.operators.universe import build_universe, listed_pairs, unusable_lines
 from factorpanel.plans.inputs import Inputs
-from factorpanel.runtime import cached, concurrently
+from factorpanel.runtime import cached, side_by_side
 from factorpanel.sinks.workspace import Workspace
 from factorpanel.sources.ratio_exports import export_facts, rejected_exports
 from factorpanel.sources.statement_pages import download_facts, download_units, rejected_downloads
@@ -30,7 +30,7 @@ class FullRun:
     def screen(self) -> DataFrame:
         """Bring every stage up to date, and return the saved screen."""
         feeds = [self._load_statements, self._load_ratios, self._label_prices]
-        tag = " ".join(concurrently(self.inputs.spark, lambda load: load(), feeds))
+        tag = " ".join(side_by_side(self.inputs.spark, *feeds))
         panel = self.out.table("panel").ensure(tag, self._panel)
         return self.out.table("screen").ensure(tag, lambda: screen_panel(panel))
 

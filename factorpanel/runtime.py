@@ -1,5 +1,6 @@
 """How jobs use the cluster: shared scratch space, lineage cuts, caching and size checks."""
 
+import operator
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -119,3 +120,8 @@ def concurrently[T, R](
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent ``steps`` :func:`concurrently`."""
+    return concurrently(spark, operator.call, steps)
