@@ -8,21 +8,26 @@ travels to the executors with the UDFs that use it, so it imports only the stand
 
 import json
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 from html import unescape
 from itertools import zip_longest
 from xml.etree.ElementTree import Element, TreeBuilder
 
+# Elements whose content is text even where it looks like markup, and whether it has entities.
+_TEXT_ONLY = {"script": False, "style": False, "textarea": True, "title": True}
+
+_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+>?"""
+_TEXT_ELEMENTS = "|".join(
+    rf"{name}(?=[\s/>]){_TAG_REST}.*?(?=</{name}[\s/>]|\Z)" for name in _TEXT_ONLY
+)
 _MARKUP = re.compile(
-    r"""(<(?: !--.*?(?:-->|\Z)
-            | [!?][^>]*+>?
-            | script(?=[\s>]).*?(?:</script\s*>|\Z)
-            | style(?=[\s>]).*?(?:</style\s*>|\Z)
-            | /?[a-z](?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+>? ))""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    rf"(<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|{_TEXT_ELEMENTS}|/?[a-z]{_TAG_REST}))",
+    re.ASCII | re.DOTALL | re.IGNORECASE,
 )
-_TAG = re.compile(r"<(/?)(?!script[\s>]|style[\s>])([a-z][^\s/>]*+)(.*)>\Z", re.DOTALL | re.I)
+_TAG = re.compile(rf"<(/?)([a-z][^\s/>]*+)({_TAG_REST})(?<=>)(.*)", re.DOTALL | re.IGNORECASE)
+_LONG_CODE = re.compile(r"&#([0-9]{8,})")
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 # HTML elements that never have content.
@@ -35,55 +40,64 @@ _IMPLIED_ENDS = {
 }
 
 
-def _read_tag(markup: str) -> tuple[tuple[str, ...], str | None, dict[str, str], bool]:
-    """The elements that markup ends, the one it starts, its attributes, and if it stays open."""
+def _decoded(text: str) -> str:
+    """``text`` with its entities decoded; a character code beyond Unicode becomes U+FFFD."""
+    if "&#" in text:
+        # Python refuses to read thousands of digits, and eight are already too many.
+        text = _LONG_CODE.sub(lambda code: "&#0" + code[1].lstrip("0")[:8], text)
+    return unescape(text)
+
+
+def _read_tag(markup: str) -> tuple[tuple[str, ...], str | None, dict[str, str], str | None]:
+    """The elements that markup ends, and the one it starts with its attributes and whole text.
+
+    The text is None if the element stays open.
+    """
     if not (tag := _TAG.match(markup)):
-        return (), None, {}, False
-    name = tag[2].lower()
+        return (), None, {}, None
+    name, inside, text = tag[2].lower(), tag[3][:-1], tag[4]
     if tag[1]:
-        return (name,), None, {}, False
-    found = reversed(_ATTRIBUTE.findall(tag[3]))
-    attributes = {key.lower(): unescape(a or b or bare) for key, a, b, bare in found}
-    closes_itself = markup.endswith("/>") and _ATTRIBUTE.sub("a", tag[3]).endswith("/")
-    return _IMPLIED_ENDS.get(name, ()), name, attributes, not (closes_itself or name in _VOID)
+        return (name,), None, {}, None
+    found = reversed(_ATTRIBUTE.findall(inside))
+    attributes = {key.lower(): _decoded(a or b or bare) for key, a, b, bare in found}
+    if name in _TEXT_ONLY:
+        return (), name, attributes, _decoded(text) if _TEXT_ONLY[name] else text
+    is_empty = name in _VOID or inside.endswith("/") and _ATTRIBUTE.sub("a", inside).endswith("/")
+    return _IMPLIED_ENDS.get(name, ()), name, attributes, "" if is_empty else None
 
 
 def parse_html(page: str) -> Element:
-    """The element tree of ``page``, without comments and scripts. Unbalanced tags are mended."""
+    """The element tree of ``page``, without comments. Unbalanced tags are mended."""
     tree, read_tag = TreeBuilder(), cache(_read_tag)
     root, open_tags = tree.start("#page", {}), ["#page"]
+    depths = defaultdict(list)
+    tables = depths["table"]
     pieces = _MARKUP.split(page)
     for text, markup in zip_longest(pieces[::2], pieces[1::2], fillvalue=""):
         if text:
-            tree.data(unescape(text))
-        ended, started, attributes, stays_open = read_tag(markup)
+            tree.data(_decoded(text))
+        ended, started, attributes, whole_text = read_tag(markup)
         for name in ended:
             # An end tag closes what was opened inside its element, but never leaves a table.
-            if name in open_tags and (open_tags[-1] == name or _in_scope(name, open_tags)):
-                while tree.end(open_tags.pop()).tag != name:
-                    pass
+            if (own := depths[name]) and not (tables and tables[-1] > own[-1]):
+                for _ in range(len(open_tags) - own[-1]):
+                    depths[tree.end(open_tags.pop()).tag].pop()
         if started:
-            tree.start(started, attributes)
-            if stays_open:
+            element = tree.start(started, attributes)
+            if whole_text is None:
+                depths[started].append(len(open_tags))
                 open_tags.append(started)
             else:
                 tree.end(started)
+                element.text = whole_text or None
     while open_tags:
         tree.end(open_tags.pop())
     return root
 
 
-def _in_scope(name: str, open_tags: list[str]) -> bool:
-    return next(tag for tag in reversed(open_tags) if tag in (name, "table")) == name
-
-
 def listing_table(page: str) -> list[list[str | None]] | None:
     """The text of every cell of the page's company table, row by row; None without the table."""
-    try:
-        table = parse_html(page).find(".//table[@id='listedCompanies']")
-    except ValueError:
-        # A character code with thousands of digits; such a page is no listing.
-        return None
+    table = parse_html(page).find(".//table[@id='listedCompanies']")
     if table is None:
         return None
     return [[_sole_text(cell) for cell in row.iter("td")] for row in table.iter("tr")]

@@ -1,10 +1,12 @@
 """Listing files and pages, and the universe made of them. All listings here are made up."""
 
+import time
 from itertools import pairwise
 from random import Random
 
 import pyarrow as pa
 
+from factorpanel.functions.markup import listing_table
 from factorpanel.plans import listings
 from factorpanel.plans.catalog import defining_sql
 from factorpanel.sinks.workspace import Workspace
@@ -99,6 +101,20 @@ def test_cells_of_sloppy_html(spark, tmp_path):
     ]
 
 
+def test_text_only_elements_hold_text_and_no_markup():
+    decoy = '<table id="listedCompanies"><tr><tr><td>decoy</table>'
+    cells = ["A<script>x</script>", "<style>x&amp;</style>", "<textarea><b>&amp;</textarea>"]
+    page = f"<title>{decoy}</title><TEXTAREA rows=2>{decoy}</textarea >{listing_page(cells)}"
+    assert listing_table(page)[1][:3] == [None, "x&amp;", "<b>&"]
+
+
+def test_overlong_character_codes_and_unclosed_tags_spoil_no_page():
+    cells = [f"&#{'9' * 5_000};", f"&#{'0' * 5_000}65;"]
+    began = time.process_time()
+    assert listing_table("<div>" * 40_000 + listing_page(cells))[1][:2] == ["\ufffd", "A"]
+    assert time.process_time() - began < 1
+
+
 def test_page_cells_match_brute_force(spark, data_dir):
     expected = [
         (*fetch, row_no, field_no, text)
