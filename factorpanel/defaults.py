@@ -10,3 +10,8 @@ WINNER_MARGIN = 0.05
 
 # Put before the name of every stored ratio, statement and unit table.
 TABLE_PREFIX = "fin_"
+
+# The provider's labels are data, and one odd download may bring thousands. A wide table gets this
+# many of the most used as Parquet columns; all others go by name into one map column.
+WIDE_COLUMNS = 90
+OTHER_COLUMNS = "other_columns"

@@ -1,31 +1,79 @@
 """The prepared inputs that several jobs start from."""
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from factorpanel.operators import metrics
 from factorpanel.operators.prices import label_prices
 from factorpanel.operators.screen import screen_panel, with_next_year
 from factorpanel.operators.universe import build_universe, listed_pairs, primary_symbols
+from factorpanel.sinks.arrivals import Arrivals, consume
+from factorpanel.sinks.folder import Folder
+from factorpanel.sinks.workspace import Workspace
 from factorpanel.sources.listings import file_rows, page_lists, read_listing_folder
 from factorpanel.sources.ratio_exports import Layout, parse_exports, read_layout
 from factorpanel.sources.statement_pages import assemble_downloads, parse_responses
-from factorpanel.sources.tables import PANEL_KEY, fingerprint, read_table
+from factorpanel.sources.tables import PANEL_KEY, SCHEMAS, fingerprint, read_table, table_path
+
+STORED_TABLES = ("ratio_facts", "statement_facts", "statement_units")
+# The input tables that jobs save under another name.
+SAVED_AS = {"saved_panel": "panel"}
 
 
 class Inputs:
-    """The input tables in ``data_dir``, raw or after their first step."""
+    """The input tables in ``data_dir``, raw or after their first step.
+
+    A table may have been landed there, or saved there by another job. Several folders may be
+    given with commas between them, and the first that has a table supplies it.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self.data_dir = data_dir
+        self.folders = data_dir.split(",")
+
+    def _find(self, name: str) -> tuple[str, str | None]:
+        """The folder that has a table, and the table's name there if a job saved it."""
+        for folder in self.folders:
+            if Folder(self.spark, folder).has(table_path(".", name)):
+                return folder, None
+            if Workspace(self.spark, folder).table(saved := SAVED_AS.get(name, name)).exists():
+                return folder, saved
+        raise FileNotFoundError(f"there is no table {name} in {', '.join(self.folders)}")
+
+    def path(self, name: str) -> str:
+        """Where the files of an input table lie."""
+        folder, saved = self._find(name)
+        return f"{folder}/{saved}" if saved else table_path(folder, name)
 
     def table(self, name: str) -> DataFrame:
-        """An input table as it was landed."""
-        return read_table(self.spark, self.data_dir, name)
+        """An input table with its declared columns."""
+        folder, saved = self._find(name)
+        if not saved:
+            return read_table(self.spark, folder, name)
+        columns = StructType.fromDDL(SCHEMAS[name]).names
+        return Workspace(self.spark, folder).load(saved).select(columns)
 
     def fingerprint(self, *names: str) -> str:
         """A text that stands for the present files of the named tables."""
-        return "-".join([*names, fingerprint(self.spark, self.data_dir, names)])
+        return "-".join([*names, fingerprint(self.spark, map(self.path, names))])
+
+    def consume(
+        self,
+        name: str,
+        out: Workspace,
+        action: Callable[[Arrivals], object],
+        consumer: str,
+        settings: str = "",
+    ) -> str:
+        """:func:`consume` those files of a table that are new to ``consumer``."""
+        if self._find(name)[1]:
+            # The files of a saved table mean something only together.
+            settings += self.fingerprint(name)
+        step, path = f"{consumer}_{name}", self.path(name)
+        return consume(out, step, path, lambda: self.table(name), action, settings)
 
     def file_rows(self, listing_dir: str | None = None) -> DataFrame:
         """The rows of the ``listing_files`` table's lists, or of those in ``listing_dir``."""
@@ -61,21 +109,25 @@ class Inputs:
         """The landed statement responses, gathered into downloads."""
         return assemble_downloads(self.statement_responses())
 
-    def ratio_lines(self) -> DataFrame:
+    def ratio_lines(self, wanted: Iterable[str] | None = None) -> DataFrame:
         """The keyed lines of each company's latest stored ratios."""
-        return metrics.ratio_lines(self.table("ratio_facts"))
+        return metrics.ratio_lines(self.table("ratio_facts"), wanted)
 
-    def statement_lines(self) -> DataFrame:
-        """The keyed lines of each company's latest stored statements."""
-        return metrics.statement_lines(self.table("statement_facts"), self.table("statement_units"))
+    def statement_lines(
+        self, wanted: Iterable[str] | None = None, titles: DataFrame | None = None
+    ) -> DataFrame:
+        """The keyed lines of each company's latest stored statements, under mapped ``titles``."""
+        facts = self.table("statement_facts")
+        facts = facts if titles is None else metrics.retitled(facts, titles)
+        return metrics.statement_lines(facts, self.table("statement_units"), wanted)
 
     def price_labels(self, as_of_year: int) -> DataFrame:
         """The year-end prices and winner flags of the symbol that prices each listed company."""
         return label_prices(self.table("prices"), primary_symbols(self.universe()), as_of_year)
 
-    def panel_sources(self, as_of_year: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The ratio lines, statement lines and price labels that a panel is made of."""
-        return self.ratio_lines(), self.statement_lines(), self.price_labels(as_of_year)
+    def panel_sources(self, as_of_year: int) -> list[DataFrame]:
+        """The stored facts and units, and the price labels, that a panel is made of."""
+        return [*map(self.table, STORED_TABLES), self.price_labels(as_of_year)]
 
     def panel(self) -> DataFrame:
         """The saved panel without its repeated rows."""
@@ -85,7 +137,11 @@ class Inputs:
 
     def screen(self) -> DataFrame:
         """The saved panel with all derived columns."""
-        return screen_panel(self.panel())
+        # Repeats collapse in one set per company, whose shuffle also serves the screen's window.
+        panel = self.table("saved_panel")
+        years = F.array_distinct(F.collect_set(F.struct(*panel.drop("ticker").columns)))
+        companies = panel.groupBy("ticker").agg(years.alias("years"))
+        return screen_panel(companies.select("ticker", F.inline("years")))
 
     def screen_with_outcomes(self) -> DataFrame:
         """The screen with each row's outcome and return in the following year."""

@@ -1,11 +1,21 @@
 """Small-file access to a folder on any file system that Spark is set up for."""
 
+import hashlib
 import json
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def folder_name(name: str) -> str:
+    """``name`` if any file system takes it; else its plain start and a digest of the whole."""
+    plain = re.match(r"[a-z0-9_]{0,100}", name)[0]
+    if name and plain == name:
+        return name
+    return f"{plain}-{hashlib.sha256(name.encode()).hexdigest()[:16]}"
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store, reached through Hadoop."""
 
@@ -20,6 +30,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def has(self, name: str) -> bool:
+        """Whether there is such an entry."""
+        return self._files.exists(self._path_class(self._path, name))
+
     def next_number(self) -> str:
         """A numbered name that comes after all those in the folder."""
         taken = [int(name) for name in self.names() if name.isdecimal()]

@@ -27,6 +27,7 @@ from factorpanel.sinks.folder import Folder
 MAX_LAYERS = 10
 
 _MARKER = re.compile(r"(\d+)\.json")
+_DELETED = "_deleted"
 _log = logging.getLogger(__name__)
 
 
@@ -38,14 +39,19 @@ class Version:
     builds_on: list[str]
     schema: StructType
     tag: str | None
+    key: list[str]
+    recency: list[str]
 
 
 class Table:
     """A table that is always replaced whole."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
+        self.partition_by = list(partition_by)
+        self.key: list[str] = []
+        self.recency: list[str] = []
         self._folder = Folder(spark, path)
         self._written: dict[str, Version] = {}
 
@@ -62,8 +68,8 @@ class Table:
         return bool(self.versions())
 
     def has_tag(self, tag: str) -> bool:
-        """Whether the last whole version was written with ``tag``."""
-        return any(version.tag == tag for version in self.versions()[:1])
+        """Whether the last write was made with ``tag``."""
+        return any(version.tag == tag for version in self.versions()[-1:])
 
     def read(self, or_empty: StructType | str | None = None) -> DataFrame:
         """The rows as they are now, unaffected by later writes.
@@ -87,6 +93,13 @@ class Table:
         _log.info("%s is up to date", self.path)
         return self.read()
 
+    def superseded_paths(self) -> list[str]:
+        """The folders and markers of all finished versions that no reader needs any more."""
+        live = {version.name for version in self.versions()}
+        markers = filter(None, map(_MARKER.fullmatch, self._folder.names()))
+        old = [marker for marker in markers if marker[1] not in live]
+        return [f"{self.path}/{name}" for marker in old for name in (marker[1], marker[0])]
+
     def discard_superseded(self) -> None:
         """Delete the versions that this very object wrote and that have since been replaced."""
         live = {version.name for version in self.versions()}
@@ -101,13 +114,15 @@ class Table:
         return self._scan(versions[0], versions[0].schema)
 
     def _scan(self, version: Version, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{version.name}")
+        scan = self.spark.read.schema(schema).parquet(f"{self.path}/{version.name}")
+        return scan.select(schema.names) if self.partition_by else scan
 
     def _write(self, rows: DataFrame, beneath: list[Version], tag: str | None = None) -> Version:
         builds_on = [version.name for version in beneath]
-        version = Version(self._folder.next_number(), builds_on, rows.schema, tag)
-        rows.write.parquet(f"{self.path}/{version.name}")
-        marker = {"builds_on": builds_on, "schema": version.schema.jsonValue(), "tag": tag}
+        marker = {"builds_on": builds_on, "tag": tag, "key": self.key, "recency": self.recency}
+        version = Version(self._folder.next_number(), schema=rows.schema, **marker)
+        rows.write.parquet(f"{self.path}/{version.name}", partitionBy=self.partition_by)
+        marker["schema"] = version.schema.jsonValue()
         self._folder.write_json(f"{version.name}.json", marker)
         self._written[version.name] = version
         _log.info("wrote %s/%s", self.path, version.name)
@@ -118,7 +133,8 @@ class Table:
             return self._written[name]
         marker = self._folder.read_json(f"{name}.json")
         schema = StructType.fromJson(marker["schema"])
-        return Version(name, marker["builds_on"], schema, marker["tag"])
+        key, recency = marker.get("key", []), marker.get("recency", [])
+        return Version(name, marker["builds_on"], schema, marker["tag"], key, recency)
 
 
 class KeyedTable(Table):
@@ -132,30 +148,40 @@ class KeyedTable(Table):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], recency: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        recency: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, partition_by)
         self.key = list(key)
         self.recency = list(recency)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Merge in ``rows``, and return just those as read back.
+    def upsert(
+        self, rows: DataFrame, delete: DataFrame | None = None, tag: str | None = None
+    ) -> DataFrame:
+        """Merge in ``rows`` and ``delete`` other keys in one step; return the rows as read back.
 
         They must hold one version of each of their keys, and may add columns.
         """
+        if delete is not None:
+            gone = delete.select(*self.key, *self.recency, F.lit(True).alias(_DELETED))
+            rows = union_all([rows, gone])
         versions = self.versions()
         if len(versions) >= MAX_LAYERS:
             versions = self._fold(versions, self._first_outgrown(versions))
-        batch = self._write(rows, beneath=versions)
-        return self._scan(batch, batch.schema)
+        batch = self._write(rows, versions, tag)
+        return _undeleted(self._scan(batch, batch.schema))
 
     def compact(self) -> DataFrame:
         """Fold all batches into a new whole version, which any Parquet reader can use."""
         return self._rows(self._fold(self.versions(), start=0))
 
     def layers(self) -> list[DataFrame]:
-        """The last whole version and each later batch, all with every column."""
-        return self._layers(self.versions())
+        """The last whole version and each later batch, each with only its own columns."""
+        return [self._scan(version, version.schema) for version in self.versions()]
 
     def _first_outgrown(self, versions: list[Version]) -> int:
         """Where to fold from: a large version is left alone until the changes to it outweigh it."""
@@ -170,16 +196,23 @@ class KeyedTable(Table):
         """
         self.discard_superseded()
         beneath, folded = versions[:start], versions[start:]
-        return [*beneath, self._write(self._rows(folded), beneath, folded[0].tag)]
+        # A deletion must be remembered for as long as a version beneath may have the key.
+        rows = self._overlaid(folded) if beneath else self._rows(folded)
+        return [*beneath, self._write(rows, beneath, folded[-1].tag)]
 
-    def _layers(self, versions: list[Version]) -> list[DataFrame]:
+    def _overlaid(self, versions: list[Version]) -> DataFrame:
         fields = {}
         for version in versions:
             fields |= {field.name: field for field in version.schema if field.name not in fields}
-        return [self._scan(version, StructType(list(fields.values()))) for version in versions]
+        layers = [self._scan(version, StructType(list(fields.values()))) for version in versions]
+        return overlay(layers, self.key, self.recency)
 
     def _rows(self, versions: list[Version]) -> DataFrame:
-        return overlay(self._layers(versions), self.key, self.recency)
+        return _undeleted(self._overlaid(versions))
+
+
+def _undeleted(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnull(_DELETED)).drop(_DELETED) if _DELETED in rows.columns else rows
 
 
 def overlay(layers: Sequence[DataFrame], key: list[str], recency: Sequence[str]) -> DataFrame:

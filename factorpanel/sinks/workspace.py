@@ -1,7 +1,7 @@
 """The folder in which a job keeps its tables, models and stream checkpoints."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +28,15 @@ class Workspace:
         """The table ``name``, to be replaced whole."""
         return Table(self.spark, self.path(name))
 
-    def keyed(self, name: str, key: Sequence[str], recency: Sequence[str] = ()) -> KeyedTable:
+    def keyed(
+        self,
+        name: str,
+        key: Sequence[str],
+        recency: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+    ) -> KeyedTable:
         """The table ``name``, to be updated by ``key``."""
-        return KeyedTable(self.spark, self.path(name), key, recency)
+        return KeyedTable(self.spark, self.path(name), key, recency, partition_by)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Save ``rows`` as the snapshot ``name``, in place of the last one, and load them back."""
@@ -42,16 +48,12 @@ class Workspace:
         return dict(zip(tables, saved))
 
     def load(self, name: str) -> DataFrame:
-        """The snapshot last saved as ``name``."""
+        """The rows of the table ``name``, whether it was saved whole or is updated by key."""
+        versions = self.table(name).versions()
+        if versions and versions[-1].key:
+            return self.keyed(name, versions[-1].key, versions[-1].recency).read()
         return self.table(name).read()
 
-    def once(self, step: str, action: Callable[[], object]) -> None:
-        """Run ``action``, unless an earlier run finished the ``step`` of that name."""
-        finished, marker = Folder(self.spark, self.path("finished_steps")), f"{step}.json"
-        if marker not in finished.names():
-            action()
-            finished.write_json(marker, {})
-
     def save_model(self, name: str, model: MLWritable) -> str:
         """Save an MLlib model as the next numbered version of ``name``, and return its path."""
         path = self.path(f"{name}/{Folder(self.spark, self.path(name)).next_number()}")

@@ -110,7 +110,7 @@ def _failure(report_type: str) -> Column:
 
 
 def assemble_downloads(responses: DataFrame) -> DataFrame:
-    """One row per download, with a struct per report, ``complete`` and ``failure``.
+    """One row per download, with a struct per report and ``failure``.
 
     ``failure`` tells the first report that is missing or faulty, and is null for a download
     that can be loaded.
@@ -123,7 +123,6 @@ def assemble_downloads(responses: DataFrame) -> DataFrame:
     return (
         responses.groupBy(*DOWNLOAD)
         .agg(*reports)
-        .withColumn("complete", F.least(*map(F.isnotnull, REPORTS.values())))
         .withColumn("failure", F.coalesce(*map(_failure, REPORTS)))
     )
 
@@ -133,6 +132,12 @@ def rejected_downloads(downloads: DataFrame) -> DataFrame:
     return downloads.where("failure IS NOT NULL").select(*DOWNLOAD, "failure.*")
 
 
+def faulty_downloads(downloads: DataFrame) -> DataFrame:
+    """Like :func:`rejected_downloads`, but only for faults that no late report can mend."""
+    faults = [F.when(F.isnotnull(name), _failure(code)) for code, name in REPORTS.items()]
+    return rejected_downloads(downloads.withColumn("failure", F.coalesce(*faults)))
+
+
 def _accepted(downloads: DataFrame) -> DataFrame:
     units = {unit: F.col(REPORTS[LAST_REPORT])[unit] for unit in UNITS}
     return downloads.where("failure IS NULL").withColumns(units)

@@ -36,6 +36,8 @@ SCHEMAS = {
         net_income double, current_ratio double, shares_mil double, gross_margin double,
         asset_turnover double, roic double, eoy_price double, winner_12m int""",
 }
+# Statement lines in each company's own wording.
+SCHEMAS["filed_facts"] = SCHEMAS["statement_facts"]
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -61,13 +63,19 @@ def stream_table(
     return reader.parquet(table_path(data_dir, "{" + name + "}"))
 
 
-def fingerprint(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
-    """A text that changes when a file of these tables comes, goes or changes. No file is read."""
-    files = (
+def table_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """``path, length, modified`` for every file at or beneath ``paths``. No file is read."""
+    return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
-        .load([table_path(data_dir, name) for name in names])
+        .load(list(paths))
+        .selectExpr("path", "length", "unix_millis(modificationTime) AS modified")
         .coalesce(spark.sparkContext.defaultParallelism)
     )
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+
+
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A text that changes when a file at or beneath ``paths`` comes, goes or changes."""
+    files = table_files(spark, paths)
+    digest = F.bit_xor(F.xxhash64(*files.columns))
     return files.agg(F.hex(digest)).first()[0] or "empty"

@@ -217,6 +217,10 @@ def saved_panel(rng: Random) -> Iterator[dict]:
             yield {"ticker": ticker, "fiscal_year": year, "currency": currency, **inputs}
 
 
+def filed_facts(rng: Random):
+    return statement_facts(rng)
+
+
 def write_tables(folder: Path, seed: int) -> None:
     """Write every input table, shuffled, and with repeated rows where a table may have them."""
     rng = Random(seed)
@@ -231,6 +235,7 @@ def write_tables(folder: Path, seed: int) -> None:
         statement_facts,
         statement_units,
         saved_panel,
+        filed_facts,
     ):
         rows = list(make(rng))
         rows += rng.choices(rows, k=len(rows) // 5)

@@ -36,6 +36,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The supplied tables at scale 0.01."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

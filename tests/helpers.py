@@ -1,10 +1,9 @@
 """Build small tables, and compare results."""
 
 import calendar
-import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -79,9 +78,9 @@ def landed(data_dir: Path | str, name: str) -> pa.Table:
 
 
 def run_sql(data_dir: Path | str, sql: str, **in_place: pa.Table) -> pa.Table:
-    """Run DuckDB over the input tables, of which ``in_place`` may replace some."""
+    """Run DuckDB over the input tables, which ``in_place`` may replace or add to."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
+        for name in {*SCHEMAS, *in_place}:
             if name in in_place:
                 database.register(name, in_place[name])
             elif Path(table_path(data_dir, name)).exists():
@@ -127,6 +126,4 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def physical_plan(df: DataFrame) -> str:
     """The text of the plan that Spark would start with."""
-    with redirect_stdout(io.StringIO()) as text:
-        df.explain()
-    return text.getvalue()
+    return df._jdf.queryExecution().executedPlan().toString()

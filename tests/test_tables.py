@@ -1,16 +1,16 @@
 """Snapshots and keyed tables."""
 
-from functools import partial
 from pathlib import Path
 
 import pytest
 
 from factorpanel.plans import stores
+from factorpanel.plans.inputs import Inputs
 from factorpanel.sinks import table as table_module
 from factorpanel.sinks.table import KeyedTable, Table
 from factorpanel.sinks.workspace import Workspace
 from factorpanel.sources.tables import read_table
-from tests.helpers import assert_same_table, landed, rows_of
+from tests.helpers import assert_same_table, land, landed, rows_of
 
 
 @pytest.fixture
@@ -77,6 +77,10 @@ def test_folding_deletes_only_its_own_files(spark, rows, tmp_path, monkeypatch):
     assert rows_of(table.read()) == [(0, 4, "x"), (1, 5, "x"), (9, 0, "from an earlier run")]
     present = {path.name for path in Path(tmp_path).iterdir()}
     assert {"notes.txt", "000001"} <= present and "000002" not in present
+    table.compact()
+    superseded = {Path(path).name for path in table.superseded_paths()}
+    assert {"000001", "000001.json"} <= superseded
+    assert not superseded & {"notes.txt", table.versions()[0].name}
 
 
 def test_small_changes_do_not_rewrite_a_large_table(spark, rows, tmp_path, monkeypatch):
@@ -93,10 +97,35 @@ def test_small_changes_do_not_rewrite_a_large_table(spark, rows, tmp_path, monke
     assert rows_of(plain.where("value <> 'old'")) == [(1, 7, "newest"), (3, 5, "tie")]
 
 
-def test_a_step_is_tried_again_until_it_has_finished_once(spark, tmp_path):
-    out, runs = Workspace(spark, str(tmp_path)), []
+def test_a_deleted_key_stays_gone_through_folds_and_can_return(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_LAYERS", 3)
+    table = Workspace(spark, str(tmp_path)).keyed("t", ["id"])
+    table.upsert(spark.range(20_000).selectExpr("int(id) AS id", "5 AS seen", "'old' AS value"))
+    table.upsert(rows("(0, 6, 'new')"), delete=rows("(1, 0, ''), (2, 0, '')"))
+    for change in ["(3, 6, 'new')", "(2, 6, 'back')", "(3, 7, 'newer')"]:
+        table.upsert(rows(change))
+    first = Workspace(spark, str(tmp_path)).load("t").where("id < 4")
+    assert rows_of(first) == [(0, 6, "new"), (2, 6, "back"), (3, 7, "newer")]
+
+
+def test_a_step_gets_each_file_until_it_has_consumed_it_once(spark, tmp_path):
+    data_dir = tmp_path / "landed files"
+    inputs, out, seen = Inputs(spark, str(data_dir)), Workspace(spark, str(tmp_path / "out")), []
+
+    def consume(settings: str = "") -> None:
+        def note(new) -> None:
+            seen.append(([row[0] for row in rows_of(new.rows)], new.is_all))
+
+        inputs.consume("ratio_layout", out, note, "test", settings)
+
+    land(data_dir, "ratio_layout", [(1, "a", "a")])
     with pytest.raises(ZeroDivisionError):
-        out.once("load", lambda: 1 / 0)
-    for step in ("load", "load", "other"):
-        out.once(step, partial(runs.append, step))
-    assert runs == ["load", "other"]
+        inputs.consume("ratio_layout", out, lambda _: 1 / 0, "test")
+    consume()
+    consume()
+    land(data_dir, "ratio_layout", [(2, "b", "b")])
+    consume()
+    consume("other settings")
+    (data_dir / "ratio_layout.parquet/part-1.parquet").unlink()
+    consume("other settings")
+    assert seen == [([1], True), ([2], False), ([1, 2], True), ([2], True)]
