@@ -4,7 +4,8 @@ Two kinds of evidence are used. Titles are *spelled* alike if they have the same
 from case, punctuation, filler words and plural endings. And a wording *stands in* for another if
 it keeps turning up in a slot of the statement (same parent, same neighbours) that most companies
 fill with the other, while hardly any report has both. A wording is compared only with the usual
-occupant of its slots, never with all other wordings.
+occupant of its slots, never with all other wordings. Whatever the evidence, two titles that one
+report has side by side are never merged.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,12 @@ from pyspark.sql import functions as F
 
 from factorpanel.functions.names import STATEMENT_SOURCE, metric_key, words
 from factorpanel.operators.keyed import attach, newest, top_rows
+from factorpanel.operators.metrics import (
+    PER_SHARE_ENDING,
+    SHARE_COUNT_ENDING,
+    SHARE_TITLES,
+    TITLE,
+)
 from factorpanel.operators.trees import REPORT
 from factorpanel.runtime import materialize
 
@@ -23,12 +30,11 @@ MIN_SLOT_SHARE = 0.6
 # The share of a stand-in's companies that may also report the item it stands in for.
 MAX_OVERLAP = 0.1
 
-_TITLE = ["report_type", "title"]
 _WORDING = ["report_type", "wording"]
 _SLOT = ["report_type", "parent", "preceding", "following"]
 
 
-def wording(title: str) -> Column:
+def wording(title: Column | str) -> Column:
     """The words of ``title`` that carry its meaning; a title without any stands for itself."""
     telling = F.filter(words(title, r"[\p{L}\p{N}]+"), lambda word: ~word.isin(FILLER_WORDS))
     singular = F.regexp_replace(F.array_join(telling, " "), r"(?<=\p{L}{2}[^s ])s(?= |\z)", "")
@@ -92,33 +98,61 @@ def _stand_ins(facts: DataFrame) -> DataFrame:
     return confirmed.join(targets, _WORDING, "left_anti")
 
 
+def _clashing_titles(facts: DataFrame, meanings: DataFrame) -> DataFrame:
+    """The titles that some report has beside a more widely used title of the same meaning."""
+    report = [*REPORT, "fetched_at"]
+    rivals = Window.partitionBy(*report, "meaning").orderBy(*_most_used())
+    return (
+        facts.select(*report, "title")
+        .distinct()
+        .join(meanings, TITLE)
+        .withColumn("clashes", F.row_number().over(rivals) > 1)
+        .where("clashes")
+        .select(*TITLE, "clashes")
+        .distinct()
+    )
+
+
+def _most_used() -> list[Column | str]:
+    return [F.isnotnull("usual"), F.desc("tickers"), "title"]
+
+
+def panel_keys(title: str) -> Column:
+    """The metric keys that a ``title`` has in the panel: two for a per-share title, else one."""
+    is_shared = (F.col("report_type") == "is") & F.col(title).isin(SHARE_TITLES)
+    keys = [
+        metric_key(F.concat(title, F.lit(ending)), STATEMENT_SOURCE)
+        for ending in ("", PER_SHARE_ENDING, SHARE_COUNT_ENDING)
+    ]
+    return F.when(is_shared, F.array(keys[1:])).otherwise(F.array(keys[0]))
+
+
 def harmonised_titles(facts: DataFrame) -> DataFrame:
-    """Every title with the most widely used title of its meaning, and that title's metric key.
+    """Every title with the most widely used title of its meaning, once per metric key of that.
 
     ``evidence`` is ``itself``, ``spelling`` or ``position``, and ``confidence`` is below 1 only
     for a stand-in that is also seen outside the other's slots.
     """
-    titles = facts.groupBy(*_TITLE).agg(F.count_distinct("ticker").alias("tickers"))
+    titles = facts.groupBy(*TITLE).agg(F.count_distinct("ticker").alias("tickers"))
     meanings = materialize(
         titles.withColumn("wording", wording("title"))
         .join(_stand_ins(facts), _WORDING, "left")
         .withColumn("meaning", F.coalesce("usual", "wording"))
     )
     meaning = ["report_type", "meaning"]
-    most_used = [F.isnotnull("usual"), F.desc("tickers"), "title"]
-    canonical = top_rows(meanings, meaning, most_used, 1).selectExpr(
-        *meaning, "title AS canonical_title"
-    )
-    evidence = (
-        F.when(F.col("title") == F.col("canonical_title"), "itself")
-        .when(F.isnull("usual"), "spelling")
-        .otherwise("position")
-    )
-    return attach(meanings, canonical, meaning).select(
-        *_TITLE,
-        "tickers",
-        "canonical_title",
-        metric_key("canonical_title", STATEMENT_SOURCE).alias("metric_key"),
-        evidence.alias("evidence"),
-        F.coalesce("slot_share", F.lit(1.0)).alias("confidence"),
+    commonest = top_rows(meanings, meaning, _most_used(), 1).selectExpr(*meaning, "title AS common")
+    is_itself = F.col("title") == F.col("canonical_title")
+    evidence = F.when(is_itself, "itself").when(F.isnull("usual"), "spelling").otherwise("position")
+    return (
+        attach(meanings, commonest, meaning)
+        .join(_clashing_titles(facts, meanings), TITLE, "left")
+        .withColumn("canonical_title", F.expr("if(clashes, title, common)"))
+        .select(
+            *TITLE,
+            "tickers",
+            "canonical_title",
+            F.explode(panel_keys("canonical_title")).alias("metric_key"),
+            evidence.alias("evidence"),
+            F.coalesce(F.when(~is_itself, F.col("slot_share")), F.lit(1.0)).alias("confidence"),
+        )
     )

@@ -11,79 +11,108 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorpanel.functions.names import column_named
-from factorpanel.functions.numbers import finite
 from factorpanel.operators.keyed import attach
-from factorpanel.runtime import broadcast_if_small
+from factorpanel.runtime import broadcast_if_small, stage
 
+COLUMN = ["table_name", "column_name"]
 
-def equal_columns(table: DataFrame, key: Sequence[str], keep_first: bool = False) -> dict[str, str]:
+
+def table_cells(table: DataFrame, key: Sequence[str], table_name: str = "") -> DataFrame:
+    """Any wide ``table`` in the form that :func:`equal_columns` takes. NaN counts as missing.
+
+    ``key`` must tell the rows apart, and its own columns are left out.
+    """
+
+    def cell(place: int, name: str, kind: str) -> Column:
+        value = column_named(name)
+        if kind in ("float", "double"):
+            # Adding zero makes the two zeros read alike.
+            value = F.when(~F.isnan(value), value + 0.0)
+        is_nested = "<" in kind
+        text = F.to_json(F.array(value)) if is_nested else value.cast("string")
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(kind).alias("kind"),
+            F.lit(place).alias("place"),
+            F.when(value.isNotNull(), text).alias("value"),
+        )
+
+    cells = [cell(place, *column) for place, column in enumerate(table.drop(*key).dtypes)]
+    row = F.to_json(F.array(*(column_named(name).cast("string") for name in key)))
+    named = table.select(F.lit(table_name).alias("table_name"), row.alias("row"), F.array(*cells))
+    return named.toDF("table_name", "row", "cells").select("table_name", "row", F.inline("cells"))
+
+
+def equal_columns(cells: DataFrame) -> DataFrame:
+    """Each column's ``filled`` cells, and as ``same_as`` the last later column that equals it.
+
+    ``cells`` has ``table_name, column_name``, the column's type ``kind`` and its ``place``, and a
+    ``row`` with its ``value``. Missing values are null or left out, as long as a column has some
+    row. Digests propose the pairs, which are then checked cell by cell. ``cells`` is read three
+    times, so it should be a scan or a checkpoint.
+    """
+    is_filled = F.isnotnull("value")
+    digests = [F.bit_xor(F.when(is_filled, F.xxhash64(F.lit(n), "row", "value"))) for n in (1, 2)]
+    columns = cells.groupBy(*COLUMN, "kind").agg(
+        F.min("place").alias("place"),
+        F.count("value").alias("filled"),
+        F.array(*digests).alias("digest"),
+    )
+    content = ["table_name", "kind", "filled", "digest"]
+    last = columns.groupBy(*content).agg(
+        F.max(F.struct("place", "column_name")).column_name.alias("same_as")
+    )
+    proposed = broadcast_if_small(attach(columns, last, content))
+    suspects = proposed.where("column_name <> same_as").select(*COLUMN, "same_as")
+
+    # Both columns have equally many values, so one direction is enough.
+    filled, twin = cells.where(is_filled).select(*COLUMN, "row", "value"), ["table_name", "same_as"]
+    counterparts = filled.toDF(*twin, "row", "value").join(suspects.select(twin), twin, "left_semi")
+    differing = filled.join(suspects, COLUMN).join(counterparts, counterparts.columns, "left_anti")
+    confirmed = suspects.join(differing.select(COLUMN).distinct(), COLUMN, "left_anti")
+    return proposed.select(*COLUMN, "filled").join(confirmed, COLUMN, "left")
+
+
+def redundant_columns(
+    table: DataFrame, key: Sequence[str], keep_first: bool = False
+) -> dict[str, str]:
     """Each redundant column of a wide ``table``, with the equal column of its type to keep.
 
-    That is the last of them unless ``keep_first``. ``key`` must tell the rows apart, and its
-    columns are never reported. ``table.drop(*equal_columns(table, key))`` prunes the table.
+    That is the last of them unless ``keep_first``. ``table.drop(*redundant_columns(table, key))``
+    prunes the table.
     """
-    kinds = {name: kind for name, kind in table.dtypes if name not in key}
-    values = {
-        name: finite(column_named(name)) if kind in ("float", "double") else column_named(name)
-        for name, kind in (reversed(kinds.items()) if keep_first else kinds.items())
-    }
-    digests = [F.bit_xor(F.xxhash64(*key, value)) for value in values.values()]
-    contents = dict(zip(values, table.agg(F.array(digests)).first()[0]))
-    kept = {(kinds[name], digest): name for name, digest in contents.items()}
-    proposed = {name: kept[kinds[name], digest] for name, digest in contents.items()}
-    suspects = [(name, other) for name, other in proposed.items() if name != other]
-    differences = [F.count_if(~values[name].eqNullSafe(values[other])) for name, other in suspects]
-    counts = table.agg(F.array(differences)).first()[0] if suspects else []
-    return dict(pair for pair, differing in zip(suspects, counts) if not differing)
+    ordered = table.select(*map(column_named, table.columns[:: -1 if keep_first else 1]))
+    report = equal_columns(stage(table_cells(ordered, key)))
+    return dict(report.select("column_name", "same_as").dropna().collect())
 
 
 def _known_figures() -> Column:
     return F.filter("figures", lambda figure: figure.amount.isNotNull())
 
 
-def _likely_duplicates(series: DataFrame) -> DataFrame:
-    """Pair each column with the last one that has the same order-free 128-bit digest."""
-    has_amounts = F.size("known") > 0
-    digests = [
-        F.bit_xor(F.when(has_amounts, F.xxhash64(F.lit(seed), "ticker", "known")))
-        for seed in (1, 2)
-    ]
-    columns = series.groupBy("metric_key").agg(
-        F.min(F.struct("section_no", "row_no")).alias("place"),
-        F.array(F.count_if(has_amounts), *digests).alias("content"),
-    )
-    last = columns.groupBy("content").agg(
-        F.max(F.struct("place", "metric_key")).metric_key.alias("same_as")
-    )
-    paired = attach(columns, last, ["content"])
-    return paired.where("metric_key <> same_as").select("metric_key", "same_as")
-
-
 def duplicate_columns(ratio_lines: DataFrame) -> DataFrame:
     """``metric_key, same_as`` for each column of the ratio panel that equals a later one.
 
     Columns are ordered by where they first occur in an export, and ``same_as`` is the last
-    equal one. Digests propose the pairs, which are then checked cell by cell. The lines are
-    read three times, so they should be a checkpoint.
+    equal one. A company's years are compared as one value. The lines should be a checkpoint.
     """
-    series = ratio_lines.withColumn("known", _known_figures())
-    suspects = broadcast_if_small(_likely_duplicates(series))
-
-    # Both columns have amounts for equally many companies, so one direction is enough.
-    filled = series.where("size(known) > 0").select("ticker", "metric_key", "known")
-    counterparts = filled.withColumnRenamed("metric_key", "same_as").join(
-        suspects.select("same_as"), "same_as", "left_semi"
-    )
-    differing = filled.join(suspects, "metric_key").join(
-        counterparts, ["ticker", "same_as", "known"], "left_anti"
+    cells = ratio_lines.withColumn("known", _known_figures()).selectExpr(
+        "'' AS table_name",
+        "metric_key AS column_name",
+        "'' AS kind",
+        "struct(section_no, row_no) AS place",
+        "ticker AS row",
+        "if(size(known) > 0, known, NULL) AS value",
     )
-    return suspects.join(differing.select("metric_key").distinct(), "metric_key", "left_anti")
+    return equal_columns(cells).selectExpr("column_name AS metric_key", "same_as").dropna()
 
 
 def without_duplicate_columns(ratio_lines: DataFrame) -> DataFrame:
-    """The lines of the ratio panel with only the last of each set of equal columns."""
+    """The lines of the ratio panel, in which only the last of equal columns keeps its key."""
     duplicates = broadcast_if_small(duplicate_columns(ratio_lines))
-    return ratio_lines.join(duplicates, "metric_key", "left_anti")
+    key = F.when(F.isnull("same_as"), F.col("metric_key"))
+    marked = ratio_lines.join(duplicates, "metric_key", "left")
+    return marked.withColumn("metric_key", key).drop("same_as")
 
 
 def without_repeated_items(statement_lines: DataFrame) -> DataFrame:

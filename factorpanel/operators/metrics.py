@@ -9,7 +9,8 @@ Every window here runs after a company's older downloads are gone, so its size i
 fetched document, however often the company was fetched.
 """
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from factorpanel.sources.tables import DOWNLOAD
 # The order in which reports claim a metric key. The first also decides which years exist.
 REPORT_PRECEDENCE = ["bs", "cf", "is"]
 
+TITLE = ["report_type", "title"]
+
 # Income statement titles that first name earnings per share, and after that share counts.
 SHARE_TITLES = ["Basic", "Diluted"]
 PER_SHARE_ENDING = "_eps"
@@ -41,8 +44,23 @@ def ratio_key() -> Column:
     return metric_key("row_label", RATIO_SOURCE, own_currency="currency")
 
 
-def ratio_lines(facts: DataFrame) -> DataFrame:
-    """The keyed lines of each company's latest ratio download, in its first section's years."""
+def _blanked(facts: DataFrame, is_wanted: Column, *columns: str) -> DataFrame:
+    """Null what tells unwanted lines apart, so they fold into one that only has their periods."""
+    blanks = {name: F.when(F.col("is_wanted"), F.col(name)) for name in (*columns, "amount")}
+    return facts.withColumn("is_wanted", is_wanted).withColumns(blanks)
+
+
+def _unnumbered(keys: Iterable[str]) -> list[str]:
+    return [form for key in keys for form in (key, re.sub(r"_\d+$", "", key))]
+
+
+def ratio_lines(facts: DataFrame, wanted: Iterable[str] | None = None) -> DataFrame:
+    """The keyed lines of each company's latest ratio download, in its first section's years.
+
+    With ``wanted`` keys, the other lines are merged under a null key before the first shuffle.
+    """
+    if wanted is not None:
+        facts = _blanked(facts, ratio_key().isin(_unnumbered(wanted)), "row_no", "row_label")
     lines = fold_periods(facts, "currency", "section_no", "row_no", "row_label")
     first_section = F.min("section_no").over(Window.partitionBy("ticker"))
     keyed = newest(lines, ["ticker"]).withColumns(
@@ -51,14 +69,27 @@ def ratio_lines(facts: DataFrame) -> DataFrame:
     return _aligned(keyed, ["section_no", "row_no"])
 
 
-def statement_lines(facts: DataFrame, units: DataFrame) -> DataFrame:
+def retitled(facts: DataFrame, titles: DataFrame) -> DataFrame:
+    """Statement facts with each title replaced by its ``canonical_title`` in ``titles``, if any."""
+    changes = titles.where("title <> canonical_title").select(*TITLE, "canonical_title").distinct()
+    mapped = facts.join(changes, TITLE, "left")
+    return mapped.withColumn("title", F.coalesce("canonical_title", "title")).select(facts.columns)
+
+
+def statement_lines(
+    facts: DataFrame, units: DataFrame, wanted: Iterable[str] | None = None
+) -> DataFrame:
     """The keyed items of each company's latest finished download, in its balance sheet's years.
 
     ``report_no`` and ``share_title_no`` are places in :data:`REPORT_PRECEDENCE` and
-    :data:`SHARE_TITLES`, from 1; the latter is 0 for other items.
+    :data:`SHARE_TITLES`, from 1; the latter is 0 for other items. ``wanted`` is as in
+    :func:`ratio_lines`.
     """
+    if wanted is not None:
+        is_wanted = metric_key("title", STATEMENT_SOURCE).isin(_unnumbered(wanted))
+        facts = _blanked(facts, is_wanted | F.col("title").isin(SHARE_TITLES), "item_no", "title")
     finished = fold_periods(facts, "report_type", "item_no", "title").join(
-        units.select(*DOWNLOAD, "currency").distinct(), DOWNLOAD
+        units.select(*DOWNLOAD, "currency").dropDuplicates(DOWNLOAD), DOWNLOAD
     )
     report_type = F.col("report_type")
     share_title_no = F.array_position(F.lit(SHARE_TITLES), F.col("title"))
@@ -101,7 +132,7 @@ def _aligned(lines: DataFrame, order: Sequence[str]) -> DataFrame:
     return (
         lines.withColumn("periods", F.array_distinct(F.flatten(period_lists)))
         .withColumns({"occurrence": occurrence, "figures": in_periods})
-        .withColumn("metric_key", F.concat_ws("_", "metric_key", F.nullif("occurrence", F.lit(1))))
+        .withColumn("metric_key", F.expr("metric_key || if(occurrence = 1, '', '_' || occurrence)"))
         .where("size(figures) > 0")
         .drop("sets_years", "occurrence")
     )
@@ -114,23 +145,32 @@ def long_metrics(lines: DataFrame, *carried: str, year_basis: str = "start") ->
     return figures.select("ticker", year, "metric_key", *carried, "amount")
 
 
-def wide_metrics(lines: DataFrame, keys: Mapping[str, str], year_basis: str = "start") -> DataFrame:
+def wide_metrics(
+    lines: DataFrame, keys: Mapping[str, str], year_basis: str = "start", rest: str | None = None
+) -> DataFrame:
     """``ticker, fiscal_year, period_end, currency`` and a column per entry of ``keys``.
 
     ``keys`` maps column names to metric keys. A cell is null where the company lacks the metric.
+    ``rest`` names a last column that maps the company's other keys to their amounts.
     """
+    key, named_keys = F.col("metric_key"), list(keys.values())
     series = F.struct("metric_key", F.map_from_entries("figures"))
-    wanted_series = F.collect_list(F.when(F.col("metric_key").isin(list(keys.values())), series))
+    is_wanted = key.isNotNull() if rest else key.isin(named_keys)
+    wanted_series = F.collect_list(F.when(is_wanted, series))
     years = (
         lines.groupBy("ticker", "currency", "periods")
         .agg(F.map_from_entries(wanted_series).alias("amounts"))
         .withColumn("period_end", F.explode("periods"))
     )
     amounts, period_end = F.col("amounts"), F.col("period_end")
+    columns = [amounts[key][period_end].alias(column) for column, key in keys.items()]
+    if rest:
+        others = F.map_filter(amounts, lambda key, _: ~key.isin(named_keys))
+        columns.append(F.transform_values(others, lambda _, own: own[period_end]).alias(rest))
     return years.select(
         "ticker",
         fiscal_year(period_end, year_basis).alias("fiscal_year"),
         "period_end",
         "currency",
-        *[amounts[key][period_end].alias(column) for column, key in keys.items()],
+        *columns,
     )

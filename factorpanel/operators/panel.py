@@ -4,15 +4,15 @@ It is made of the keyed lines of :mod:`factorpanel.operators.metrics` and the pr
 :mod:`factorpanel.operators.prices`.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorpanel.functions.names import PRICE_SOURCE, column_named
 from factorpanel.functions.numbers import zero_filled
-from factorpanel.operators.keyed import require_unique, top_rows, union_all
-from factorpanel.operators.metrics import long_metrics, wide_metrics
+from factorpanel.operators.keyed import require_unique, union_all
+from factorpanel.operators.metrics import long_metrics, ratio_lines, statement_lines, wide_metrics
 from factorpanel.sources.tables import PANEL_KEY
 
 # The metric key behind each screen input that comes from the ratio export.
@@ -63,8 +63,15 @@ def statement_inputs(
 
 def _company_labels(labels: DataFrame) -> DataFrame:
     """Price labels by panel key. A company with several symbols is priced by the least."""
-    by_year = labels.withColumnRenamed("year", "fiscal_year")
-    return top_rows(by_year, PANEL_KEY, ["symbol"], 1).select(*PANEL_KEY, *PRICE_METRICS)
+    place = F.rank().over(Window.partitionBy("ticker").orderBy("symbol"))
+    least = labels.withColumn("place", place).where("place = 1")
+    return least.selectExpr("ticker", "year AS fiscal_year", *PRICE_METRICS)
+
+
+def _by_year(columns: Iterable[str]) -> Column:
+    """A company's rows as a map from the year; an error if it has two for one year."""
+    values = F.struct(*map(column_named, columns))
+    return F.map_from_entries(F.collect_list(F.struct("fiscal_year", values)))
 
 
 def combine_panel(ratios: DataFrame, statements: DataFrame, labels: DataFrame) -> DataFrame:
@@ -76,42 +83,57 @@ def combine_panel(ratios: DataFrame, statements: DataFrame, labels: DataFrame) -
     """
     statement_measures = statements.drop(*PANEL_KEY, "period_end", "currency").columns
     ratios = ratios.drop(*statement_measures)
-    measures = [*ratios.drop(*PANEL_KEY).columns, *statement_measures, "eoy_price"]
-    # Years that only the statements have stay just long enough to pass on their currency.
-    joined = (
-        ratios.withColumn("_has_ratios", F.lit(True))
-        .join(_company_labels(labels), PANEL_KEY, "left")
-        .join(statements, PANEL_KEY, "full")
-        .withColumn("currency", F.max("currency").over(Window.partitionBy("ticker")))
-        .where("_has_ratios")
+    # All three are already partitioned by company, so neither these nor the joins shuffle.
+    reported = statements.groupBy("ticker").agg(
+        F.max("currency").alias("currency"), _by_year(statement_measures).alias("_statements")
     )
+    priced = _company_labels(labels).groupBy("ticker").agg(_by_year(PRICE_METRICS).alias("_labels"))
+    statement, label = (F.col(years)[F.col("fiscal_year")] for years in ("_statements", "_labels"))
+    measures = {
+        **{name: column_named(name) for name in ratios.drop(*PANEL_KEY).columns},
+        **{name: statement[name] for name in statement_measures},
+        "eoy_price": label["eoy_price"],
+    }
+    joined = ratios.join(reported, "ticker", "left").join(priced, "ticker", "left")
     panel = joined.select(
         *PANEL_KEY,
         "currency",
-        *[zero_filled(column_named(measure)).alias(measure) for measure in measures],
-        F.coalesce("winner_12m", F.lit(0)).alias("winner_12m"),
+        *[zero_filled(value).alias(name) for name, value in measures.items()],
+        F.coalesce(label["winner_12m"], F.lit(0)).alias("winner_12m"),
     )
     return require_unique(panel, PANEL_KEY)
 
 
 def build_panel(
-    ratio_lines: DataFrame,
-    statement_lines: DataFrame,
+    ratio_facts: DataFrame,
+    statement_facts: DataFrame,
+    units: DataFrame,
     labels: DataFrame,
     ratio_keys: Mapping[str, str] | None = None,
     statement_keys: Mapping[str, str] | None = None,
     year_basis: str = "start",
 ) -> DataFrame:
-    """:func:`combine_panel`, starting from keyed lines."""
+    """:func:`combine_panel`, starting from facts, of which only the wanted lines are shuffled."""
+    ratio_keys = {**RATIO_INPUTS, **(ratio_keys or {})}
+    statement_keys = {**STATEMENT_INPUTS, **(statement_keys or {})}
+    items = statement_lines(statement_facts, units, statement_keys.values())
     return combine_panel(
-        ratio_inputs(ratio_lines, ratio_keys, year_basis),
-        statement_inputs(statement_lines, statement_keys, year_basis),
+        ratio_inputs(ratio_lines(ratio_facts, ratio_keys.values()), ratio_keys, year_basis),
+        statement_inputs(items, statement_keys, year_basis),
         labels,
     )
 
 
+def repriced(panel: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The panel's rows for each of ``members``, with the price labels of its ``symbol``."""
+    by_year = labels.withColumnRenamed("year", "fiscal_year")
+    own = members.join(panel.drop(*PRICE_METRICS), "ticker")
+    filled = {"eoy_price": zero_filled("eoy_price"), "winner_12m": F.zeroifnull("winner_12m")}
+    return own.join(by_year, [*PANEL_KEY, "symbol"], "left").withColumns(filled)
+
+
 def combine_metrics(
-    ratio_lines: DataFrame, statement_lines: DataFrame, labels: DataFrame
+    ratio_facts: DataFrame, statement_facts: DataFrame, units: DataFrame, labels: DataFrame
 ) -> DataFrame:
     """The panel in long form, with every metric of all three sources.
 
@@ -121,8 +143,8 @@ def combine_metrics(
     prices = _company_labels(labels).withColumnsRenamed(PRICE_METRICS)
     cells = union_all(
         [
-            long_metrics(ratio_lines).withColumn("is_ratio", F.lit(True)),
-            long_metrics(statement_lines),
+            long_metrics(ratio_lines(ratio_facts)).withColumn("is_ratio", F.lit(True)),
+            long_metrics(statement_lines(statement_facts, units)),
             prices.unpivot(PANEL_KEY, None, "metric_key", "amount"),
         ]
     )

@@ -53,9 +53,9 @@ RANKING_KEYS = ("quality_key", "value_quality_key")
 DERIVED = (*VALUATIONS, *SIGNALS, "p_score", *RANKING_KEYS)
 
 
-def by_year() -> WindowSpec:
-    """A company's rows from its first year to its last."""
-    return Window.partitionBy("ticker").orderBy("fiscal_year")
+def by_year(*within: str) -> WindowSpec:
+    """A company's rows from its first year to its last, on its own in each market ``within``."""
+    return Window.partitionBy("ticker", *within).orderBy("fiscal_year")
 
 
 def _require_inputs(panel: DataFrame, inputs: Sequence[str]) -> None:
@@ -90,13 +90,15 @@ def with_valuations(panel: DataFrame) -> DataFrame:
     return panel.withColumns(amounts).withColumns(ratios)
 
 
-def signal_tests(value_of: Callable[[str], Column] = zero_filled) -> dict[str, Column]:
+def signal_tests(
+    value_of: Callable[[str], Column] = zero_filled, within: Sequence[str] = ()
+) -> dict[str, Column]:
     """The comparison behind each of the :data:`SIGNALS`; null where a side is unknown.
 
     ``value_of`` reads an input. The preceding row is the company's latest earlier year, even
     across a gap.
     """
-    now, history = {name: value_of(name) for name in SIGNAL_INPUTS}, by_year()
+    now, history = {name: value_of(name) for name in SIGNAL_INPUTS}, by_year(*within)
     before = {name: F.lag(value).over(history) for name, value in now.items()}
     return {
         "sig_roa_positive": now["roa"] > 0,
@@ -111,13 +113,13 @@ def signal_tests(value_of: Callable[[str], Column] = zero_filled) -> dict[str, C
     }
 
 
-def with_score(panel: DataFrame) -> DataFrame:
+def with_score(panel: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add the nine signals, each 0 or 1, and their sum ``p_score``.
 
     A signal that needs a preceding row is 0 in a company's first, which so scores at most 3.
     """
     _require_inputs(panel, SIGNAL_INPUTS)
-    signals = {name: flag(test) for name, test in signal_tests().items()}
+    signals = {name: flag(test) for name, test in signal_tests(within=within).items()}
     return panel.withColumns(signals).withColumn("p_score", F.expr(" + ".join(SIGNALS)))
 
 
@@ -126,11 +128,14 @@ def signal_pattern() -> Column:
     return sum(F.shiftleft(signal, bit) for bit, signal in enumerate(SIGNALS))
 
 
-def screen_panel(panel: DataFrame) -> DataFrame:
-    """Add all :data:`DERIVED` columns. No row is filtered."""
+def screen_panel(panel: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Add all :data:`DERIVED` columns. No row is filtered.
+
+    If the panel has a company once for each of several markets, ``within`` names their column.
+    """
     roic, score = zero_filled("roic"), F.col("p_score")
     keys = {"quality_key": score * roic, "value_quality_key": F.col("ebitda_yield") * roic * score}
-    return with_score(with_valuations(panel)).withColumns(keys)
+    return with_score(with_valuations(panel), within).withColumns(keys)
 
 
 def with_next_year(panel: DataFrame) -> DataFrame:

@@ -3,19 +3,29 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from factorpanel.defaults import AS_OF_YEAR
+from factorpanel.defaults import AS_OF_YEAR, OTHER_COLUMNS, WIDE_COLUMNS
+from factorpanel.models.filed_titles import titles_by_amounts
 from factorpanel.operators.duplicates import (
     duplicate_columns,
     without_duplicate_columns,
     without_repeated_items,
 )
-from factorpanel.operators.metrics import long_metrics, wide_metrics
-from factorpanel.operators.panel import build_panel, combine_metrics, ratio_inputs, statement_inputs
+from factorpanel.operators.metrics import long_metrics, retitled, statement_lines, wide_metrics
+from factorpanel.operators.panel import (
+    RATIO_INPUTS,
+    STATEMENT_INPUTS,
+    build_panel,
+    combine_metrics,
+    ratio_inputs,
+    statement_inputs,
+)
 from factorpanel.operators.trees import item_paths, latest_items, subtotal_checks
 from factorpanel.plans.inputs import Inputs
-from factorpanel.runtime import collect_small, materialize
+from factorpanel.runtime import materialize
 from factorpanel.sinks.workspace import Workspace
+from factorpanel.sources.tables import DOWNLOAD
 
 
 def ratio_metrics(
@@ -51,17 +61,38 @@ def ratio_panel(
 
     ``keys`` maps column names to metric keys, to rebind a column or add one.
     """
-    return ratio_inputs(Inputs(spark, data_dir).ratio_lines(), keys)
+    keys = {**RATIO_INPUTS, **(keys or {})}
+    return ratio_inputs(Inputs(spark, data_dir).ratio_lines(keys.values()), keys)
 
 
 def statement_panel(
-    spark: SparkSession, data_dir: str, keys: Mapping[str, str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    keys: Mapping[str, str] | None = None,
+    titles_dir: str | None = None,
 ) -> DataFrame:
     """Give one row per company and year with its currency and the six statement inputs.
 
-    ``keys`` maps column names to metric keys, to rebind a column or add one.
+    ``keys`` maps column names to metric keys, to rebind a column or add one. With the ``out_dir``
+    of ``title_harmonisation`` as ``titles_dir``, titles that mean the same fill the same column.
     """
-    return statement_inputs(Inputs(spark, data_dir).statement_lines(), keys)
+    keys = {**STATEMENT_INPUTS, **(keys or {})}
+    titles = Workspace(spark, titles_dir).load("titles") if titles_dir else None
+    return statement_inputs(Inputs(spark, data_dir).statement_lines(keys.values(), titles), keys)
+
+
+def filed_statement_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the six statement inputs from each company's latest filing, whatever its wording.
+
+    The titles are translated as by ``filed_title_meanings``. Filings come without units, so one
+    counts as finished once it has a balance sheet, and there is no currency.
+    """
+    inputs = Inputs(spark, data_dir)
+    filed = inputs.table("filed_facts")
+    facts = retitled(filed, materialize(titles_by_amounts(filed, inputs.table("statement_facts"))))
+    units = filed.where("report_type = 'bs'").selectExpr(*DOWNLOAD, "string(NULL) AS currency")
+    lines = statement_lines(facts, units, STATEMENT_INPUTS.values())
+    return statement_inputs(lines).drop("currency")
 
 
 def combined_panel(
@@ -92,16 +123,22 @@ def duplicate_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratio_columns_pruned(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    wide_columns: int = 2 * WIDE_COLUMNS,
 ) -> DataFrame:
     """Give the full ratio panel with only the last of each set of equal columns.
 
-    The result is long; ``pruned_ratio_panel`` is written wide, with a column per metric.
+    The result is long; ``pruned_ratio_panel`` is written wide, with a column per metric. If there
+    are more than ``wide_columns``, the rarest lie by key in the map ``other_columns``.
     """
-    lines = materialize(Inputs(spark, data_dir).ratio_lines())
-    pruned = without_duplicate_columns(lines)
-    keys = sorted(collect_small(pruned.select("metric_key").distinct(), "columns"))
-    wide = wide_metrics(lines, {key: key for (key,) in keys})
+    lines = without_duplicate_columns(materialize(Inputs(spark, data_dir).ratio_lines()))
+    pruned = lines.where("metric_key IS NOT NULL")
+    uses = pruned.groupBy("metric_key").count().orderBy(F.desc("count"), "metric_key")
+    keys = [key for key, _ in uses.take(wide_columns + 1)]
+    rest = OTHER_COLUMNS if len(keys) > wide_columns else None
+    wide = wide_metrics(lines, {key: key for key in sorted(keys[:wide_columns])}, rest=rest)
     Workspace(spark, out_dir).save("pruned_ratio_panel", wide)
     return long_metrics(pruned)
 

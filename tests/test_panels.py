@@ -7,11 +7,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from factorpanel.operators import trees
-from factorpanel.operators.duplicates import duplicate_columns, equal_columns
+from factorpanel.operators.duplicates import duplicate_columns, redundant_columns
 from factorpanel.operators.metrics import long_metrics, ratio_lines, statement_lines
-from factorpanel.operators.panel import combine_panel, ratio_inputs
+from factorpanel.operators.panel import build_panel, combine_panel, ratio_inputs
 from factorpanel.plans import panels
 from factorpanel.plans.catalog import defining_sql
+from factorpanel.plans.inputs import Inputs
 from factorpanel.sinks.workspace import Workspace
 from factorpanel.sources.tables import read_table
 from tests.helpers import assert_same_rows, at, land, month_end, physical_plan, rows_of, run_sql
@@ -84,7 +85,16 @@ def test_currency_reaches_years_without_statements_and_a_repeated_key_fails(spar
 def test_a_ratio_panel_takes_one_scan_and_two_shuffles(spark, sample_dir):
     plan = physical_plan(panels.ratio_panel(spark, sample_dir))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 2)
-    assert re.search(r"WindowGroupLimit.*Partial", plan), "old downloads go before the shuffle"
+    assert re.search(r"WindowGroupLimit.*Partial", plan), "old downloads skip the second shuffle"
+
+
+def test_the_core_plans_take_few_shuffles_and_collapse_repeats_first(spark, sample_dir):
+    inputs = Inputs(spark, sample_dir)
+    screen = physical_plan(inputs.screen_with_outcomes())
+    assert screen.count("Exchange") == 1 and "partial_collect_set" in screen
+    panel = physical_plan(build_panel(*inputs.panel_sources(2025)))
+    assert len(re.findall(r"\bExchange", panel)) <= 9 and "FullOuter" not in panel
+    assert inputs.ratio_lines(["NETINCOMEMIL1"]).count() < inputs.ratio_lines().count() / 3
 
 
 EQUAL_COLUMNS = [
@@ -105,14 +115,22 @@ def test_the_pruned_panel_is_written_wide(spark, tmp_path):
     assert rows_of(wide) == [("A", 2020, 1, 1), ("A", 2021, 2, None), ("B", 2020, None, None)]
 
 
+def test_rare_metrics_of_the_pruned_panel_go_into_a_map(spark, tmp_path):
+    land(tmp_path, "ratio_facts", EQUAL_COLUMNS)
+    out = Workspace(spark, str(tmp_path / "out"))
+    panels.ratio_columns_pruned(spark, str(tmp_path), out.root, wide_columns=1)
+    wide = out.load("pruned_ratio_panel").where("fiscal_year = 2020").orderBy("ticker")
+    assert [row[-2:] for row in wide.collect()] == [(1, {"D1": 1}), (None, {})]
+
+
 def test_equal_columns_of_a_wide_table(spark):
     wide = spark.sql(
         """VALUES (1, 1D, 1D, 1D, 1D, 1, 2D), (2, NULL, double('NaN'), 2D, NULL, 2, 1D)
            AS wide(id, a, b, c, `d.d`, integers, swapped)"""
     )
-    assert equal_columns(wide, ["id"]) == {"a": "d.d", "b": "d.d"}
-    assert equal_columns(wide, ["id"], keep_first=True) == {"b": "a", "d.d": "a"}
-    assert equal_columns(wide.drop("a", "b"), ["id"]) == {}
+    assert redundant_columns(wide, ["id"]) == {"a": "d.d", "b": "d.d"}
+    assert redundant_columns(wide, ["id"], keep_first=True) == {"b": "a", "d.d": "a"}
+    assert redundant_columns(wide.drop("a", "b"), ["id"]) == {}
 
 
 def test_equal_digests_alone_do_not_make_columns_equal(table, monkeypatch):
