@@ -22,7 +22,14 @@ class PriceStore:
     def load_history(self, prices: DataFrame) -> None:
         """Compact raw closes to the day prices and store those."""
         history = day_prices(prices).withColumnRenamed("price", "adj_close")
-        self.table.upsert(history.selectExpr("*", "bigint(NULL) AS sheet_id", "'kept' AS origin"))
+        history = history.selectExpr("*", "bigint(NULL) AS sheet_id", "'kept' AS origin")
+        is_first = not self.table.exists()
+        history = self.table.upsert(history)
+        if not is_first:
+            # A day that a sheet brought before the history did has now replaced a close after all.
+            from_sheets = self.table.read().where("origin = 'inserted'")
+            overtaken = from_sheets.join(history, DAY, "left_semi")
+            self.table.upsert(overtaken.replace("inserted", "replaced", "origin"))
 
     def merge_sheets(self, closes: DataFrame) -> None:
         """Merge in the closes of price sheets. A day that they lack is left as it is."""

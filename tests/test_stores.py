@@ -11,19 +11,25 @@ from factorpanel.functions.names import storage_name
 from factorpanel.functions.numbers import stored_amount
 from factorpanel.plans import stores
 from factorpanel.plans.catalog import defining_sql
-from factorpanel.sinks.database import (
-    TRAILING_SPACE_MARK,
-    Database,
-    Publication,
-    database_name,
-    trial_database,
-)
+from factorpanel.sinks import database as database_module
+from factorpanel.sinks import ratio_store
+from factorpanel.sinks.database import Database, Publication, database_name, trial_database
 from factorpanel.sinks.ratio_store import RatioStore, filled_cells
 from factorpanel.sinks.statement_store import StatementStore
 from factorpanel.sinks.workspace import Workspace
-from factorpanel.sources.tables import read_table
+from factorpanel.sources.tables import SCHEMAS, read_table
 from tests import brute_force
-from tests.helpers import INF, NAN, arrow_table, assert_same_rows, at, landed, rows_of, run_sql
+from tests.helpers import (
+    INF,
+    NAN,
+    arrow_table,
+    assert_same_rows,
+    at,
+    land,
+    landed,
+    rows_of,
+    run_sql,
+)
 from tests.samples import ratio_line
 
 
@@ -57,7 +63,7 @@ def test_ratio_tables_grow_commented_columns_and_replace_rows_whole(spark, table
     store.upsert(table("ratio_facts", ratio_line("A", "Tax Rate %", {2020: 1, 2021: 2})))
     store.upsert(table("ratio_facts", ratio_line("A", "Ticker", {2021: 3}, fetched_at=at(2))))
     assert store.table_names() == ["x_part_0"]
-    wide = store.table("x_part_0").read().drop("ticker", "period_end")
+    wide = store.table("x_part_0").read().drop("ticker", "period_end", "origin")
     assert {field.name: field.metadata.get("comment") for field in wide.schema} == {
         "fetched_at": None,
         "tax_rate_percent": "Tax Rate %",
@@ -66,6 +72,43 @@ def test_ratio_tables_grow_commented_columns_and_replace_rows_whole(spark, table
     assert rows_of(wide) == [(at(1), 1, None), (at(2), None, 3)]
 
 
+def test_stores_stay_apart_and_take_any_table_name(spark, table):
+    out = Workspace(spark)
+    short, long = RatioStore(out, "fin_"), RatioStore(out, "fin_eu_")
+    facts = table("ratio_facts", ratio_line("A", "Tax", {2020: 1}))
+    short.upsert(facts.withColumn("section_name", F.lit("X" * 300)))
+    long.upsert(facts)
+    assert rows_of(short.rows().select("table_name")) == [("fin_" + "x" * 300,)]
+    assert rows_of(long.rows().select("table_name")) == [("fin_eu_part_0",)]
+
+
+def test_stray_labels_are_stored_without_widening_everyone_elses_rows(spark, table):
+    strays = [ratio_line("A", f"Stray {n}", {2020: n}, n)[0] for n in range(1, 3_001)]
+    usual = [ratio_line(ticker, "Tax", {2020: 5}, 9_999)[0] for ticker in "AB"]
+    store = RatioStore(Workspace(spark))
+    store.upsert(table("ratio_facts", strays + usual))
+    written = store.table("fin_part_0").read().columns
+    assert "tax" in written and len(written) < 100
+    assert filled_cells(store.rows()).count() == 3_002 and store.labels().count() == 3_001
+
+
+def test_rare_tables_and_columns_read_like_the_others(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(ratio_store, "OWN_TABLES", 2)
+    monkeypatch.setattr(ratio_store, "WIDE_COLUMNS", 2)
+    store = RatioStore(Workspace(spark))
+    for batch in unordered_batches(read_table(spark, awkward_dir, "ratio_facts")):
+        store.upsert(batch)
+    store.table(store.table_names()[0]).compact()
+    expected = rows_of(run_sql(awkward_dir, defining_sql("ratio_upsert")))
+    assert_same_rows(filled_cells(store.rows()), expected)
+
+    column = ("fin_key_profitability", "shares_mil")
+    shares = store.wide(column[0]).select("ticker", "period_end", column[1])
+    assert shares.schema[column[1]].metadata["comment"]
+    own = [(*row[1:3], row[4]) for row in expected if (row[0], row[3]) == column]
+    assert_same_rows(shares.dropna(), own)
+
+
 def test_the_ratio_store_does_not_depend_on_the_batches(spark, awkward_dir):
     store = RatioStore(Workspace(spark))
     for batch in unordered_batches(read_table(spark, awkward_dir, "ratio_facts")):
@@ -100,10 +143,30 @@ def test_ingested_statements_match_brute_force_also_when_run_again(spark, sample
         assert_same_rows(stored, expected)
 
 
-@pytest.mark.parametrize("job", [stores.ratio_ingest_to_store, stores.price_merge])
-def test_merging_again_changes_no_amount(spark, awkward_dir, tmp_path, job):
-    first = rows_of(job(spark, awkward_dir, str(tmp_path)).drop("origin"))
-    assert rows_of(job(spark, awkward_dir, str(tmp_path)).drop("origin")) == first
+@pytest.mark.parametrize(
+    ("job", "growing"),
+    [
+        (stores.ratio_ingest_to_store, "ratio_payloads"),
+        (stores.statement_ingest_to_store, "statement_payloads"),
+        (stores.price_merge, "price_sheets"),
+        (stores.price_merge, "prices"),
+    ],
+)
+def test_files_merged_one_by_one_give_the_same_store_and_a_rerun_writes_nothing(
+    spark, awkward_dir, tmp_path, job, growing
+):
+    data_dir, out_dir = str(tmp_path / "in"), tmp_path / "out"
+    half = landed(awkward_dir, growing).num_rows // 2
+    for name in SCHEMAS:
+        land(data_dir, name, landed(awkward_dir, name)[: half if name == growing else None])
+    job(spark, data_dir, str(out_dir))
+    land(data_dir, growing, landed(awkward_dir, growing)[half:])
+
+    at_once = rows_of(job(spark, awkward_dir))
+    assert rows_of(job(spark, data_dir, str(out_dir))) == at_once
+    written = set(out_dir.rglob("*"))
+    assert rows_of(job(spark, data_dir, str(out_dir))) == at_once
+    assert set(out_dir.rglob("*")) == written
 
 
 @pytest.fixture
@@ -113,17 +176,19 @@ def database(spark):
 
 
 def test_published_tables_hold_the_stored_rows(spark, awkward_dir, database):
-    first = stores.database_publish(spark, awkward_dir, database.url).collect()
+    out = Workspace(spark)
+    first = stores.database_publish(spark, awkward_dir, database.url, out_dir=out.root).collect()
     second = stores.database_publish(spark, awkward_dir, database.url).collect()
     assert [(row.inserted, row.replaced) for row in second] == [(0, row.inserted) for row in first]
 
     def published(name: str):
-        ticker = F.translate("ticker", TRAILING_SPACE_MARK, " ")
-        return database.read(name).withColumn("ticker", ticker).drop("fetched_at")
+        return database.read(name).drop("fetched_at")
 
-    def stored(job: str) -> list[tuple]:
-        return rows_of(run_sql(awkward_dir, defining_sql(job)))
+    def stored(job: str, where: str = "ticker NOT LIKE '% '") -> list[tuple]:
+        return rows_of(run_sql(awkward_dir, f"FROM ({defining_sql(job)}) WHERE {where}"))
 
+    refused = out.load("publish_quarantine").where("table_name = 'fin_unit'")
+    assert refused.count() == len(stored("unit_upsert", "ticker LIKE '% '"))
     assert_same_rows(published("fin_unit"), stored("unit_upsert"))
     cash_flow = [row for name, *row in stored("statement_upsert") if name == "fin_cash_flow"]
     assert_same_rows(published("fin_cash_flow"), cash_flow)
@@ -151,6 +216,21 @@ def test_publishing_widens_a_table_and_a_failed_swap_changes_nothing(spark, data
     assert rows_of(database.read("t")) == [(1, "a", None), (2, None, 5), (3, None, 6)]
 
 
+def test_an_older_row_replaces_nothing_and_unfit_keys_are_refused(spark, database, monkeypatch):
+    monkeypatch.setattr(database_module, "ROWS_PER_SWAP", 1)
+
+    def publication(values: str) -> Publication:
+        return Publication("t" * 70, spark.sql(f"VALUES {values} AS t(id, fetched_at)"), ["id"])
+
+    database.publish(publication("('a', 5), ('b', 5)"))
+    late = publication(f"('a', 4), ('b', 6), ('c', 1), ('b ', 9), ('{'x' * 256}', 9)")
+    report = database.publish(late).first()
+    assert rows_of(database.read(late.name)) == [("a", 5), ("b", 6), ("c", 1)]
+    assert report[-3:] == (f"{late.name} -> {database_name(late.name)}", 1, 1)
+    reasons = late.refused_rows().select("reason")
+    assert rows_of(reasons) == [("key_ends_in_space",), ("key_too_long",)]
+
+
 def test_comments_are_spelled_for_each_database(spark):
     table = Publication("t", spark.sql("SELECT 1 AS id"), ["id"], "Owners' equity", {"id": "a\\b"})
     assert Database(spark, "jdbc:mysql://example.test/db").definitions(table, present=[]) == [
