@@ -107,23 +107,24 @@ def percentile_breakpoints(screen: DataFrame) -> DataFrame:
 def summarise_market(screen: DataFrame) -> DataFrame:
     """Strength and exact median yield by currency and year, by each of the two, and overall."""
     group = ["grain", "currency", "fiscal_year"]
-    rows = screen.selectExpr(
+    valued_yield = "if(enterprise_value > 0, ebitda_yield, NULL) AS ebitda_yield"
+    figures = stage(screen.selectExpr("ticker", "fiscal_year", "currency", "p_score", valued_yield))
+    rows = figures.selectExpr(
         """stack(4, 'currency_year', currency, fiscal_year,
                     'currency', currency, NULL,
                     'year', NULL, fiscal_year,
                     'all', NULL, NULL) AS (grain, currency, fiscal_year)""",
         "ticker",
         "p_score",
-        "if(enterprise_value > 0, ebitda_yield, NULL) AS ebitda_yield",
+        "ebitda_yield",
     )
-    return (
-        with_middle(rows, group, "ebitda_yield", ["ticker"])
-        .groupBy(*group)
-        .agg(
-            F.count("*").alias("company_years"),
-            F.count_distinct("ticker").alias("tickers"),
-            F.avg("p_score").alias("mean_p_score"),
-            (F.count_if(F.col("p_score") >= STRONG_SCORE) / F.count("*")).alias("strong_share"),
-            F.avg("middle").alias("median_yield"),
-        )
+    yields = rows.where("ebitda_yield IS NOT NULL").drop("p_score")
+    middles = with_middle(yields, group, "ebitda_yield", ["ticker"])
+    totals = rows.groupBy(*group).agg(
+        F.count("*").alias("company_years"),
+        F.count_distinct("ticker").alias("tickers"),
+        F.avg("p_score").alias("mean_p_score"),
+        (F.count_if(F.col("p_score") >= STRONG_SCORE) / F.count("*")).alias("strong_share"),
     )
+    medians = middles.groupBy(*group).agg(F.avg("middle").alias("median_yield"))
+    return attach(totals, medians, group, "left")

@@ -20,7 +20,24 @@ PEER_GROUP = ["fiscal_year", "currency"]
 def best_by_value_and_quality(screen: DataFrame, count: int) -> DataFrame:
     """Each year's ``count`` rows with the greatest ``value_quality_key``, with their ``place``."""
     ranked = screen.where("value_quality_key IS NOT NULL")
-    return top_rows(ranked, ["fiscal_year"], [F.desc("value_quality_key"), "ticker"], count)
+    if count <= int(screen.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return top_rows(ranked, ["fiscal_year"], [F.desc("value_quality_key"), "ticker"], count)
+    # Spark would not apply so large a limit before the shuffle, and sort each year in one task.
+    keyed = ranked.withColumn("best_first", -F.col("value_quality_key"))
+    placed = with_positions(keyed, ["fiscal_year"], ["best_first", "ticker"])
+    best = placed.where(F.col("position") <= count)
+    return best.select(*ranked.columns, F.col("position").cast("int").alias("place"))
+
+
+def places_within(screen: DataFrame, market: str) -> DataFrame:
+    """Add each row's ``place`` by ``value_quality_key`` in its ``market`` and year.
+
+    Ties share a place, and a row without the key has none.
+    """
+    ranked, group = screen.where("value_quality_key IS NOT NULL"), [market, "fiscal_year"]
+    spans = tie_spans(ranked, group, ["ticker"], {"place": 0 - F.col("value_quality_key")})
+    placed = screen.join(spans, [*group, "ticker"], "left")
+    return placed.select(*screen.columns, F.col("place_first").alias("place"))
 
 
 def leaders_by_quality(screen: DataFrame, places: int) -> DataFrame:

@@ -1,5 +1,7 @@
 """Portfolios built from the screen: what they hold, in what weights, and how they did."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from factorpanel.analytics.picks import PEER_GROUP, best_by_value_and_quality
 from factorpanel.functions.aggregates import sorted_structs
 from factorpanel.functions.numbers import positive
 from factorpanel.operators.keyed import with_group_totals
+from factorpanel.operators.prices import day_prices, year_end_prices
 from factorpanel.operators.ranking import (
     kth_least,
     share_of_group,
@@ -102,20 +105,82 @@ def buffered_holdings(screen: DataFrame, one_in: int, buffer: int) -> DataFrame:
     places = F.map_from_entries(sorted_structs("fiscal_year", "position"))
     companies = materialize(candidates.groupBy("ticker").agg(places.alias("places")))
 
-    held_since: dict[int, Column] = {}
+    cuts: list[dict[str, int]] = []
     for year, size in sorted(sizes):
-        before, last_place = held_since.get(year - 1, F.lit(None)), buffer * size
-        queue_no = F.col("places")[year] + F.when(before.isNull(), last_place).otherwise(0)
-        queued = companies.withColumn("queue_no", queue_no)
+        before, last_place = _held_since(cuts, F.lit(year - 1)), buffer * size
+        queued = companies.select(_queue_no(year, before, last_place).alias("queue_no"))
         cutoff = kth_least(queued, "queue_no", size, below=2 * last_place + 1)
-        since = F.when(F.col("queue_no") <= cutoff, F.coalesce(before, F.lit(year)))
-        companies = queued.withColumn(f"held_since_{year}", since)
-        held_since[year] = F.col(f"held_since_{year}")
+        cuts.append({"year": year, "last_place": last_place, "cutoff": cutoff})
 
-    runs = F.map_from_arrays(F.lit(list(held_since)), F.array(*held_since.values()))
-    holdings = F.explode(runs.cast("map<int, int>")).alias("fiscal_year", "held_since")
     return (
-        companies.select("ticker", "places", holdings)
+        companies.select("ticker", "places", F.explode("places").alias("fiscal_year", "place"))
+        .withColumn("held_since", _held_since(cuts, F.col("fiscal_year")))
         .where("held_since IS NOT NULL")
-        .selectExpr("fiscal_year", "ticker", "places[fiscal_year] AS place", "held_since")
+        .select("fiscal_year", "ticker", "place", "held_since")
+    )
+
+
+def _queue_no(year: Column | int, held_since: Column, last_place: Column | int) -> Column:
+    return F.col("places")[year] + F.when(held_since.isNull(), last_place).otherwise(0)
+
+
+def _held_since(cuts: list[dict[str, int]], year: Column) -> Column:
+    """When a company's run of holding began, or null if it is not held in ``year``.
+
+    The cuts are data that one fold walks, so the plan is the same size for any number of years.
+    """
+    schema = "array<struct<year int, last_place long, cutoff long>>"
+    known = F.from_json(F.lit(json.dumps(cuts)), schema)
+
+    def run(last_year: Column, since: Column) -> Column:
+        return F.struct(last_year.alias("year"), since.alias("since"))
+
+    def step(so_far: Column, cut: Column) -> Column:
+        before = F.when(so_far.year == cut.year - 1, so_far.since)
+        is_held = _queue_no(cut.year, before, cut.last_place) <= cut.cutoff
+        return run(cut.year, F.when(is_held, F.coalesce(before, cut.year)))
+
+    never = F.lit(None).cast("int")
+    past = F.filter(known, lambda cut: cut.year <= year)
+    start = run(never, never)
+    return F.aggregate(past, start, step, lambda end: F.when(end.year == year, end.since))
+
+
+def daily_basket_values(members: DataFrame, prices: DataFrame, benchmark: str) -> DataFrame:
+    """Each score's basket on every benchmark day of the year after its ``fiscal_year``.
+
+    ``members`` have a ``symbol`` and a positive ``eoy_price``, at which they are bought in equal
+    weights. One that is not priced on a day keeps its last value. Members that share a symbol are
+    counted first, so the work is one calendar year per symbol and basket.
+    """
+    days = day_prices(prices).where("price > 0").withColumn("fiscal_year", F.year("trade_date") - 1)
+    closes = days.groupBy("symbol", "fiscal_year").agg(
+        sorted_structs("trade_date", "price").alias("closes")
+    )
+    positions = members.groupBy("symbol", "fiscal_year", "p_score", "eoy_price").count()
+    bought = "array(struct(make_date(fiscal_year, 12, 31) AS trade_date, eoy_price AS price))"
+    last_day = "coalesce(get(closes, n + 1).trade_date - 1, make_date(fiscal_year + 1, 12, 31))"
+    count, is_traded = F.col("count"), F.col("trade_date") == F.col("close.trade_date")
+    baskets = (
+        positions.join(closes, ["symbol", "fiscal_year"], "left")
+        .withColumn("closes", F.expr(f"concat({bought}, coalesce(closes, array()))"))
+        .selectExpr("*", "posexplode(closes) AS (n, close)")
+        .selectExpr("*", f"explode(sequence(close.trade_date, {last_day})) AS trade_date")
+        .groupBy("p_score", "trade_date", "fiscal_year")
+        .agg(
+            F.sum(count).alias("holdings"),
+            F.sum(F.when(is_traded, count).otherwise(0)).alias("traded"),
+            F.expr("sum(count * (close.price / eoy_price)) / sum(count)").alias("basket_value"),
+        )
+    )
+
+    is_benchmark = F.col("symbol") == benchmark
+    starts = year_end_prices(prices.where(is_benchmark)).withColumnRenamed("year", "fiscal_year")
+    value = (F.col("price") / positive("eoy_price")).alias("benchmark_value")
+    one_row_per_day = (
+        days.where(is_benchmark)
+        .join(starts, "fiscal_year", "left")
+        .select("trade_date", "fiscal_year", value)
     )
+    valued_days = baskets.join(F.broadcast(one_row_per_day), ["trade_date", "fiscal_year"])
+    return valued_days.select(*baskets.columns, "benchmark_value")

@@ -12,9 +12,9 @@ from factorpanel.analytics.distributions import CORE_FACTORS, sigma_clipped_rang
 from factorpanel.operators import neighbours, ranking
 from factorpanel.operators.components import connected_components
 from factorpanel.operators.keyed import with_group_totals
-from factorpanel.plans import backtests
+from factorpanel.plans import backtests, rankings
 from factorpanel.plans.catalog import defining_sql
-from tests.helpers import assert_same_rows, physical_plan, rows_of, run_sql, session_settings
+from tests.helpers import assert_same_rows, land, physical_plan, rows_of, run_sql, session_settings
 
 
 @pytest.fixture
@@ -86,6 +86,24 @@ def test_a_value_exactly_on_the_clipping_limit_stays(spark):
     assert rows_of(sigma_clipped_ranges(screen, 3).select("kept")) == [(10,)] * 4
 
 
+def test_a_portfolio_of_forty_years_matches_the_walk_too(spark, tmp_path):
+    rng = np.random.default_rng(2)
+    figures = {"shares_basic": 1.0, "eoy_price": 1.0, "roa": 1.0, "roic": 1.0}
+    rows = [
+        dict(figures, ticker=str(company), fiscal_year=year, ebitda=company + 30 * rng.random())
+        for company in range(50)
+        for year in range(1985, 2025)
+    ]
+    land(tmp_path, "saved_panel", rows)
+    test_the_buffered_portfolio_matches_a_year_by_year_walk(spark, str(tmp_path))
+
+
+def test_more_picks_than_spark_limits_early_are_the_same_picks(spark, awkward_dir):
+    with session_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "1"}):
+        picks = rankings.top_picks(spark, awkward_dir)
+    assert_same_rows(picks, run_sql(awkward_dir, defining_sql("top_picks")))
+
+
 def test_the_buffered_portfolio_matches_a_year_by_year_walk(spark, data_dir):
     screen = run_sql(data_dir, defining_sql("screen")).to_pylist()
     candidates = defaultdict(list)
