@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from factorpanel.defaults import BENCHMARK
 from factorpanel.functions.text import replaced
 from factorpanel.operators.components import connected_components
-from factorpanel.operators.keyed import attach
+from factorpanel.operators.keyed import attach, newest, union_all
 from factorpanel.runtime import materialize
+from factorpanel.sources.listings import FETCH, page_rows
 
 # Where a listing line has each value, counting from 0.
 FIELD_POSITIONS = {"code": 1, "currency": 2, "security_id": 3}
@@ -76,14 +77,32 @@ def unusable_lines(rows: DataFrame, source: str) -> DataFrame:
     )
 
 
+def file_listings(rows: DataFrame, benchmark: str = BENCHMARK) -> dict[str, DataFrame]:
+    """The ``universe`` of listing files, and their ``listing_quarantine`` of short lines."""
+    return {
+        "universe": build_universe(rows, "file_name", benchmark),
+        "listing_quarantine": unusable_lines(rows, "file_name"),
+    }
+
+
+def page_listings(fetches: DataFrame, benchmark: str = BENCHMARK) -> dict[str, DataFrame]:
+    """The same for each page's latest fetch with a table; failed fetches are quarantined too."""
+    latest = page_rows(newest(fetches.where("lines IS NOT NULL"), ["url"]))
+    failed = fetches.where("lines IS NULL").select(*FETCH, F.lit("no_table").alias("reason"))
+    return {
+        "universe": build_universe(latest, "url", benchmark),
+        "listing_quarantine": union_all([unusable_lines(latest, "url"), failed]),
+    }
+
+
 def listed_pairs(universe: DataFrame) -> DataFrame:
     """The distinct ``ticker, symbol`` pairs of a universe, without the benchmark."""
     return universe.where("ticker IS NOT NULL").select("ticker", "symbol").distinct()
 
 
-def primary_symbols(universe: DataFrame) -> DataFrame:
-    """One ``ticker, symbol`` pair per company: of several symbols, the least prices it."""
-    companies = universe.where("ticker IS NOT NULL").groupBy("ticker")
+def primary_symbols(universe: DataFrame, *within: str) -> DataFrame:
+    """One ``ticker, symbol`` pair per company, or per list ``within`` it: the least prices it."""
+    companies = universe.where("ticker IS NOT NULL").groupBy(*within, "ticker")
     return companies.agg(F.min("symbol").alias("symbol"))
 
 

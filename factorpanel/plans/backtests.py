@@ -12,6 +12,8 @@ from factorpanel.operators.prices import (
     year_end_closes,
     year_end_prices,
 )
+from factorpanel.operators.universe import primary_symbols
+from factorpanel.plans.full_run import FullRun
 from factorpanel.plans.inputs import Inputs
 from factorpanel.sinks.workspace import Workspace
 
@@ -72,3 +74,18 @@ def buffered_portfolio(
 ) -> DataFrame:
     """Roll a low-turnover portfolio through the years, keeping holdings while they rank well."""
     return portfolios.buffered_holdings(Inputs(spark, data_dir).screen(), one_in, buffer)
+
+
+def score_basket_tracking(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of_year: int = AS_OF_YEAR
+) -> DataFrame:
+    """Value each score's basket on every trading day of the next year, beside the benchmark.
+
+    Follows the screen and universe that ``full_screen_run`` saved in ``out_dir``, after redoing
+    whatever stages of it are missing or out of date. Writes ``basket_values``.
+    """
+    inputs, out = Inputs(spark, data_dir), Workspace(spark, out_dir)
+    priced = FullRun(inputs, out, as_of_year).screen().where("eoy_price > 0")
+    members = priced.join(primary_symbols(out.load("universe")), "ticker")
+    values = portfolios.daily_basket_values(members, inputs.table("prices"), BENCHMARK)
+    return out.save("basket_values", values)

@@ -2,43 +2,74 @@
 
 Every stage saves its table with a tag made from the files and settings that it depends on. A
 stage whose table already has the right tag is skipped, so a stopped run resumes where it was,
-and new prices do not cause the reports to be parsed again.
+and new prices do not cause the reports to be parsed again. Of the reports, only new files are.
 """
 
 from pyspark.sql import DataFrame
 
-from factorpanel.operators.metrics import ratio_lines, statement_lines
-from factorpanel.operators.panel import build_panel
+from factorpanel.operators.panel import build_panel, repriced
 from factorpanel.operators.prices import label_prices
 from factorpanel.operators.screen import screen_panel
-from factorpanel.operators.universe import build_universe, listed_pairs, unusable_lines
-from factorpanel.plans.inputs import Inputs
+from factorpanel.operators.universe import (
+    file_listings,
+    listed_pairs,
+    page_listings,
+    primary_symbols,
+)
+from factorpanel.plans.inputs import STORED_TABLES, Inputs
 from factorpanel.runtime import cached, side_by_side
+from factorpanel.sinks.arrivals import Arrivals
+from factorpanel.sinks.download_ledger import DownloadLedger
 from factorpanel.sinks.workspace import Workspace
-from factorpanel.sources.ratio_exports import export_facts, rejected_exports
+from factorpanel.sources.ratio_exports import export_facts, parse_exports, rejected_exports
 from factorpanel.sources.statement_pages import download_facts, download_units, rejected_downloads
+from factorpanel.sources.tables import DOWNLOAD, fingerprint
+
+FILES, PAGES = "listing_files", "listing_pages"
 
 
 class FullRun:
-    """One run over ``inputs`` into ``out``. The three feeds are loaded side by side."""
+    """One run over ``inputs`` into ``out``. The three feeds are loaded side by side.
+
+    ``lists`` is the table :data:`FILES`, the table :data:`PAGES`, or a folder of listing files.
+    """
 
-    def __init__(self, inputs: Inputs, out: Workspace, as_of_year: int):
+    def __init__(self, inputs: Inputs, out: Workspace, as_of_year: int, lists: str = FILES):
         self.inputs = inputs
         self.out = out
         self.as_of_year = as_of_year
+        self.lists = lists
 
     def screen(self) -> DataFrame:
         """Bring every stage up to date, and return the saved screen."""
+        tag, panel = self._saved_panel()
+        return self.out.table("screen").ensure(tag, lambda: screen_panel(panel))
+
+    def screens_by_list(self) -> DataFrame:
+        """The saved screens of all lists, each at its own prices and named in ``url``."""
+        tag, panel = self._saved_panel()
+        universe, labels = self.out.load("universe"), self.out.load("price_labels")
+        members = primary_symbols(universe.withColumnRenamed("file_name", "url"), "url")
+        panels = self.out.table("list_panels").ensure(tag, lambda: repriced(panel, members, labels))
+        return self.out.table("list_screens").ensure(tag, lambda: screen_panel(panels, ["url"]))
+
+    def _saved_panel(self) -> tuple[str, DataFrame]:
         feeds = [self._load_statements, self._load_ratios, self._label_prices]
         tag = " ".join(side_by_side(self.inputs.spark, *feeds))
-        panel = self.out.table("panel").ensure(tag, self._panel)
-        return self.out.table("screen").ensure(tag, lambda: screen_panel(panel))
+        return tag, self.out.table("panel").ensure(tag, self._panel)
 
     def _load_listings(self) -> str:
-        tag, table = self.inputs.fingerprint("listing_files"), self.out.table
-        rows = self.inputs.file_rows()
-        table("listing_quarantine").ensure(tag, lambda: unusable_lines(rows, "file_name"))
-        table("universe").ensure(tag, lambda: build_universe(rows, "file_name"))
+        def save(tables: dict[str, DataFrame]) -> None:
+            for name, rows in tables.items():
+                self.out.table(name).ensure(tag, lambda rows=rows: rows)
+
+        folder = None if self.lists in (FILES, PAGES) else self.lists
+        tag = fingerprint(self.inputs.spark, [folder or self.inputs.path(self.lists)])
+        if self.lists == PAGES:
+            with cached(self.inputs.page_lists()) as fetches:
+                save(page_listings(fetches))
+        else:
+            save(file_listings(self.inputs.file_rows(folder)))
         return tag
 
     def _label_prices(self) -> str:
@@ -48,26 +79,32 @@ class FullRun:
         labels.ensure(tag, lambda: label_prices(prices, pairs, self.as_of_year))
         return tag
 
+    def _store(self, new: Arrivals, name: str, rows: DataFrame, **changes: DataFrame) -> None:
+        new.store(self.out.keyed(name, DOWNLOAD), rows, **changes)
+
     def _load_ratios(self) -> str:
-        tag, table = self.inputs.fingerprint("ratio_payloads", "ratio_layout"), self.out.table
-        with cached(self.inputs.ratio_exports()) as exports:
-            table("ratio_quarantine").ensure(tag, lambda: rejected_exports(exports))
-            table("ratio_facts").ensure(tag, lambda: export_facts(exports))
-        return tag
+        def load(new: Arrivals) -> None:
+            with cached(parse_exports(new.rows, self.inputs.layout())) as exports:
+                self._store(new, "ratio_quarantine", rejected_exports(exports))
+                self._store(new, "ratio_facts", export_facts(exports))
+
+        layout = self.inputs.fingerprint("ratio_layout")
+        return self.inputs.consume("ratio_payloads", self.out, load, "full_run", layout)
 
     def _load_statements(self) -> str:
-        tag, table = self.inputs.fingerprint("statement_payloads"), self.out.table
-        with cached(self.inputs.statement_downloads()) as downloads:
-            table("statement_quarantine").ensure(tag, lambda: rejected_downloads(downloads))
-            table("statement_units").ensure(tag, lambda: download_units(downloads))
-            table("statement_facts").ensure(tag, lambda: download_facts(downloads))
-        return tag
+        ledger = DownloadLedger(self.out)
+
+        def load(new: Arrivals) -> None:
+            with cached(ledger.downloads(new.rows, afresh=new.is_all)) as downloads:
+                units, rejected = download_units(downloads), rejected_downloads(downloads)
+                self._store(new, "statement_quarantine", rejected, delete=units)
+                self._store(new, "statement_units", units)
+                self._store(new, "statement_facts", download_facts(downloads))
+                new.store(ledger.table, ledger.entries(downloads))
+
+        return self.inputs.consume("statement_payloads", self.out, load, "full_run")
 
     def _panel(self) -> DataFrame:
-        load = self.out.load
-        listed = load("universe").select("ticker").distinct()
-        return build_panel(
-            ratio_lines(load("ratio_facts")).join(listed, "ticker", "left_semi"),
-            statement_lines(load("statement_facts"), load("statement_units")),
-            load("price_labels"),
-        )
+        listed = self.out.load("universe").select("ticker").distinct()
+        own = [self.out.load(name).join(listed, "ticker", "left_semi") for name in STORED_TABLES]
+        return build_panel(*own, self.out.load("price_labels"))

@@ -1,16 +1,14 @@
 """Exchange listings and the universe of companies."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from factorpanel.analytics.history import membership_changes
 from factorpanel.defaults import BENCHMARK
-from factorpanel.operators.keyed import newest, union_all
-from factorpanel.operators.universe import build_universe, identity_groups, unusable_lines
+from factorpanel.operators.universe import file_listings, identity_groups, page_listings
 from factorpanel.plans.inputs import Inputs
 from factorpanel.runtime import materialize
 from factorpanel.sinks.workspace import Workspace
-from factorpanel.sources.listings import FETCH, page_rows, row_fields
+from factorpanel.sources.listings import page_rows, row_fields
 
 
 def listing_text_scan(
@@ -41,11 +39,7 @@ def universe_from_files(
     ``listing_dir``, the files of that folder are read in place of the table.
     """
     rows = Inputs(spark, data_dir).file_rows(listing_dir)
-    saved = Workspace(spark, out_dir).save_all(
-        universe=build_universe(rows, "file_name", benchmark),
-        listing_quarantine=unusable_lines(rows, "file_name"),
-    )
-    return saved["universe"]
+    return Workspace(spark, out_dir).save_all(**file_listings(rows, benchmark))["universe"]
 
 
 def universe_from_pages(
@@ -56,13 +50,7 @@ def universe_from_pages(
     Writes ``universe``, and ``listing_quarantine`` with the failed pages and unusable rows.
     """
     fetches = materialize(Inputs(spark, data_dir).page_lists())
-    latest = page_rows(newest(fetches.where("lines IS NOT NULL"), ["url"]))
-    failed = fetches.where("lines IS NULL").select(*FETCH, F.lit("no_table").alias("reason"))
-    saved = Workspace(spark, out_dir).save_all(
-        universe=build_universe(latest, "url", benchmark),
-        listing_quarantine=union_all([unusable_lines(latest, "url"), failed]),
-    )
-    return saved["universe"]
+    return Workspace(spark, out_dir).save_all(**page_listings(fetches, benchmark))["universe"]
 
 
 def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:

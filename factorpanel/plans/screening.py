@@ -1,19 +1,18 @@
 """The screen, from a saved panel, from stored facts or from raw inputs."""
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorpanel.analytics.picks import places_within
 from factorpanel.analytics.scores import score_changes
 from factorpanel.defaults import AS_OF_YEAR
-from factorpanel.operators.keyed import union_all
-from factorpanel.operators.metrics import ratio_lines, statement_lines
 from factorpanel.operators.panel import build_panel
+from factorpanel.operators.refresh import source_digests, traceable_screen
 from factorpanel.operators.screen import DERIVED, screen_panel, with_valuations
-from factorpanel.plans.full_run import FullRun
-from factorpanel.plans.inputs import Inputs
+from factorpanel.plans.full_run import FILES, PAGES, FullRun
+from factorpanel.plans.inputs import STORED_TABLES, Inputs
 from factorpanel.runtime import broadcast_if_small, materialize
 from factorpanel.sinks.workspace import Workspace
 from factorpanel.sources.tables import PANEL_KEY
@@ -39,18 +38,42 @@ def screen(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Da
 
 
 def full_screen_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of_year: int = AS_OF_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of_year: int = AS_OF_YEAR,
+    lists: str = FILES,
 ) -> DataFrame:
     """Run everything: from listings, raw exports, raw statements and prices to the saved screen.
 
     Writes ``universe``, ``price_labels``, ``ratio_facts``, ``statement_facts``,
     ``statement_units``, three quarantine tables, ``panel`` and ``screen``. Started again with
     the same ``out_dir``, it redoes only the stages that are unfinished or whose inputs changed.
+    ``lists`` is ``listing_files``, ``listing_pages`` or a folder of listing files.
     """
-    run = FullRun(Inputs(spark, data_dir), Workspace(spark, out_dir), as_of_year)
+    run = FullRun(Inputs(spark, data_dir), Workspace(spark, out_dir), as_of_year, lists)
     return run.screen().select(*LABELLED_SCREEN)
 
 
+def exchange_rankings(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of_year: int = AS_OF_YEAR,
+    lists: str = PAGES,
+) -> DataFrame:
+    """Screen every exchange list at its own prices, and rank its companies year by year.
+
+    Downloads are parsed and aligned once, however many lists a company is on. Writes the tables of
+    ``full_screen_run`` up to the panel, then ``list_panels``, ``list_screens`` and ``rankings``.
+    ``lists`` is as for that job, and the ``url`` of a list from a file is the file's name.
+    """
+    out = Workspace(spark, out_dir)
+    screens = FullRun(Inputs(spark, data_dir), out, as_of_year, lists).screens_by_list()
+    shown = ("symbol", "eoy_price", "winner_12m", "p_score", "value_quality_key")
+    return out.save("rankings", places_within(screens.select("url", *PANEL_KEY, *shown), "url"))
+
+
 def incremental_screen_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -58,31 +81,39 @@ def incremental_screen_refresh(
     since: date = date(2024, 1, 1),
     as_of_year: int = AS_OF_YEAR,
 ) -> DataFrame:
-    """Rescore the companies with downloads from ``since`` on, and compare old and new scores.
+    """Rescore the companies whose sources have changed, and compare old and new scores.
 
-    Updates ``screen``, which is first built from the earlier downloads if it does not exist.
-    A company's rows are replaced together, so years that it no longer reports go. The old scores
-    are kept in ``scores_before``, so that a repeated refresh also gives the same comparison.
+    Updates ``screen``, which is first built from the downloads before ``since`` if it does not
+    exist. Its rows carry a digest of their company's downloads and price labels. So a late
+    download, a corrected price or a changed listing is noticed too, and the table always equals a
+    rebuild. The old scores stay in ``scores_before`` until the inputs change again, so that a
+    repeated refresh also gives the same comparison.
     """
     inputs, out = Inputs(spark, data_dir), Workspace(spark, out_dir)
-    ratios, units = inputs.table("ratio_facts"), inputs.table("statement_units")
-    statements = inputs.table("statement_facts")
-    labels = materialize(inputs.price_labels(as_of_year))
-
-    def screen_of(part: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        lines = ratio_lines(part(ratios)), statement_lines(part(statements), part(units))
-        return screen_panel(build_panel(*lines, labels))
+    *stored, labels = inputs.panel_sources(as_of_year)
+    labels = materialize(labels)
 
-    is_new = F.col("fetched_at") >= F.lit(since).cast("timestamp_ntz")
     saved = out.keyed("screen", ["ticker"])
     if not saved.exists():
-        saved.replace(screen_of(lambda table: table.where(~is_new)))
-    scores = [*PANEL_KEY, "p_score", "value_quality_key"]
-    before = out.table("scores_before").ensure(str(since), lambda: saved.read().select(*scores))
-
-    downloaded = union_all(table.where(is_new).select("ticker") for table in (ratios, units))
-    changed = broadcast_if_small(downloaded.distinct())
-    saved.upsert(screen_of(lambda table: table.join(changed, "ticker", "left_semi")))
+        is_old = F.col("fetched_at") < F.lit(since).cast("timestamp_ntz")
+        old = [*(table.where(is_old) for table in stored), labels]
+        saved.replace(traceable_screen(old, source_digests(*old)))
+    rows, scores = saved.read(), [*PANEL_KEY, "p_score", "value_quality_key"]
+    state = f"{inputs.fingerprint(*STORED_TABLES, 'prices', 'listing_files')} as of {as_of_year}"
+    before = out.table("scores_before").ensure(state, lambda: rows.select(*scores))
+
+    # A screen that another job saved has no digests, and is rescored whole.
+    digest = F.col("sources") if "sources" in rows.columns else F.lit(0)
+    scored = rows.select("ticker", digest.alias("scored_from")).distinct()
+    changed = broadcast_if_small(
+        source_digests(*stored, labels)
+        .join(scored, "ticker", "full")
+        .where("sources IS DISTINCT FROM scored_from")
+        .drop("scored_from")
+    )
+    if not changed.isEmpty():
+        own = [table.join(changed, "ticker", "left_semi") for table in (*stored, labels)]
+        saved.upsert(traceable_screen(own, changed), delete=changed.where("sources IS NULL"))
     return score_changes(before, saved.read())
 
 
