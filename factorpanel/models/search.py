@@ -1,7 +1,7 @@
 """Choose a winner model by validation in time order.
 
-``CrossValidator`` would train on years that come after those it tests on. Here each of the last
-labelled years is predicted from the years before it, as the model would have been used.
+``CrossValidator`` would train on years that come after those it tests on. Here each
+labelled year is predicted from the years before it, as the model would have been used.
 """
 
 from collections.abc import Sequence

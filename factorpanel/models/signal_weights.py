@@ -17,7 +17,7 @@ TERMS = ("intercept", *SIGNALS)
 WEIGHTS_SCHEMA = "term string, weight double"
 
 _MAX_STEPS = 200
-_SETTLED_STEP = 1e-13
+_SETTLED_STEP = 1e-10
 
 
 def fit_signal_weights(training: DataFrame, penalty: float) -> DataFrame:
@@ -50,8 +50,8 @@ def _newton(
         # A long step is shortened, since the curvature holds only nearby.
         weights -= step / max(1, length)
         if length < _SETTLED_STEP:
-            break
-    return weights
+            return weights
+    raise ArithmeticError(f"the signal weights did not settle in {_MAX_STEPS} steps")
 
 
 def winning_chance(model: DataFrame) -> Column:

@@ -7,11 +7,12 @@ years before it, all of whose outcomes were known by then.
 from pyspark.ml import Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorpanel.models.features import feature_set
 from factorpanel.operators.keyed import union_all
+from factorpanel.operators.ranking import with_running_sum
 from factorpanel.operators.screen import SIGNALS
 from factorpanel.runtime import collect_small, concurrently
 from factorpanel.sources.tables import PANEL_KEY
@@ -19,8 +20,6 @@ from factorpanel.sources.tables import PANEL_KEY
 RIDGE = 0.1
 # The probability given where there is nothing to learn from.
 NO_OPINION = 0.5
-# Probabilities this close together count as tied when the ROC curve is drawn.
-ROC_RESOLUTION = 1e-4
 
 
 def logistic_regression(ridge: float = RIDGE) -> LogisticRegression:
@@ -75,12 +74,12 @@ def yearly_predictions(examples: DataFrame, models: dict[int, Transformer]) -> D
 def prediction_quality(predictions: DataFrame, *group: str) -> DataFrame:
     """Per group ``cases``, ``mean_outcome``, ``mean_probability`` and ``auc``, the ROC area.
 
-    Cases are counted per step of probability first, so the window holds a fixed number of rows.
+    The area is exact: a winner outranks the losers with a lower probability, and half of those
+    with the same.
     """
-    step = F.round(F.col("probability") / ROC_RESOLUTION).alias("step")
-    steps = (
+    ties = (
         predictions.where("outcome IS NOT NULL")
-        .groupBy(*group, step)
+        .groupBy(*group, "probability")
         .agg(
             F.sum("outcome").cast("double").alias("winners"),
             F.sum(1 - F.col("outcome")).cast("double").alias("losers"),
@@ -88,13 +87,14 @@ def prediction_quality(predictions: DataFrame, *group: str) -> DataFrame:
         )
     )
     winners, losers = F.col("winners"), F.col("losers")
-    outranked = F.sum(losers).over(Window.partitionBy(*group).orderBy("step")) - losers / 2
+    outranked = F.col("running_sum") - losers / 2
 
     def per_case(total: Column | str) -> Column:
         return F.sum(total) / F.sum(winners + losers)
 
     return (
-        steps.withColumn("ordered_pairs", winners * outranked)
+        with_running_sum(ties, group, ["probability"], "losers")
+        .withColumn("ordered_pairs", winners * outranked)
         .groupBy(*group)
         .agg(
             F.sum(winners + losers).cast("bigint").alias("cases"),
