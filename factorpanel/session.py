@@ -22,6 +22,11 @@ SQL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
     # The collected lists are short (the years of one line), so many fit before a sort is needed.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
+    # The streams drop no late row, so their state keeps growing and must live off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Keep generated code for reuse, also across the sessions that streams and caches clone.

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorpanel.operators.keyed import newest
-from factorpanel.runtime import broadcast_if_small, cached, materialize
-from factorpanel.sinks.table import KeyedTable, upsert_all
+from factorpanel.runtime import cached
+from factorpanel.sinks.download_ledger import DownloadLedger
+from factorpanel.sinks.table import upsert_all
 from factorpanel.sinks.workspace import Workspace
 from factorpanel.sources import ratio_exports, statement_pages
 from factorpanel.sources.ratio_exports import Layout
@@ -31,44 +32,24 @@ def current_ratio_facts(
     return LiveTable(query, lambda: facts.read(or_empty=SCHEMAS["ratio_facts"]))
 
 
-def _ledger_entries(downloads: DataFrame) -> DataFrame:
-    """Each download with the responses ``held`` for it, which are null once it is complete."""
-    responses = F.array_compact(F.array(*statement_pages.REPORTS.values()))
-    return downloads.select(*DOWNLOAD, F.when(~F.col("complete"), responses).alias("held"))
-
-
-def _open_downloads(batch: DataFrame, ledger: KeyedTable) -> DataFrame:
-    """The downloads that a batch adds to, with their held responses; finished ones are left out."""
-    arrived = statement_pages.parse_responses(batch)
-    if not ledger.exists():
-        return statement_pages.assemble_downloads(arrived)
-    touched = broadcast_if_small(batch.select(*DOWNLOAD).distinct())
-    known = materialize(ledger.read().join(touched, DOWNLOAD, "left_semi"))
-    responses = arrived.unionByName(known.select(*DOWNLOAD, F.inline("held")))
-    finished = known.where("held IS NULL")
-    return statement_pages.assemble_downloads(responses).join(finished, DOWNLOAD, "left_anti")
-
-
 def current_statement_facts(
     payloads: DataFrame, out: Workspace, interval: str | None = None
 ) -> LiveTable:
     """Keep ``statement_facts`` at each company's newest download that is complete and valid.
 
-    Responses wait for the rest of their download in the table ``download_ledger``. Unlike
-    aggregation state without a watermark, that table lets go of them once they are all there.
+    Responses wait for the rest of their download in the table ``download_ledger``. A faulty one
+    sends its download to ``statement_quarantine`` at once.
     """
     facts = out.keyed("statement_facts", ["ticker"], recency=["fetched_at"])
     quarantine = out.keyed("statement_quarantine", DOWNLOAD)
-    ledger = out.keyed("download_ledger", DOWNLOAD)
+    ledger = DownloadLedger(out)
 
     def merge(batch: DataFrame) -> None:
-        with cached(_open_downloads(batch, ledger)) as downloads:
-            complete = downloads.where("complete")
-            latest_valid = newest(complete.where("failure IS NULL"), ["ticker"])
+        with cached(ledger.downloads(batch)) as downloads:
+            latest_valid = newest(downloads.where("failure IS NULL"), ["ticker"])
             accepted = statement_pages.download_facts(latest_valid)
-            upsert_all({facts: accepted, quarantine: statement_pages.rejected_downloads(complete)})
-            # Written last, so that a replayed batch still finds all that it was to publish.
-            ledger.upsert(_ledger_entries(downloads))
+            upsert_all({facts: accepted, quarantine: statement_pages.faulty_downloads(downloads)})
+            ledger.table.upsert(ledger.entries(downloads))
 
     query = on_changes(payloads, merge, out, "statement_facts", interval)
     schema = f"{SCHEMAS['statement_facts']}, fiscal_year_end int, currency string"

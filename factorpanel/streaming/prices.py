@@ -14,6 +14,7 @@ from factorpanel.operators.prices import (
     year_end_prices,
 )
 from factorpanel.runtime import stage
+from factorpanel.sinks.table import overlay
 from factorpanel.sinks.workspace import Workspace
 from factorpanel.streaming.live import LiveTable, mirror, on_changes
 
@@ -37,7 +38,8 @@ def current_labels(
     """Keep ``price_labels`` for the listed ``pairs``.
 
     A changed year-end price relabels its own symbol, and a change of the benchmark all of them.
-    Either way only the stored year-end prices are read again, never the closes.
+    Either way only the stored year-end prices are read again, never the closes. A close that
+    leaves its year-end price as it was, such as a repeat, writes nothing.
     """
     pairs = stage(pairs)
     changes = year_end_prices(year_end_closes(prices, priced_years(as_of_year)))
@@ -47,7 +49,13 @@ def current_labels(
     is_benchmark = F.col("symbol") == benchmark
 
     def relabel(batch: DataFrame) -> None:
-        changed, stored = year_ends.upsert(batch), year_ends.read()
+        offered, before = stage(batch), year_ends.read(or_empty=changes.schema)
+        # The semi-join first shrinks the table to the offered keys, so it need not be shuffled.
+        known = before.join(offered, SYMBOL_YEAR, "left_semi")
+        changed = stage(offered.join(known, [*SYMBOL_YEAR, "eoy_price"], "left_anti"))
+        if changed.isEmpty():
+            return
+        stored = overlay([before, changed], SYMBOL_YEAR, recency=[])
         if labels.exists() and changed.where(is_benchmark).isEmpty():
             own = stored.join(changed, "symbol", "left_semi")
             own_pairs = pairs.join(changed, "symbol", "left_semi")
@@ -55,6 +63,8 @@ def current_labels(
         else:
             labels.discard_superseded()
             labels.replace(label(stored, pairs))
+        # Written last, so that a replayed batch still finds its changes.
+        year_ends.upsert(changed)
 
     def read() -> DataFrame:
         if labels.exists():

@@ -1,15 +1,27 @@
 """Streams give the batch result however their input is cut, ordered, repeated or interrupted."""
 
+import re
+
 import numpy as np
 import pytest
 
 from factorpanel.plans import streams
 from factorpanel.plans.catalog import JOBS, defining_sql
+from factorpanel.sinks.download_ledger import DownloadLedger
 from factorpanel.sinks.workspace import Workspace
 from factorpanel.sources.tables import DOWNLOAD, SCHEMAS, stream_table
 from factorpanel.streaming.prices import current_year_ends
 from tests import brute_force
-from tests.helpers import assert_same_rows, at, land, landed, month_end, rows_of, run_sql
+from tests.helpers import (
+    assert_same_rows,
+    at,
+    land,
+    landed,
+    month_end,
+    physical_plan,
+    rows_of,
+    run_sql,
+)
 from tests.samples import download
 
 STREAMED_TABLES = {
@@ -76,7 +88,7 @@ def test_a_download_is_held_until_it_is_complete_and_then_let_go(spark, tmp_path
     def arrive(responses: list[tuple]) -> tuple[list, int]:
         land(tmp_path, "statement_payloads", responses)
         published = streams.stream_statement_ingest(spark, str(tmp_path), out.root)
-        held = out.keyed("download_ledger", DOWNLOAD).read().selectExpr("explode(held)")
+        held = out.load("download_ledger").selectExpr("explode(held)")
         return rows_of(published.select("fetched_at").distinct()), held.count()
 
     old, new, bad = download("A", at(1)), download("A", at(2)), download("A", at(3), cash=None)
@@ -86,6 +98,21 @@ def test_a_download_is_held_until_it_is_complete_and_then_let_go(spark, tmp_path
     assert rows_of(quarantine) == [("A", at(3), "cf", "bad_json", None)]
 
 
+def test_a_fault_is_quarantined_at_once_and_the_ledger_is_read_by_month(spark, table, tmp_path):
+    out = Workspace(spark, str(tmp_path / "out"))
+    # Neither download ever becomes complete.
+    first, second = download("A", income=None), download("B", at(1, month=2), balance=None)
+    for responses in (first[:1], second[1:]):
+        land(tmp_path, "statement_payloads", responses)
+        streams.stream_statement_ingest(spark, str(tmp_path), out.root)
+    faults = out.load("statement_quarantine").select("ticker", "report_type", "reason")
+    assert rows_of(faults) == [("A", "is", "bad_json"), ("B", "bs", "bad_json")]
+
+    known = DownloadLedger(out).known(table("statement_payloads", download("A")))
+    filters = re.findall(r"PartitionFilters: \[([^]]*)", physical_plan(known))
+    assert filters and all("202501" in scan for scan in filters)
+
+
 def test_a_late_close_revises_its_symbol_and_a_late_benchmark_all(spark, tmp_path):
     land(tmp_path, "listing_files", [("a.txt", b"x\tX\tSEK\tx\ny\tY\tSEK\ty")])
 
@@ -99,6 +126,9 @@ def test_a_late_close_revises_its_symbol_and_a_late_benchmark_all(spark, tmp_pat
     assert winners_after(("^GDAXI", 2020, 100), ("X.ST", 2021, 20), ("Y.ST", 2020, 10)) == []
     assert winners_after(("X.ST", 2019, 10)) == [("x", 2021)]
     assert winners_after(("^GDAXI", 2021, 50)) == [("x", 2021), ("y", 2021)]
+    written = set(tmp_path.glob("out/price_labels/*"))
+    assert winners_after(("^GDAXI", 2021, 50)) == [("x", 2021), ("y", 2021)]
+    assert set(tmp_path.glob("out/price_labels/*")) == written
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
