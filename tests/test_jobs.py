@@ -5,6 +5,7 @@ import re
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from factorpanel.plans.catalog import JOBS, defining_sql, has_sql
 from factorpanel.sources.tables import SCHEMAS
@@ -43,10 +44,22 @@ def on_awkward(request, spark, awkward_dir):
 
 @pytest.fixture(scope="module")
 def on_nothing(request, spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
+    """Here a job also fails if it saves or checkpoints a plan with a step that cannot scale."""
+
+    def checked(action, frame_of):
+        def check_and_act(target, *arguments, **options):
+            assert UNSCALABLE_STEPS.findall(physical_plan(frame_of(target))) == []
+            return action(target, *arguments, **options)
+
+        return check_and_act
+
+    folder, frame = tmp_path_factory.mktemp("empty"), type(spark.range(0))
     for name in SCHEMAS:
         land(folder, name, [])
-    return run_selected_jobs(request, spark, str(folder))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked(DataFrameWriter.parquet, lambda w: w._df))
+        patch.setattr(frame, "checkpoint", checked(frame.checkpoint, lambda df: df))
+        return run_selected_jobs(request, spark, str(folder))
 
 
 def assert_as_stated(name: str, data_dir: str, run: Future) -> None:
