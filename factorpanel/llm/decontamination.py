@@ -137,7 +137,8 @@ def _hits(texts: pa.Array, benchmark: _Benchmark, min_score: float) -> Iterator[
     lengths = np.diff(terms.offsets)
     counts = np.maximum((lengths - 1) // PIECE_TERMS, lengths > 0)
     rows = np.repeat(np.arange(len(texts)), counts)
-    starts, text_ends = terms.offsets[rows] + PIECE_TERMS * ranges(0, counts), terms.offsets[rows + 1]
+    starts = terms.offsets[rows] + PIECE_TERMS * ranges(0, counts)
+    text_ends = terms.offsets[rows + 1]
     for first in range(0, len(rows), _PASSAGES_AT_ONCE):
         own = slice(first, first + _PASSAGES_AT_ONCE)
         places = starts[own, None] + np.arange(2 * PIECE_TERMS)

@@ -103,9 +103,8 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
         size=F.col("size"),
         digest=F.col("digest"),
     )
-    return sharded.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    law, grown = "'bytes' AS law", "int(NULL) AS grown_shard"
+    return sharded.selectExpr("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +122,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A mix as large as the corpus that follows the target weights: a row per document and epoch."""
+    """A mix of the corpus's size that follows the target weights: a row per document and epoch."""
     docs = read_corpus_table(spark, data_dir, "documents")
     path = [settings.domain().alias("domain"), "lang", "source"]
-    counted = stage(docs.select("doc_id", *path, F.coalesce(word_count(), F.lit(0)).alias("tokens")))
+    counted = stage(docs.select("doc_id", *path, F.zeroifnull(word_count()).alias("tokens")))
     return mix_to_weights(counted, settings.MIX_WEIGHTS, tokens=F.col("tokens"))

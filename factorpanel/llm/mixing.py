@@ -70,7 +70,10 @@ def _divide(children: DataFrame, path: Sequence[str]) -> DataFrame:
 
 
 def plan_budgets(
-    supply: DataFrame, weights: Weights, total_tokens: int | None = None, max_epochs: int = MAX_EPOCHS
+    supply: DataFrame,
+    weights: Weights,
+    total_tokens: int | None = None,
+    max_epochs: int = MAX_EPOCHS,
 ) -> DataFrame:
     """Add a ``budget`` to ``supply``, which has a row for each leaf with its path and ``tokens``.
 

@@ -55,9 +55,8 @@ def _documents(rows: DataFrame, scheme: Scheme) -> DataFrame:
 
 def _one_row_each(rows: DataFrame, documents: DataFrame, keep: Column) -> DataFrame:
     """One of the ``rows`` of each of the ``documents`` to ``keep``, and the rows without an id."""
-    exceptions = broadcast_keys(
-        documents.where(~keep | (F.col("n_rows") > 1)).select("doc_id", "digest", keep.alias("keep"))
-    )
+    special = documents.where(~keep | (F.col("n_rows") > 1))
+    exceptions = broadcast_keys(special.select("doc_id", "digest", keep.alias("keep")))
     repeated = rows.join(exceptions.where("keep"), ["doc_id", "digest"], "left_semi")
     plain = rows.join(exceptions, "doc_id", "left_anti")
     return plain.unionByName(repeated.dropDuplicates(["doc_id"]))

@@ -88,7 +88,9 @@ class Scheme(NamedTuple):
         partner = np.minimum(top, size * 100 // self.percent)
         return Bands(rows, numbers, groups, spoilers * groups - self._distance(size, partner))
 
-    def signatures(self, shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def signatures(
+        self, shingles: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """All signatures of these sets, and the row of each."""
         sizes = np.diff(offsets)
         bands = self.bands(sizes)

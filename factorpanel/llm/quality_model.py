@@ -120,9 +120,10 @@ def _learn(examples: pa.Table, state: np.ndarray, ftrl: Ftrl) -> pa.Table:
 
 def _summed_changes(sliced: DataFrame, state: Broadcast, ftrl: Ftrl) -> pa.Table:
     """One round: the slices' changes, summed into at most one row per hashed feature."""
+    changes = "feature long, z double, n double"
     return (
         sliced.groupBy("slice")
-        .applyInArrow(lambda own: _learn(own, state.value, ftrl), "feature long, z double, n double")
+        .applyInArrow(lambda own: _learn(own, state.value, ftrl), changes)
         .groupBy("feature")
         .agg(F.sum("z").alias("z"), F.sum("n").alias("n"))
         .toArrow()

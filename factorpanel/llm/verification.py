@@ -110,7 +110,8 @@ def _lay_out(holders: DataFrame, block_shingles: int) -> DataFrame:
 
 def _latecomers(holders: DataFrame, layout: DataFrame) -> DataFrame:
     """The holders outside the first block (``host``) and the first component of their circle."""
-    placed = holders.join(broadcast_if_small(layout.select("doc_id", "position", "block")), "doc_id")
+    places = broadcast_if_small(layout.select("doc_id", "position", "block"))
+    placed = holders.join(places, "doc_id")
     firsts = (
         placed.groupBy("circle")
         .agg(
