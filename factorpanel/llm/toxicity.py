@@ -37,8 +37,11 @@ MAX_CUES = 4_000
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 # A cue is this many standard errors more common in toxic documents than chance would make it.
 MIN_LEAN = 3.0
+# One sentence is enough to condemn a document, so this share of those with a cue must be toxic.
+MIN_PRECISION = 1 / 3
 # The log-odds of a sentence without cues: so low that length alone makes no document toxic.
 BIAS = -16.0
+# The penalty on the weight of a cue that barely leans enough; it falls with the square of the lean.
 L1_PENALTY = 0.15
 STEPS = 600
 
@@ -82,18 +85,17 @@ def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.record_batch([features, *counts], ["feature", "n", "toxic"])
 
 
-def _select_cues(examples: DataFrame, toxic_share: float, max_cues: int) -> np.ndarray:
+def _select_cues(examples: DataFrame, toxic_share: float, max_cues: int) -> pa.Table:
     n, toxic = F.sum("n"), F.sum("toxic")
     lean = (toxic - n * toxic_share) / F.sqrt(n * toxic_share * (1 - toxic_share))
     leaning = (
         examples.mapInArrow(_feature_counts, "feature long, n long, toxic long")
         .groupBy("feature")
         .agg(lean.alias("lean"), toxic.alias("toxic"), n.alias("n"))
-        # One sentence is enough to condemn a document, so a cue must be right more often than not.
-        .where((F.col("lean") >= MIN_LEAN) & F.expr("toxic > 1 AND 2 * toxic >= n"))
+        .where((F.col("lean") >= MIN_LEAN) & (F.col("toxic") > 1))
+        .where(F.col("toxic") >= MIN_PRECISION * F.col("n"))
     )
-    best = leaning.orderBy(F.desc("lean"), "feature").limit(max_cues)
-    return np.sort(best.toArrow()["feature"].to_numpy())
+    return leaning.orderBy(F.desc("lean"), "feature").limit(max_cues).toArrow().sort_by("feature")
 
 
 def _bags(texts: pa.Array, cues: np.ndarray) -> pa.Array:
@@ -105,12 +107,14 @@ def _bags(texts: pa.Array, cues: np.ndarray) -> pa.Array:
     return pa.LargeListArray.from_arrays(np.searchsorted(with_cues, offsets), instances)
 
 
-def _fit_noisy_or(bags: pa.Array, labels: np.ndarray, n_cues: int) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(
+    bags: pa.Array, labels: np.ndarray, penalties: np.ndarray
+) -> tuple[np.ndarray, float]:
     """Non-negative weights by Adam, and the leak by its expected share of the toxic labels."""
     instances = pc.list_flatten(bags)
     bag_of = pc.list_parent_indices(bags).to_numpy()
     instance_of = pc.list_parent_indices(instances).to_numpy()
-    cue_of = pc.list_flatten(instances).to_numpy()
+    cue_of, n_cues = pc.list_flatten(instances).to_numpy(), len(penalties)
 
     weights, leak = np.full(n_cues, -BIAS), 0.01
     momentum, energy = np.zeros(n_cues), np.zeros(n_cues)
@@ -119,7 +123,7 @@ def _fit_noisy_or(bags: pa.Array, labels: np.ndarray, n_cues: int) -> tuple[np.n
         hazards = np.logaddexp(0, BIAS + np.bincount(instance_of, weights[cue_of], len(instances)))
         scores = 1 - (1 - leak) * np.exp(-np.bincount(bag_of, hazards, len(bags)))
         errors = (1 - labels / scores)[bag_of] * -np.expm1(-hazards)
-        gradient = np.bincount(cue_of, errors[instance_of], n_cues) + L1_PENALTY
+        gradient = np.bincount(cue_of, errors[instance_of], n_cues) + penalties
         momentum = 0.9 * momentum + 0.1 * gradient
         energy = 0.95 * energy + 0.05 * gradient**2
         rate = 0.5 * (1 - step / STEPS)
@@ -137,11 +141,13 @@ def train_toxicity(examples: DataFrame, max_cues: int = MAX_CUES) -> ToxicityMod
     toxic_share = examples.agg(F.avg("label")).first()[0]
     if toxic_share in (None, 0, 1):
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), 0.0)
-    cues = _select_cues(examples, toxic_share, max_cues)
+    chosen = _select_cues(examples, toxic_share, max_cues)
+    cues, leans = chosen["feature"].to_numpy(), chosen["lean"].to_numpy()
     bag = per_text(partial(_bags, cues=cues), "array<array<int>>", "text")
     bags = examples.select(F.xxhash64("text").alias("digest"), "label", bag.alias("bag"))
     bags = bags.toArrow().sort_by("digest")
-    weights, leak = _fit_noisy_or(bags["bag"].combine_chunks(), bags["label"].to_numpy(), len(cues))
+    penalties = L1_PENALTY * (MIN_LEAN / leans) ** 2
+    weights, leak = _fit_noisy_or(bags["bag"].combine_chunks(), bags["label"].to_numpy(), penalties)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], leak)
 
 
