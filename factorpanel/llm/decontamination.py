@@ -38,6 +38,7 @@ K1, B = 1.2, 0.75
 # Impacts are whole numbers, in which a piece's own score is about this much.
 _FULL_SCORE = 1 << 20
 _PASSAGES_AT_ONCE = 2_048
+_PARTS = ("question", "answer")
 _FIGURES = ("score", "question_overlap", "answer_overlap")
 
 
@@ -86,22 +87,24 @@ def _bm25_postings(items: DataFrame) -> DataFrame:
 
 
 def _indexes(items: DataFrame, min_terms: int, index_terms: int) -> Iterator[_Benchmark]:
-    """The benchmark in parts of about ``index_terms`` terms, collected one after the other."""
+    """The benchmark in indexes of about ``index_terms`` terms, collected one after the other."""
     hashed = stage(
-        items.select("item_id", "question", "answer")
+        items.select("item_id", *(F.make_valid_utf8(part).alias(part) for part in _PARTS))
         .distinct()
         .select(
             F.xxhash64("item_id", "question", F.lit(""), "answer").alias("item"),
             "item_id",
-            *(per_text(_term_hashes, "array<long>", of).alias(of) for of in ("question", "answer")),
+            *(per_text(_term_hashes, "array<long>", part).alias(part) for part in _PARTS),
         )
     )
     length = F.size("question") + F.size("answer")
     hashed = hashed.where(length >= max(min_terms, 1))
-    parts = math.ceil((hashed.agg(F.sum(length)).first()[0] or 0) / index_terms)
-    all_postings = _bm25_postings(hashed) if parts else None
-    for part in range(parts):
-        is_own = F.pmod("item", F.lit(parts)) == part
+    count = math.ceil((hashed.agg(F.sum(length)).first()[0] or 0) / index_terms)
+    if not count:
+        return
+    all_postings, index_no = _bm25_postings(hashed), F.pmod("item", F.lit(count))
+    for (number,) in hashed.select(index_no).distinct().collect():
+        is_own = index_no == number
         own_items = hashed.where(is_own).toArrow().sort_by("item").combine_chunks().to_batches()[0]
         postings = all_postings.where(is_own).toArrow()
         postings = postings.sort_by([("item", "ascending"), ("piece", "ascending")])
@@ -145,7 +148,7 @@ def _hits(texts: pa.Array, benchmark: _Benchmark, min_score: float) -> Iterator[
         cursors = postings[np.where(places < text_ends[own, None], places, -1)]
         for passage, piece, score in retrieve(index, cursors, math.ceil(min_score * _FULL_SCORE)):
             row, start, item = rows[own][passage], starts[own][passage], benchmark.item_of[piece]
-            parts = [benchmark.items[of][item].values.tolist() for of in ("question", "answer")]
+            parts = [benchmark.items[part][item].values.tolist() for part in _PARTS]
             # The rest of the item may lie on either side of the passage.
             reach = sum(map(len, parts))
             low = max(start - reach, terms.offsets[row])
@@ -189,7 +192,7 @@ def find_leaks(
     """
     if not 0 < min_score <= 1:
         raise ValueError("min_score must be above 0 and at most 1")
-    texts = docs.select(*named(row_key()), "text")
+    texts = docs.select(*named(row_key()), F.make_valid_utf8("text").alias("text"))
     schema = texts.drop("text").schema.toNullable()
     schema.add("item_id", items.schema["item_id"].dataType)
     for name in _FIGURES:
@@ -197,8 +200,8 @@ def find_leaks(
     search = partial(_search, min_score=min_score, min_overlap=min_overlap)
     # Spark broadcasts a task's function, and so the index in it, once that is large.
     passes = [
-        texts.mapInArrow(partial(search, benchmark=part), schema)
-        for part in _indexes(items, min_item_terms, index_terms)
+        texts.mapInArrow(partial(search, benchmark=index), schema)
+        for index in _indexes(items, min_item_terms, index_terms)
     ]
     return union_all(passes) if passes else small_table(docs.sparkSession, [], schema)
 

@@ -32,4 +32,5 @@ def training_examples(
         .limit(max_examples)
     )
     labelled = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id")
-    return stage(labelled.groupBy("text").agg(F.max("label").alias("label")))
+    text = F.make_valid_utf8("text").alias("text")
+    return stage(labelled.groupBy(text).agg(F.max("label").alias("label")))

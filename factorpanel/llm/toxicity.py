@@ -183,7 +183,7 @@ def score_toxicity(
     result = per_text(
         partial(_score, model=model, threshold=threshold),
         "score double, offending array<struct<position: int, sentence: string, score: double>>",
-        "text",
+        F.make_valid_utf8("text"),
     )
     return docs.withColumns(
         {

@@ -162,7 +162,7 @@ def judge_urls(pages: DataFrame, rules: RuleIndex, fallback: RuleIndex | None =
     in the same way. The rest is allowed, as is a null or malformed URL, whose host and path are
     empty. Every row is judged on its own, without a shuffle.
     """
-    address = host_and_path(F.col("url"))
+    address = host_and_path(F.make_valid_utf8("url"))
     rule = fitting_rule(rules, **address)
     verdicts = [rule["verdict"]]
     if fallback is not None:

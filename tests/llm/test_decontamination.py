@@ -60,7 +60,7 @@ def test_odd_rows_and_items(spark, without_broadcasts, odd_docs, odd_rows, no_do
     copied, long, without_id = (odd_rows[n][1] for n in (4, 6, -2))
     items = [(1, copied, None), (1, copied, None), (2, "", long[-300:]), (None, without_id, "")]
     items = make_table(spark, [*items, (3, None, None), (4, "one", "")], ITEMS)
-    leaks = find_leaks(odd_docs, items)
+    leaks = find_leaks(odd_docs, items, index_terms=20)
     marked = mark_leaks(odd_docs, leaks)
     assert_only_adds(marked, odd_docs, "contaminated", "item_ids")
     found = rows_of(marked.where("contaminated").select("doc_id", "item_ids"))

@@ -4,10 +4,11 @@ from concurrent.futures import ThreadPoolExecutor
 from zlib import crc32
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from factorpanel.llm import jobs
-from factorpanel.runtime import stage
+from factorpanel.runtime import concurrently, stage
 from factorpanel.sources.tables import table_path
 from tests.helpers import assert_same_table, landed, rows_of, run_sql
 from tests.llm.corpora import make_table
@@ -112,3 +113,25 @@ def test_every_stage_takes_odd_rows_and_the_pipeline_none(spark, odd_docs, no_do
     for step in steps:
         assert step.result().columns == odd_docs.columns
         assert set() < set(rows_of(step.result().drop("shard", "slot"))) <= given
+
+
+def test_invalid_utf8_stops_no_job(spark, sample_dir, tmp_path):
+    for name in TABLES:
+        table = jobs.read_corpus_table(spark, sample_dir, name)
+        # Deliberately corrupted: a lone lead byte and a byte that UTF-8 never has.
+        broken = {
+            column: F.concat(column, F.lit(b" \xe2 \xff").cast("string"))
+            for column in {"text", "url"}.intersection(table.columns)
+        }
+        table.withColumns(broken).write.parquet(table_path(tmp_path, name))
+    python_jobs = [
+        jobs.texts_without_repeats,
+        jobs.near_duplicate_groups,
+        jobs.toxicity_scores,
+        jobs.rule_verdicts,
+        jobs.quality_scores,
+        jobs.benchmark_leaks,
+        jobs.url_verdicts,
+    ]
+    counts = concurrently(spark, lambda job: len(job(spark, str(tmp_path)).toArrow()), python_jobs)
+    assert set(counts) == {landed(sample_dir, name).num_rows for name in ("documents", "pages")}
