@@ -135,15 +135,17 @@ def _links(
     )
     seat = ["doc_id", "component", "block"]
     at_home = layout.join(parties, "block", "left").selectExpr(
-        *seat, "explode(sequence(0L, coalesce(parties, 1) - 1)) AS party", "true AS resident"
+        *seat, "0L AS first", "coalesce(parties, 1) AS parties", "true AS resident"
     )
     away = visitors.join(parties, "block").selectExpr(
-        *seat, "pmod(xxhash64(doc_id), parties) AS party", "false AS resident"
+        *seat, "pmod(xxhash64(doc_id), parties) AS first", "1L AS parties", "false AS resident"
     )
     compare = partial(_compare, **rule)
     return stage(
         at_home.unionByName(away)
         .join(sets, "doc_id")
+        # Residents are copied only now, when those of one block lie in many tasks.
+        .withColumn("party", F.expr("explode(sequence(first, first + parties - 1))"))
         .groupBy("block", "party")
         .applyInArrow(lambda block: compare(block), _LINK)
     )
