@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import UnionType
 
@@ -36,24 +36,24 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
 
 
-def argument_parser() -> argparse.ArgumentParser:
+def argument_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser("factorpanel", description="Company fundamentals on Spark.")
+    parser = argparse.ArgumentParser("factorpanel", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         _add_options(commands.add_parser(name, help=about.splitlines()[0], description=about), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job that ``arguments`` name, and print the first rows of its result."""
-    options = vars(argument_parser().parse_args(arguments))
+    options = vars(argument_parser(jobs).parse_args(arguments))
     job, save_path, shown_rows = (options.pop(name) for name in ("job", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("factorpanel").setLevel(logging.INFO)
     spark = build_session()
-    result = JOBS[job](spark, **options)
+    result = jobs[job](spark, **options)
     if save_path:
         result = Table(spark, save_path).replace(result)
     result.show(shown_rows, truncate=40)
