@@ -127,3 +127,17 @@ def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     path = [settings.domain().alias("domain"), "lang", "source"]
     counted = stage(docs.select("doc_id", *path, F.zeroifnull(word_count()).alias("tokens")))
     return mix_to_weights(counted, settings.MIX_WEIGHTS, tokens=F.col("tokens"))
+
+
+JOBS = (
+    url_verdicts,
+    texts_without_repeats,
+    near_duplicate_groups,
+    toxicity_scores,
+    rule_verdicts,
+    texts_without_boilerplate,
+    shard_assignments,
+    quality_scores,
+    benchmark_leaks,
+    training_mix,
+)
