@@ -5,6 +5,8 @@ folder that holds the ``labels`` and ``benchmark`` tables. All stages keep the c
 input, and the last adds ``shard`` and ``slot``. An empty input gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,10 @@ from factorpanel.llm.examples import training_examples
 from factorpanel.llm.jobs import read_corpus_table
 from factorpanel.llm.mixing import mix_to_weights
 from factorpanel.llm.near_duplicates import drop_near_duplicates
-from factorpanel.llm.sharding import assign_shards
+from factorpanel.llm.sharding import assign_shards, write_shards
 from factorpanel.llm.toxicity import drop_toxic, train_toxicity
 from factorpanel.runtime import stage
+from factorpanel.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,3 +76,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, step in STAGES:
         docs = stage(step(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of documents, labels and benchmark")
+    parser.add_argument("shard_dir", help="a new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(build_session(), options.data_dir), options.shard_dir)
