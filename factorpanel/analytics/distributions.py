@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from factorpanel.analytics.picks import PEER_GROUP, STRONG_SCORE
 from factorpanel.functions.numbers import clipped
-from factorpanel.operators.keyed import with_group_totals
+from factorpanel.operators.keyed import attach, with_group_totals
 from factorpanel.operators.ranking import share_of_group, with_middle, with_positions
 from factorpanel.operators.screen import RANKING_KEYS, VALUATION_RATIOS, factor_values
 from factorpanel.runtime import collect_small, small_table, stage
