@@ -31,7 +31,7 @@ from factorpanel.runtime import stage
 
 MIN_SENTENCES = 2
 # Runs shorter than this repeat by chance or as set phrases.
-MIN_WORDS = 25
+MIN_WORDS = 20
 
 _CUT_FIELDS = {"text": "string", "n_removed_sentences": "long", "n_removed_words": "long"}
 
