@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorpanel.llm.frames import named, row_key, with_looked_up
+from factorpanel.operators.keyed import attach
 from factorpanel.runtime import stage
 
 MIN_SITES = 10
@@ -22,11 +23,11 @@ DOUBT = 6
 
 def _lines(docs: DataFrame, site: Column | str) -> DataFrame:
     """The hash and position of every line that is not blank, with its site and document."""
-    split = docs.select(
-        *named(row_key()),
-        F.when(F.isnotnull(site), F.xxhash64(site)).alias("site"),
-        F.posexplode(F.split("text", "\n")).alias("position", "line"),
-    )
+    # In a step of their own, or the whole text would be hashed again for each of its lines.
+    site_hash = F.when(F.isnotnull(site), F.xxhash64(site))
+    keyed = docs.select(*named(row_key()), site_hash.alias("site"), "text")
+    lines = F.posexplode(F.split("text", "\n")).alias("position", "line")
+    split = keyed.select(*row_key(), "site", lines)
     trimmed = split.withColumn("line", F.btrim("line", F.lit(" \t\x0b\x0c\r")))
     return trimmed.where("line <> ''").withColumn("line", F.xxhash64("line"))
 
@@ -46,13 +47,10 @@ def widespread_lines(
         .where(F.col("n_sites") >= min_sites - margin)
     )
     is_certain = F.col("n_sites") > min_sites + margin
-    # Taking the distinct pairs first spreads a line over its sites.
     counted = (
-        lines.select("line", "site")
-        .distinct()
-        .join(likely.where(~is_certain), "line", "left_semi")
+        attach(lines, likely.where(~is_certain), ["line"], "left_semi")
         .groupBy("line")
-        .agg(F.count("site").alias("n_sites"))
+        .agg(F.count_distinct("site").alias("n_sites"))
         .where(F.col("n_sites") >= min_sites)
     )
     return (
