@@ -4,7 +4,8 @@ Candidates are laid out in blocks of bounded size, likely partners side by side.
 the residents of a block with each other and with visitors from later blocks, and only those that
 have a circle in common. In the first pass a set visits the first block of each of its circles,
 which unites a group of near copies of any size in linear work. The second pass makes all the
-remaining visits, for the circles that still span several components.
+remaining visits, for the circles that still span several components. It first counts the shingles
+that a set has to itself, which rules out most of a group's more heavily edited members.
 """
 
 from functools import partial
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorpanel.llm.words import distinct, offsets_of, ranges, rows_of
+from factorpanel.llm.words import offsets_of, ranges, rows_of
 from factorpanel.operators.components import connected_components
 from factorpanel.operators.keyed import attach
 from factorpanel.operators.ranking import with_running_sum
@@ -35,6 +36,11 @@ def _coded(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return codes, offsets_of(pc.list_value_length(lists).to_numpy())
 
 
+def _is_similar(common, total, percent: int):
+    """Whether sets with so many shingles in ``common`` and in ``total`` link; arrays or columns."""
+    return 100 * common >= percent * (total - common)
+
+
 def _compare(block: pa.Table, percent: int, every_link: bool) -> pa.Table:
     """The links of one task, each with the least id that it is known to reach."""
     block = block.sort_by([("resident", "descending"), ("doc_id", "ascending")])
@@ -46,13 +52,16 @@ def _compare(block: pa.Table, percent: int, every_link: bool) -> pa.Table:
     members = rows_of(circle_offsets)[np.argsort(at_home)]
     member_counts = np.bincount(at_home, minlength=circles.max() + 1)
     member_offsets, sizes = offsets_of(member_counts), np.diff(offsets)
+    shareable = block["shareable"].to_numpy()
 
     links, in_set = [np.empty((0, 4), np.int64)], np.zeros(shingles.max() + 1, np.int8)
     # The residents meet each other only in the task of the first party of visitors.
     for row in range(residents if block["party"][0].as_py() else 0, len(ids)):
         own_circles = circles[circle_offsets[row] : circle_offsets[row + 1]]
-        met = distinct(members[ranges(member_offsets[own_circles], member_counts[own_circles])])
-        met = met[met < row]
+        met = members[ranges(member_offsets[own_circles], member_counts[own_circles])]
+        met = np.flatnonzero(np.bincount(met)[:row])
+        most_common = np.minimum(shareable[met], shareable[row])
+        met = met[_is_similar(most_common, sizes[met] + sizes[row], percent)]
         own = shingles[offsets[row] : offsets[row + 1]]
         in_set[own] = 1
         # A link to one of the first few usually makes the other comparisons needless.
@@ -62,7 +71,7 @@ def _compare(block: pa.Table, percent: int, every_link: bool) -> pa.Table:
                 found = in_set.take(shingles.take(ranges(offsets[others], sizes[others])))
                 common = np.add.reduceat(found, offsets_of(sizes[others])[:-1], dtype=np.int64)
                 union = sizes[others] + sizes[row] - common
-                linked = np.flatnonzero(100 * common >= percent * union)
+                linked = np.flatnonzero(_is_similar(common, union + common, percent))
                 joined, firsts = np.unique(roots[others[linked]], return_index=True)
                 if len(joined):
                     compared = np.column_stack([np.full(len(others), row), others, common, union])
@@ -151,6 +160,30 @@ def _links(
     )
 
 
+def _with_shareable(sets: DataFrame, holders: DataFrame) -> DataFrame:
+    """The sets of ``holders``, each with the number of its shingles that another of them has."""
+    own = sets.join(broadcast_if_small(holders.select("doc_id").distinct()), "doc_id", "left_semi")
+    private = (
+        own.select("doc_id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("sets"))
+        .where("sets = 1")
+        .groupBy("doc_id")
+        .count()
+    )
+    counted = own.join(broadcast_if_small(private), "doc_id", "left")
+    return counted.withColumn("shareable", F.col("n_shingles") - F.zeroifnull("count"))
+
+
+def _hopeful(holders: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The holders that have enough shareable shingles for the smallest set of their circle."""
+    smallest = holders.groupBy("circle").agg((F.min("weight") - SET_OVERHEAD).alias("smallest"))
+    sizes = broadcast_if_small(sets.select("doc_id", "n_shingles", "shareable"))
+    could_link = _is_similar(F.col("shareable"), F.col("n_shingles") + F.col("smallest"), percent)
+    bounded = attach(holders.join(sizes, "doc_id"), smallest, ["circle"])
+    return stage(bounded.where(could_link).select(holders.columns))
+
+
 def _components(links: DataFrame) -> DataFrame:
     # Each task's components are already stars, which leaves few passes to make.
     return connected_components(links.selectExpr("stack(2, doc_id, root, other_id, root)"))
@@ -164,9 +197,8 @@ def verified_links(
     Links are ``doc_id, other_id, similarity`` and components ``node, component``. Unless
     ``every_link`` is set, sets that are already known to be connected are not compared.
     """
-    links_of = partial(
-        _links, sets, block_shingles=block_shingles, percent=percent, every_link=every_link
-    )
+    rule = {"percent": percent, "every_link": every_link}
+    links_of = partial(_links, block_shingles=block_shingles, **rule)
     holders = sets.selectExpr(
         "doc_id",
         f"n_shingles + {SET_OVERHEAD} AS weight",
@@ -175,7 +207,7 @@ def verified_links(
     )
     layout = _lay_out(holders, block_shingles)
     late = _latecomers(holders, layout)
-    links = links_of(layout, late)
+    links = links_of(sets.withColumn("shareable", F.col("n_shingles")), layout, late)
     components = _components(links)
 
     # The pairs that have not met yet are latecomers of one circle in different blocks.
@@ -186,11 +218,13 @@ def verified_links(
     is_open = (F.min("block") < F.max("block")) & (F.min("component") < F.max("component"))
     still_open = stage(late.groupBy("circle").agg(is_open.alias("open")).where("open"))
     if not still_open.isEmpty():
-        holders = stage(late.join(still_open, "circle", "left_semi").select(*holders.columns))
+        holders = stage(late.join(still_open, "circle", "left_semi").select(holders.columns))
+        sets = _with_shareable(sets, holders)
+        holders = _hopeful(holders, sets, percent)
         layout = _lay_out(holders, block_shingles)
         hosts = holders.join(layout, "doc_id").selectExpr("circle", "block AS host").distinct()
         late = _latecomers(holders, layout).where("NOT leads").drop("host")
         visits = attach(late, hosts, ["circle"]).where("host < block")
-        links = links.unionByName(links_of(layout, visits))
+        links = links.unionByName(links_of(sets, layout, visits))
         components = _components(links)
     return links.drop("root").distinct(), components
