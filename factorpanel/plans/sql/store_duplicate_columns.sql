@@ -14,7 +14,7 @@ cells AS (
     ON fiscal_year_end, currency INTO NAME column_name VALUE value
     UNION ALL BY NAME
     UNPIVOT (SELECT 'saved_panel' AS table_name, ticker, fiscal_year::VARCHAR AS part, currency,
-                    nullif(COLUMNS(* EXCLUDE (ticker, fiscal_year, currency)) + 0e0, 'nan')::VARCHAR
+                    (COLUMNS(* EXCLUDE (ticker, fiscal_year, currency)) + 0e0)::VARCHAR
              FROM panel)
     ON COLUMNS(* EXCLUDE (table_name, ticker, part)) INTO NAME column_name VALUE value
 ), columns AS (
@@ -33,7 +33,9 @@ cells AS (
 ), contents AS (
     SELECT table_name, column_name, kind, place, count(value) AS filled,
            list((ticker, part, value) ORDER BY ticker, part) AS content
-    FROM columns LEFT JOIN cells USING (table_name, column_name)
+    FROM columns
+    LEFT JOIN (FROM cells WHERE column_name IN ('title', 'currency') OR value NOT IN ('nan', '-nan'))
+        USING (table_name, column_name)
     GROUP BY ALL
 )
 SELECT table_name, column_name, filled,
