@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -13,6 +13,17 @@ from factorpanel.runtime import stage
 
 # The most rows of ids and flags that are broadcast: some tens of megabytes.
 BROADCAST_KEYS = 1_000_000
+BATCH_BYTES = 2 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python at most :data:`BATCH_BYTES` at once, unless a size has been set.
+
+    A batch is held several times over outside the heap, so Spark's own 64 MB would cost an executor
+    hundreds of megabytes per core. No result depends on the size.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, spark.conf.get(setting, str(BATCH_BYTES)))
 
 
 def row_key() -> dict[str, Column]:
@@ -35,6 +46,7 @@ def spare_name(df: DataFrame, name: str) -> str:
 
 def per_text(compute: Callable[..., pa.Array], result_type: str, *columns: Column | str) -> Column:
     """Apply ``compute`` to chunks of the first column's texts, with the other columns' values."""
+    limit_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

@@ -39,7 +39,7 @@ from factorpanel.llm.words import (
 # Groups per group that the differences can spoil.
 SPARE_GROUPS = 1.25
 # Signatures that a task sorts at once, before and after the shuffle.
-SIGNATURES_AT_ONCE = 1 << 20
+SIGNATURES_AT_ONCE = 1 << 19
 # A signature that one batch has this often is hot, and its holders are not gathered in one task.
 HOT_COPIES = 8
 

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorpanel.llm.frames import per_text, struct_array
+from factorpanel.llm.frames import limit_batches, per_text, struct_array
 from factorpanel.llm.words import (
     Words,
     chunks,
@@ -86,6 +86,7 @@ def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _select_cues(examples: DataFrame, toxic_share: float, max_cues: int) -> pa.Table:
+    limit_batches(examples.sparkSession)
     n, toxic = F.sum("n"), F.sum("toxic")
     lean = (toxic - n * toxic_share) / F.sqrt(n * toxic_share * (1 - toxic_share))
     leaning = (

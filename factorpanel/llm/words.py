@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Text handled at once. The working arrays take a few dozen times as much memory.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 
 NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 _ALPHANUMERIC = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
@@ -79,6 +79,8 @@ def chunks(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
     firsts = np.flatnonzero(opens_run(utf8(texts)[1][:-1] // CHUNK_BYTES))
     for first, end in pairwise([*firsts.tolist(), len(texts)]):
         yield slice(first, end), texts[first:end]
+    # Arrow keeps freed memory, which an idle worker would then hold against the executor's limit.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Words:
