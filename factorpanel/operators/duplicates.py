@@ -69,8 +69,9 @@ def equal_columns(cells: DataFrame) -> DataFrame:
     filled, twin = cells.where(is_filled).select(*COLUMN, "row", "value"), ["table_name", "same_as"]
     counterparts = filled.toDF(*twin, "row", "value").join(suspects.select(twin), twin, "left_semi")
     differing = filled.join(suspects, COLUMN).join(counterparts, counterparts.columns, "left_anti")
-    confirmed = suspects.join(differing.select(COLUMN).distinct(), COLUMN, "left_anti")
-    return proposed.select(*COLUMN, "filled").join(confirmed, COLUMN, "left")
+    refuted = differing.select(*COLUMN, F.lit(True).alias("differs")).distinct()
+    same_as = "if(differs, NULL, nullif(same_as, column_name)) AS same_as"
+    return proposed.join(refuted, COLUMN, "left").selectExpr(*COLUMN, "filled", same_as)
 
 
 def redundant_columns(

@@ -97,9 +97,12 @@ class FullRun:
         def load(new: Arrivals) -> None:
             with cached(ledger.downloads(new.rows, afresh=new.is_all)) as downloads:
                 units, rejected = download_units(downloads), rejected_downloads(downloads)
-                self._store(new, "statement_quarantine", rejected, delete=units)
-                self._store(new, "statement_units", units)
-                self._store(new, "statement_facts", download_facts(downloads))
+                side_by_side(
+                    self.inputs.spark,
+                    lambda: self._store(new, "statement_quarantine", rejected, delete=units),
+                    lambda: self._store(new, "statement_units", units),
+                    lambda: self._store(new, "statement_facts", download_facts(downloads)),
+                )
                 new.store(ledger.table, ledger.entries(downloads))
 
         return self.inputs.consume("statement_payloads", self.out, load, "full_run")

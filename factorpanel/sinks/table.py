@@ -121,6 +121,9 @@ class Table:
         builds_on = [version.name for version in beneath]
         marker = {"builds_on": builds_on, "tag": tag, "key": self.key, "recency": self.recency}
         version = Version(self._folder.next_number(), schema=rows.schema, **marker)
+        if self.partition_by:
+            # Else every task would write a small file into every partition.
+            rows = rows.hint("rebalance", *self.partition_by)
         rows.write.parquet(f"{self.path}/{version.name}", partitionBy=self.partition_by)
         marker["schema"] = version.schema.jsonValue()
         self._folder.write_json(f"{version.name}.json", marker)
