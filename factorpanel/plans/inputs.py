@@ -32,7 +32,7 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self.folders = data_dir.split(",")
+        self.folders = str(data_dir).split(",")
 
     def _find(self, name: str) -> tuple[str, str | None]:
         """The folder that has a table, and the table's name there if a job saved it."""
