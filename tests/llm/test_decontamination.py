@@ -1,5 +1,6 @@
 """Finding benchmark items in documents."""
 
+import math
 from random import Random
 
 import numpy as np
@@ -51,6 +52,23 @@ def test_items_are_found_wherever_they_lie_and_look_alikes_are_not(spark, index_
     assert rows_of(leaks.select("doc_id", "item_id")) == rows_of(expected)
 
 
+def test_a_score_is_the_share_of_the_items_own_bm25_score(spark):
+    items = [(0, "a b c a d e", "f g h i"), (1, "a b x y z", None), (2, "a q r s t u i", None)]
+    terms = [f"{question} {answer or ''}".split() for _, question, answer in items]
+
+    def bm25(query: str) -> float:
+        score, length = 0, len(terms[0]) / np.mean([len(own) for own in terms])
+        for term in set(query.split()):
+            tf, df = terms[0].count(term), sum(term in own for own in terms)
+            idf = math.log(1 + (len(terms) - df + 0.5) / (df + 0.5))
+            score += idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * length))
+        return score
+
+    text = "so a b c a and f g h"
+    [leak] = find_leaks(documents(spark, [text]), make_table(spark, items, ITEMS)).collect()
+    assert leak[2:] == pytest.approx((0, bm25(text) / bm25(" ".join(terms[0])), 4 / 6, 3 / 4), 1e-4)
+
+
 def test_an_item_of_one_text_is_split(spark):
     items = make_table(spark, enumerate(["a b\nc d e f", None, ""], 1), "item_id long, text string")
     assert rows_of(split_items(items)) == [(1, "a b c d", "e f"), (2, None, None), (3, "", "")]
