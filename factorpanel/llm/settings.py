@@ -20,12 +20,12 @@ BLOCKED_SITES = tuple(
 
 # The curated sources by domain. Any other source is "web".
 DOMAINS = {
-    "reference": ("src1", "src2"),
+    "wikis": ("src1", "src2"),
     "books": ("src3", "src4", "src5"),
     "forums": ("src6", "src7", "src8", "src9"),
 }
 MIX_WEIGHTS = {
-    "domain": {"web": 4, "reference": 2, "books": 3, "forums": 1},
+    "domain": {"web": 4, "wikis": 2, "books": 3, "forums": 1},
     "lang": {"en": 3},
     "source": {},
 }

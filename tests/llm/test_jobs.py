@@ -72,7 +72,7 @@ def test_shards_are_even_and_can_be_verified(spark, sample_dir):
 
 def test_the_mix_follows_the_weights_of_the_domains(spark, sample_dir):
     tokens = jobs.training_mix(spark, sample_dir).toPandas().groupby("domain").tokens.sum()
-    shares = {"web": 0.4, "reference": 0.2, "books": 0.3, "forums": 0.1}
+    shares = {"web": 0.4, "wikis": 0.2, "books": 0.3, "forums": 0.1}
     assert dict(tokens / tokens.sum()) == pytest.approx(shares, abs=0.01)
 
 
