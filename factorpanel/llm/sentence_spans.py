@@ -3,6 +3,10 @@
 A span is a shortest run with enough sentences and words. One starts at every sentence and one ends
 at every sentence, so the spans inside a longer repeated passage cover all of it. Only a hash and a
 document id per span take part in the search; the texts move once, to meet their findings.
+
+Where sentences are so long that a whole passage holds no such run, a window of its words stands in
+for one. It is chosen by winnowing (Schleimer, Wilkerson and Aiken, 2003), so no long passage can
+repeat unseen, wherever it starts and however it is punctuated.
 """
 
 from functools import partial
@@ -32,12 +36,27 @@ from factorpanel.runtime import stage
 MIN_SENTENCES = 2
 # Runs shorter than this repeat by chance or as set phrases.
 MIN_WORDS = 20
+# Every passage of this many words holds a span.
+PASSAGE_WORDS = 51
 
 _CUT_FIELDS = {"text": "string", "n_removed_sentences": "long", "n_removed_words": "long"}
 
 
+class _SpanSize(NamedTuple):
+    """The least ``sentences`` and ``words`` of a run, and the words that always hold a span."""
+
+    sentences: int
+    words: int
+    passage: int
+
+    @property
+    def window(self) -> int:
+        """The words of a window; a single sentence of as many is a span too."""
+        return max(self.passage * 4 // 5, self.words)
+
+
 class _Spans(NamedTuple):
-    """The spans of several texts in order of position; each is sentences ``first`` to ``end``."""
+    """The spans of several texts in order of position; each is words ``first`` to ``end``."""
 
     words: Words
     sentences: np.ndarray
@@ -52,68 +71,101 @@ class _Spans(NamedTuple):
         return np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
 
 
-def _find_spans(texts: pa.Array, min_sentences: int, min_words: int) -> _Spans:
-    words = split_words(texts)
-    sentences = sentence_offsets(texts, words)
+def _sentence_runs(
+    words: Words, sentences: np.ndarray, size: _SpanSize
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first and end words of the spans that are whole sentences."""
     bounds = np.arange(len(sentences))
-    ahead = np.maximum(np.searchsorted(sentences, sentences + min_words), bounds + min_sentences)
-    behind = np.searchsorted(sentences, sentences - min_words, "right") - 1
-    firsts = np.concatenate([bounds, np.minimum(behind, bounds - min_sentences)])
-    ends = np.concatenate([ahead, bounds])
+    ahead = np.maximum(np.searchsorted(sentences, sentences + size.words), bounds + size.sentences)
+    behind = np.searchsorted(sentences, sentences - size.words, "right") - 1
+    long = np.flatnonzero(np.diff(sentences) >= size.window)
+    firsts = np.concatenate([bounds, np.minimum(behind, bounds - size.sentences), long])
+    ends = np.concatenate([ahead, bounds, long + 1])
     whole = (firsts >= 0) & (ends < len(bounds))
-    firsts, ends = np.divmod(distinct((firsts * len(bounds) + ends)[whole]), len(bounds))
+    firsts, ends = firsts[whole], ends[whole]
     rows = rows_of(np.searchsorted(sentences, words.offsets))
     in_one_text = rows[firsts] == rows[ends - 1]
-    firsts, ends = firsts[in_one_text], ends[in_one_text]
-    hashes = run_hashes(words.hashes(), sentences[firsts], sentences[ends])
-    return _Spans(words, sentences, rows[firsts], firsts, ends, hashes)
+    return sentences[firsts[in_one_text]], sentences[ends[in_one_text]]
 
 
-def _span_hashes(texts: pa.Array, **size: int) -> pa.Array:
-    spans = _find_spans(texts, **size)
+def _window_starts(
+    hashes: np.ndarray, offsets: np.ndarray, firsts: np.ndarray, ends: np.ndarray, size: _SpanSize
+) -> np.ndarray:
+    """The first word of a window inside each passage that has none of these runs inside it.
+
+    It is the word with the least hash among those that leave room for the window. Every copy of
+    the passage picks the same one, and so do most of the passages that overlap it.
+    """
+    places = np.arange(len(hashes))
+    run_ends = np.full(len(hashes) + 1, len(hashes))
+    np.minimum.at(run_ends, firsts, ends)
+    # A run on the passage's edge does not count, as the words beyond decide whether it is one.
+    next_run_end = np.minimum.accumulate(run_ends[::-1])[::-1][1:]
+    text_end = np.repeat(offsets[1:], np.diff(offsets))
+    bare = np.flatnonzero(places + size.passage <= np.minimum(next_run_end, text_end))
+    return bare + hashes[bare[:, None] + np.arange(size.passage - size.window + 1)].argmin(axis=1)
+
+
+def _find_spans(texts: pa.Array, size: _SpanSize) -> _Spans:
+    words = split_words(texts)
+    sentences, hashes = sentence_offsets(texts, words), words.hashes()
+    firsts, ends = _sentence_runs(words, sentences, size)
+    windows = _window_starts(hashes, words.offsets, firsts, ends, size)
+    firsts, ends = np.append(firsts, windows), np.append(ends, windows + size.window)
+    firsts, ends = np.divmod(distinct(firsts * (len(hashes) + 1) + ends), len(hashes) + 1)
+    rows = np.searchsorted(words.offsets, firsts, "right") - 1
+    return _Spans(words, sentences, rows, firsts, ends, run_hashes(hashes, firsts, ends))
+
+
+def _span_hashes(texts: pa.Array, size: _SpanSize) -> pa.Array:
+    spans = _find_spans(texts, size)
     new = spans.new_in_text()
     offsets = offsets_of(np.bincount(spans.rows[new], minlength=len(texts)))
     return pa.LargeListArray.from_arrays(offsets, spans.hashes[new].view(np.int64))
 
 
-def _cut(texts: pa.Array, seen_before: pa.Array, **size: int) -> pa.Array:
-    spans = _find_spans(texts, **size)
+def _cut(texts: pa.Array, seen_before: pa.Array, size: _SpanSize) -> pa.Array:
+    spans = _find_spans(texts, size)
     seen = pc.list_flatten(seen_before).to_numpy().view(np.uint64)
     seen = seen + scramble(pc.list_parent_indices(seen_before).to_numpy())
     repeated = np.isin(spans.hashes + scramble(spans.rows), seen) | ~spans.new_in_text()
-    count = partial(np.bincount, minlength=len(spans.sentences))
+    count = partial(np.bincount, minlength=len(spans.words.codes) + 1)
     depth = np.cumsum(count(spans.firsts[repeated]) - count(spans.ends[repeated]))
     removed = np.flatnonzero(depth)
+    words_left = np.diff(offsets_of(depth == 0)[spans.sentences])
+    emptied = spans.sentences[:-1][words_left == 0]
 
     data, text_offsets = utf8(texts)
-    first_words, end_words = spans.sentences[removed], spans.sentences[removed + 1]
-    rows = np.searchsorted(spans.words.offsets, first_words, "right") - 1
+    rows = np.searchsorted(spans.words.offsets, removed, "right") - 1
     word_starts = np.append(spans.words.starts, len(data))
-    starts = word_starts[first_words]
-    ends = np.minimum(word_starts[end_words], text_offsets[rows + 1])
+    starts = word_starts[removed]
+    ends = np.minimum(word_starts[removed + 1], text_offsets[rows + 1])
     steps = np.zeros(len(data) + 1, np.int8)
     steps[starts] += 1
     steps[ends] -= 1
     kept = data[np.cumsum(steps[:-1], dtype=np.int8) == 0]
 
-    def per_row(amounts: np.ndarray | None) -> np.ndarray:
-        return np.bincount(rows, amounts, len(texts)).astype(np.int64)
-
-    offsets = text_offsets - offsets_of(per_row(ends - starts))
+    removed_before = np.searchsorted(removed, spans.words.offsets)
+    offsets = text_offsets - offsets_of(ends - starts)[removed_before]
     return struct_array(
         text=pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, (offsets, kept))),
-        n_removed_sentences=per_row(None),
-        n_removed_words=per_row(end_words - first_words),
+        n_removed_sentences=np.diff(np.searchsorted(emptied, spans.words.offsets)),
+        n_removed_words=np.diff(removed_before),
     )
 
 
 def repeated_spans(
-    docs: DataFrame, min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS
+    docs: DataFrame,
+    min_sentences: int = MIN_SENTENCES,
+    min_words: int = MIN_WORDS,
+    passage_words: int = PASSAGE_WORDS,
 ) -> DataFrame:
     """``doc_id, span, first_doc_id`` for each span that a document with a lesser id has too."""
     if min(min_sentences, min_words) < 1:
         raise ValueError("a span needs at least one sentence and one word")
-    hashes = partial(_span_hashes, min_sentences=min_sentences, min_words=min_words)
+    if passage_words < min_words:
+        raise ValueError("passage_words must be at least min_words")
+    hashes = partial(_span_hashes, size=_SpanSize(min_sentences, min_words, passage_words))
     spans = stage(
         docs.where("doc_id IS NOT NULL")
         .select("doc_id", per_text(hashes, "array<long>", "text").alias("spans"))
@@ -128,7 +180,10 @@ def repeated_spans(
 
 
 def remove_repeated_spans(
-    docs: DataFrame, min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS
+    docs: DataFrame,
+    min_sentences: int = MIN_SENTENCES,
+    min_words: int = MIN_WORDS,
+    passage_words: int = PASSAGE_WORDS,
 ) -> DataFrame:
     """Cut from ``text`` every sentence that lies in a span other than the first of its kind.
 
@@ -136,15 +191,18 @@ def remove_repeated_spans(
     words are, whatever white space lies between them. A sentence goes with the white space after
     it, and all else stays byte for byte. Adds ``n_removed_sentences`` and ``n_removed_words``.
 
+    No passage of ``passage_words`` stays whole a second time. Where it holds no span of whole
+    sentences, only repeated words are cut, and a sentence counts as removed if none of it is left.
+
     Every row stays, even if nothing is left of its text, and a null text stays null. Rows that
     share an id do not count against each other. A row without an id loses only its own repeats.
     """
     findings = (
-        repeated_spans(docs, min_sentences, min_words)
+        repeated_spans(docs, min_sentences, min_words, passage_words)
         .groupBy("doc_id")
         .agg(F.collect_set("span").alias("spans"))
     )
-    cut = partial(_cut, min_sentences=min_sentences, min_words=min_words)
+    cut = partial(_cut, size=_SpanSize(min_sentences, min_words, passage_words))
     result_type = ", ".join(map(" ".join, _CUT_FIELDS.items()))
 
     def results(found: Column) -> dict[str, Column]:

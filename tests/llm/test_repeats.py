@@ -4,10 +4,12 @@ import re
 from collections import defaultdict
 from random import Random
 
+import pytest
+
 from factorpanel.llm.boilerplate import remove_boilerplate, widespread_lines
 from factorpanel.llm.sentence_spans import remove_repeated_spans
 from tests.helpers import assert_same_rows, rows_of
-from tests.llm.corpora import assert_only_adds, documents, make_table, prose
+from tests.llm.corpora import assert_only_adds, documents, make_table, prose, word
 
 
 def test_spans_remove_what_a_search_for_runs_of_any_length_removes(spark, without_broadcasts):
@@ -41,6 +43,35 @@ def test_a_passage_stays_in_its_first_document_only(spark):
     }
 
 
+@pytest.mark.parametrize("stops", [0, 0.02, 0.1])
+def test_a_long_passage_is_cut_however_it_is_punctuated(spark, stops):
+    rng = Random(15)
+    texts, passages = [], []
+    for length in [51] * 80 + [rng.randint(52, 400) for _ in range(40)]:
+        passage = [f"{word(rng)}{n}{'.' * (rng.random() < stops)}" for n in range(length)]
+        passages += [passage, passage]
+        for _ in range(2):
+            own = [f"own{len(texts)}x{n}" for n in range(rng.randint(0, 60))]
+            place = rng.randint(0, len(own))
+            texts.append(" ".join(own[:place] + passage + own[place:]))
+    for row in remove_repeated_spans(documents(spark, texts)).collect():
+        before, after, passage = texts[row.doc_id].split(), row.text.split(), passages[row.doc_id]
+        gone = set(before) - set(after)
+        assert after == [kept for kept in before if kept not in gone]
+        assert row.n_removed_words == len(gone) and gone <= set(passage)
+        if row.doc_id % 2:
+            assert all(len(gone & set(passage[n : n + 51])) >= 20 for n in range(len(passage) - 50))
+        else:
+            assert row.text == texts[row.doc_id]
+
+
+def test_a_copy_of_one_long_sentence_goes_whole(spark):
+    rng = Random(16)
+    long, short = (" ".join(word(rng) for _ in range(length)) for length in (40, 39))
+    cleaned = remove_repeated_spans(documents(spark, [long, long, short, short]))
+    assert rows_of(cleaned) == [(0, long, 0, 0), (1, "", 1, 40), (2, short, 0, 0), (3, short, 0, 0)]
+
+
 def test_spans_of_odd_rows(odd_docs, odd_rows, no_docs):
     cleaned = remove_repeated_spans(odd_docs)
     assert_only_adds(cleaned, odd_docs, "text", "n_removed_sentences", "n_removed_words")
