@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorpanel.llm.frames import broadcast_keys, named, per_text, row_key, with_looked_up
+from factorpanel.llm.frames import named, per_text, row_key, with_looked_up
+from factorpanel.llm.key_lists import unlisted_rows
 from factorpanel.llm.wand import InvertedIndex, invert, retrieve
 from factorpanel.llm.words import chunks, opens_run, ranges, split_terms
 from factorpanel.operators.keyed import attach, union_all
@@ -222,6 +223,5 @@ def mark_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows that the result of :func:`find_leaks` does not name, as they were."""
-    keys = broadcast_keys(leaks.select(*row_key()).distinct())
     rows = docs.select(*named(row_key()), F.struct("*").alias("row"))
-    return attach(rows, keys, list(row_key()), "left_anti").select("row.*")
+    return unlisted_rows(rows, leaks.select(*row_key()).distinct()).select("row.*")

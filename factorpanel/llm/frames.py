@@ -9,10 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from factorpanel.llm.words import chunks
-from factorpanel.runtime import stage
 
-# The most rows of ids and flags that are broadcast: some tens of megabytes.
-BROADCAST_KEYS = 1_000_000
 BATCH_BYTES = 2 << 20
 
 
@@ -65,15 +62,6 @@ def struct_array(**fields: object) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 
 
-def broadcast_keys(keys: DataFrame) -> DataFrame:
-    """Compute and count a table of fixed-width rows, and mark it for broadcast if it is small.
-
-    That spares the texts a shuffle when they are joined to it.
-    """
-    staged = stage(keys)
-    return F.broadcast(staged) if staged.count() <= BROADCAST_KEYS else staged
-
-
 def with_looked_up(
     df: DataFrame,
     table: DataFrame,

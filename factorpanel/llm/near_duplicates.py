@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorpanel.llm.frames import broadcast_keys, named, per_text, row_key
+from factorpanel.llm.frames import named, per_text, row_key
+from factorpanel.llm.key_lists import listed_rows, unlisted_rows
 from factorpanel.llm.partenum import Scheme, candidate_circles, describe_set
 from factorpanel.llm.verification import BLOCK_SHINGLES, verified_links
 from factorpanel.operators.keyed import attach
@@ -55,10 +56,9 @@ def _documents(rows: DataFrame, scheme: Scheme) -> DataFrame:
 
 def _one_row_each(rows: DataFrame, documents: DataFrame, keep: Column) -> DataFrame:
     """One of the ``rows`` of each of the ``documents`` to ``keep``, and the rows without an id."""
-    special = documents.where(~keep | (F.col("n_rows") > 1))
-    exceptions = broadcast_keys(special.select("doc_id", "digest", keep.alias("keep")))
-    repeated = rows.join(exceptions.where("keep"), ["doc_id", "digest"], "left_semi")
-    plain = rows.join(exceptions, "doc_id", "left_anti")
+    has_repeats = F.col("n_rows") > 1
+    repeated = listed_rows(rows, documents.where(keep & has_repeats).select(*row_key()))
+    plain = unlisted_rows(rows, documents.where(~keep | has_repeats).select("doc_id"))
     return plain.unionByName(repeated.dropDuplicates(["doc_id"]))
 
 
@@ -97,7 +97,7 @@ def jaccard_join(
     circles = candidate_circles(texts, documents.where(represents), scheme)
     candidates = stage(circles.join(documents.select("doc_id", "digest", "n_shingles"), "doc_id"))
     sets = stage(
-        rows.join(broadcast_keys(candidates.select(*row_key())), list(row_key()), "left_semi")
+        listed_rows(rows, candidates.select(*row_key()))
         .dropDuplicates(["doc_id"])
         .join(candidates.drop("digest"), "doc_id")
         .select("doc_id", "n_shingles", "circles", _shingle_set(scheme).alias("shingles"))

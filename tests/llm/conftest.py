@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from factorpanel.llm import frames
+from factorpanel.llm import key_lists
 from tests.llm.corpora import DOCUMENTS, make_table, prose
 
 # Names that the operators use for their results or on the way to them.
@@ -14,7 +14,7 @@ CLASHING = """score predicted shard slot epoch kept digest row key weight count
 
 @pytest.fixture
 def without_broadcasts(as_on_a_cluster, monkeypatch):
-    monkeypatch.setattr(frames, "BROADCAST_KEYS", -1)
+    monkeypatch.setattr(key_lists, "BROADCAST_KEYS", -1)
 
 
 @pytest.fixture(scope="session")
