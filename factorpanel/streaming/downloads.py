@@ -14,6 +14,8 @@ from factorpanel.sources.tables import DOWNLOAD, SCHEMAS
 from factorpanel.streaming.live import LiveTable, mirror, on_changes, stream_writer
 
 SECTION_PERIOD = ["ticker", "section_no", "period_end"]
+# The pairs of one company and day are made in a grid of tasks with this many rows and columns.
+PAIRING_LANES = 3
 
 
 def current_ratio_facts(
@@ -78,25 +80,40 @@ def _arrivals(payloads: DataFrame, time: str) -> DataFrame:
     return answered.select("ticker", F.col("fetched_at").alias(time)).dropDuplicates()
 
 
+def _in_lanes(arrivals: DataFrame, time: str, own: str, other: str, lanes: int) -> DataFrame:
+    """Put each row in its ``own`` lane by its ``time``, and repeat it for each ``other`` lane."""
+    placed = arrivals.withColumn(own, F.pmod(F.hash(time), F.lit(lanes)))
+    return placed.withColumn(other, F.explode(F.lit(list(range(lanes)))))
+
+
 def completed_refreshes(
     ratio_payloads: DataFrame,
     statement_payloads: DataFrame,
     out: Workspace,
     interval: str | None = None,
+    lanes: int = PAIRING_LANES,
 ) -> LiveTable:
     """Append to ``download_pairs`` each export and cash-flow response at most a day after it.
 
     The streams are joined on the day as well as the company, so a much-fetched company is spread
     over its days, and an export meets only the responses of its own day and the next.
+
+    Spark splits no hot key of a stream, so a day is cut further, into ``lanes`` by ``lanes`` cells.
+    Each pair meets in exactly one, at the price of keeping every time ``lanes`` times in the state.
+    The number must stay the same for as long as the checkpoint is used.
     """
+    if lanes < 1:
+        raise ValueError("the streams need at least one lane to meet in")
     exports = _arrivals(ratio_payloads, "ratio_at").selectExpr(
         "*", "explode(array(date(ratio_at), date(ratio_at) + 1)) AS day"
     )
     last_reports = statement_payloads.where(F.col("report_type") == statement_pages.LAST_REPORT)
     responses = _arrivals(last_reports, "statement_at").selectExpr("*", "date(statement_at) AS day")
     wait_seconds = (F.col("statement_at") - F.col("ratio_at")).cast("bigint")
+    exports = _in_lanes(exports, "ratio_at", "export_lane", "response_lane", lanes)
+    responses = _in_lanes(responses, "statement_at", "response_lane", "export_lane", lanes)
     pairs = (
-        exports.join(responses, ["ticker", "day"])
+        exports.join(responses, ["ticker", "day", "export_lane", "response_lane"])
         .where("statement_at >= ratio_at AND statement_at <= ratio_at + INTERVAL 24 HOURS")
         .select("ticker", "ratio_at", "statement_at", wait_seconds.alias("wait_seconds"))
     )

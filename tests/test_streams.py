@@ -1,6 +1,7 @@
 """Streams give the batch result however their input is cut, ordered, repeated or interrupted."""
 
 import re
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -131,6 +132,16 @@ def test_a_late_close_revises_its_symbol_and_a_late_benchmark_all(spark, tmp_pat
     assert set(tmp_path.glob("out/price_labels/*")) == written
 
 
+def test_one_busy_day_of_a_company_is_paired_in_several_tasks(spark, tmp_path):
+    times = [at(1) + timedelta(minutes=minute) for minute in range(120)]
+    land(tmp_path, "ratio_payloads", [("A", time, "") for time in times])
+    land(tmp_path, "statement_payloads", [("A", time, "cf", "") for time in times])
+    pairs = streams.stream_download_pairs(spark, str(tmp_path))
+    assert_same_rows(pairs, batch_result("stream_download_pairs", str(tmp_path)))
+    by_task = [row["count"] for row in pairs.groupBy("_metadata.file_name").count().collect()]
+    assert max(by_task) < 0.6 * sum(by_task)
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
     land(tmp_path, "prices", [("X", month_end(2020), 10.0, at(1))])
     closes = stream_table(spark, str(tmp_path), "prices")
