@@ -45,7 +45,8 @@ def sigma_clipped_ranges(screen: DataFrame, deviations: float) -> DataFrame:
     """Describe each factor and year after discarding outliers again and again until none is left.
 
     The kept values always form an interval, so all that passes from one scan to the next is a
-    row of statistics per factor and year. The values are written once and never shuffled.
+    row of statistics per factor and year. The values are written once and never shuffled, and a
+    scan opens only the files of the groups that still have outliers.
     """
     if deviations <= 1:
         raise ValueError("within one standard deviation or less, every value may be an outlier")
@@ -66,7 +67,7 @@ def sigma_clipped_ranges(screen: DataFrame, deviations: float) -> DataFrame:
     stays = F.expr("value BETWEEN least_value AND greatest_value") & is_typical("value")
 
     spark = screen.sparkSession
-    values = stage(factor_values(screen, CORE_FACTORS).select(*FACTOR_YEAR, "value"))
+    values = stage(factor_values(screen, CORE_FACTORS).select(*FACTOR_YEAR, "value"), *FACTOR_YEAR)
     groups = values.groupBy(*FACTOR_YEAR).agg(F.count("*").alias("total"), *statistics)
     schema, settled = groups.withColumn("has_outliers", has_outliers).schema, []
     while True:
@@ -74,8 +75,10 @@ def sigma_clipped_ranges(screen: DataFrame, deviations: float) -> DataFrame:
         settled += [group for group in described if not group.has_outliers]
         if not (unsettled := [group for group in described if group.has_outliers]):
             break
+        names = [f"{group.factor} {group.fiscal_year}" for group in unsettled]
         groups = (
-            values.join(F.broadcast(small_table(spark, unsettled, schema)), FACTOR_YEAR)
+            values.where(F.format_string("%s %s", *FACTOR_YEAR).isin(names))
+            .join(F.broadcast(small_table(spark, unsettled, schema)), FACTOR_YEAR)
             .where(stays)
             .groupBy(*FACTOR_YEAR, "total")
             .agg(*statistics)
