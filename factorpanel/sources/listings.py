@@ -5,8 +5,6 @@ every list has a closing row whose ``fields`` is null. A line's number is its po
 so numbering needs no window over a list, however long the list is.
 """
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +20,24 @@ _LINE_WITH_FIELDS = r"[^\t\n][^\n]*"
 _FIELD = r"[^\t]+"
 
 
+def _indexed_names(scan: DataFrame) -> DataFrame:
+    """The ``file_name`` of every file in the scan's index. The names stay in the JVM."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    uris = DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark)
+    # A plus sign in a path is itself, and not a space as in a query string.
+    encoded = F.replace(F.substring_index("value", "/", -1), F.lit("+"), F.lit("%2B"))
+    return uris.select(F.url_decode(encoded).alias("file_name"))
+
+
 def read_listing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``*.txt`` files of a folder, in the shape of the ``listing_files`` table."""
     scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(folder)
     files = scan.selectExpr("substring_index(path, '/', -1) AS file_name", "content AS file_bytes")
     # The scan passes over empty files, though they are lists too; its file index still has them.
-    names = [(unquote(path.rpartition("/")[2]), b"") for path in scan.inputFiles()]
-    empty_files = spark.createDataFrame(names, files.schema).join(files, "file_name", "left_anti")
-    return files.unionByName(empty_files)
+    empty_files = _indexed_names(scan).join(files, "file_name", "left_anti")
+    return files.unionByName(empty_files.withColumn("file_bytes", F.lit(b"")))
 
 
 def file_rows(files: DataFrame) -> DataFrame:

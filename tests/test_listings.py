@@ -10,7 +10,7 @@ from factorpanel.functions.markup import listing_table
 from factorpanel.plans import listings
 from factorpanel.plans.catalog import defining_sql
 from factorpanel.sinks.workspace import Workspace
-from factorpanel.sources.listings import LINES_PER_PIECE, file_rows
+from factorpanel.sources.listings import LINES_PER_PIECE, file_rows, read_listing_folder
 from tests import brute_force
 from tests.helpers import assert_same_rows, at, land, rows_of, run_sql
 from tests.samples import listing_page
@@ -61,6 +61,14 @@ def test_a_folder_of_files_reads_like_the_table(spark, tmp_path):
         assert_same_rows(job(spark, "unused", listing_dir=str(folder)), job(spark, str(tmp_path)))
 
 
+def test_empty_files_keep_names_that_a_uri_would_change(spark, tmp_path):
+    names = ["a b", "a+b", "a%20b", "100%", "a#b"]
+    files = {f"{name}{size}.txt": b"x" * size for name in names for size in (0, 1)}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    assert_same_rows(read_listing_folder(spark, str(tmp_path)), files.items())
+
+
 def test_invalid_bytes_are_dropped_as_python_drops_them(table):
     lone_bytes = b"a~01\t\n\r\x00\x80\xbd\xbf\xc0\xc3\xe2\xed\xa0\xef\xf0\xf5"
     pieces = [bytes([byte]) for byte in lone_bytes]
