@@ -1,4 +1,4 @@
-"""Keep or drop the rows that a list of keys names, and shuffle as few of their texts as possible.
+"""Keep, drop or amend the rows that a list of keys names, and shuffle as few rows as possible.
 
 A short list is broadcast. A longer one is folded into a Bloom filter of fixed size, which is
 broadcast in its place: only the rows that pass it are shuffled to meet the list itself. A list that
@@ -6,12 +6,13 @@ would fill the filter is joined to all rows. The result is exact on all three wa
 """
 
 import math
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorpanel.llm.frames import spare_name
+from factorpanel.llm.frames import spare_name, with_looked_up
 from factorpanel.operators.keyed import attach
 from factorpanel.runtime import stage
 
@@ -23,23 +24,20 @@ FILTER_WORDS = 1 << 20
 _MOST_BITS = 6
 
 
-class _Sifted(NamedTuple):
-    """The rows that ``keys`` may name, and those that it surely does not."""
+class Sifted(NamedTuple):
+    """The rows that a list may name, and those that it surely does not."""
 
-    keys: DataFrame
     doubtful: DataFrame
     cleared: DataFrame
 
 
-def _sift(rows: DataFrame, keys: DataFrame) -> _Sifted:
-    # Equal numbers of different widths have different hashes.
-    keys = stage(keys.to(rows.select(keys.columns).schema.toNullable()))
-    count = keys.count()
-    if count <= BROADCAST_KEYS:
-        return _Sifted(F.broadcast(keys), rows, rows.limit(0))
-    bits_per_key = min(round(math.log(2) * 64 * FILTER_WORDS / max(count, 1)), _MOST_BITS)
+def sift(rows: DataFrame, keys: DataFrame) -> Sifted:
+    """Split ``rows`` by a Bloom filter of ``keys``, a scan whose columns the rows have too."""
+    bits_per_key = min(round(math.log(2) * 64 * FILTER_WORDS / max(keys.count(), 1)), _MOST_BITS)
     if not bits_per_key:
-        return _Sifted(keys, rows, rows.limit(0))
+        return Sifted(rows, rows.limit(0))
+    # Equal numbers of different widths have different hashes.
+    keys = keys.to(rows.select(keys.columns).schema.toNullable())
 
     digest, mask = F.xxhash64(*keys.columns), F.lit(0)
     for n in range(bits_per_key):
@@ -50,7 +48,14 @@ def _sift(rows: DataFrame, keys: DataFrame) -> _Sifted:
     words = keys.groupBy(place.alias(word)).agg(F.bit_or(mask).alias(bits))
     probed = rows.join(F.broadcast(words), place == F.col(word), "left")
     passes = F.zeroifnull(bits).bitwiseAND(mask) == mask
-    return _Sifted(keys, *(probed.where(side).drop(word, bits) for side in (passes, ~passes)))
+    return Sifted(*(probed.where(side).drop(word, bits) for side in (passes, ~passes)))
+
+
+def _prepare(rows: DataFrame, keys: DataFrame) -> tuple[Sifted, DataFrame]:
+    keys = stage(keys)
+    if keys.count() <= BROADCAST_KEYS:
+        return Sifted(rows, rows.limit(0)), F.broadcast(keys)
+    return sift(rows, keys), keys
 
 
 def listed_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -58,11 +63,27 @@ def listed_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     Null equals null, and repeated rows all stay.
     """
-    sifted = _sift(rows, keys)
-    return attach(sifted.doubtful, sifted.keys, keys.columns, "left_semi")
+    sifted, keys = _prepare(rows, keys)
+    return attach(sifted.doubtful, keys, keys.columns, "left_semi")
 
 
 def unlisted_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """All but the :func:`listed_rows`. ``rows`` may be read twice, so it should be a scan."""
-    sifted = _sift(rows, keys)
-    return attach(sifted.doubtful, sifted.keys, keys.columns, "left_anti").union(sifted.cleared)
+    sifted, keys = _prepare(rows, keys)
+    return attach(sifted.doubtful, keys, keys.columns, "left_anti").union(sifted.cleared)
+
+
+def with_findings(
+    docs: DataFrame,
+    findings: DataFrame,
+    key: Mapping[str, Column],
+    results: Callable[[Column], Mapping[str, Column]],
+) -> DataFrame:
+    """Like :func:`with_looked_up`, for ``findings`` of any width that only some ``doc_id`` have.
+
+    ``docs`` is read twice, and the documents that are sure to have none are not shuffled.
+    """
+    findings = stage(findings)
+    doubtful, cleared = sift(docs, findings.select("doc_id"))
+    untouched = with_looked_up(cleared, findings.limit(0), key, results)
+    return with_looked_up(doubtful, findings, key, results).union(untouched)

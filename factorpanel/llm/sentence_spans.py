@@ -2,7 +2,7 @@
 
 A span is a shortest run with enough sentences and words. One starts at every sentence and one ends
 at every sentence, so the spans inside a longer repeated passage cover all of it. Only a hash and a
-document id per span take part in the search; the texts move once, to meet their findings.
+document id per span take part in the search; a text moves only if it may have findings to meet.
 
 Where sentences are so long that a whole passage holds no such run, a window of its words stands in
 for one. It is chosen by winnowing (Schleimer, Wilkerson and Aiken, 2003), so no long passage can
@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorpanel.llm.frames import per_text, struct_array, with_looked_up
+from factorpanel.llm.frames import per_text, struct_array
+from factorpanel.llm.key_lists import sift, with_findings
 from factorpanel.llm.words import (
     Words,
     distinct,
@@ -170,13 +171,14 @@ def repeated_spans(
         docs.where("doc_id IS NOT NULL")
         .select("doc_id", per_text(hashes, "array<long>", "text").alias("spans"))
     ).select("doc_id", F.explode("spans").alias("span"))
-    shared = (
+    shared = stage(
         spans.groupBy("span")
         .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
         .where("first_doc_id < last_doc_id")
         .drop("last_doc_id")
     )
-    return attach(spans, shared, ["span"]).where("doc_id > first_doc_id")
+    doubtful = sift(spans, shared.select("span")).doubtful
+    return attach(doubtful, shared, ["span"]).where("doc_id > first_doc_id")
 
 
 def remove_repeated_spans(
@@ -210,4 +212,4 @@ def remove_repeated_spans(
         columns = {name: result[name] for name in _CUT_FIELDS}
         return {**columns, "text": F.when(F.isnotnull("text"), result["text"])}
 
-    return with_looked_up(docs, findings, {"doc_id": F.col("doc_id")}, results)
+    return with_findings(docs, findings, {"doc_id": F.col("doc_id")}, results)

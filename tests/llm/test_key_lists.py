@@ -1,9 +1,10 @@
 """Keeping and dropping rows by lists of any length."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from factorpanel.llm import key_lists
-from factorpanel.llm.key_lists import listed_rows, unlisted_rows
+from factorpanel.llm.key_lists import listed_rows, sift, unlisted_rows, with_findings
 from tests.helpers import assert_same_rows, physical_plan
 from tests.llm.corpora import make_table
 
@@ -27,6 +28,9 @@ def test_every_way_splits_the_rows_exactly(spark, as_on_a_cluster, monkeypatch,
     assert_same_rows(unlisted_rows(table, keys), [row for row in rows if row[0] not in wanted])
     assert_same_rows(unlisted_rows(table, keys.limit(0)), rows)
     assert listed_rows(table, keys.limit(0)).isEmpty()
+    by_id = {"doc_id": F.col("doc_id")}
+    marked = with_findings(table, keys.distinct(), by_id, lambda key: {"found": key.isNotNull()})
+    assert_same_rows(marked, [(*row, row[0] in wanted) for row in rows])
 
 
 def test_a_short_list_shuffles_nothing(spark, as_on_a_cluster):
@@ -34,7 +38,6 @@ def test_a_short_list_shuffles_nothing(spark, as_on_a_cluster):
 
 
 def test_few_unlisted_rows_pass_a_filter_with_eight_keys_to_a_word(spark, monkeypatch):
-    monkeypatch.setattr(key_lists, "BROADCAST_KEYS", 1_000)
     monkeypatch.setattr(key_lists, "FILTER_WORDS", 1_000)
-    sifted = key_lists._sift(spark.range(108_000), spark.range(8_000))
+    sifted = sift(spark.range(108_000), spark.range(8_000))
     assert 8_000 <= sifted.doubtful.count() < 8_000 + 5_000
