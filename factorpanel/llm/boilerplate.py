@@ -10,7 +10,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorpanel.llm.frames import named, row_key, with_looked_up
+from factorpanel.llm.frames import named, row_key
+from factorpanel.llm.key_lists import with_findings
 from factorpanel.operators.keyed import attach
 from factorpanel.runtime import stage
 
@@ -92,4 +93,4 @@ def remove_boilerplate(
             "n_removed_lines": F.coalesce(F.array_size(found["positions"]), F.lit(0)).cast("long"),
         }
 
-    return with_looked_up(docs, findings, row_key(), results)
+    return with_findings(docs, findings, row_key(), results)
