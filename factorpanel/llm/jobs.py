@@ -11,11 +11,12 @@ from factorpanel.llm.decontamination import find_leaks, mark_leaks, split_items
 from factorpanel.llm.examples import held_out, training_examples
 from factorpanel.llm.mixing import mix_to_weights, word_count
 from factorpanel.llm.near_duplicates import jaccard_join
-from factorpanel.llm.quality_model import score_quality, train_quality
+from factorpanel.llm.quality_model import QualityModel, score_quality, train_quality
 from factorpanel.llm.quality_rules import REPETITIVE, TOO_SHORT, run_cascade
+from factorpanel.llm.saved_models import saved_or_trained
 from factorpanel.llm.sentence_spans import remove_repeated_spans
 from factorpanel.llm.sharding import assign_shards, text_size
-from factorpanel.llm.toxicity import score_toxicity, train_toxicity
+from factorpanel.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from factorpanel.llm.urls import build_index, judge_urls
 from factorpanel.operators.keyed import attach
 from factorpanel.runtime import small_table, stage
@@ -27,6 +28,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _examples(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return training_examples(docs, labels, label)
+
+
 def defining_sql(name: str) -> str:
     """A DuckDB query over the input tables that gives the result of the job ``name``."""
     return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
@@ -54,10 +60,15 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.select("doc_id", "n_shingles", "component_id")
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn toxicity from the labels, score every document, and name the offending sentences."""
-    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    scored = score_toxicity(docs, train_toxicity(training_examples(docs, labels, "toxic")))
+def toxicity_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Learn toxicity from the labels, score every document, and name the offending sentences.
+
+    The first run with a ``model_dir`` saves its model there. Later runs use it, and read no labels.
+    """
+    model = saved_or_trained(
+        spark, model_dir, ToxicityModel, lambda: train_toxicity(_examples(spark, data_dir, "toxic"))
+    )
+    scored = score_toxicity(read_corpus_table(spark, data_dir, "documents"), model)
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted", "offending")
 
 
@@ -107,10 +118,15 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharded.selectExpr("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn quality from the labels, and score every document."""
-    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    scored = score_quality(docs, train_quality(training_examples(docs, labels, "quality")))
+def quality_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Learn quality from the labels, and score every document.
+
+    The first run with a ``model_dir`` saves its model there. Later runs use it, and read no labels.
+    """
+    model = saved_or_trained(
+        spark, model_dir, QualityModel, lambda: train_quality(_examples(spark, data_dir, "quality"))
+    )
+    scored = score_quality(read_corpus_table(spark, data_dir, "documents"), model)
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
