@@ -6,6 +6,7 @@ input, and the last adds ``shard`` and ``slot``. An empty input gives an empty r
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ from factorpanel.llm.mixing import mix_to_weights
 from factorpanel.llm.near_duplicates import drop_near_duplicates
 from factorpanel.llm.sharding import assign_shards, write_shards
 from factorpanel.llm.toxicity import drop_toxic, train_toxicity
-from factorpanel.runtime import stage
 from factorpanel.session import build_session
+from factorpanel.sinks.workspace import Workspace
+from factorpanel.sources.tables import fingerprint, table_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,11 +72,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result to shared storage for the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, writing each result as Parquet for the next.
+
+    The results are kept under the stages' names in ``out_dir``, by default a new folder in shared
+    storage. Another run with that folder starts at the first stage that did not finish, or whose
+    input files, weights or shard count have changed. After changing the code, use a new folder.
+    """
+
+    def files(table: str) -> str:
+        return fingerprint(spark, [table_path(sf_dir, table)])
+
+    further_inputs = {
+        "toxicity": files("labels"),
+        "decontamination": files("benchmark"),
+        "mixing": (settings.DOMAINS, settings.MIX_WEIGHTS),
+        "sharding": settings.SHARDS,
+    }
+    out = Workspace(spark, out_dir)
+    docs, made_from = read_corpus_table(spark, sf_dir, "documents"), files("documents")
+    for name, step in STAGES:
+        made_from += f", {name} {further_inputs.get(name, '')}"
+        docs = out.table(name).ensure(made_from, partial(step, spark, docs, sf_dir))
     return docs
 
 
@@ -82,5 +101,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder of documents, labels and benchmark")
     parser.add_argument("shard_dir", help="a new folder for the shards")
+    parser.add_argument("--out-dir", help="where to keep the stages, so that a rerun can resume")
     options = parser.parse_args()
-    write_shards(run(build_session(), options.data_dir), options.shard_dir)
+    write_shards(run(build_session(), options.data_dir, options.out_dir), options.shard_dir)
