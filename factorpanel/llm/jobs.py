@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from factorpanel.llm import settings
 from factorpanel.llm.boilerplate import remove_boilerplate
+from factorpanel.llm.clustering import cluster_vectors
 from factorpanel.llm.decontamination import find_leaks, mark_leaks, split_items
 from factorpanel.llm.examples import held_out, training_examples
 from factorpanel.llm.mixing import mix_to_weights, word_count
 from factorpanel.llm.near_duplicates import jaccard_join
 from factorpanel.llm.quality_model import QualityModel, score_quality, train_quality
 from factorpanel.llm.quality_rules import REPETITIVE, TOO_SHORT, run_cascade
+from factorpanel.llm.resampling import importance_draw
 from factorpanel.llm.saved_models import saved_or_trained
 from factorpanel.llm.sentence_spans import remove_repeated_spans
 from factorpanel.llm.sharding import assign_shards, text_size
+from factorpanel.llm.token_counts import TOKENIZER, count_tokens
 from factorpanel.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from factorpanel.llm.urls import build_index, judge_urls
 from factorpanel.operators.keyed import attach
@@ -24,7 +27,7 @@ from factorpanel.sources.tables import table_path
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``pages``, ``labels`` and ``benchmark``, with all its columns."""
+    """An input table such as ``documents`` or ``embeddings``, with all its columns."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -145,6 +148,23 @@ def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_to_weights(counted, settings.MIX_WEIGHTS, tokens=F.col("tokens"))
 
 
+def token_counts(spark: SparkSession, data_dir: str, tokenizer: str = TOKENIZER) -> DataFrame:
+    """Every document's bytes and tokens, and whether it is too long for a context of 2,048."""
+    counted = count_tokens(read_corpus_table(spark, data_dir, "documents"), tokenizer)
+    return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark, and rank the tenth that is drawn."""
+    docs, target = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return importance_draw(docs, target).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding with the nearest of forty centroids, and how tight the clusters are."""
+    return cluster_vectors(read_corpus_table(spark, data_dir, "embeddings")).report()
+
+
 JOBS = (
     url_verdicts,
     texts_without_repeats,
@@ -156,4 +176,7 @@ JOBS = (
     quality_scores,
     benchmark_leaks,
     training_mix,
+    token_counts,
+    resampled_documents,
+    embedding_clusters,
 )

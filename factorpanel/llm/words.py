@@ -3,7 +3,7 @@
 Ragged data is held as in Arrow: one flat array, and ``offsets`` that say where each row starts.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -16,7 +16,7 @@ import xxhash
 CHUNK_BYTES = 1 << 19
 
 NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
-_ALPHANUMERIC = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
+ALPHANUMERIC = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
 _SENTENCE_END = r"""[.!?…。！？]["'”’»)\]]*$"""
 _BASE = 0x9E3779B97F4A7C15
 
@@ -73,16 +73,63 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def from_utf8(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The texts that :func:`utf8` would take apart into these bytes and offsets."""
+    buffers = pa.py_buffer(np.asarray(offsets, np.int64)), pa.py_buffer(data)
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
+
+
 def chunks(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
-    """Runs of whole texts of about :data:`CHUNK_BYTES` and their rows; null becomes empty."""
+    """Runs of whole texts of about :data:`CHUNK_BYTES` and their rows; null becomes empty.
+
+    A longer text is a chunk of its own, which :func:`pieces` can cut further.
+    """
     texts = texts.fill_null("")
-    firsts = np.flatnonzero(opens_run(utf8(texts)[1][:-1] // CHUNK_BYTES))
-    for first, end in pairwise([*firsts.tolist(), len(texts)]):
+    offsets = utf8(texts)[1]
+    opens = opens_run(offsets[:-1] // CHUNK_BYTES) | (np.diff(offsets) > CHUNK_BYTES)
+    for first, end in pairwise([*np.flatnonzero(opens).tolist(), len(texts)]):
         yield slice(first, end), texts[first:end]
     # Arrow keeps freed memory, which an idle worker would then hold against the executor's limit.
     pa.default_memory_pool().release_unused()
 
 
+def pieces(
+    chunk: pa.Array, overlap: int = 0, word_bytes: np.ndarray = NOT_SPACE
+) -> Iterator[tuple[pa.Array, int]]:
+    """A chunk as it is, or its one long text cut between words into chunks of the usual size.
+
+    Each later piece starts with the last ``overlap`` words of the one before, and comes with the
+    number of words that it so repeats.
+    """
+    data, start, width = utf8(chunk)[0], 0, CHUNK_BYTES
+    while len(chunk) == 1 and start + width < len(data):
+        inside = word_bytes[data[start : start + width]]
+        opens = np.flatnonzero(inside & opens_run(inside))
+        if len(opens) <= 2 * overlap + 1:
+            width *= 2
+            continue
+        yield from_utf8(data[start:], [0, opens[-1]]), overlap if start else 0
+        start, width = start + opens[-1 - overlap], CHUNK_BYTES
+    yield (from_utf8(data[start:], [0, len(data) - start]), overlap) if start else (chunk, 0)
+
+
+def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values in ascending order, and how often each occurs."""
+    ordered = np.sort(values)
+    firsts = np.flatnonzero(opens_run(ordered))
+    return ordered[firsts], np.diff(firsts, append=len(ordered))
+
+
+def tally_all(parts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The :func:`tally` of one or more arrays together, of which only one is held at a time."""
+    tallies = map(tally, parts)
+    values, counts = next(tallies)
+    for more, times in tallies:
+        values, places = np.unique(np.append(values, more), return_inverse=True)
+        counts = np.bincount(places, np.append(counts, times)).astype(np.int64)
+    return values, counts
+
+
 def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Words:
     """The longest runs of ``word_bytes``: by default, what lies between ASCII white space."""
     data, text_offsets = utf8(texts)
@@ -101,7 +148,7 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Words:
 def split_terms(texts: pa.Array) -> Words:
     """The lower-cased runs of letters and digits, so that case and punctuation do not count."""
     plain = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN]", " ")
-    return split_words(pc.utf8_lower(plain), _ALPHANUMERIC)
+    return split_words(pc.utf8_lower(plain), ALPHANUMERIC)
 
 
 def sentence_offsets(texts: pa.Array, words: Words) -> np.ndarray:

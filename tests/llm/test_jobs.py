@@ -31,6 +31,7 @@ def sql(sample_dir):
         jobs.near_duplicate_groups,
         jobs.rule_verdicts,
         jobs.texts_without_boilerplate,
+        jobs.resampled_documents,
     ],
 )
 def test_result_is_what_the_sql_states(spark, sample_dir, sql, job):
@@ -132,6 +133,8 @@ def test_invalid_utf8_stops_no_job(spark, sample_dir, tmp_path):
         jobs.quality_scores,
         jobs.benchmark_leaks,
         jobs.url_verdicts,
+        jobs.token_counts,
+        jobs.resampled_documents,
     ]
     counts = concurrently(spark, lambda job: len(job(spark, str(tmp_path)).toArrow()), python_jobs)
     assert set(counts) == {landed(sample_dir, name).num_rows for name in ("documents", "pages")}
