@@ -25,6 +25,9 @@ from factorpanel.sources.tables import DOWNLOAD
 # The order in which reports claim a metric key. The first also decides which years exist.
 REPORT_PRECEDENCE = ["bs", "cf", "is"]
 
+# What a row of a wide panel has before its metrics.
+WIDE_KEY = ["ticker", "fiscal_year", "period_end", "currency"]
+
 TITLE = ["report_type", "title"]
 
 # Income statement titles that first name earnings per share, and after that share counts.
@@ -145,17 +148,20 @@ def long_metrics(lines: DataFrame, *carried: str, year_basis: str = "start") ->
     return figures.select("ticker", year, "metric_key", *carried, "amount")
 
 
-def wide_metrics(
-    lines: DataFrame, keys: Mapping[str, str], year_basis: str = "start", rest: str | None = None
-) -> DataFrame:
+def metric_cells(lines: DataFrame) -> DataFrame:
+    """The columns of :data:`WIDE_KEY` with a metric key as ``name`` and its ``value``, per figure."""
+    figures = lines.select("*", F.inline("figures"))
+    dated = figures.withColumn("fiscal_year", fiscal_year("period_end"))
+    return dated.selectExpr(*WIDE_KEY, "metric_key AS name", "amount AS value")
+
+
+def wide_metrics(lines: DataFrame, keys: Mapping[str, str], year_basis: str = "start") -> DataFrame:
     """``ticker, fiscal_year, period_end, currency`` and a column per entry of ``keys``.
 
     ``keys`` maps column names to metric keys. A cell is null where the company lacks the metric.
-    ``rest`` names a last column that maps the company's other keys to their amounts.
     """
-    key, named_keys = F.col("metric_key"), list(keys.values())
     series = F.struct("metric_key", F.map_from_entries("figures"))
-    is_wanted = key.isNotNull() if rest else key.isin(named_keys)
+    is_wanted = F.col("metric_key").isin(list(keys.values()))
     wanted_series = F.collect_list(F.when(is_wanted, series))
     years = (
         lines.groupBy("ticker", "currency", "periods")
@@ -164,9 +170,6 @@ def wide_metrics(
     )
     amounts, period_end = F.col("amounts"), F.col("period_end")
     columns = [amounts[key][period_end].alias(column) for column, key in keys.items()]
-    if rest:
-        others = F.map_filter(amounts, lambda key, _: ~key.isin(named_keys))
-        columns.append(F.transform_values(others, lambda _, own: own[period_end]).alias(rest))
     return years.select(
         "ticker",
         fiscal_year(period_end, year_basis).alias("fiscal_year"),

@@ -81,11 +81,11 @@ def score_basket_tracking(
 ) -> DataFrame:
     """Value each score's basket on every trading day of the next year, beside the benchmark.
 
-    Follows the screen and universe that ``full_screen_run`` saved in ``out_dir``, after redoing
-    whatever stages of it are missing or out of date. Writes ``basket_values``.
+    Follows the screen and universe that ``full_screen_run`` saved in ``out_dir``, as they are. Only
+    if there are none does it build them first. Writes ``basket_values``.
     """
     inputs, out = Inputs(spark, data_dir), Workspace(spark, out_dir)
-    priced = FullRun(inputs, out, as_of_year).screen().where("eoy_price > 0")
+    priced = FullRun(inputs, out, as_of_year).saved_screen().where("eoy_price > 0")
     members = priced.join(primary_symbols(out.load("universe")), "ticker")
     values = portfolios.daily_basket_values(members, inputs.table("prices"), BENCHMARK)
     return out.save("basket_values", values)

@@ -16,6 +16,7 @@ from factorpanel.operators.universe import (
     page_listings,
     primary_symbols,
 )
+from factorpanel.plans.feeds import merge_prices
 from factorpanel.plans.inputs import STORED_TABLES, Inputs
 from factorpanel.runtime import cached, side_by_side
 from factorpanel.sinks.arrivals import Arrivals
@@ -26,6 +27,8 @@ from factorpanel.sources.statement_pages import download_facts, download_units,
 from factorpanel.sources.tables import DOWNLOAD, fingerprint
 
 FILES, PAGES = "listing_files", "listing_pages"
+# What the jobs that follow a run read of it.
+SAVED_SCREEN = ("universe", "panel", "screen")
 
 
 class FullRun:
@@ -45,6 +48,26 @@ class FullRun:
         tag, panel = self._saved_panel()
         return self.out.table("screen").ensure(tag, lambda: screen_panel(panel))
 
+    def saved_screen(self) -> DataFrame:
+        """The screen as an earlier run saved it, from whatever lists; built only if there is none."""
+        is_saved = all(self.out.table(name).exists() for name in SAVED_SCREEN)
+        return self.out.load("screen") if is_saved else self.screen()
+
+    def repriced_screen(self, into: Workspace) -> tuple[DataFrame, DataFrame]:
+        """The saved screen, and the one that it becomes in ``into`` with the price sheets merged."""
+        spark = self.inputs.spark
+        old, (days, tag) = side_by_side(
+            spark, self.saved_screen, lambda: merge_prices(self.inputs, self.out)
+        )
+        tag += f" {fingerprint(spark, map(self.out.path, SAVED_SCREEN))} as of {self.as_of_year}"
+        universe = into.table("universe").ensure(tag, lambda: self.out.load("universe"))
+        labels = into.table("price_labels").ensure(
+            tag, lambda: label_prices(days, listed_pairs(universe), self.as_of_year)
+        )
+        saved, members = self.out.load("panel"), primary_symbols(universe)
+        panel = into.table("panel").ensure(tag, lambda: repriced(saved, members, labels).drop("symbol"))
+        return old, into.table("screen").ensure(tag, lambda: screen_panel(panel))
+
     def screens_by_list(self) -> DataFrame:
         """The saved screens of all lists, each at its own prices and named in ``url``."""
         tag, panel = self._saved_panel()

@@ -20,7 +20,7 @@ from factorpanel.sources.tables import PANEL_KEY, SCHEMAS, fingerprint, read_tab
 
 STORED_TABLES = ("ratio_facts", "statement_facts", "statement_units")
 # The input tables that jobs save under another name.
-SAVED_AS = {"saved_panel": "panel"}
+SAVED_AS = {"saved_panel": "panel", "prices": "day_prices"}
 
 
 class Inputs:

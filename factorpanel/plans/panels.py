@@ -3,16 +3,22 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from factorpanel.defaults import AS_OF_YEAR, OTHER_COLUMNS, WIDE_COLUMNS
+from factorpanel.defaults import AS_OF_YEAR
 from factorpanel.models.filed_titles import titles_by_amounts
 from factorpanel.operators.duplicates import (
     duplicate_columns,
     without_duplicate_columns,
     without_repeated_items,
 )
-from factorpanel.operators.metrics import long_metrics, retitled, statement_lines, wide_metrics
+from factorpanel.operators.metrics import (
+    WIDE_KEY,
+    long_metrics,
+    metric_cells,
+    retitled,
+    statement_lines,
+    wide_metrics,
+)
 from factorpanel.operators.panel import (
     RATIO_INPUTS,
     STATEMENT_INPUTS,
@@ -24,6 +30,7 @@ from factorpanel.operators.panel import (
 from factorpanel.operators.trees import item_paths, latest_items, subtotal_checks
 from factorpanel.plans.inputs import Inputs
 from factorpanel.runtime import materialize
+from factorpanel.sinks.column_groups import GROUP_COLUMNS
 from factorpanel.sinks.workspace import Workspace
 from factorpanel.sources.tables import DOWNLOAD
 
@@ -126,21 +133,17 @@ def ratio_columns_pruned(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    wide_columns: int = 2 * WIDE_COLUMNS,
+    group_columns: int = GROUP_COLUMNS,
 ) -> DataFrame:
     """Give the full ratio panel with only the last of each set of equal columns.
 
-    The result is long; ``pruned_ratio_panel`` is written wide, with a column per metric. If there
-    are more than ``wide_columns``, the rarest lie by key in the map ``other_columns``.
+    The result is long. ``pruned_ratio_panel`` is written wide, with a column for every remaining
+    metric, in groups of ``group_columns`` that share the panel's key.
     """
     lines = without_duplicate_columns(materialize(Inputs(spark, data_dir).ratio_lines()))
-    pruned = lines.where("metric_key IS NOT NULL")
-    uses = pruned.groupBy("metric_key").count().orderBy(F.desc("count"), "metric_key")
-    keys = [key for key, _ in uses.take(wide_columns + 1)]
-    rest = OTHER_COLUMNS if len(keys) > wide_columns else None
-    wide = wide_metrics(lines, {key: key for key in sorted(keys[:wide_columns])}, rest=rest)
-    Workspace(spark, out_dir).save("pruned_ratio_panel", wide)
-    return long_metrics(pruned)
+    panel = Workspace(spark, out_dir).wide("pruned_ratio_panel")
+    panel.replace(metric_cells(lines), WIDE_KEY, group_columns)
+    return long_metrics(lines.where("metric_key IS NOT NULL"))
 
 
 def statement_columns_pruned(spark: SparkSession, data_dir: str) -> DataFrame:

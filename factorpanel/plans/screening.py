@@ -25,6 +25,11 @@ MONEY_INPUTS = {
 }
 DEBT_SENSITIVE = ("enterprise_value", "ebitda_yield", "roce")
 
+# What a refresh of the prices compares, and all that it can change beside the unchanging score.
+COMPARED = ("eoy_price", "winner_12m", "value_quality_key")
+REVALUED = """eoy_price winner_12m enterprise_value book_to_market ebitda_yield ebit_yield eps_yield
+              p_score value_quality_key""".split()
+
 LABELLED_SCREEN = (*PANEL_KEY, "currency", "eoy_price", "winner_12m", *DERIVED)
 
 
@@ -55,6 +60,23 @@ def full_screen_run(
     return run.screen().select(*LABELLED_SCREEN)
 
 
+def screen_price_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of_year: int = AS_OF_YEAR
+) -> DataFrame:
+    """Carry newly fetched price sheets through to the saved screen, and compare old and new.
+
+    Takes what ``full_screen_run`` saved in ``out_dir``, and builds that only if it is absent. The
+    sheets are merged into ``day_prices``. The new ``price_labels``, ``panel`` and ``screen`` go to
+    the folder ``refreshed``, which other jobs can read as they read the run's own. No download is
+    parsed again, and the run's tables stay as they are.
+    """
+    out = Workspace(spark, out_dir)
+    run = FullRun(Inputs(spark, data_dir), out, as_of_year)
+    old, new = run.repriced_screen(Workspace(spark, out.path("refreshed")))
+    before = old.select(*PANEL_KEY, *(F.col(name).alias(f"old_{name}") for name in COMPARED))
+    return before.join(new.select(*PANEL_KEY, *REVALUED), PANEL_KEY, "left")
+
+
 def exchange_rankings(
     spark: SparkSession,
     data_dir: str,

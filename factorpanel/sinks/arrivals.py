@@ -1,30 +1,48 @@
 """Remember which landed files a step has consumed, so that it only ever reads the new ones.
 
-Like Spark's own file index, the lists of files are kept by the application; no row is.
+The consumed files are a keyed table, and the new ones an anti-join of the listing with it. Only a
+digest of the listing, and a filter of fixed size for the scan, ever leave Spark.
 """
 
 import hashlib
-import json
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from factorpanel.sinks.folder import Folder, folder_name
+from factorpanel.runtime import broadcast_counted, stage
+from factorpanel.sinks.folder import folder_name
 from factorpanel.sinks.table import KeyedTable
 from factorpanel.sinks.workspace import Workspace
-from factorpanel.sources.tables import table_files
+from factorpanel.sources.tables import DOWNLOAD, FILE_MODIFIED, FILE_PATH, files_digest, table_files
+
+# Paths are hashed into this many lanes, and a scan opens no file of a lane without a new one.
+PATH_LANES = 16_384
 
 
 @dataclass(frozen=True)
 class Arrivals:
-    """The ``rows`` of the new files, or of the whole table if ``is_all``, under a lasting tag."""
+    """The ``rows`` of the new files, or of the whole ``table`` if ``is_all``, under a lasting tag."""
 
     rows: DataFrame
+    table: DataFrame
     is_all: bool
     tag: str
 
+    def whole_downloads(self) -> DataFrame:
+        """The new rows, and those of the same downloads that earlier files held.
+
+        The times of fetch let the scan pass over all other files by their statistics.
+        """
+        if self.is_all:
+            return self.rows
+        touched = stage(self.rows.select(*DOWNLOAD).distinct())
+        times = [F.min("fetched_at").cast("string"), F.max("fetched_at").cast("string")]
+        count, *bounds = touched.agg(F.count("*"), *times).first()
+        in_time = F.col("fetched_at").between(*(F.lit(at).cast("timestamp_ntz") for at in bounds))
+        return self.table.where(in_time).join(broadcast_counted(touched, count), DOWNLOAD, "semi")
+
     def store(self, table: KeyedTable, rows: DataFrame, delete: DataFrame | None = None) -> None:
         """Bring a table that mirrors the input up to date, unless a stopped run already has."""
         if table.has_tag(self.tag):
@@ -35,6 +53,23 @@ class Arrivals:
             table.upsert(rows, delete, self.tag)
 
 
+def _rows_in(scan: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of ``scan`` that lie in ``files``.
+
+    Spark applies the filter to its list of files, before it opens any. The join then removes the
+    rows of the few others that are as recent and share a lane.
+    """
+    lane = f"pmod(xxhash64({{}}), {PATH_LANES})".format
+    count, since, lanes = files.selectExpr(
+        "count(*)", "min(modified)", f"array_join(collect_set(string({lane('path')})), ',')"
+    ).first()
+    if not count:
+        return scan.limit(0)
+    likely = scan.where(f"{FILE_MODIFIED} >= {since} AND {lane(FILE_PATH)} IN ({lanes})")
+    paths = broadcast_counted(files.selectExpr("path AS _path"), count)
+    return likely.selectExpr("*", f"{FILE_PATH} AS _path").join(paths, "_path", "semi").drop("_path")
+
+
 def consume(
     out: Workspace,
     step: str,
@@ -49,24 +84,17 @@ def consume(
     file has changed or gone or the ``settings`` differ. The files count as consumed when it
     returns, so it must bear repeating. The result is a tag for the table's present state.
     """
-    ledger = Folder(out.spark, out.path(f"consumed_files/{folder_name(step)}"))
-    runs = [name for name in ledger.names() if name.endswith(".json")]
-    seen, seen_with = set(), None
-    for run in map(ledger.read_json, reversed(runs)):
-        seen, seen_with = seen.union(map(tuple, run["files"])), run["settings"]
-        if run["is_all"]:
-            break
-
-    files = set(map(tuple, table_files(out.spark, [path]).collect()))
-    tag = hashlib.sha256(json.dumps([settings, sorted(files)]).encode()).hexdigest()
-    is_all = seen_with != settings or not seen <= files
-    new = sorted(files if is_all else files - seen)
-    if is_all or new:
-        literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name) for name, *_ in new]
-        # Opened after the listing, so a file that lands in between is at worst read twice.
-        whole = read()
-        rows = whole if is_all else out.spark.read.schema(whole.schema).parquet(*literal)
-        action(Arrivals(rows, is_all, tag))
-        record = {"files": new, "is_all": is_all, "settings": settings}
-        ledger.write_json(f"{len(runs) + 1:06d}.json", record)
+    ledger = out.keyed(f"file_ledgers/{folder_name(step)}", ["path"])
+    files = table_files(out.spark, [path]).withColumn("settings", F.lit(settings))
+    tag = hashlib.sha256(f"{files_digest(files)} {settings}".encode()).hexdigest()
+    if ledger.has_tag(tag):
+        return tag
+
+    # Opened after the listing, so a file that lands in between is at worst read twice.
+    table, consumed = read(), ledger.read() if ledger.exists() else None
+    is_all = consumed is None or not consumed.join(files, files.columns, "left_anti").isEmpty()
+    files = files if is_all else stage(files.join(consumed, "path", "left_anti"))
+    new = Arrivals(table if is_all else _rows_in(table, files), table, is_all, tag)
+    action(new)
+    new.store(ledger, files)
     return tag

@@ -7,6 +7,7 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
 from factorpanel.runtime import concurrently, scratch_folder
+from factorpanel.sinks.column_groups import WideTable
 from factorpanel.sinks.folder import Folder
 from factorpanel.sinks.table import KeyedTable, Table
 
@@ -38,6 +39,10 @@ class Workspace:
         """The table ``name``, to be updated by ``key``."""
         return KeyedTable(self.spark, self.path(name), key, recency, partition_by)
 
+    def wide(self, name: str) -> WideTable:
+        """The table ``name``, which may have any number of columns."""
+        return WideTable(self.spark, self.path(name))
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Save ``rows`` as the snapshot ``name``, in place of the last one, and load them back."""
         return self.table(name).replace(rows)
@@ -48,11 +53,11 @@ class Workspace:
         return dict(zip(tables, saved))
 
     def load(self, name: str) -> DataFrame:
-        """The rows of the table ``name``, whether it was saved whole or is updated by key."""
+        """The rows of the table ``name``, of whichever of the three kinds it is."""
         versions = self.table(name).versions()
         if versions and versions[-1].key:
             return self.keyed(name, versions[-1].key, versions[-1].recency).read()
-        return self.table(name).read()
+        return (self.wide(name) if self.wide(name).exists() else self.table(name)).read()
 
     def save_model(self, name: str, model: MLWritable) -> str:
         """Save an MLlib model as the next numbered version of ``name``, and return its path."""

@@ -10,6 +10,10 @@ DOWNLOAD = ["ticker", "fetched_at"]
 # An annual panel has one row per company and fiscal year.
 PANEL_KEY = ["ticker", "fiscal_year"]
 
+# The file that a scanned row comes from, and when that file was written.
+FILE_PATH = "_metadata.file_path"
+FILE_MODIFIED = "unix_millis(_metadata.file_modification_time)"
+
 SCHEMAS = {
     "listing_files": "file_name string, file_bytes binary",
     "listing_pages": "url string, fetched_at timestamp_ntz, html string",
@@ -69,13 +73,16 @@ def table_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
         .load(list(paths))
-        .selectExpr("path", "length", "unix_millis(modificationTime) AS modified")
+        .selectExpr(f"{FILE_PATH} AS path", "length", f"{FILE_MODIFIED} AS modified")
         .coalesce(spark.sparkContext.defaultParallelism)
     )
 
 
+def files_digest(files: DataFrame) -> str:
+    """A text that stands for some :func:`table_files`, in whatever order."""
+    return files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0] or "empty"
+
+
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     """A text that changes when a file at or beneath ``paths`` comes, goes or changes."""
-    files = table_files(spark, paths)
-    digest = F.bit_xor(F.xxhash64(*files.columns))
-    return files.agg(F.hex(digest)).first()[0] or "empty"
+    return files_digest(table_files(spark, paths))

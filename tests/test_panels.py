@@ -115,12 +115,15 @@ def test_the_pruned_panel_is_written_wide(spark, tmp_path):
     assert rows_of(wide) == [("A", 2020, 1, 1), ("A", 2021, 2, None), ("B", 2020, None, None)]
 
 
-def test_rare_metrics_of_the_pruned_panel_go_into_a_map(spark, tmp_path):
-    land(tmp_path, "ratio_facts", EQUAL_COLUMNS)
+@pytest.mark.parametrize("options", [{}, {"group_columns": 128}])
+def test_three_hundred_metrics_are_read_back_as_columns(spark, tmp_path, options):
+    facts = [ratio_line("A", f"m{n:03d}", {2020: n}, n)[0] for n in range(300)]
+    land(tmp_path, "ratio_facts", [*facts, *ratio_line("B", "m299", {2020: -1})])
     out = Workspace(spark, str(tmp_path / "out"))
-    panels.ratio_columns_pruned(spark, str(tmp_path), out.root, wide_columns=1)
-    wide = out.load("pruned_ratio_panel").where("fiscal_year = 2020").orderBy("ticker")
-    assert [row[-2:] for row in wide.collect()] == [(1, {"D1": 1}), (None, {})]
+    panels.ratio_columns_pruned(spark, str(tmp_path), out.root, **options)
+    wide = out.load("pruned_ratio_panel").drop("fiscal_year", "period_end", "currency")
+    assert wide.columns == ["ticker", *(f"M{n:03d}1" for n in range(300))]
+    assert rows_of(wide) == [("A", *range(300)), ("B", *[None] * 299, -1)]
 
 
 def test_equal_columns_of_a_wide_table(spark):

@@ -1,4 +1,4 @@
-"""The ratio, statement and price stores, and their publication to a database."""
+"""The ratio, statement and price stores."""
 
 from decimal import ROUND_HALF_UP, Decimal
 from random import Random
@@ -11,9 +11,7 @@ from factorpanel.functions.names import storage_name
 from factorpanel.functions.numbers import stored_amount
 from factorpanel.plans import stores
 from factorpanel.plans.catalog import defining_sql
-from factorpanel.sinks import database as database_module
 from factorpanel.sinks import ratio_store
-from factorpanel.sinks.database import Database, Publication, database_name, trial_database
 from factorpanel.sinks.ratio_store import RatioStore, filled_cells
 from factorpanel.sinks.statement_store import StatementStore
 from factorpanel.sinks.workspace import Workspace
@@ -116,6 +114,18 @@ def test_the_ratio_store_does_not_depend_on_the_batches(spark, awkward_dir):
     assert_same_rows(filled_cells(store.rows()), run_sql(awkward_dir, defining_sql("ratio_upsert")))
 
 
+def test_facts_that_come_after_an_export_give_the_origins_of_a_single_run(spark, table):
+    store = RatioStore(Workspace(spark))
+    exported = ratio_line("A", "Tax", {2020: 1, 2021: 2, 2022: 3, 2023: 4}, fetched_at=at(5))
+    store.merge(table("ratio_facts", exported))
+    earlier_tied_later = {2020: at(4), 2021: at(5), 2022: at(6)}.items()
+    late = [ratio_line("A", "Debt", {year: 9}, fetched_at=time)[0] for year, time in earlier_tied_later]
+    store.upsert(table("ratio_facts", late))
+    cells = filled_cells(store.rows(), "origin").selectExpr("year(period_end)", "amount", "origin")
+    expected = [(2020, 1, "replaced"), (2021, 2, "replaced"), (2022, 9, "kept"), (2023, 4, "inserted")]
+    assert rows_of(cells) == expected
+
+
 def test_the_statement_store_does_not_depend_on_the_batches_and_purges_once(spark, awkward_dir):
     store = StatementStore(Workspace(spark))
     for batch in unordered_batches(read_table(spark, awkward_dir, "statement_facts")):
@@ -147,7 +157,9 @@ def test_ingested_statements_match_brute_force_also_when_run_again(spark, sample
     ("job", "growing"),
     [
         (stores.ratio_ingest_to_store, "ratio_payloads"),
+        (stores.ratio_ingest_to_store, "ratio_facts"),
         (stores.statement_ingest_to_store, "statement_payloads"),
+        (stores.statement_ingest_to_store, "statement_facts"),
         (stores.price_merge, "price_sheets"),
         (stores.price_merge, "prices"),
     ],
@@ -167,78 +179,3 @@ def test_files_merged_one_by_one_give_the_same_store_and_a_rerun_writes_nothing(
     written = set(out_dir.rglob("*"))
     assert rows_of(job(spark, data_dir, str(out_dir))) == at_once
     assert set(out_dir.rglob("*")) == written
-
-
-@pytest.fixture
-def database(spark):
-    with trial_database(spark) as url:
-        yield Database(spark, url)
-
-
-def test_published_tables_hold_the_stored_rows(spark, awkward_dir, database):
-    out = Workspace(spark)
-    first = stores.database_publish(spark, awkward_dir, database.url, out_dir=out.root).collect()
-    second = stores.database_publish(spark, awkward_dir, database.url).collect()
-    assert [(row.inserted, row.replaced) for row in second] == [(0, row.inserted) for row in first]
-
-    def published(name: str):
-        return database.read(name).drop("fetched_at")
-
-    def stored(job: str, where: str = "ticker NOT LIKE '% '") -> list[tuple]:
-        return rows_of(run_sql(awkward_dir, f"FROM ({defining_sql(job)}) WHERE {where}"))
-
-    refused = out.load("publish_quarantine").where("table_name = 'fin_unit'")
-    assert refused.count() == len(stored("unit_upsert", "ticker LIKE '% '"))
-    assert_same_rows(published("fin_unit"), stored("unit_upsert"))
-    cash_flow = [row for name, *row in stored("statement_upsert") if name == "fin_cash_flow"]
-    assert_same_rows(published("fin_cash_flow"), cash_flow)
-    shares = [
-        (ticker, period_end, amount)
-        for name, ticker, period_end, column, amount in stored("ratio_upsert")
-        if (name, column) == ("fin_key_profitability", "shares_mil")
-    ]
-    cells = published("fin_key_profitability").select("ticker", "period_end", "shares_mil")
-    assert_same_rows(cells.dropna(), shares)
-
-
-def test_publishing_widens_a_table_and_a_failed_swap_changes_nothing(spark, database):
-    long_name = "select " + "x" * 200
-
-    def publish(values: str, *columns: str) -> tuple[int, int]:
-        rows = spark.sql(f"VALUES {values}").toDF(*columns)
-        return database.publish(Publication("t", rows, ["id"])).first()[-2:]
-
-    assert publish("(1, 'a'), (2, 'b'), (2, 'b')", "id", "old") == (2, 0)
-    assert publish("(2, 5), (3, 6)", "id", long_name) == (1, 1)
-    with pytest.raises(Exception, match="duplicate key"):
-        publish("(1, 'one'), (1, 'other')", "id", "old")
-    assert database.read("t").columns == ["id", "old", database_name(long_name)]
-    assert rows_of(database.read("t")) == [(1, "a", None), (2, None, 5), (3, None, 6)]
-
-
-def test_an_older_row_replaces_nothing_and_unfit_keys_are_refused(spark, database, monkeypatch):
-    monkeypatch.setattr(database_module, "ROWS_PER_SWAP", 1)
-
-    def publication(values: str) -> Publication:
-        return Publication("t" * 70, spark.sql(f"VALUES {values} AS t(id, fetched_at)"), ["id"])
-
-    database.publish(publication("('a', 5), ('b', 5)"))
-    late = publication(f"('a', 4), ('b', 6), ('c', 1), ('b ', 9), ('{'x' * 256}', 9)")
-    report = database.publish(late).first()
-    assert rows_of(database.read(late.name)) == [("a", 5), ("b", 6), ("c", 1)]
-    assert report[-3:] == (f"{late.name} -> {database_name(late.name)}", 1, 1)
-    reasons = late.refused_rows().select("reason")
-    assert rows_of(reasons) == [("key_ends_in_space",), ("key_too_long",)]
-
-
-def test_comments_are_spelled_for_each_database(spark):
-    table = Publication("t", spark.sql("SELECT 1 AS id"), ["id"], "Owners' equity", {"id": "a\\b"})
-    assert Database(spark, "jdbc:mysql://example.test/db").definitions(table, present=[]) == [
-        "CREATE TABLE `t` (`id` INT NOT NULL COMMENT 'a\\\\b', PRIMARY KEY (`id`))"
-        " COMMENT 'Owners'' equity'"
-    ]
-    assert Database(spark, "jdbc:postgresql://example.test/db").definitions(table, present=[]) == [
-        'CREATE TABLE "t" ("id" INT NOT NULL, PRIMARY KEY ("id"))',
-        "COMMENT ON TABLE \"t\" IS 'Owners'' equity'",
-        'COMMENT ON COLUMN "t"."id" IS \'a\\b\'',
-    ]

@@ -1,16 +1,18 @@
-"""Snapshots and keyed tables."""
+"""Snapshots, keyed tables, column groups and the ledger of consumed files."""
 
+import os
 from pathlib import Path
 
 import pytest
 
 from factorpanel.plans import stores
 from factorpanel.plans.inputs import Inputs
+from factorpanel.sinks import arrivals
 from factorpanel.sinks import table as table_module
 from factorpanel.sinks.table import KeyedTable, Table
 from factorpanel.sinks.workspace import Workspace
 from factorpanel.sources.tables import read_table
-from tests.helpers import assert_same_table, land, landed, rows_of
+from tests.helpers import assert_same_table, land, landed, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -129,3 +131,35 @@ def test_a_step_gets_each_file_until_it_has_consumed_it_once(spark, tmp_path):
     (data_dir / "ratio_layout.parquet/part-1.parquet").unlink()
     consume("other settings")
     assert seen == [([1], True), ([2], False), ([1, 2], True), ([2], True)]
+
+
+@pytest.mark.parametrize("lanes", [1, arrivals.PATH_LANES])
+def test_a_late_file_is_found_and_a_consumed_one_is_not_read(spark, tmp_path, monkeypatch, lanes):
+    monkeypatch.setattr(arrivals, "PATH_LANES", lanes)
+    inputs, out, seen = Inputs(spark, str(tmp_path)), Workspace(spark, str(tmp_path / "out")), []
+    files = [tmp_path / f"ratio_layout.parquet/part-{n}.parquet" for n in (1, 2, 3)]
+    for n, written_at in enumerate([1_000, 3_000, 2_000]):
+        land(tmp_path, "ratio_layout", [(n, "a", "a")])
+        os.utime(files[n], (written_at, written_at))
+        inputs.consume("ratio_layout", out, lambda new: seen.extend(rows_of(new.rows)), "test")
+        # Deliberately corrupted, at its old size and date: opening it again would fail.
+        files[0].write_bytes(bytes(files[0].stat().st_size))
+        os.utime(files[0], (1_000, 1_000))
+    assert [number for number, *_ in seen] == [0, 1, 2]
+
+
+def test_rare_columns_cost_only_their_rows_and_a_stopped_write_changes_nothing(
+    spark, tmp_path, monkeypatch
+):
+    def cells(values: str):
+        return spark.sql(f"VALUES {values} AS t(id, name, value)")
+
+    wide = Workspace(spark, str(tmp_path)).wide("t")
+    wide.replace(cells("(1, 'z', 1D), (2, 'z', 2D), (2, 'a.b', 3D), (3, NULL, NULL)"), ["id"], 1)
+    assert rows_of(spark.read.parquet(str(tmp_path / "t/column_groups/000001/2"))) == [(2, 3)]
+    assert "Join" not in physical_plan(wide.read(["z"]))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, "replace", lambda *_, tag: 1 / 0)
+        wide.replace(cells("(1, 'x', 1D), (1, 'y', 1D)"), ["id"], 1)
+    assert wide.read().columns == ["id", "a.b", "z"]
+    assert rows_of(wide.read()) == [(1, None, 1), (2, 3, 2), (3, None, None)]
