@@ -28,12 +28,11 @@ from factorpanel.llm.frames import per_text, struct_array
 from factorpanel.llm.words import (
     chunks,
     distinct,
-    ngrams,
     offsets_of,
     opens_run,
     ranges,
     scramble,
-    split_words,
+    word_ngrams,
 )
 
 # Groups per group that the differences can spoil.
@@ -65,8 +64,7 @@ class Scheme(NamedTuple):
 
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sorted hashes of each text's distinct shingles, and their offsets."""
-        words = split_words(pc.ascii_lower(texts))
-        shingles, offsets = ngrams(words.hashes(), words.offsets, self.words)
+        shingles, offsets = word_ngrams(pc.ascii_lower(texts), self.words)
         sets = [distinct(shingles[start:end]) for start, end in pairwise(offsets.tolist())]
         return np.concatenate(sets), offsets_of(list(map(len, sets)))
 
@@ -88,31 +86,35 @@ class Scheme(NamedTuple):
         partner = np.minimum(top, size * 100 // self.percent)
         return Bands(rows, numbers, groups, spoilers * groups - self._distance(size, partner))
 
+    def _part_sums(self, shingles: np.ndarray, offsets: np.ndarray, bands: Bands) -> np.ndarray:
+        """The sum of the shingles in each part, with a row for each group of each band."""
+        parts = bands.groups * self.parts
+        first_parts, own_band = offsets_of(parts), np.searchsorted(bands.rows, range(len(offsets)))
+        sums = np.zeros(first_parts[-1], np.uint64)
+        for start in range(0, len(shingles), SIGNATURES_AT_ONCE):
+            members = shingles[start : start + SIGNATURES_AT_ONCE]
+            lower = np.repeat(own_band[:-1], np.diff(offsets.clip(start, start + len(members))))
+            # A part is a range of hashes.
+            fractions = (members >> 32).view(np.int64)
+            for band in (lower, lower + 1):
+                np.add.at(sums, first_parts[band] + (fractions * parts[band] >> 32), members)
+        return sums.reshape(-1, self.parts)
+
     def signatures(
         self, shingles: np.ndarray, offsets: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """All signatures of these sets, and the row of each."""
-        sizes = np.diff(offsets)
-        bands = self.bands(sizes)
-        sizes, parts = sizes[bands.rows], bands.groups * self.parts
-        members = shingles[ranges(offsets[bands.rows], sizes)]
-        # A part is a range of hashes, so its shingles lie side by side.
-        part_of = ((members >> 32).view(np.int64) * np.repeat(parts, sizes)) >> 32
-        part_of += np.repeat(offsets_of(parts)[:-1], sizes)
-        firsts = np.flatnonzero(opens_run(part_of))
-        sums = np.zeros(parts.sum(), np.uint64)
-        sums[part_of[firsts]] = np.add.reduceat(members, firsts)
-
-        sums = sums.reshape(-1, self.parts)
+        bands = self.bands(np.diff(offsets))
+        sums = self._part_sums(shingles, offsets, bands)
         group = scramble(ranges(bands.numbers << 32, bands.groups))
-        subsets = enumerate(combinations(range(self.parts), self.parts - self.left_out))
-        hashed = np.column_stack(
-            [scramble(sum((sums[:, part] for part in subset), group + n)) for n, subset in subsets]
-        )
-        counts = bands.groups * hashed.shape[1]
+        subsets = list(combinations(range(self.parts), self.parts - self.left_out))
         # The last bit tells a set's two bands apart.
-        parity = np.repeat(bands.numbers % 2, counts).astype(np.uint64)
-        return hashed.ravel() << 1 | parity, np.repeat(bands.rows, counts)
+        parity = np.repeat(bands.numbers % 2 == 1, bands.groups)
+        hashed = np.empty((len(group), len(subsets)), np.uint64)
+        for n, subset in enumerate(subsets):
+            content = sum((sums[:, part] for part in subset), group + n)
+            hashed[:, n] = scramble(content) << 1 | parity
+        return hashed.ravel(), np.repeat(bands.rows.astype(np.int32), bands.groups * len(subsets))
 
 
 def _describe(texts: pa.Array, scheme: Scheme) -> pa.Array:
@@ -171,11 +173,13 @@ def _send(
     for batch in batches:
         for own, texts in chunks(batch["text"]):
             found, rows = scheme.signatures(*scheme.shingle_sets(texts))
-            signatures.append(found)
-            holders.append(batch["doc_id"][own].to_numpy()[rows])
-            if sum(map(len, holders)) >= SIGNATURES_AT_ONCE:
-                yield _parcels(np.concatenate(signatures), np.concatenate(holders), buckets)
-                signatures, holders = [], []
+            ids = batch["doc_id"][own].to_numpy()
+            for start in range(0, len(found), SIGNATURES_AT_ONCE):
+                signatures.append(found[start : start + SIGNATURES_AT_ONCE])
+                holders.append(ids[rows[start : start + SIGNATURES_AT_ONCE]])
+                if sum(map(len, holders)) >= SIGNATURES_AT_ONCE:
+                    yield _parcels(np.concatenate(signatures), np.concatenate(holders), buckets)
+                    signatures, holders = [], []
     if any(map(len, holders)):
         yield _parcels(np.concatenate(signatures), np.concatenate(holders), buckets)
 

@@ -7,6 +7,7 @@ task runs it over one slice of the examples, and Spark averages the slices' stat
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -21,10 +22,12 @@ from factorpanel.llm.words import (
     chunks,
     ngrams,
     opens_run,
+    pieces,
     rows_of,
     run_hashes,
     scramble,
     split_words,
+    tally_all,
     utf8,
 )
 
@@ -69,11 +72,8 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
-def hashed_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts' sparse vectors as rows, features and values, ordered by row.
-
-    A value is the root of the feature's share of its text, so length does not sway a score.
-    """
+def _cells(texts: pa.Array, repeated: int) -> Iterator[np.ndarray]:
+    """The row and feature of each n-gram that does not lie within the first ``repeated`` words."""
     words, (data, _) = split_words(texts), utf8(texts)
     classes = _SHAPES.take(data)
     changes = opens_run(classes)
@@ -84,15 +84,21 @@ def hashed_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     # A word that repeats the one before it has a shape of its own.
     shapes[~(opens_run(words.codes) | opens_run(rows_of(words.offsets)))] = 1
 
-    cells = []
     for hashes in (words.hashes(), shapes):
         for n in NGRAM_SIZES:
             grams, offsets = ngrams(hashes, words.offsets, n)
-            cells.append(rows_of(offsets) << HASH_BITS | (grams >> 64 - HASH_BITS).view(np.int64))
-    cells = np.sort(np.concatenate(cells))
-    firsts = np.flatnonzero(opens_run(cells))
-    counts = np.diff(firsts, append=len(cells))
-    rows, features = cells[firsts] >> HASH_BITS, cells[firsts] & (_INTERCEPT - 1)
+            cells = rows_of(offsets) << HASH_BITS | (grams >> 64 - HASH_BITS).view(np.int64)
+            yield cells[max(repeated - n + 1, 0) :]
+
+
+def hashed_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' sparse vectors as rows, features and values, ordered by row.
+
+    A value is the root of the feature's share of its text, so length does not sway a score.
+    """
+    by_piece = (np.concatenate([*_cells(*piece)]) for piece in pieces(texts, max(NGRAM_SIZES)))
+    cells, counts = tally_all(by_piece)
+    rows, features = cells >> HASH_BITS, cells & (_INTERCEPT - 1)
     return rows, features, np.sqrt(counts / np.bincount(rows, counts)[rows])
 
 
@@ -161,8 +167,8 @@ def _score(texts: pa.Array, weights: Broadcast) -> pa.Array:
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add each text's ``score``, the chance of label 1, and ``predicted``: 1 from ``threshold`` on.
 
-    Every row is scored on its whole text and on its own, without a shuffle. A null or empty text
-    has no n-gram, so the intercept alone scores it.
+    Every row is scored on its whole text, however long, and on its own, without a shuffle. A null
+    or empty text has no n-gram, so the intercept alone scores it.
     """
     weights = np.zeros(_INTERCEPT + 1)
     weights[model.features] = model.weights

@@ -13,7 +13,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +20,12 @@ from factorpanel.llm.frames import per_text, struct_array
 from factorpanel.llm.words import (
     NOT_SPACE,
     chunks,
+    offsets_of,
     opens_run,
-    ranges,
-    run_hashes,
+    pieces,
     scramble,
-    split_words,
     utf8,
+    word_ngrams,
 )
 
 SAMPLE_ROWS = 2_000
@@ -40,16 +39,18 @@ def _marked_per_row(marked: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _count_bytes(wanted: np.ndarray, texts: pa.Array) -> np.ndarray:
-    data, offsets = utf8(texts)
-    return _marked_per_row(wanted.take(data), offsets)
+    encoded = (utf8(piece) for piece, _ in pieces(texts))
+    return sum(_marked_per_row(wanted.take(data), offsets) for data, offsets in encoded)
 
 
 def _count_words(texts: pa.Array) -> np.ndarray:
-    data, offsets = utf8(texts)
-    inside = NOT_SPACE.take(data)
-    after_gap = np.append(True, ~inside)
-    after_gap[offsets] = True
-    return _marked_per_row(inside & after_gap[:-1], offsets)
+    def in_piece(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        inside = NOT_SPACE.take(data)
+        after_gap = np.append(True, ~inside)
+        after_gap[offsets] = True
+        return _marked_per_row(inside & after_gap[:-1], offsets)
+
+    return sum(in_piece(*utf8(piece)) for piece, _ in pieces(texts))
 
 
 def _worded_lines(texts: pa.Array) -> Iterator[list[bytes]]:
@@ -66,18 +67,15 @@ def _count_duplicate_lines(texts: pa.Array) -> np.ndarray:
 
 
 def _count_repeated_words(texts: pa.Array) -> np.ndarray:
-    words = split_words(texts)
-    counts = np.maximum(np.diff(words.offsets) - REPEAT_WINDOW + 1, 0)
-    starts = ranges(words.offsets[:-1], counts)
-    windows = run_hashes(words.hashes(), starts, starts + REPEAT_WINDOW)
-    windows += np.repeat(scramble(np.arange(len(texts))), counts)
-    ordered = np.sort(windows)
-    repeated = pc.is_in(pa.array(windows), pa.array(ordered[~opens_run(ordered)]))
-    starts = starts[repeated.to_numpy(zero_copy_only=False)]
-    covered = np.zeros(len(words.codes), bool)
-    for step in range(REPEAT_WINDOW):
-        covered[starts + step] = True
-    return _marked_per_row(covered, words.offsets)
+    windows, offsets = word_ngrams(texts, REPEAT_WINDOW)
+    windows += np.repeat(scramble(np.arange(len(texts))), np.diff(offsets))
+    order = np.argsort(windows)
+    opens, repeats = opens_run(windows[order]), np.empty(len(windows), bool)
+    repeats[order] = ~(opens & np.roll(opens, -1))
+    # With room for the words after each text's last window start, there is a mark for every word.
+    starts = np.insert(repeats, np.repeat(offsets[1:], REPEAT_WINDOW - 1), False)
+    covered = np.any([np.roll(starts, step) for step in range(REPEAT_WINDOW)], axis=0)
+    return _marked_per_row(covered, offsets_of(np.diff(offsets) + REPEAT_WINDOW - 1))
 
 
 type Measures = Mapping[str, Callable[[pa.Array], np.ndarray]]
@@ -240,10 +238,12 @@ def run_cascade(
 ) -> DataFrame:
     """Profile, order and apply ``rules``; see :func:`apply_rules` for the columns added.
 
-    Every row is judged on its whole text and on its own, without a shuffle. A null text counts as
-    empty: all its measures are 0. As the order rests on timings, a text that breaks several rules
-    may be charged to another of them in the next run.
+    Every row is judged on its whole text, however long, and on its own, without a shuffle. A null
+    text counts as empty: all its measures are 0. A reported measure is taken anyway, and so costs
+    its rules nothing. As the order rests on timings, a text that breaks several rules may be
+    charged to another of them in the next run.
     """
     if rules:
-        rules = order_rules(rules, profile_rules(docs, rules, measures, sample_rows))
+        seconds, outcomes = profile_rules(docs, rules, measures, sample_rows)
+        rules = order_rules(rules, Profile({**seconds, **dict.fromkeys(report, 0.0)}, outcomes))
     return apply_rules(docs, rules, measures, report)

@@ -18,6 +18,8 @@ CHUNK_BYTES = 1 << 19
 NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 ALPHANUMERIC = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
 _SENTENCE_END = r"""[.!?…。！？]["'”’»)\]]*$"""
+# Scripts that put no space between words. Each of their characters is a term.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -130,8 +132,7 @@ def tally_all(parts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return values, counts
 
 
-def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Words:
-    """The longest runs of ``word_bytes``: by default, what lies between ASCII white space."""
+def _split_piece(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     data, text_offsets = utf8(texts)
     inside = word_bytes.take(data)
     joined = np.zeros(len(data) + 1, bool)
@@ -139,15 +140,36 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Words:
     joined[text_offsets] = False
     starts = np.flatnonzero(inside & ~joined[:-1])
     ends = np.flatnonzero(inside & ~joined[1:]) + 1
-    buffers = pa.py_buffer(offsets_of(ends - starts)), pa.py_buffer(data[inside])
-    coded = pa.LargeStringArray.from_buffers(len(starts), *buffers).dictionary_encode()
+    coded = from_utf8(data[inside], offsets_of(ends - starts)).dictionary_encode()
     offsets = np.searchsorted(starts, text_offsets)
     return Words(offsets, starts, ends, coded.indices.to_numpy(), coded.dictionary)
 
 
+def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Words:
+    """The longest runs of ``word_bytes``: by default, what lies between ASCII white space.
+
+    One long text is split piece by piece, and then takes twelve bytes a word.
+    """
+    if len(texts) > 1 or len(utf8(texts)[0]) <= CHUNK_BYTES:
+        return _split_piece(texts, word_bytes)
+    columns, vocabularies, before = [], [], np.zeros((3, 1), np.int32)
+    for piece, _ in pieces(texts, 0, word_bytes):
+        own, size = _split_piece(piece, word_bytes), len(utf8(piece)[0])
+        columns.append(np.array([own.starts, own.ends, own.codes], np.int32) + before)
+        vocabularies.append(own.vocabulary)
+        before[:, 0] += size, size, len(own.vocabulary)
+    starts, ends, codes = np.hstack(columns)
+    coded = pa.concat_arrays(vocabularies).dictionary_encode()
+    codes[:] = coded.indices.to_numpy()[codes]
+    return Words(np.array([0, len(codes)]), starts, ends, codes, coded.dictionary)
+
+
 def split_terms(texts: pa.Array) -> Words:
     """The lower-cased runs of letters and digits, so that case and punctuation do not count."""
     plain = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN]", " ")
+    # The characters of those scripts all take three bytes or more.
+    if utf8(plain)[0].max(initial=0) >= 0xE0:
+        plain = pc.replace_substring_regex(plain, _UNSPACED, r" \0 ")
     return split_words(pc.utf8_lower(plain), ALPHANUMERIC)
 
 
@@ -165,8 +187,7 @@ def sentence_texts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All sentences, each with the white space after it, and each text's offset among them."""
     words, (data, _) = split_words(texts), utf8(texts)
     sentences = sentence_offsets(texts, words)
-    starts = pa.py_buffer(np.append(words.starts, len(data))[sentences])
-    split = pa.LargeStringArray.from_buffers(len(sentences) - 1, starts, pa.py_buffer(data))
+    split = from_utf8(data, np.append(words.starts[sentences[:-1]], len(data)))
     return split, np.searchsorted(sentences, words.offsets)
 
 
@@ -186,11 +207,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each run ``hashes[start:end]`` that depends on its content and order alone."""
-    powers = np.cumprod(np.full(len(hashes), _BASE, np.uint64))
-    inverses = np.cumprod(np.full(len(hashes), pow(_BASE, -1, 1 << 64), np.uint64))
     sums = np.zeros(len(hashes) + 1, np.uint64)
-    np.cumsum(hashes * powers, out=sums[1:])
-    return scramble((sums[ends] - sums[starts]) * inverses[starts])
+    np.cumprod(np.broadcast_to(np.uint64(_BASE), len(hashes)), out=sums[1:])
+    sums[1:] *= hashes
+    runs = np.cumsum(sums, out=sums)[ends] - sums[starts]
+    inverse = np.uint64(pow(_BASE, -1, 1 << 64))
+    return scramble(runs * np.cumprod(np.broadcast_to(inverse, len(sums)), out=sums)[starts])
 
 
 def ngrams(hashes: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -200,3 +222,10 @@ def ngrams(hashes: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray,
     starts = ranges(offsets[:-1], counts)
     ends = starts + np.repeat(np.minimum(lengths, n), counts)
     return run_hashes(hashes, starts, ends), offsets_of(counts)
+
+
+def word_ngrams(chunk: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The :func:`ngrams` of a chunk's words. Of a long text, nothing else is held whole."""
+    split = (split_words(piece) for piece, _ in pieces(chunk, n - 1))
+    hashes, offsets = zip(*(ngrams(words.hashes(), words.offsets, n) for words in split))
+    return np.concatenate(hashes), sum(offsets)
