@@ -1,14 +1,16 @@
 """Find training documents that contain test items of a benchmark.
 
-Spark builds a BM25 index of the items, and every passage of every document queries it where the
-document is read. Passages overlap by half, so a piece of an item always lies whole in one of them.
-Retrieval ignores word order, so each hit is then verified against the item's question and answer.
-Case and punctuation never count.
+Tasks build a BM25 index of the items in parts, which every executor maps into memory. Every passage
+of every document queries them where the document is read. Passages overlap by half, so a piece of
+an item always lies whole in one of them. Retrieval ignores word order, so the stretch of text
+around an item's hits is then verified against its question and answer. Case and punctuation never
+count.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,38 +20,46 @@ from pyspark.sql import functions as F
 
 from factorpanel.llm.frames import named, per_text, row_key, with_looked_up
 from factorpanel.llm.key_lists import unlisted_rows
+from factorpanel.llm.mapped_files import IMAGE, file_image, mapped, ship
 from factorpanel.llm.wand import InvertedIndex, invert, retrieve
-from factorpanel.llm.words import chunks, opens_run, ranges, split_terms
-from factorpanel.operators.keyed import attach, union_all
+from factorpanel.llm.words import Words, chunks, opens_run, ranges, split_terms, string_hashes
+from factorpanel.operators.keyed import attach
 from factorpanel.runtime import small_table, stage
 
 # Longer items are indexed in equal pieces of at most this many terms. A passage has twice as many.
 PIECE_TERMS = 64
-# Shorter items cannot be told from chance, and are not looked for.
-MIN_ITEM_TERMS = 5
 # A hit has this share of the BM25 score that the piece would get from its own text.
 MIN_SCORE = 0.5
 # A leak has this share of the question's terms, and of the answer's, in shared runs of three.
 MIN_OVERLAP = 0.5
 OVERLAP_RUN = 3
-# Terms per broadcast index, of about 50 bytes each. A larger benchmark takes several passes.
-INDEX_TERMS = 2_000_000
+# Half of so few terms would be met by chance, so such an item leaks only whole and in order.
+SHORT_ITEM_TERMS = 4
+# Terms per part of the index, of about 50 bytes each. One task builds a part.
+INDEX_TERMS = 1_000_000
 K1, B = 1.2, 0.75
 
 # Impacts are whole numbers, in which a piece's own score is about this much.
 _FULL_SCORE = 1 << 20
 _PASSAGES_AT_ONCE = 2_048
-_PARTS = ("question", "answer")
+_HALVES = ("question", "answer")
 _FIGURES = ("score", "question_overlap", "answer_overlap")
 
 
-class _Benchmark(NamedTuple):
-    """An index of pieces over the sorted hashes ``terms``, and each piece's row of ``items``."""
+class _Part(NamedTuple):
+    """An index of pieces over the sorted hashes ``terms``, and the items of those pieces.
+
+    ``item_of`` is each piece's place in ``item_ids``. An item's question is ``item_terms`` from its
+    place in ``offsets`` to that in ``answers``, and its answer goes on to the next item.
+    """
 
     index: InvertedIndex
     terms: np.ndarray
     item_of: np.ndarray
-    items: pa.RecordBatch
+    item_terms: np.ndarray
+    offsets: np.ndarray
+    answers: np.ndarray
+    item_ids: pa.Array
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -70,8 +80,7 @@ def _term_hashes(texts: pa.Array) -> pa.Array:
 def _bm25_postings(items: DataFrame) -> DataFrame:
     """``item, piece, term, impact``, with statistics over the whole benchmark."""
     pieces = (
-        items.selectExpr("item", "concat(question, answer) AS terms")
-        .selectExpr("item", "size(terms) AS n", "posexplode(terms) AS (position, term)")
+        items.selectExpr("item", "size(terms) AS n", "posexplode(terms) AS (position, term)")
         .selectExpr("item", f"position * ceil(n / {PIECE_TERMS}) div n AS piece", "term")
     )
     counts = stage(pieces.groupBy("item", "piece", "term").agg(F.count("*").alias("tf")))
@@ -87,93 +96,133 @@ def _bm25_postings(items: DataFrame) -> DataFrame:
     return stage(weighted.select("item", "piece", "term", impact.alias("impact")))
 
 
-def _indexes(items: DataFrame, min_terms: int, index_terms: int) -> Iterator[_Benchmark]:
-    """The benchmark in indexes of about ``index_terms`` terms, collected one after the other."""
+def _build_part(items: pa.Table, postings: pa.Table) -> pa.Table:
+    """The file of a :class:`_Part`: one row, with a list for each array."""
+    items = items.sort_by("item").combine_chunks().to_batches()[0]
+    postings = postings.sort_by([("item", "ascending"), ("piece", "ascending")])
+    item, piece, term, impact = (column.to_numpy() for column in postings.drop("part").columns)
+    opens_piece = opens_run(item) | opens_run(piece)
+    terms, term_numbers = np.unique(term, return_inverse=True)
+    index = invert(np.cumsum(opens_piece) - 1, term_numbers, impact)
+    item_of = np.searchsorted(items["item"].to_numpy(), item[opens_piece])
+    item_terms, offsets = items["terms"].values, items["terms"].offsets.to_numpy()
+    answers = offsets[:-1] + items["n_question"].to_numpy()
+    arrays = [*index[1:], terms, item_of, item_terms, offsets, answers, items["item_id"]]
+    lists = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in arrays]
+    return pa.table(file_image(pa.record_batch(lists, [*index._fields[1:], *_Part._fields[1:]])))
+
+
+def _open_part(stored: pa.RecordBatch) -> _Part:
+    def arrays(names: Sequence[str]) -> list[np.ndarray]:
+        return [stored[name].values.to_numpy() for name in names]
+
+    index = InvertedIndex(len(stored["item_of"].values), *arrays(InvertedIndex._fields[1:]))
+    return _Part(index, *arrays(_Part._fields[1:-1]), stored["item_ids"].values)
+
+
+def index_items(items: DataFrame, index_terms: int = INDEX_TERMS) -> tuple[str, ...]:
+    """Index every item that has a term, and return the names of the files on the executors."""
+    question, answer = (per_text(_term_hashes, "array<long>", half) for half in _HALVES)
     hashed = stage(
-        items.select("item_id", *(F.make_valid_utf8(part).alias(part) for part in _PARTS))
+        items.select("item_id", *(F.make_valid_utf8(half).alias(half) for half in _HALVES))
         .distinct()
         .select(
             F.xxhash64("item_id", "question", F.lit(""), "answer").alias("item"),
             "item_id",
-            *(per_text(_term_hashes, "array<long>", part).alias(part) for part in _PARTS),
+            F.concat(question, answer).alias("terms"),
+            F.size(question).alias("n_question"),
         )
-    )
-    length = F.size("question") + F.size("answer")
-    hashed = hashed.where(length >= max(min_terms, 1))
-    count = math.ceil((hashed.agg(F.sum(length)).first()[0] or 0) / index_terms)
+    ).where("size(terms) > 0")
+    count = math.ceil((hashed.agg(F.sum(F.size("terms"))).first()[0] or 0) / index_terms)
     if not count:
-        return
-    all_postings, index_no = _bm25_postings(hashed), F.pmod("item", F.lit(count))
-    for (number,) in hashed.select(index_no).distinct().collect():
-        is_own = index_no == number
-        own_items = hashed.where(is_own).toArrow().sort_by("item").combine_chunks().to_batches()[0]
-        postings = all_postings.where(is_own).toArrow()
-        postings = postings.sort_by([("item", "ascending"), ("piece", "ascending")])
-        item, piece, term, impact = (column.to_numpy() for column in postings.columns)
-        opens_piece = opens_run(item) | opens_run(piece)
-        terms, term_numbers = np.unique(term, return_inverse=True)
-        index = invert(np.cumsum(opens_piece) - 1, term_numbers, impact)
-        item_of = np.searchsorted(own_items["item"].to_numpy(), item[opens_piece])
-        yield _Benchmark(index, terms, item_of, own_items)
-
-
-def overlap(part: Sequence[int], text: Sequence[int]) -> float | None:
-    """The share of the terms of ``part`` that lie in a run which ``text`` has too; None if none."""
-    if not part:
-        return None
-    run = min(OVERLAP_RUN, len(part))
-    known = set(zip(*(text[step:] for step in range(run))))
-    own = enumerate(zip(*(part[step:] for step in range(run))))
-    covered = {start + step for start, terms in own if terms in known for step in range(run)}
-    return len(covered) / len(part)
+        return ()
+    own_items, own_postings = (
+        side.withColumn("part", F.pmod("item", F.lit(count))).groupBy("part")
+        for side in (hashed, _bm25_postings(hashed))
+    )
+    return ship(own_items.cogroup(own_postings).applyInArrow(_build_part, IMAGE))
 
 
-def _hits(texts: pa.Array, benchmark: _Benchmark, min_score: float) -> Iterator[tuple]:
-    """``row, item, score, question overlap, answer overlap`` for every hit of every passage."""
-    terms = split_terms(texts)
-    hashes, index = terms.hashes().view(np.int64), benchmark.index
-    vocabulary = np.zeros(len(terms.vocabulary), np.int64)
-    vocabulary[terms.codes] = hashes
-    numbers = np.searchsorted(benchmark.terms, vocabulary)
-    numbers[benchmark.terms.take(numbers, mode="clip") != vocabulary] = -1
+def _hits(terms: Words, vocabulary: np.ndarray, part: _Part, threshold: int) -> np.ndarray:
+    """``item, row, start, score`` for every hit of every passage, in that order."""
+    numbers, index = np.searchsorted(part.terms, vocabulary), part.index
+    numbers[part.terms.take(numbers, mode="clip") != vocabulary] = -1
     postings = np.append(index.first_postings(numbers)[terms.codes], np.int32(index.end()))
 
     lengths = np.diff(terms.offsets)
     counts = np.maximum((lengths - 1) // PIECE_TERMS, lengths > 0)
-    rows = np.repeat(np.arange(len(texts)), counts)
+    rows = np.repeat(np.arange(len(lengths)), counts)
     starts = terms.offsets[rows] + PIECE_TERMS * ranges(0, counts)
-    text_ends = terms.offsets[rows + 1]
+    text_ends, found = terms.offsets[rows + 1], [np.empty((4, 0), np.int64)]
     for first in range(0, len(rows), _PASSAGES_AT_ONCE):
         own = slice(first, first + _PASSAGES_AT_ONCE)
         places = starts[own, None] + np.arange(2 * PIECE_TERMS)
         cursors = postings[np.where(places < text_ends[own, None], places, -1)]
-        for passage, piece, score in retrieve(index, cursors, math.ceil(min_score * _FULL_SCORE)):
-            row, start, item = rows[own][passage], starts[own][passage], benchmark.item_of[piece]
-            parts = [benchmark.items[part][item].values.tolist() for part in _PARTS]
-            # The rest of the item may lie on either side of the passage.
-            reach = sum(map(len, parts))
-            low = max(start - reach, terms.offsets[row])
-            nearby = hashes[low : min(start + 2 * PIECE_TERMS + reach, terms.offsets[row + 1])]
-            overlaps = (overlap(part, nearby.tolist()) for part in parts)
-            yield row, item, min(score / _FULL_SCORE, 1.0), *overlaps
-
-
-def _search(
-    batches: Iterator[pa.RecordBatch], benchmark: _Benchmark, min_score: float, min_overlap: float
+        passages, pieces, scores = retrieve(index, cursors, threshold).T
+        found.append([part.item_of[pieces], rows[own][passages], starts[own][passages], scores])
+    hits = np.hstack(found)
+    return hits[:, np.lexsort(hits[::-1])]
+
+
+def _runs(terms: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each run of a few terms."""
+    runs = np.zeros(max(len(terms) - length + 1, 0), np.int64)
+    for step in range(length):
+        runs *= 1_000_003
+        runs += terms[step : step + len(runs)]
+    return runs
+
+
+def overlap(half: np.ndarray, text: np.ndarray, run: int = OVERLAP_RUN) -> float | None:
+    """The share of the terms of ``half`` that lie in a run which ``text`` has too; None if none."""
+    if not (run := min(run, len(half))):
+        return None
+    own, known = _runs(half, run), _runs(text, run)
+    known.sort()
+    is_shared = np.searchsorted(known, own) < np.searchsorted(known, own, "right")
+    return np.count_nonzero(np.convolve(is_shared, np.ones(run, int))) / len(half)
+
+
+def _verified(
+    terms: Words, vocabulary: np.ndarray, part: _Part, min_score: float, min_overlap: float
+) -> dict[tuple[int, int], list]:
+    """The figures of each row and item that pass. Hits that lie near each other count as one."""
+    items, rows, starts, scores = _hits(terms, vocabulary, part, math.ceil(min_score * _FULL_SCORE))
+    # The rest of the item may lie on either side of a passage.
+    reach = part.offsets[items + 1] - part.offsets[items]
+    lows = np.maximum(starts - reach, terms.offsets[rows])
+    highs = np.minimum(starts + 2 * PIECE_TERMS + reach, terms.offsets[rows + 1])
+    opens, best = opens_run(items) | opens_run(rows) | (lows > np.roll(highs, 1)), {}
+    for first, end in pairwise([*np.flatnonzero(opens), len(opens)]):
+        row, item = rows[first], items[first]
+        nearby = vocabulary[terms.codes[lows[first] : highs[end - 1]]]
+        whole = part.item_terms[part.offsets[item] : part.offsets[item + 1]]
+        if len(whole) > SHORT_ITEM_TERMS or overlap(whole, nearby, len(whole)):
+            halves = np.split(whole, [part.answers[item] - part.offsets[item]])
+            shares = [overlap(half, nearby) for half in halves]
+            if all(share is None or share >= min_overlap for share in shares):
+                figures = [min(scores[first:end].max() / _FULL_SCORE, 1.0), *shares]
+                best[row, item] = max(figures, best.get((row, item), figures))
+    return best
+
+
+def search_batches(
+    batches: Iterator[pa.RecordBatch], files: Sequence[str], **limits: float
 ) -> Iterator[pa.RecordBatch]:
+    """The leaks in one task's ``doc_id, digest, text``, given the ``files`` of an index."""
+    parts = list(map(_open_part, mapped(files)))
     for batch in batches:
         for own, texts in chunks(batch["text"]):
-            best = {}
-            for row, item, *figures in _hits(texts, benchmark, min_score):
-                if all(share is None or share >= min_overlap for share in figures[1:]):
-                    best[row, item] = max(figures, best.get((row, item), figures))
-            if best:
-                rows, items = np.array(list(best)).T
-                leaks = batch[own].select(["doc_id", "digest"]).take(rows)
-                leaks = leaks.append_column("item_id", benchmark.items["item_id"].take(items))
-                for name, values in zip(_FIGURES, zip(*best.values()), strict=True):
-                    leaks = leaks.append_column(name, pa.array(values, pa.float64()))
-                yield leaks
+            terms = split_terms(texts)
+            vocabulary = string_hashes(terms.vocabulary).view(np.int64)
+            for part in parts:
+                if best := _verified(terms, vocabulary, part, **limits):
+                    rows, items = np.array(list(best)).T
+                    leaks = batch[own].select(["doc_id", "digest"]).take(rows)
+                    leaks = leaks.append_column("item_id", part.item_ids.take(items))
+                    for name, values in zip(_FIGURES, zip(*best.values()), strict=True):
+                        leaks = leaks.append_column(name, pa.array(values, pa.float64()))
+                    yield leaks
 
 
 def find_leaks(
@@ -181,15 +230,15 @@ def find_leaks(
     items: DataFrame,
     min_score: float = MIN_SCORE,
     min_overlap: float = MIN_OVERLAP,
-    min_item_terms: int = MIN_ITEM_TERMS,
     index_terms: int = INDEX_TERMS,
 ) -> DataFrame:
     """A row for each document and each of ``items`` (``item_id, question, answer``) that it has.
 
     The columns are the document's ``doc_id, digest``, the ``item_id``, and the ``score``,
-    ``question_overlap`` and ``answer_overlap`` of the best passage. A question or answer that is
-    null or empty has a null overlap, and the other part decides alone. Repeated items count once.
-    Null ids are reported as null, and a null or empty text has no leak.
+    ``question_overlap`` and ``answer_overlap`` of the best place. A question or answer that is
+    null or empty has a null overlap, and the other half decides alone. Repeated items count once,
+    and a repeated document is reported each time. Null ids are reported as null, and a null or
+    empty text has no leak. Very long texts and items are searched whole, in one scan of ``docs``.
     """
     if not 0 < min_score <= 1:
         raise ValueError("min_score must be above 0 and at most 1")
@@ -198,13 +247,10 @@ def find_leaks(
     schema.add("item_id", items.schema["item_id"].dataType)
     for name in _FIGURES:
         schema.add(name, "double")
-    search = partial(_search, min_score=min_score, min_overlap=min_overlap)
-    # Spark broadcasts a task's function, and so the index in it, once that is large.
-    passes = [
-        texts.mapInArrow(partial(search, benchmark=index), schema)
-        for index in _indexes(items, min_item_terms, index_terms)
-    ]
-    return union_all(passes) if passes else small_table(docs.sparkSession, [], schema)
+    if not (files := index_items(items, index_terms)):
+        return small_table(docs.sparkSession, [], schema)
+    search = partial(search_batches, files=files, min_score=min_score, min_overlap=min_overlap)
+    return texts.mapInArrow(search, schema)
 
 
 def mark_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:

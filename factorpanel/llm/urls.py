@@ -14,11 +14,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorpanel.runtime import scratch_folder, stage
+from factorpanel.llm.mapped_files import IMAGE, file_image, mapped, ship
+from factorpanel.runtime import stage
 
 ENTRIES_PER_FILE = 1_000_000
 # The seed of Spark's xxhash64.
@@ -50,7 +50,6 @@ def build_index(rules: DataFrame, entries_per_file: int = ENTRIES_PER_FILE) -> R
     A path is empty or starts with a slash; null counts as empty and fits every path. A rule with
     no host or verdict is ignored. Of two rules for one host and path, ``block`` beats ``allow``.
     """
-    spark = rules.sparkSession
     usable = rules.where("host <> '' AND verdict IS NOT NULL").select(
         _lower_ascii(F.col("host")).alias("host"),
         F.coalesce("path", F.lit("")).alias("path"),
@@ -70,29 +69,14 @@ def build_index(rules: DataFrame, entries_per_file: int = ENTRIES_PER_FILE) -> R
     if not count:
         return RuleIndex((), 0)
 
-    folder = scratch_folder(spark)
     ordered = entries.repartitionByRange(math.ceil(count / entries_per_file), "key")
-    images = ordered.sortWithinPartitions("key").mapInArrow(_file_image, "image binary")
-    # The text writer copies the bytes as they are. Its line end follows Arrow's end marker.
-    images.select(F.col("image").cast("string")).write.text(folder, compression="none")
-    paths = spark.read.text(folder).inputFiles()
-    for path in paths:
-        spark.sparkContext.addFile(path)
-    return RuleIndex(tuple(path.rpartition("/")[2] for path in paths), most_labels)
+    images = ordered.sortWithinPartitions("key").mapInArrow(_range_image, IMAGE)
+    return RuleIndex(ship(images), most_labels)
 
 
-def _file_image(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One range of the entries in Arrow's stream format, which can be read in place."""
+def _range_image(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if batches := list(batches):
-        image = pa.BufferOutputStream()
-        with pa.ipc.new_stream(image, batches[0].schema) as writer:
-            writer.write_batch(pa.concat_batches(batches))
-        yield pa.record_batch({"image": [image.getvalue().to_pybytes()]})
-
-
-def _mapped(index: RuleIndex) -> list[pa.RecordBatch]:
-    files = [pa.memory_map(SparkFiles.get(name)) for name in index.files]
-    return [pa.ipc.open_stream(file).read_next_batch() for file in files if file.size()]
+        yield file_image(pa.concat_batches(batches))
 
 
 def find_entries(parts: Sequence[pa.RecordBatch], wanted: Sequence[str]) -> dict[str, dict]:
@@ -146,7 +130,7 @@ def fitting_rule(index: RuleIndex, host: Column, path: Column) -> Column:
     result_type = pa.struct({"entry": pa.string(), "verdict": pa.string()})
 
     def look_up_rules(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        parts = _mapped(index)
+        parts = mapped(index.files)
         for hosts, paths in batches:
             rules = _longest_rules(parts, index.most_labels, hosts.to_pylist(), paths.to_pylist())
             yield pa.array(rules, result_type)
@@ -160,7 +144,7 @@ def judge_urls(pages: DataFrame, rules: RuleIndex, fallback: RuleIndex | None =
     A rule fits its host and all subdomains if the URL's path starts with its own, and the longest
     wins. Where none fits, ``rule`` is null and ``fallback``, such as a bought-in blocklist, decides
     in the same way. The rest is allowed, as is a null or malformed URL, whose host and path are
-    empty. Every row is judged on its own, without a shuffle.
+    empty. Every row is judged on its own, by its whole URL however long, and without a shuffle.
     """
     address = host_and_path(F.make_valid_utf8("url"))
     rule = fitting_rule(rules, **address)

@@ -4,9 +4,18 @@ import math
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from factorpanel.llm.decontamination import drop_leaks, find_leaks, mark_leaks, split_items
+from factorpanel.llm import decontamination
+from factorpanel.llm.decontamination import (
+    drop_leaks,
+    find_leaks,
+    index_items,
+    mark_leaks,
+    overlap,
+    split_items,
+)
 from factorpanel.llm.wand import invert, retrieve
 from tests.helpers import rows_of
 from tests.llm.corpora import assert_only_adds, documents, edited, make_table, prose
@@ -69,6 +78,35 @@ def test_a_score_is_the_share_of_the_items_own_bm25_score(spark):
     assert leak[2:] == pytest.approx((0, bm25(text) / bm25(" ".join(terms[0])), 4 / 6, 3 / 4), 1e-4)
 
 
+def test_short_items_leak_only_whole_and_unspaced_ones_by_their_characters(spark):
+    # Made-up test items.
+    items = [(0, "Capital of France?", "Paris"), (1, "中国的首都是哪座城市？", "答案是北京")]
+    texts = [
+        "He knew the capital of France: PARIS.",
+        "Paris is the capital of France.",
+        "老师问我们中国的首都是哪座城市，答案是北京啊",
+        "北京是中国的一座城市，答案首都是哪",
+    ]
+    leaks = find_leaks(documents(spark, texts), make_table(spark, items, ITEMS))
+    assert rows_of(leaks.select("doc_id", "item_id")) == [(0, 0), (2, 1)]
+
+
+def test_a_long_item_is_verified_once_however_many_passages_hit_it(spark, monkeypatch):
+    rng, verified = Random(17), []
+    question, answer = prose(rng, 12_000), prose(rng, 4_000)
+    files = index_items(make_table(spark, [(7, question, answer)], ITEMS))
+
+    def noting(half, text):
+        verified.append(len(half))
+        return overlap(half, text)
+
+    monkeypatch.setattr(decontamination, "overlap", noting)
+    text = f"{prose(rng, 500)} {question} {answer} {prose(rng, 500)}"
+    batch = pa.record_batch({"doc_id": [1], "digest": [2], "text": [text]})
+    [leaks] = decontamination.search_batches([batch], files, min_score=0.5, min_overlap=0.5)
+    assert rows_of(pa.table(leaks)) == [(1, 2, 7, 1, 1, 1)] and verified == [12_000, 4_000]
+
+
 def test_an_item_of_one_text_is_split(spark):
     items = make_table(spark, enumerate(["a b\nc d e f", None, ""], 1), "item_id long, text string")
     assert rows_of(split_items(items)) == [(1, "a b c d", "e f"), (2, None, None), (3, "", "")]
@@ -82,7 +120,7 @@ def test_odd_rows_and_items(spark, without_broadcasts, odd_docs, odd_rows, no_do
     marked = mark_leaks(odd_docs, leaks)
     assert_only_adds(marked, odd_docs, "contaminated", "item_ids")
     found = rows_of(marked.where("contaminated").select("doc_id", "item_ids"))
-    assert found == [(4, [1]), (4, [1]), (5, [1]), (6, [2]), (None, [])]
+    assert found == [(3, [4]), (4, [1]), (4, [1]), (5, [1]), (6, [2]), (None, [])]
     clean = marked.where("NOT contaminated").drop("contaminated", "item_ids")
     assert_only_adds(drop_leaks(odd_docs, leaks), clean)
     assert find_leaks(no_docs, items).isEmpty() and find_leaks(odd_docs, items.limit(0)).isEmpty()
