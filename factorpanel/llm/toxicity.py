@@ -1,12 +1,15 @@
 """Find toxic documents and their offending sentences, learning from document labels alone.
 
 This is multiple-instance learning with a noisy-or (Viola et al., "Multiple Instance Boosting for
-Object Detection", 2005). A logistic model scores each sentence, and a document is clean only if all
-its sentences are: ``score = 1 - (1 - leak) * product(1 - sentence score)``. The leak stands for
-toxic labels that no sentence explains.
-
-Spark counts which words and word beginnings lean toxic, and reduces each example to the sentences
-that have such cues. The weights of the cues are then fitted on those small bags.
+Object Detection", 2005). Words and word beginnings are cues, and the odds that a sentence is toxic
+are the square of its cues' summed strengths. Weak cues thus count for next to nothing, however long
+the text. A document is clean only if all its sentences are:
+``score = 1 - (1 - leak) * product(1 - sentence score)``. The leak stands for toxic labels that no
+sentence explains.
+
+Any number of features may be cues. In each pass, Spark sums the gradient of the log loss over the
+examples, as the blame that the model expects for a cue less the blame that the labels give it. The
+cue's strength is then multiplied by the ratio of the two, so a penalty soon takes most to zero.
 """
 
 from collections.abc import Iterator
@@ -25,32 +28,31 @@ from factorpanel.llm.words import (
     chunks,
     distinct,
     offsets_of,
+    pieces,
     rows_of,
     sentence_texts,
     split_terms,
     string_hashes,
+    tally,
 )
+from factorpanel.runtime import stage
 
 THRESHOLD = 0.5
-MAX_CUES = 4_000
 # A term also counts by its beginnings of these lengths, which carries over to unseen inflections.
 STEM_LENGTHS = (4, 5, 6, 7, 8)
-# A cue is this many standard errors more common in toxic documents than chance would make it.
-MIN_LEAN = 3.0
-# One sentence is enough to condemn a document, so this share of those with a cue must be toxic.
-MIN_PRECISION = 1 / 3
-# The log-odds of a sentence without cues: so low that length alone makes no document toxic.
-BIAS = -16.0
-# The penalty on the weight of a cue that barely leans enough; it falls with the square of the lean.
-L1_PENALTY = 0.15
-STEPS = 600
+# The L1 penalty on a cue, per root of its documents. Under 1, a cue that a single document has can
+# still condemn a text, if nothing else explains that document's label.
+PENALTY = 0.7
+PASSES = 10
+# Multiplying never reaches zero, so a smaller strength is rounded to it.
+NEGLIGIBLE = 1e-3
 
 
 class ToxicityModel(NamedTuple):
-    """The sorted hashes of the cues, their weights, and the score of a text without any."""
+    """The sorted hashes of the cues, their strengths, and the score of a text without any."""
 
     cues: np.ndarray
-    weights: np.ndarray
+    strengths: np.ndarray
     leak: float
 
 
@@ -61,107 +63,116 @@ def _term_features(terms: Words) -> np.ndarray:
     return np.column_stack([string_hashes(form).view(np.int64) ^ kind for kind, form in forms])
 
 
-def _cues_in(sentences: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sentence and the place among ``cues`` of every occurrence of a cue, in text order."""
-    terms = split_terms(sentences)
-    features = _term_features(terms)
-    places = pc.index_in(pa.array(features.ravel()), pa.array(cues)).fill_null(-1)
-    places = places.to_numpy().reshape(features.shape)
-    with_cue = np.flatnonzero((places >= 0).any(axis=1)[terms.codes])
-    places = places[terms.codes[with_cue]]
-    found = with_cue[np.nonzero(places >= 0)[0]]
-    return np.searchsorted(terms.offsets, found, "right") - 1, places[places >= 0]
+def _cues_in(sentences: pa.Array, cues: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The sentence and the place among ``cues`` of every occurrence of a cue, a piece at a time."""
+    for own, chunk in chunks(sentences):
+        for piece, _ in pieces(chunk):
+            terms = split_terms(piece)
+            features = _term_features(terms)
+            places = pc.index_in(pa.array(features.ravel()), pa.array(cues)).fill_null(-1)
+            places = places.to_numpy().reshape(features.shape)
+            with_cue = np.flatnonzero((places >= 0).any(axis=1)[terms.codes])
+            places = places[terms.codes[with_cue]]
+            found = np.searchsorted(terms.offsets, with_cue[np.nonzero(places >= 0)[0]], "right")
+            yield own.start + found - 1, places[places >= 0]
 
 
 def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, texts in chunks(batch["text"]):
-            terms = split_terms(texts)
+            terms, n = split_terms(texts), np.int64(len(texts))
             features, codes = np.unique(_term_features(terms), return_inverse=True)
-            pairs = codes[terms.codes] * len(texts) + rows_of(terms.offsets)[:, None]
-            codes, documents = np.divmod(distinct(pairs.ravel()), len(texts))
+            used, users = np.divmod(distinct(terms.codes * n + rows_of(terms.offsets)), n)
+            codes, documents = np.divmod(distinct((codes[used] * n + users[:, None]).ravel()), n)
             is_toxic = batch["label"][rows].to_numpy()[documents] == 1
             counts = [np.bincount(of, minlength=len(features)) for of in (codes, codes[is_toxic])]
             yield pa.record_batch([features, *counts], ["feature", "n", "toxic"])
 
 
-def _select_cues(examples: DataFrame, toxic_share: float, max_cues: int) -> pa.Table:
+def _first_guess(examples: DataFrame, toxic_share: float) -> pa.Table:
+    """``feature, strength, n``. A strength starts from the toxic documents beyond chance."""
     limit_batches(examples.sparkSession)
-    n, toxic = F.sum("n"), F.sum("toxic")
-    lean = (toxic - n * toxic_share) / F.sqrt(n * toxic_share * (1 - toxic_share))
-    leaning = (
+    n = F.sum("n")
+    excess = F.greatest(F.sum("toxic") - n * toxic_share, F.lit(0))
+    guesses = (
         examples.mapInArrow(_feature_counts, "feature long, n long, toxic long")
         .groupBy("feature")
-        .agg(lean.alias("lean"), toxic.alias("toxic"), n.alias("n"))
-        .where((F.col("lean") >= MIN_LEAN) & (F.col("toxic") > 1))
-        .where(F.col("toxic") >= MIN_PRECISION * F.col("n"))
+        .agg(((excess / (n + 3)) ** 2).alias("strength"), n.alias("n"))
     )
-    return leaning.orderBy(F.desc("lean"), "feature").limit(max_cues).toArrow().sort_by("feature")
+    return guesses.where(F.col("strength") >= NEGLIGIBLE).toArrow().sort_by("feature")
 
 
 def _bags(texts: pa.Array, cues: np.ndarray) -> pa.Array:
     """For each text, its sentences that have cues, each as the list of them."""
     sentences, offsets = sentence_texts(texts)
-    sentence_of, places = _cues_in(sentences, cues)
-    with_cues, counts = np.unique(sentence_of, return_counts=True)
+    sentence_of, places = np.hstack([np.empty((2, 0), int), *_cues_in(sentences, cues)])
+    with_cues, counts = tally(sentence_of)
     instances = pa.LargeListArray.from_arrays(offsets_of(counts), places)
     return pa.LargeListArray.from_arrays(np.searchsorted(with_cues, offsets), instances)
 
 
-def _fit_noisy_or(
-    bags: pa.Array, labels: np.ndarray, penalties: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """Non-negative weights by Adam, and the leak by its expected share of the toxic labels."""
-    instances = pc.list_flatten(bags)
-    bag_of = pc.list_parent_indices(bags).to_numpy()
-    instance_of = pc.list_parent_indices(instances).to_numpy()
-    cue_of, n_cues = pc.list_flatten(instances).to_numpy(), len(penalties)
-
-    weights, leak = np.full(n_cues, -BIAS), 0.01
-    momentum, energy = np.zeros(n_cues), np.zeros(n_cues)
-    for step in range(1, STEPS + 1):
-        # A hazard is -log(1 - score), which turns the noisy-or into a sum.
-        hazards = np.logaddexp(0, BIAS + np.bincount(instance_of, weights[cue_of], len(instances)))
-        scores = 1 - (1 - leak) * np.exp(-np.bincount(bag_of, hazards, len(bags)))
-        errors = (1 - labels / scores)[bag_of] * -np.expm1(-hazards)
-        gradient = np.bincount(cue_of, errors[instance_of], n_cues) + penalties
-        momentum = 0.9 * momentum + 0.1 * gradient
-        energy = 0.95 * energy + 0.05 * gradient**2
-        rate = 0.5 * (1 - step / STEPS)
-        weights = np.maximum(weights - rate * momentum / (np.sqrt(energy) + 1e-9), 0)
-        leak = (np.sum(labels * leak / scores) + 0.5) / (len(bags) + 1)
-    return weights, float(leak)
-
-
-def train_toxicity(examples: DataFrame, max_cues: int = MAX_CUES) -> ToxicityModel:
+def _noisy_or(odds: np.ndarray, text_of: np.ndarray, n_texts: int, leak: float) -> np.ndarray:
+    """The score of each text, given the odds of its sentences."""
+    return 1 - (1 - leak) * np.exp(-np.bincount(text_of, np.log1p(odds), n_texts))
+
+
+def _blame(
+    batches: Iterator[pa.RecordBatch], strengths: np.ndarray, leak: float
+) -> Iterator[pa.RecordBatch]:
+    """The two terms of the gradient over one task's bags. The leak is one more cue, the last."""
+    expected, observed = np.zeros((2, len(strengths) + 1))
+    for batch in batches:
+        instances, bag_of = pc.list_flatten(batch["bag"]), pc.list_parent_indices(batch["bag"])
+        cue_of, instance_of = pc.list_flatten(instances), pc.list_parent_indices(instances)
+        cue_of, instance_of, bag_of = (of.to_numpy() for of in (cue_of, instance_of, bag_of))
+        sums = np.bincount(instance_of, strengths[cue_of], len(instances))
+        surprise = batch["label"].to_numpy() / _noisy_or(sums**2, bag_of, len(batch), leak)
+        slopes = 2 * sums / (1 + sums**2)
+        np.add.at(expected, cue_of, slopes[instance_of])
+        np.add.at(observed, cue_of, (slopes * surprise[bag_of])[instance_of])
+        expected[-1] += len(batch)
+        observed[-1] += surprise.sum()
+    live = np.flatnonzero(expected * np.append(strengths, 1))
+    yield pa.record_batch({"cue": live, "expected": expected[live], "observed": observed[live]})
+
+
+def train_toxicity(
+    examples: DataFrame, passes: int = PASSES, penalty: float = PENALTY
+) -> ToxicityModel:
     """Fit the model to ``examples`` (``text, label``) from :func:`training_examples`.
 
-    Their bags are collected, so their number must be bounded. Without both labels there is nothing
-    to learn, and the model scores every text 0.
+    The examples stay on the executors, and only the model's own figures are collected. Without both
+    labels there is nothing to learn, and the model scores every text 0.
     """
-    toxic_share = examples.agg(F.avg("label")).first()[0]
-    if toxic_share in (None, 0, 1):
+    leak = examples.agg(F.avg("label")).first()[0]
+    if leak in (None, 0, 1):
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), 0.0)
-    chosen = _select_cues(examples, toxic_share, max_cues)
-    cues, leans = chosen["feature"].to_numpy(), chosen["lean"].to_numpy()
+    guesses = _first_guess(examples, leak)
+    cues, strengths, n = (column.to_numpy().copy() for column in guesses.columns)
     bag = per_text(partial(_bags, cues=cues), "array<array<int>>", "text")
-    bags = examples.select(F.xxhash64("text").alias("digest"), "label", bag.alias("bag"))
-    bags = bags.toArrow().sort_by("digest")
-    penalties = L1_PENALTY * (MIN_LEAN / leans) ** 2
-    weights, leak = _fit_noisy_or(bags["bag"].combine_chunks(), bags["label"].to_numpy(), penalties)
-    return ToxicityModel(cues[weights > 0], weights[weights > 0], leak)
+    bags, penalties = stage(examples.select("label", bag.alias("bag"))), penalty * np.sqrt(n)
+    for _ in range(passes):
+        terms = "cue long, expected double, observed double"
+        shares = bags.mapInArrow(partial(_blame, strengths=strengths, leak=leak), terms)
+        sums = shares.groupBy("cue").sum("expected", "observed").toArrow().sort_by("cue")
+        live, expected, observed = (column.to_numpy() for column in sums.columns)
+        strengths[live[:-1]] *= observed[:-1] / (expected[:-1] + penalties[live[:-1]])
+        strengths[strengths < NEGLIGIBLE] = 0
+        leak = float((leak * observed[-1] + 0.5) / (expected[-1] + 1))
+    return ToxicityModel(cues[strengths > 0], strengths[strengths > 0], leak)
 
 
 def _score(texts: pa.Array, model: ToxicityModel, threshold: float) -> pa.Array:
     sentences, offsets = sentence_texts(texts)
-    sentence_of, places = _cues_in(sentences, model.cues)
-    logits = BIAS + np.bincount(sentence_of, model.weights[places], len(sentences))
-    hazards, rows = np.logaddexp(0, logits), rows_of(offsets)
-    scores = 1 - (1 - model.leak) * np.exp(-np.bincount(rows, hazards, len(texts)))
+    sums = np.zeros(len(sentences))
+    for sentence_of, places in _cues_in(sentences, model.cues):
+        np.add.at(sums, sentence_of, model.strengths[places])
+    odds, rows = sums**2, rows_of(offsets)
+    scores = _noisy_or(odds, rows, len(texts), model.leak) * (np.diff(offsets) > 0)
 
-    sentence_scores, highest = -np.expm1(-hazards), np.zeros(len(texts))
+    sentence_scores, highest = odds / (1 + odds), np.zeros(len(texts))
     np.maximum.at(highest, rows, sentence_scores)
-    stands_out = (sentence_scores >= np.minimum(highest, threshold)[rows]) & (logits > BIAS)
+    stands_out = (sentence_scores >= np.minimum(highest, threshold)[rows]) & (odds > 0)
     blamed = np.flatnonzero(stands_out & (scores >= threshold)[rows])
     offending = struct_array(
         position=blamed - offsets[rows[blamed]],
@@ -179,7 +190,7 @@ def score_toxicity(
 
     ``offending`` lists the ``position, sentence, score`` of a toxic text's sentences that reach the
     threshold, or of its worst ones if they only do so together. Every row is scored on its whole
-    text and on its own, without a shuffle. A null or empty text scores the model's leak.
+    text, however long, and on its own, without a shuffle. A null or blank text scores 0.
     """
     result = per_text(
         partial(_score, model=model, threshold=threshold),

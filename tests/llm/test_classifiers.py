@@ -1,17 +1,27 @@
 """The toxicity and quality models."""
 
+import math
+from collections import Counter
 from random import Random
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from factorpanel.llm import toxicity
 from factorpanel.llm.examples import held_out, training_examples
-from factorpanel.llm.quality_model import Ftrl, hashed_ngrams, score_quality, train_quality
+from factorpanel.llm.quality_model import (
+    HASH_BITS,
+    Ftrl,
+    hashed_ngrams,
+    score_quality,
+    train_quality,
+)
 from factorpanel.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.helpers import rows_of
-from tests.llm.corpora import assert_only_adds, documents, make_table, prose
+from tests.llm.corpora import assert_only_adds, documents, make_table, prose, word
 
 # Made-up insults, and made-up ways to spoil a text.
 INSULTS = ["grobnik", "snarfle", "blixworm", "yuckster"]
@@ -72,6 +82,64 @@ def test_a_document_is_the_noisy_or_of_its_sentences_wherever_they_lie(spark, ru
     assert 1 - twice.score == pytest.approx(all_clean, rel=1e-4)
 
 
+def plain_bag(text: str) -> list[list[tuple]]:
+    """The features of each line, where a line is a sentence of plain words."""
+    lengths = (None, *toxicity.STEM_LENGTHS)
+    return [[(n, word[:n]) for word in line.split() for n in lengths] for line in text.split("\n")]
+
+
+def plain_score(text: str, cues: Counter, leak: float) -> float:
+    clean = [1 / (1 + sum(cues[cue] for cue in sentence) ** 2) for sentence in plain_bag(text)]
+    return 1 - (1 - leak) * math.prod(clean)
+
+
+def test_training_and_scores_are_those_of_a_plain_noisy_or(spark):
+    rng, passes = Random(18), 4
+    texts = ["\n".join(" ".join(word(rng) for _ in "abc") for _ in "ab") for _ in range(300)]
+    labels = [int(("kalo" in text or "pu\n" in text) != (rng.random() < 0.05)) for text in texts]
+    leak, n, toxic = np.mean(labels), Counter(), Counter()
+    for text, label in zip(texts, labels, strict=True):
+        features = set().union(*plain_bag(text))
+        n.update(features)
+        toxic.update(features if label else ())
+
+    def rounded(cues: dict) -> Counter:
+        return Counter({cue: own for cue, own in cues.items() if own >= toxicity.NEGLIGIBLE})
+
+    cues = rounded({cue: (max(toxic[cue] - n[cue] * leak, 0) / (n[cue] + 3)) ** 2 for cue in n})
+    for _ in range(passes):
+        against = Counter({cue: toxicity.PENALTY * math.sqrt(n[cue]) for cue in cues})
+        observed, leaked = Counter(), 0.5
+        for text, label in zip(texts, labels, strict=True):
+            score = plain_score(text, cues, leak)
+            leaked += label * leak / score
+            for sentence in plain_bag(text):
+                total = sum(cues[cue] for cue in sentence)
+                for cue in sentence:
+                    against[cue] += 2 * total / (1 + total**2)
+                    observed[cue] += 2 * total / (1 + total**2) * label / score
+        cues = rounded({cue: cues[cue] * observed[cue] / against[cue] for cue in cues})
+        leak = leaked / (len(texts) + 1)
+
+    model = train_toxicity(make_table(spark, zip(texts, labels), "text string, label int"), passes)
+    assert len(cues) > 5 and sorted(model.strengths) == pytest.approx(sorted(cues.values()))
+    scores = score_toxicity(documents(spark, texts), model).select("text", "score").collect()
+    assert dict(scores) == pytest.approx({text: plain_score(text, cues, leak) for text in texts})
+
+
+def test_a_thousand_different_insults_are_learnt(spark):
+    rng = Random(19)
+    # Made-up insults, each of which is in about four examples.
+    insults = ["".join(rng.choices("bcdfghjkqwxyaeiou", k=rng.randint(6, 9))) for _ in range(1_000)]
+    labels = [int(rng.random() < 0.2) for _ in range(24_000)]
+    texts = [f"{prose(rng, 20)} Ka {rng.choice(insults) * label} mi." for label in labels]
+    docs = documents(spark, texts)
+    model = train_toxicity(training_examples(docs, misleading(spark, labels), "label"))
+    scored = score_toxicity(docs.where(held_out()), model).select("doc_id", "predicted")
+    outcomes = Counter((labels[doc_id], predicted) for doc_id, predicted in scored.collect())
+    assert outcomes[1, 1] > 9 * outcomes[1, 0] and outcomes[0, 1] < 0.002 * outcomes[0, 0]
+
+
 @pytest.mark.parametrize("slice_bytes", [100_000, 10**9])
 def test_spoilt_texts_are_told_from_prose(spark, slice_bytes):
     rng = Random(11)
@@ -95,6 +163,37 @@ def test_the_first_update_is_the_regularised_leader(spark):
     assert model.weights[:-1] == pytest.approx(((slopes - 0.15) / ((1 + slopes) / 2 + 3))[survives])
 
 
+@pytest.mark.parametrize("slices", [1, 3])
+def test_the_weights_are_those_of_plain_updates_averaged_over_the_slices(spark, slices):
+    rng, ftrl = Random(20), Ftrl(rounds=2, passes_per_round=2)
+    rows = [(f"{prose(rng, 12):<150}", rng.randrange(2)) for _ in range(60)]
+    examples = make_table(spark, rows, "text string, label int")
+    ordered = sorted(examples.select(F.xxhash64("text"), "text", "label").collect())
+
+    def weight(z: float, n: float) -> float:
+        shrunk = math.copysign(max(abs(z) - ftrl.l1, 0), z)
+        return -shrunk / ((ftrl.beta + math.sqrt(n)) / ftrl.alpha + ftrl.l2)
+
+    def learn(state: dict, own: list) -> dict:
+        for _, text, label in own * ftrl.passes_per_round:
+            vector = dict(zip(*hashed_ngrams(pa.array([text]))[1:])) | {1 << HASH_BITS: 1.0}
+            weights = {feature: weight(*state.get(feature, (0, 0))) for feature in vector}
+            error = 1 / (1 + math.exp(-sum(weights[f] * x for f, x in vector.items()))) - label
+            for feature, value in vector.items():
+                (z, n), slope = state.get(feature, (0, 0)), error * value
+                slowing = (math.sqrt(n + slope**2) - math.sqrt(n)) / ftrl.alpha
+                state[feature] = z + slope - slowing * weights[feature], n + slope**2
+        return state
+
+    state, shares = {}, [[row for row in ordered if row[0] % slices == n] for n in range(slices)]
+    for _ in range(ftrl.rounds):
+        ends = [learn(dict(state), own) for own in shares]
+        state = {f: np.mean([end.get(f, (0, 0)) for end in ends], 0) for f in set().union(*ends)}
+    model = train_quality(examples, ftrl, slice_bytes=60 * 150 // slices)
+    expected = {feature: weight(*own) for feature, own in state.items() if weight(*own)}
+    assert dict(zip(*model)) == pytest.approx(expected, rel=1e-5)
+
+
 @pytest.mark.parametrize("labels", [[], [1] * 8, [0, 1] * 4])
 def test_odd_rows_are_learnt_from_and_scored(spark, odd_docs, no_docs, labels):
     examples = training_examples(odd_docs, labelled(spark, enumerate(labels)), "label")

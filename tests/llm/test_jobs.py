@@ -42,9 +42,11 @@ def test_result_is_what_the_sql_states(spark, sample_dir, sql, job):
     ("job", "label"), [(jobs.toxicity_scores, "toxic"), (jobs.quality_scores, "quality")]
 )
 def test_held_out_labels_are_predicted(spark, sample_dir, sql, job, label):
-    right = f"""SELECT avg((predicted = {label})::INT)
-                FROM scores JOIN labels USING (doc_id) WHERE held_out"""
-    assert rows_of(sql(right, scores=job(spark, sample_dir).toArrow()))[0][0] > 0.95
+    shares = f"""SELECT avg((predicted = {label})::INT), avg(predicted) FILTER ({label} = 1),
+                        avg({label}) FILTER (predicted = 1)
+                 FROM scores JOIN labels USING (doc_id) WHERE held_out"""
+    [(accuracy, recall, precision)] = rows_of(sql(shares, scores=job(spark, sample_dir).toArrow()))
+    assert accuracy > 0.95 and recall > 0.8 and precision > 0.7
 
 
 def test_the_documents_that_quote_an_item_are_marked(spark, sample_dir, sql):
