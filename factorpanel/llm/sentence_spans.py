@@ -4,9 +4,8 @@ A span is a shortest run with enough sentences and words. One starts at every se
 at every sentence, so the spans inside a longer repeated passage cover all of it. Only a hash and a
 document id per span take part in the search; a text moves only if it may have findings to meet.
 
-Where sentences are so long that a whole passage holds no such run, a window of its words stands in
-for one. It is chosen by winnowing (Schleimer, Wilkerson and Aiken, 2003), so no long passage can
-repeat unseen, wherever it starts and however it is punctuated.
+Only whole sentences are removed. For text with hardly any punctuation, a caller may also ask for
+windows of words, chosen by winnowing (Schleimer, Wilkerson and Aiken, 2003), to stand in for spans.
 """
 
 from functools import partial
@@ -23,6 +22,7 @@ from factorpanel.llm.key_lists import sift, with_findings
 from factorpanel.llm.words import (
     Words,
     distinct,
+    from_utf8,
     offsets_of,
     rows_of,
     run_hashes,
@@ -37,18 +37,16 @@ from factorpanel.runtime import stage
 MIN_SENTENCES = 2
 # Runs shorter than this repeat by chance or as set phrases.
 MIN_WORDS = 20
-# Every passage of this many words holds a span.
-PASSAGE_WORDS = 51
 
 _CUT_FIELDS = {"text": "string", "n_removed_sentences": "long", "n_removed_words": "long"}
 
 
 class _SpanSize(NamedTuple):
-    """The least ``sentences`` and ``words`` of a run, and the words that always hold a span."""
+    """The least ``sentences`` and ``words`` of a run, and any words that must hold a span."""
 
     sentences: int
     words: int
-    passage: int
+    passage: int | None
 
     @property
     def window(self) -> int:
@@ -79,7 +77,7 @@ def _sentence_runs(
     bounds = np.arange(len(sentences))
     ahead = np.maximum(np.searchsorted(sentences, sentences + size.words), bounds + size.sentences)
     behind = np.searchsorted(sentences, sentences - size.words, "right") - 1
-    long = np.flatnonzero(np.diff(sentences) >= size.window)
+    long = np.flatnonzero(np.diff(sentences) >= size.window) if size.passage else bounds[:0]
     firsts = np.concatenate([bounds, np.minimum(behind, bounds - size.sentences), long])
     ends = np.concatenate([ahead, bounds, long + 1])
     whole = (firsts >= 0) & (ends < len(bounds))
@@ -111,8 +109,9 @@ def _find_spans(texts: pa.Array, size: _SpanSize) -> _Spans:
     words = split_words(texts)
     sentences, hashes = sentence_offsets(texts, words), words.hashes()
     firsts, ends = _sentence_runs(words, sentences, size)
-    windows = _window_starts(hashes, words.offsets, firsts, ends, size)
-    firsts, ends = np.append(firsts, windows), np.append(ends, windows + size.window)
+    if size.passage:
+        windows = _window_starts(hashes, words.offsets, firsts, ends, size)
+        firsts, ends = np.append(firsts, windows), np.append(ends, windows + size.window)
     firsts, ends = np.divmod(distinct(firsts * (len(hashes) + 1) + ends), len(hashes) + 1)
     rows = np.searchsorted(words.offsets, firsts, "right") - 1
     return _Spans(words, sentences, rows, firsts, ends, run_hashes(hashes, firsts, ends))
@@ -130,28 +129,25 @@ def _cut(texts: pa.Array, seen_before: pa.Array, size: _SpanSize) -> pa.Array:
     seen = pc.list_flatten(seen_before).to_numpy().view(np.uint64)
     seen = seen + scramble(pc.list_parent_indices(seen_before).to_numpy())
     repeated = np.isin(spans.hashes + scramble(spans.rows), seen) | ~spans.new_in_text()
-    count = partial(np.bincount, minlength=len(spans.words.codes) + 1)
-    depth = np.cumsum(count(spans.firsts[repeated]) - count(spans.ends[repeated]))
-    removed = np.flatnonzero(depth)
-    words_left = np.diff(offsets_of(depth == 0)[spans.sentences])
-    emptied = spans.sentences[:-1][words_left == 0]
-
-    data, text_offsets = utf8(texts)
-    rows = np.searchsorted(spans.words.offsets, removed, "right") - 1
-    word_starts = np.append(spans.words.starts, len(data))
-    starts = word_starts[removed]
-    ends = np.minimum(word_starts[removed + 1], text_offsets[rows + 1])
-    steps = np.zeros(len(data) + 1, np.int8)
-    steps[starts] += 1
-    steps[ends] -= 1
-    kept = data[np.cumsum(steps[:-1], dtype=np.int8) == 0]
-
-    removed_before = np.searchsorted(removed, spans.words.offsets)
-    offsets = text_offsets - offsets_of(ends - starts)[removed_before]
+    # Overlapping spans are merged into stretches, each of which lies within one text.
+    firsts, reached = spans.firsts[repeated], np.maximum.accumulate(spans.ends[repeated])
+    opens = firsts >= np.append(0, reached)[:-1]
+    firsts, ends, rows = firsts[opens], reached[np.roll(opens, -1)], spans.rows[repeated][opens]
+
+    (data, text_offsets), words = utf8(texts), spans.words
+    runs_on = ends < words.offsets[rows + 1]
+    stops = np.where(runs_on, words.starts.take(ends, mode="clip"), text_offsets[rows + 1])
+    lengths = np.diff(np.ravel([words.starts[firsts], stops], "F"), prepend=0, append=len(data))
+    kept = data[np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)]
+
+    def per_row(amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, amounts, len(texts)).astype(np.int64)
+
+    bounds = spans.sentences.searchsorted(ends, "right") - spans.sentences.searchsorted(firsts)
     return struct_array(
-        text=pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, (offsets, kept))),
-        n_removed_sentences=np.diff(np.searchsorted(emptied, spans.words.offsets)),
-        n_removed_words=np.diff(removed_before),
+        text=from_utf8(kept, text_offsets - offsets_of(per_row(lengths[1::2]))),
+        n_removed_sentences=per_row(np.maximum(bounds - 1, 0)),
+        n_removed_words=per_row(ends - firsts),
     )
 
 
@@ -159,12 +155,12 @@ def repeated_spans(
     docs: DataFrame,
     min_sentences: int = MIN_SENTENCES,
     min_words: int = MIN_WORDS,
-    passage_words: int = PASSAGE_WORDS,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """``doc_id, span, first_doc_id`` for each span that a document with a lesser id has too."""
     if min(min_sentences, min_words) < 1:
         raise ValueError("a span needs at least one sentence and one word")
-    if passage_words < min_words:
+    if passage_words is not None and passage_words < min_words:
         raise ValueError("passage_words must be at least min_words")
     hashes = partial(_span_hashes, size=_SpanSize(min_sentences, min_words, passage_words))
     spans = stage(
@@ -185,7 +181,7 @@ def remove_repeated_spans(
     docs: DataFrame,
     min_sentences: int = MIN_SENTENCES,
     min_words: int = MIN_WORDS,
-    passage_words: int = PASSAGE_WORDS,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Cut from ``text`` every sentence that lies in a span other than the first of its kind.
 
@@ -193,11 +189,12 @@ def remove_repeated_spans(
     words are, whatever white space lies between them. A sentence goes with the white space after
     it, and all else stays byte for byte. Adds ``n_removed_sentences`` and ``n_removed_words``.
 
-    No passage of ``passage_words`` stays whole a second time. Where it holds no span of whole
-    sentences, only repeated words are cut, and a sentence counts as removed if none of it is left.
+    If ``passage_words`` is given, no passage of so many words stays whole a second time. Where it
+    holds no span of whole sentences, the repeated words are then cut out of their sentence.
 
-    Every row stays, even if nothing is left of its text, and a null text stays null. Rows that
-    share an id do not count against each other. A row without an id loses only its own repeats.
+    Every row stays, even if nothing is left of its text, and a null text stays null. A very long
+    text is searched whole. Rows that share an id do not count against each other. A row without an
+    id loses only its own repeats.
     """
     findings = (
         repeated_spans(docs, min_sentences, min_words, passage_words)

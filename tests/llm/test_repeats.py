@@ -12,9 +12,13 @@ from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpora import assert_only_adds, documents, make_table, prose, word
 
 
-def test_spans_remove_what_a_search_for_runs_of_any_length_removes(spark, without_broadcasts):
-    rng = Random(3)
+@pytest.mark.parametrize("settings", [(), (3, 9)])
+def test_spans_remove_what_a_search_for_runs_of_any_length_removes(
+    spark, without_broadcasts, settings
+):
+    rng, (min_sentences, min_words) = Random(3), settings or (2, 20)
     pool = ["A.", "Bé b!", "C c c?", "D d d d.", "E e e e e e e e."]
+    pool += [] if settings else ["f " * 11 + "f.", "g " * 69 + "g."]
     texts = [
         "".join(rng.choice(pool) + rng.choice([" ", "\n", "  "]) for _ in range(rng.randint(0, 9)))
         for _ in range(60)
@@ -23,14 +27,14 @@ def test_spans_remove_what_a_search_for_runs_of_any_length_removes(spark, withou
     for doc_id, text in enumerate(texts):
         sentences, removed = re.findall(r"[^.!?]+[.!?]\s*", text), set()
         for first in range(len(sentences)):
-            for end in range(first + 3, len(sentences) + 1):
-                if len(run := tuple("".join(sentences[first:end]).split())) >= 9:
+            for end in range(first + min_sentences, len(sentences) + 1):
+                if len(run := tuple("".join(sentences[first:end]).split())) >= min_words:
                     removed |= set(range(first, end)) if run in seen else set()
                     seen.add(run)
         kept = "".join(sentence for n, sentence in enumerate(sentences) if n not in removed)
         expected.append((doc_id, kept, len(removed), len(text.split()) - len(kept.split())))
     assert 10 < sum(row[2] > 0 for row in expected) < 50
-    assert_same_rows(remove_repeated_spans(documents(spark, texts), 3, 9), expected)
+    assert_same_rows(remove_repeated_spans(documents(spark, texts), *settings), expected)
 
 
 def test_a_passage_stays_in_its_first_document_only(spark):
@@ -44,7 +48,7 @@ def test_a_passage_stays_in_its_first_document_only(spark):
 
 
 @pytest.mark.parametrize("stops", [0, 0.02, 0.1])
-def test_a_long_passage_is_cut_however_it_is_punctuated(spark, stops):
+def test_on_request_a_long_passage_is_cut_however_it_is_punctuated(spark, stops):
     rng = Random(15)
     texts, passages = [], []
     for length in [51] * 80 + [rng.randint(52, 400) for _ in range(40)]:
@@ -54,7 +58,7 @@ def test_a_long_passage_is_cut_however_it_is_punctuated(spark, stops):
             own = [f"own{len(texts)}x{n}" for n in range(rng.randint(0, 60))]
             place = rng.randint(0, len(own))
             texts.append(" ".join(own[:place] + passage + own[place:]))
-    for row in remove_repeated_spans(documents(spark, texts)).collect():
+    for row in remove_repeated_spans(documents(spark, texts), passage_words=51).collect():
         before, after, passage = texts[row.doc_id].split(), row.text.split(), passages[row.doc_id]
         gone = set(before) - set(after)
         assert after == [kept for kept in before if kept not in gone]
@@ -65,10 +69,12 @@ def test_a_long_passage_is_cut_however_it_is_punctuated(spark, stops):
             assert row.text == texts[row.doc_id]
 
 
-def test_a_copy_of_one_long_sentence_goes_whole(spark):
+def test_a_copy_of_one_long_sentence_goes_only_on_request(spark):
     rng = Random(16)
     long, short = (" ".join(word(rng) for _ in range(length)) for length in (40, 39))
-    cleaned = remove_repeated_spans(documents(spark, [long, long, short, short]))
+    docs = documents(spark, [long, long, short, short])
+    assert remove_repeated_spans(docs).where("n_removed_words > 0").isEmpty()
+    cleaned = remove_repeated_spans(docs, passage_words=51)
     assert rows_of(cleaned) == [(0, long, 0, 0), (1, "", 1, 40), (2, short, 0, 0), (3, short, 0, 0)]
 
 
