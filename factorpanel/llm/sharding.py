@@ -21,8 +21,6 @@ from factorpanel.runtime import broadcast_if_small, stage
 TARGET_BYTES = 512 << 20
 # A shard's slots are numbered in runs of about this size, each by one task.
 RUN_BYTES = 8 << 20
-# Copies that fill more than this share of a shard may be cut apart like other documents.
-HEAVY_SHARE = 0.25
 
 
 def text_size() -> Column:
@@ -65,6 +63,11 @@ def _cell(first: Column, count: Column) -> Column:
     return F.struct(first.alias("first"), count.alias("count"))
 
 
+def _root(point: Column, shards: int) -> Column:
+    # A constant would be folded into the join with the cuts, which would then lose its key.
+    return _cell(F.pmod(F.hash(point["digest"]), F.lit(1)), F.lit(shards))
+
+
 def _widths(dimensions: int) -> Column:
     axes = [F.col("point.coordinates")[axis] for axis in range(dimensions)]
     return F.array(*(F.coalesce(F.max(axis) - F.min(axis), F.lit(0.0)) for axis in axes))
@@ -73,7 +76,7 @@ def _widths(dimensions: int) -> Column:
 def _grow_tree(points: DataFrame, shards: int, full_widths: Sequence[float]) -> list[DataFrame]:
     """The cuts (``first, axis, cut``) of each level. Widths count relative to ``full_widths``."""
     levels = []
-    points = points.withColumn("cell", _cell(F.lit(0), F.lit(shards)))
+    points = points.withColumn("cell", _root(F.col("point"), shards))
     scales = F.lit([width or 1.0 for width in full_widths])
     widths = F.zip_with(_widths(len(full_widths)), scales, lambda width, scale: width / scale)
     for _ in range((shards - 1).bit_length()):
@@ -92,7 +95,7 @@ def _grow_tree(points: DataFrame, shards: int, full_widths: Sequence[float]) ->
 
 def _with_shard(df: DataFrame, point: str, tree: Sequence[DataFrame], shards: int) -> DataFrame:
     cell = spare_name(df, "_cell")
-    df = df.withColumn(cell, _cell(F.lit(0), F.lit(shards)))
+    df = df.withColumn(cell, _root(F.col(point), shards))
     for cuts in tree:
         df = _descend(df, cuts, F.col(point), cell)
     return df.withColumn("shard", F.col(cell)["first"]).drop(cell)
@@ -112,11 +115,11 @@ def assign_shards(
     ``digest`` default to :func:`text_size` and a hash of the text, and may be given in its place.
     Every cut misses its median by at most half of the point that lies on it.
 
-    Rows equal in digest and ``dimensions`` are one point and share a shard, unless together they
-    exceed :data:`HEAVY_SHARE` of one. Null, NaN and infinite coordinates come first, and equal
-    ones are ordered by digest, so a common value spreads over as many shards as it fills. Slots
-    follow a hash, which shuffles a shard. Repeated rows get a slot each in one shard. With fewer
-    points than shards, some shards stay empty.
+    Rows equal in digest and ``dimensions`` are one point and share a shard, unless no shard could
+    hold them all. Null, NaN and infinite coordinates come first, and equal ones are ordered by
+    digest, so a common value spreads over as many shards as it fills. Slots follow a hash, which
+    shuffles a shard. Repeated rows get a slot each in one shard. A null or empty text takes one
+    byte, and a very long one is never cut. With fewer points than shards, some shards stay empty.
     """
     if not dimensions or target_bytes < 1 or (shards is not None and shards < 1):
         raise ValueError("sharding needs a dimension, and a positive count or size of shards")
@@ -137,11 +140,11 @@ def assign_shards(
     shards = shards or math.ceil((total or 1) / target_bytes)
     shard_bytes = (total or 1) / shards
 
-    # There are fewer heavy digests than shards / HEAVY_SHARE.
+    # There are fewer heavy digests than shards.
     heavy = broadcast_if_small(
         records.groupBy(point["digest"].alias("digest"))
         .agg(F.sum(point["size"]).alias("weight"))
-        .where(F.col("weight") > HEAVY_SHARE * shard_bytes)
+        .where(F.col("weight") > shard_bytes)
     )
 
     def in_pieces(df: DataFrame) -> DataFrame:

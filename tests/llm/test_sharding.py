@@ -1,7 +1,9 @@
 """Sharding by a k-d tree."""
 
+from itertools import accumulate
 from random import Random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from factorpanel.llm import sharding
@@ -28,7 +30,8 @@ def test_a_grid_is_cut_into_its_quadrants(spark, tmp_path):
         (3, 10, 19, 10_000, 19_000),
     ]
     plan = physical_plan(sharded)
-    assert "Python" not in plan and plan.count("Exchange hashpartitioning") == 1
+    assert "Python" not in plan and "NestedLoop" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1
     write_shards(sharded, str(tmp_path / "shards"))
     assert spark.read.parquet(str(tmp_path / "shards/shard=3")).count() == 100
 
@@ -50,6 +53,34 @@ def test_hot_values_are_split_and_light_copies_are_not(spark, without_broadcasts
     assert rows_of(again) == rows_of(sharded)
 
 
+def test_the_shards_are_the_leaves_of_a_recursive_tree(spark):
+    rng, expected = Random(21), {}
+    points = [(rng.expovariate(1), rng.gauss(0, 1e6), rng.random() ** 3) for _ in range(500)]
+    texts = [f"{n} " * int(rng.paretovariate(1.5)) for n in range(500)]
+
+    def cut(own: list[int], first: int, count: int) -> None:
+        if count == 1:
+            return expected.update(dict.fromkeys(own, first))
+        axis = np.argmax(np.ptp([points[n] for n in own], axis=0) / np.ptp(points, axis=0))
+        own, left = sorted(own, key=lambda n: points[n][axis]), (count + 1) // 2
+        before = np.array([0, *accumulate(len(texts[n]) + 1 for n in own)])
+        median = np.argmin(abs(before - before[-1] * left / count))
+        cut(own[:median], first, left)
+        cut(own[median:], first + left, count - left)
+
+    cut(list(range(500)), 0, 7)
+    rows = [(n, texts[n], *points[n]) for n in range(500)]
+    docs = make_table(spark, rows, "doc_id long, text string, x double, y double, z double")
+    assert dict(assign_shards(docs, list("xyz"), 7).select("doc_id", "shard").collect()) == expected
+
+
+def test_copies_that_fit_a_shard_stay_together(spark):
+    docs = spark.range(27 * 10).selectExpr("id AS doc_id", "lpad(id % 27, 9, '0') AS text")
+    sharded = assign_shards(docs, [F.col("text").cast("int")], shards=8).toPandas()
+    assert sharded.groupby("text").shard.nunique().max() == 1
+    assert sorted(sharded.shard.value_counts()) == [30] * 5 + [40] * 3
+
+
 def test_odd_rows(odd_docs, no_docs):
     sharded = assign_shards(odd_docs, ["lang", "n_chars", F.lit(float("nan"))], shards=3)
     assert_only_adds(sharded, odd_docs, "shard", "slot")
