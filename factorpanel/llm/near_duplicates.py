@@ -79,7 +79,8 @@ def jaccard_join(
     """Link the documents whose shingle sets overlap by ``scheme.percent`` of their union or more.
 
     Words lie between ASCII white space, with A to Z lower-cased. A text with fewer words than a
-    shingle is one shingle. A null or blank text has the empty set and is linked with nothing.
+    shingle is one shingle. A null or blank text has the empty set and is linked with nothing. A
+    very long text is read in pieces, and all its shingles count.
 
     The components are always exact. By default the links are just enough to connect them. With
     ``every_link`` they are all similar pairs of different sets, whose number grows with the square

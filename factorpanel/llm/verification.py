@@ -2,13 +2,14 @@
 
 Candidates are laid out in blocks of bounded size, likely partners side by side. One task compares
 the residents of a block with each other and with visitors from later blocks, and only those that
-have a circle in common. In the first pass a set visits the first block of each of its circles,
-which unites a group of near copies of any size in linear work. The second pass makes all the
-remaining visits, for the circles that still span several components. It first counts the shingles
-that a set has to itself, which rules out most of a group's more heavily edited members.
+have a circle in common. In the first pass a set visits the first block that its circles reach,
+which unites a group of near copies of any size in linear work. The second pass makes the remaining
+visits, for the circles that still span several components, after :mod:`crowds` has split the
+crowded ones.
 """
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorpanel.llm.crowds import HOLDER, split_crowds
 from factorpanel.llm.words import offsets_of, ranges, rows_of
 from factorpanel.operators.components import connected_components
-from factorpanel.operators.keyed import attach
+from factorpanel.operators.keyed import attach, union_all
 from factorpanel.operators.ranking import with_running_sum
 from factorpanel.runtime import broadcast_if_small, stage
 
@@ -26,61 +28,68 @@ from factorpanel.runtime import broadcast_if_small, stage
 BLOCK_SHINGLES = 500_000
 # A set weighs its shingles and this many more, which bounds the number of sets in a block too.
 SET_OVERHEAD = 100
+# Bits per shingle in the sketches that rule out most pairs before their sets are compared.
+PARITY_BITS = 6
 
 _LINK = "doc_id long, other_id long, similarity double, root long"
 
 
-def _coded(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The values of the lists as small numbers, and the lists' offsets."""
-    codes = pc.list_flatten(lists).combine_chunks().dictionary_encode().indices.to_numpy()
-    return codes, offsets_of(pc.list_value_length(lists).to_numpy())
+def _flat(lists: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The values of the lists, and the lists' offsets."""
+    values = pc.list_flatten(lists)
+    values = values.chunk(0) if values.num_chunks == 1 else values.combine_chunks()
+    return values, offsets_of(pc.list_value_length(lists).to_numpy())
 
 
-def _is_similar(common, total, percent: int):
-    """Whether sets with so many shingles in ``common`` and in ``total`` link; arrays or columns."""
+def _is_similar(common: np.ndarray, total: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets with so many shingles in ``common`` and in ``total`` link."""
     return 100 * common >= percent * (total - common)
 
 
+def _parities(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Bits that each shingle flips one of. Two sets differ in no fewer shingles than such bits."""
+    words = PARITY_BITS * len(shingles) // (64 * (len(offsets) - 1)) + 1
+    bits = np.zeros((len(offsets) - 1, words), np.uint64)
+    for row, (start, end) in enumerate(pairwise(offsets.tolist())):
+        places = shingles[start:end].astype(np.uint32)
+        np.bitwise_xor.at(bits[row].view(np.uint32), (places >> 5) % (2 * words), 1 << places % 32)
+    return bits
+
+
 def _compare(block: pa.Table, percent: int, every_link: bool) -> pa.Table:
     """The links of one task, each with the least id that it is known to reach."""
-    block = block.sort_by([("resident", "descending"), ("doc_id", "ascending")])
+    shingles, offsets = _flat(block["shingles"])
+    shingles = shingles.to_numpy().view(np.uint64)
+    order = pc.sort_indices(block, [("resident", "descending"), ("doc_id", "ascending")]).to_numpy()
+    block, parities = block.drop("shingles").take(order), _parities(shingles, offsets)[order]
+    sets, sizes = [shingles[offsets[n] : offsets[n + 1]] for n in order], np.diff(offsets)[order]
     ids, roots = block["doc_id"].to_numpy(), block["component"].to_numpy().copy()
     residents = int(block["resident"].to_numpy().sum())
-    shingles, offsets = _coded(block["shingles"])
-    circles, circle_offsets = _coded(block["circles"])
+    circles, circle_offsets = _flat(block["circles"])
+    circles = circles.dictionary_encode().indices.to_numpy()
     at_home = circles[: circle_offsets[residents]]
     members = rows_of(circle_offsets)[np.argsort(at_home)]
     member_counts = np.bincount(at_home, minlength=circles.max() + 1)
-    member_offsets, sizes = offsets_of(member_counts), np.diff(offsets)
-    shareable = block["shareable"].to_numpy()
+    member_offsets, links = offsets_of(member_counts), []
 
-    links, in_set = [np.empty((0, 4), np.int64)], np.zeros(shingles.max() + 1, np.int8)
     # The residents meet each other only in the task of the first party of visitors.
     for row in range(residents if block["party"][0].as_py() else 0, len(ids)):
         own_circles = circles[circle_offsets[row] : circle_offsets[row + 1]]
         met = members[ranges(member_offsets[own_circles], member_counts[own_circles])]
         met = np.flatnonzero(np.bincount(met)[:row])
-        most_common = np.minimum(shareable[met], shareable[row])
-        met = met[_is_similar(most_common, sizes[met] + sizes[row], percent)]
-        own = shingles[offsets[row] : offsets[row + 1]]
-        in_set[own] = 1
-        # A link to one of the first few usually makes the other comparisons needless.
-        for others in (met[:4], met[4:]):
-            others = others if every_link else others[roots[others] != roots[row]]
-            if len(others):
-                found = in_set.take(shingles.take(ranges(offsets[others], sizes[others])))
-                common = np.add.reduceat(found, offsets_of(sizes[others])[:-1], dtype=np.int64)
-                union = sizes[others] + sizes[row] - common
-                linked = np.flatnonzero(_is_similar(common, union + common, percent))
-                joined, firsts = np.unique(roots[others[linked]], return_index=True)
-                if len(joined):
-                    compared = np.column_stack([np.full(len(others), row), others, common, union])
-                    links.append(compared[linked if every_link else linked[firsts]])
-                    joined = np.append(joined, roots[row])
-                    roots[np.isin(roots, joined)] = joined.min()
-        in_set[own] = 0
-
-    rows, others, common, union = np.concatenate(links).T
+        apart = np.bitwise_count(parities[met] ^ parities[row]).sum(axis=1, dtype=np.int64)
+        totals = sizes[met] + sizes[row]
+        may_link = _is_similar((totals - apart) // 2, totals, percent)
+        # A link to the nearest usually makes the other comparisons needless.
+        met = met[may_link][np.argsort(apart[may_link], kind="stable")]
+        while len(met := met if every_link else met[roots[met] != roots[row]]):
+            other, met = met[0], met[1:]
+            common, total = _common(sets[row], sets[other]), sizes[row] + sizes[other]
+            if _is_similar(common, total, percent):
+                links.append((row, other, common, total - common))
+                roots[roots == roots[[row, other]].max()] = roots[[row, other]].min()
+
+    rows, others, common, union = np.array(links, np.int64).reshape(-1, 4).T
     return pa.table(
         {
             "doc_id": np.maximum(ids[rows], ids[others]),
@@ -91,6 +100,13 @@ def _compare(block: pa.Table, percent: int, every_link: bool) -> pa.Table:
     )
 
 
+def _common(own: np.ndarray, other: np.ndarray) -> int:
+    """The number of shingles that two sorted sets share. A stable sort only has to merge them."""
+    both = np.concatenate([own, other])
+    both.sort(kind="stable")
+    return np.count_nonzero(both[1:] == both[:-1])
+
+
 def _lay_out(holders: DataFrame, block_shingles: int) -> DataFrame:
     """The ``position`` and ``block`` of each document whose circles reach another component.
 
@@ -160,28 +176,67 @@ def _links(
     )
 
 
-def _with_shareable(sets: DataFrame, holders: DataFrame) -> DataFrame:
-    """The sets of ``holders``, each with the number of its shingles that another of them has."""
-    own = sets.join(broadcast_if_small(holders.select("doc_id").distinct()), "doc_id", "left_semi")
-    private = (
-        own.select("doc_id", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("sets"))
-        .where("sets = 1")
-        .groupBy("doc_id")
-        .count()
+def _links_within(
+    sets: DataFrame, holders: DataFrame, block_shingles: int, **rule: int | bool
+) -> DataFrame:
+    """Compare the holders of circles that each fit a block. A task takes several whole circles."""
+    blocks = (holders.agg(F.sum("weight")).first()[0] or 0) // block_shingles + 1
+    compare = partial(_compare, **rule)
+    return stage(
+        holders.groupBy("doc_id", "component", F.pmod("circle", F.lit(blocks)).alias("block"))
+        .agg(F.collect_list("circle").alias("circles"))
+        .withColumns({"resident": F.lit(True), "party": F.lit(0)})
+        .join(sets.select("doc_id", "shingles"), "doc_id")
+        .groupBy("block")
+        .applyInArrow(lambda block: compare(block), _LINK)
+    )
+
+
+def _still_open(holders: DataFrame, places: DataFrame) -> DataFrame:
+    """The holders of the circles that span several of the blocks and components in ``places``.
+
+    Each has its circle's ``smallest`` set, and the weight of the ``rivals`` to its main component.
+    """
+    placed = holders.drop("component").join(broadcast_if_small(places), "doc_id")
+    extent = [F.min("low").alias("low"), F.max("high").alias("high"), F.min("least").alias("least")]
+    circles = broadcast_if_small(
+        placed.selectExpr("*", "block AS low", "block AS high", "weight AS least")
+        .groupBy("circle", "component")
+        .agg(F.sum("weight").alias("weight"), *extent)
+        .groupBy("circle")
+        .agg((F.sum("weight") - F.max("weight")).alias("rivals"), *extent)
+        .where("rivals > 0 AND low < high")
+        .selectExpr("circle", "rivals", f"least - {SET_OVERHEAD} AS smallest")
     )
-    counted = own.join(broadcast_if_small(private), "doc_id", "left")
-    return counted.withColumn("shareable", F.col("n_shingles") - F.zeroifnull("count"))
+    return stage(attach(placed.drop("block"), circles, ["circle"]))
 
 
-def _hopeful(holders: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The holders that have enough shareable shingles for the smallest set of their circle."""
-    smallest = holders.groupBy("circle").agg((F.min("weight") - SET_OVERHEAD).alias("smallest"))
-    sizes = broadcast_if_small(sets.select("doc_id", "n_shingles", "shareable"))
-    could_link = _is_similar(F.col("shareable"), F.col("n_shingles") + F.col("smallest"), percent)
-    bounded = attach(holders.join(sizes, "doc_id"), smallest, ["circle"])
-    return stage(bounded.where(could_link).select(holders.columns))
+def _remaining_links(
+    sets: DataFrame, holders: DataFrame, block_shingles: int, percent: int, every_link: bool
+) -> list[DataFrame]:
+    """The links in the circles that are :func:`_still_open`."""
+    rule, found = {"percent": percent, "every_link": every_link}, []
+    size = f"(weight - {SET_OVERHEAD})"
+    smallest_partner = f"greatest(min(smallest), {size} * {percent} div 100)"
+    need = F.expr(f"({percent} * ({size} + {smallest_partner}) - 1) div {100 + percent} + 1")
+    crowd = stage(
+        holders.groupBy("doc_id", "weight", "component")
+        .agg(need.alias("need"), F.max("rivals").alias("rivals"))
+        .where(F.col("rivals") > block_shingles)
+        .drop("rivals")
+    )
+    holders = holders.select(HOLDER)
+    if not crowd.isEmpty():
+        split = split_crowds(sets, crowd, block_shingles)
+        found.append(_links_within(sets, split.where("alone"), block_shingles, **rule))
+        reach_outside = holders.join(crowd, "doc_id", "left_anti").select("circle").distinct()
+        kept = attach(holders, broadcast_if_small(reach_outside), ["circle"], "left_semi")
+        holders = stage(kept.union(split.where("NOT alone").select(HOLDER)))
+    layout = _lay_out(holders, block_shingles)
+    hosts = holders.join(layout, "doc_id").selectExpr("circle", "block AS host").distinct()
+    late = _latecomers(holders, layout).where("NOT leads").drop("host")
+    visits = attach(late, hosts, ["circle"]).where("host < block")
+    return [*found, _links(sets, layout, visits, block_shingles, **rule)]
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -198,7 +253,6 @@ def verified_links(
     ``every_link`` is set, sets that are already known to be connected are not compared.
     """
     rule = {"percent": percent, "every_link": every_link}
-    links_of = partial(_links, block_shingles=block_shingles, **rule)
     holders = sets.selectExpr(
         "doc_id",
         f"n_shingles + {SET_OVERHEAD} AS weight",
@@ -206,25 +260,14 @@ def verified_links(
         "explode(circles) AS circle",
     )
     layout = _lay_out(holders, block_shingles)
-    late = _latecomers(holders, layout)
-    links = links_of(sets.withColumn("shareable", F.col("n_shingles")), layout, late)
+    late = _latecomers(holders, layout).groupBy("doc_id", "weight", "component")
+    links = _links(sets, layout, late.agg(F.min("host").alias("host")), block_shingles, **rule)
     components = _components(links)
 
-    # The pairs that have not met yet are latecomers of one circle in different blocks.
-    if not every_link:
-        known = broadcast_if_small(components.toDF("doc_id", "known"))
-        late = late.join(known, "doc_id", "left")
-        late = late.withColumn("component", F.coalesce("known", "doc_id"))
-    is_open = (F.min("block") < F.max("block")) & (F.min("component") < F.max("component"))
-    still_open = stage(late.groupBy("circle").agg(is_open.alias("open")).where("open"))
-    if not still_open.isEmpty():
-        holders = stage(late.join(still_open, "circle", "left_semi").select(holders.columns))
-        sets = _with_shareable(sets, holders)
-        holders = _hopeful(holders, sets, percent)
-        layout = _lay_out(holders, block_shingles)
-        hosts = holders.join(layout, "doc_id").selectExpr("circle", "block AS host").distinct()
-        late = _latecomers(holders, layout).where("NOT leads").drop("host")
-        visits = attach(late, hosts, ["circle"]).where("host < block")
-        links = links.unionByName(links_of(sets, layout, visits))
+    places = layout.join(components.toDF("doc_id", "known"), "doc_id", "left")
+    known = F.col("doc_id") if every_link else F.coalesce("known", "doc_id")
+    holders = _still_open(holders, places.select("doc_id", "block", known.alias("component")))
+    if not holders.isEmpty():
+        links = union_all([links, *_remaining_links(sets, holders, block_shingles, **rule)])
         components = _components(links)
     return links.drop("root").distinct(), components

@@ -7,11 +7,12 @@ from random import Random
 import numpy as np
 import pytest
 
+from factorpanel.llm.crowds import split_crowds
 from factorpanel.llm.near_duplicates import drop_near_duplicates, jaccard_join
 from factorpanel.llm.partenum import Scheme
 from factorpanel.llm.words import offsets_of
 from tests.helpers import assert_same_rows, rows_of
-from tests.llm.corpora import documents, edited, prose
+from tests.llm.corpora import documents, edited, make_table, prose
 
 
 def shingles(text: str) -> frozenset:
@@ -93,6 +94,31 @@ def test_a_large_group_of_near_copies_takes_few_links(spark):
     assert found.links.count() < 3 * 3_000
 
 
+def test_the_fillings_of_a_template_link_as_all_pairs_do(spark, without_broadcasts):
+    rng, texts = Random(22), []
+    words, slots = prose(rng, 70).split(), range(5, 70, 12)
+    for _ in range(700):
+        # One filling in eight is made from the one before, and may also lose its last words.
+        for slot in slots if rng.randrange(8) else rng.sample(slots, rng.randint(1, 2)):
+            words[slot] = f"value{rng.randrange(12)}"
+        texts.append(" ".join(words[: rng.choice([70, 70, 70, 68, 62])]))
+    members, links = all_pairs(texts)
+    assert len(links) > 30
+    found = jaccard_join(documents(spark, texts), block_shingles=2_500)
+    assert_same_rows(found.members.select("doc_id", "n_shingles", "component_id"), members)
+
+
+def test_a_crowd_of_fillings_is_split_into_a_few_small_circles_for_each(spark):
+    rng = Random(23)
+    fillings = [[1_000 * n + 10 * rng.randrange(20) for n in range(1, 9)] for _ in range(4_000)]
+    sets = [[*range(100), *(value + n for value in own for n in range(5))] for own in fillings]
+    sets = make_table(spark, enumerate(sets), "doc_id long, shingles array<long>")
+    crowd = sets.selectExpr("doc_id", "140 AS weight", "doc_id AS component", "125 AS need")
+    circles = split_crowds(sets, crowd, block_shingles=140 * 40).toPandas()
+    assert circles.alone.all() and circles.circle.value_counts().max() <= 40
+    assert circles.doc_id.value_counts().max() <= 10
+
+
 def test_one_row_of_each_group_stays_among_odd_rows(odd_docs, no_docs):
     kept = drop_near_duplicates(odd_docs).toArrow()
     assert kept.column_names == odd_docs.columns and set(rows_of(kept)) < set(rows_of(odd_docs))
