@@ -72,7 +72,7 @@ def remove_boilerplate(
     Lines are equal but for white space at their ends. Blank lines stay, and so does a line that
     few sites repeat however often. Copies of a document on many sites all lose their lines, so
     drop duplicates first. A null site counts as no site, but its documents are cleaned too. Every
-    row stays, repeated or without an id, and a null text stays null.
+    row stays, repeated or without an id, a null text stays null, and a very long one is read whole.
     """
     lines = stage(_lines(docs, site))
     findings = (

@@ -41,8 +41,8 @@ class KMeans(NamedTuple):
 class Clustering(NamedTuple):
     """The result of :func:`cluster_vectors`.
 
-    ``members`` has each vector's ``vec_id``, ``cluster`` and squared ``distance``. ``centroids`` has
-    a row of whole numbers for each cluster.
+    ``members`` has each vector's ``vec_id``, ``cluster`` and squared ``distance``. ``centroids``
+    has a row of whole numbers for each cluster.
     """
 
     members: DataFrame
@@ -57,10 +57,10 @@ class Clustering(NamedTuple):
         summed = F.when(F.count("distance") == F.count("*"), total)
         sums = dict(self.members.groupBy("cluster").agg(summed).collect())
         inertia = _as_long(None if None in sums.values() else sum(map(int, sums.values())))
-        spelled = [",".join(map(str, point)).encode() for point in self.centroids.tolist()]
+        digests = [sha256(",".join(map(str, point)).encode()) for point in self.centroids.tolist()]
         clusters = small_table(
             self.members.sparkSession,
-            [(n, _as_long(own), inertia, sha256(spelled[n]).hexdigest()) for n, own in sums.items()],
+            [(n, _as_long(own), inertia, digests[n].hexdigest()) for n, own in sums.items()],
             "cluster int, cluster_inertia long, inertia long, centroid_sha256 string",
         )
         described = self.members.join(F.broadcast(clusters), "cluster")
@@ -81,7 +81,8 @@ def _quantised(embeddings: DataFrame, settings: KMeans) -> DataFrame:
         values = np.floor(pc.list_flatten(lists).to_numpy() * settings.scale)
         return pa.ListArray.from_arrays(np.arange(len(lists) + 1) * settings.dimensions, values)
 
-    return kept.select("vec_id", F.arrow_udf(round_down, "array<double>")(components).alias("vector"))
+    vector = F.arrow_udf(round_down, "array<double>")(components)
+    return kept.select("vec_id", vector.alias("vector"))
 
 
 def _vectors(rows: pa.RecordBatch | pa.Table) -> np.ndarray:

@@ -161,7 +161,7 @@ def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable embedding with the nearest of forty centroids, and how tight the clusters are."""
+    """Every usable embedding with the nearest of forty centroids, and the clusters' inertia."""
     return cluster_vectors(read_corpus_table(spark, data_dir, "embeddings")).report()
 
 

@@ -118,8 +118,8 @@ def mix_to_weights(
     epoch and ``doc_id``, so the mix does not depend on the partitioning.
 
     Null is a node like any other. A null or empty text has no tokens and is drawn by its place like
-    the rest, but a leaf without tokens gives nothing. Rows of a leaf that share an id, or have
-    none, all count and are drawn together.
+    the rest, but a leaf without tokens gives nothing. A very long text is drawn whole or not at
+    all. Rows of a leaf that share an id, or have none, all count and are drawn together.
     """
     if not weights or max_epochs < 1 or (total_tokens or 0) < 0:
         raise ValueError("a mix needs a level, an epoch, and a budget that is not negative")

@@ -1,8 +1,8 @@
 """Draw the documents that make a corpus look most like a target, by importance resampling.
 
 This follows Xie et al., "Data Selection for Language Models via Importance Resampling" (2023). Word
-n-grams are hashed into buckets, and a document's weight is the mean log ratio of its buckets' shares
-in the target and in the corpus. The highest weights plus Gumbel noise are a sample without
+n-grams are hashed into buckets, and a document's weight is the mean log ratio of its buckets'
+shares in the target and in the corpus. The highest weights plus Gumbel noise are a sample without
 replacement. Each text is read once, into the counts of its buckets; no text is ever shuffled.
 """
 

@@ -2,9 +2,9 @@
 
 This is the Shallot search (Borgelt, "Even Faster Exact k-Means Clustering", 2020). A vector keeps
 its two nearest centroids, an upper bound on its distance to the first and a lower bound on that to
-all others. While the bounds stay apart, nothing is measured. Otherwise the closer of the two becomes
-the centre of a ball, whose other centroids are visited from the inside out. The ball shrinks with
-every better runner-up.
+all others. While the bounds stay apart, nothing is measured. Otherwise the closer of the two
+becomes the centre of a ball, whose other centroids are visited from the inside out. The ball
+shrinks with every better runner-up.
 
 Bounds are floating-point numbers that err on the safe side, and only ever rule centroids out. Those
 that remain are compared by exact squared distance, and then by number.
@@ -60,7 +60,7 @@ def arrange(points: np.ndarray, earlier: np.ndarray) -> Centroids:
     # A centroid is its own last neighbour, beyond every ball.
     np.fill_diagonal(gaps, np.inf)
     moves = _root(squared_distances(points, exact(earlier))) * _UP
-    return Centroids(points, moves, np.argsort(gaps, axis=1).astype(np.int32), np.sort(gaps, axis=1))
+    return Centroids(points, moves, np.argsort(gaps).astype(np.int32), np.sort(gaps))
 
 
 def reassign(vectors: np.ndarray, known: Bounds, centroids: Centroids) -> Bounds:

@@ -124,9 +124,9 @@ def count_tokens(
     """Add each text's ``n_bytes`` and ``n_tokens``, and whether those are ``over_limit``.
 
     The count is the tokenizer's own, with no marks added at either end. The string of a special
-    token in a text is one token, and a byte that is not UTF-8 counts as U+FFFD. Every row is counted
-    on its own and without a shuffle, so repeated rows stay. A null or empty text has 0 of both, and
-    a very long one is read whole, :data:`CHUNKS_AT_ONCE` chunks at a time.
+    token in a text is one token, and a byte that is not UTF-8 counts as U+FFFD. Every row is
+    counted on its own and without a shuffle, so repeated rows stay. A null or empty text has 0 of
+    both, and a very long one is read whole, :data:`CHUNKS_AT_ONCE` chunks at a time.
     """
     tokens = token_count(docs.sparkSession, tokenizer)
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")

@@ -91,8 +91,9 @@ class Transducer:
 
     def symbols(self, text: str) -> str:
         """What the transducer reads for ``text``: its composed form, with specials as one sign."""
+        composed = normalizers.NFC().normalize_str
         return _SPECIAL.join(
-            part if unicodedata.is_normalized("NFC", part) else normalizers.NFC().normalize_str(part)
+            part if unicodedata.is_normalized("NFC", part) else composed(part)
             for part in self._specials.split(text)
         )
 

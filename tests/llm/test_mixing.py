@@ -30,6 +30,35 @@ def test_a_shortage_goes_to_siblings_before_it_goes_up(spark, total, budgets):
     assert_same_rows(plan_budgets(supply, WEIGHTS, total, max_epochs=1), expected)
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_budgets_are_those_of_a_recursive_division(spark, seed):
+    rng, levels, expected = Random(seed), ("domain", "lang", "source"), {}
+    leaves = {tuple(rng.choices("abcd", k=3)): int(rng.paretovariate(0.7) * 50) for _ in range(40)}
+    weights = {level: {name: rng.choice([0.5, 1, 2, 7]) for name in "abcd"} for level in levels}
+
+    def divide(path: tuple, budget: float) -> None:
+        if len(path) == len(levels):
+            return expected.update({path: budget})
+        waiting, weight = Counter(), weights[levels[len(path)]]
+        for leaf, tokens in leaves.items():
+            if leaf[: len(path)] == path:
+                waiting[leaf[len(path)]] += 2 * tokens
+        while waiting:
+            rate = budget / sum(map(weight.get, waiting))
+            short = [child for child in waiting if waiting[child] <= rate * weight[child]]
+            for child in short or list(waiting):
+                share = min(waiting.pop(child), rate * weight[child])
+                divide((*path, child), share)
+                budget -= share
+
+    total = int(sum(leaves.values()) * rng.uniform(0.1, 1))
+    divide((), total)
+    rows = [(*leaf, tokens) for leaf, tokens in leaves.items()]
+    supply = make_table(spark, rows, "domain string, lang string, source string, tokens long")
+    budgets = {row[:3]: row.budget for row in plan_budgets(supply, weights, total, 2).collect()}
+    assert sum(budgets.values()) == total and budgets == pytest.approx(expected, abs=len(levels))
+
+
 def test_each_leaf_takes_the_nearest_prefix_of_its_epochs(spark, without_broadcasts):
     rng = Random(14)
     rows = [(n, rng.choice("abbbbbbc"), rng.choice("xxxy"), rng.randint(0, 50)) for n in range(400)]
