@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the
 folder that holds the ``labels`` and ``benchmark`` tables. All stages keep the columns of their
-input, and the last adds ``shard`` and ``slot``. An empty input gives an empty result.
+input, and the last adds ``shard`` and ``slot``. An empty input gives an empty result. Every
+stage reads a very long text whole, and keeps or drops it whole.
 """
 
 import argparse
@@ -27,7 +28,8 @@ from factorpanel.sources.tables import fingerprint, table_path
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model trained on the labels finds toxic.
 
-    Each row is judged by its text alone, and null and empty texts stay.
+    Each row is judged by its whole text alone, however long, so repeated rows fare alike. Null and
+    empty texts score 0, and stay.
     """
     labels = read_corpus_table(spark, sf_dir, "labels")
     return drop_toxic(docs, train_toxicity(training_examples(docs, labels, "toxic")))
@@ -36,13 +38,17 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates.
 
-    Repeated rows become one. Rows with no id or no words belong to no group, and stay.
+    Repeated rows become one. Rows with no id or no words belong to no group, and stay. A very long
+    text is compared by all its shingles.
     """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text contains a test item; null and empty texts stay."""
+    """Drop every row whose text contains a test item, anywhere in it however long it is.
+
+    Repeated rows all go or all stay. Null and empty texts stay.
+    """
     items = split_items(read_corpus_table(spark, sf_dir, "benchmark"))
     return drop_leaks(docs, find_leaks(docs, items))
 
@@ -51,7 +57,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out plentiful sources and repeat scarce ones, to reach the target weights.
 
     A document comes once for each epoch in which it is drawn. A null language or source is a
-    branch of its own, and a null source counts as web text.
+    branch of its own, and a null source counts as web text. A null or empty text weighs nothing and
+    a very long one all its words. Repeated rows each count, and are drawn together.
     """
     path = [settings.domain().alias("domain"), "lang", "source"]
     rows = docs.select("doc_id", "text", *path, F.struct("*").alias("row"))
@@ -59,7 +66,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeated or with nulls, a ``slot`` of its own in a ``shard``."""
+    """Give every row, repeated or with nulls, a ``slot`` of its own in a ``shard``.
+
+    Columns of those names are overwritten. An empty text takes one byte, and a long one is not cut.
+    """
     return assign_shards(docs, settings.shard_dimensions(), settings.SHARDS)
 
 
