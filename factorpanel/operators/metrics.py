@@ -149,7 +149,7 @@ def long_metrics(lines: DataFrame, *carried: str, year_basis: str = "start") ->
 
 
 def metric_cells(lines: DataFrame) -> DataFrame:
-    """The columns of :data:`WIDE_KEY` with a metric key as ``name`` and its ``value``, per figure."""
+    """A row per figure: :data:`WIDE_KEY`, the metric key as ``name``, and the ``value``."""
     figures = lines.select("*", F.inline("figures"))
     dated = figures.withColumn("fiscal_year", fiscal_year("period_end"))
     return dated.selectExpr(*WIDE_KEY, "metric_key AS name", "amount AS value")

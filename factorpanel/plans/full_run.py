@@ -49,12 +49,12 @@ class FullRun:
         return self.out.table("screen").ensure(tag, lambda: screen_panel(panel))
 
     def saved_screen(self) -> DataFrame:
-        """The screen as an earlier run saved it, from whatever lists; built only if there is none."""
+        """The screen as an earlier run saved it, from whatever lists; built only if absent."""
         is_saved = all(self.out.table(name).exists() for name in SAVED_SCREEN)
         return self.out.load("screen") if is_saved else self.screen()
 
     def repriced_screen(self, into: Workspace) -> tuple[DataFrame, DataFrame]:
-        """The saved screen, and the one that it becomes in ``into`` with the price sheets merged."""
+        """The saved screen, and what it becomes in ``into`` with the price sheets merged."""
         spark = self.inputs.spark
         old, (days, tag) = side_by_side(
             spark, self.saved_screen, lambda: merge_prices(self.inputs, self.out)
@@ -65,7 +65,9 @@ class FullRun:
             tag, lambda: label_prices(days, listed_pairs(universe), self.as_of_year)
         )
         saved, members = self.out.load("panel"), primary_symbols(universe)
-        panel = into.table("panel").ensure(tag, lambda: repriced(saved, members, labels).drop("symbol"))
+        panel = into.table("panel").ensure(
+            tag, lambda: repriced(saved, members, labels).select(saved.columns)
+        )
         return old, into.table("screen").ensure(tag, lambda: screen_panel(panel))
 
     def screens_by_list(self) -> DataFrame:

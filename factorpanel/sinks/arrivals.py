@@ -23,7 +23,7 @@ PATH_LANES = 16_384
 
 @dataclass(frozen=True)
 class Arrivals:
-    """The ``rows`` of the new files, or of the whole ``table`` if ``is_all``, under a lasting tag."""
+    """The ``rows`` of the new files, or the whole ``table`` if ``is_all``, under a lasting tag."""
 
     rows: DataFrame
     table: DataFrame
@@ -67,7 +67,7 @@ def _rows_in(scan: DataFrame, files: DataFrame) -> DataFrame:
         return scan.limit(0)
     likely = scan.where(f"{FILE_MODIFIED} >= {since} AND {lane(FILE_PATH)} IN ({lanes})")
     paths = broadcast_counted(files.selectExpr("path AS _path"), count)
-    return likely.selectExpr("*", f"{FILE_PATH} AS _path").join(paths, "_path", "semi").drop("_path")
+    return likely.withColumn("_path", F.col(FILE_PATH)).join(paths, "_path", "semi").drop("_path")
 
 
 def consume(

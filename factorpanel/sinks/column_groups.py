@@ -51,7 +51,7 @@ class WideTable:
         that its row exists.
         """
         home = f"{_GROUPS}/{Folder(self.spark, f'{self._first.path}/{_GROUPS}').next_number()}"
-        uses = cells.where("name IS NOT NULL").groupBy("name").agg((-F.count("value")).alias("rank"))
+        uses = cells.dropna(subset="name").groupBy("name").agg((-F.count("value")).alias("rank"))
         placed = with_slots(with_positions(uses, [], ["rank", "name"]), width)
         placed.select("name", "part", "slot").write.parquet(f"{self._first.path}/{home}/columns")
         columns = self._scan(home, "columns")
@@ -70,7 +70,8 @@ class WideTable:
         def group(part: int) -> DataFrame:
             is_own = F.col("part") == part
             names = sorted(columns.where(is_own).select("name", "slot").collect())
-            return slots.where(is_own).select(*key, *(slots[str(n)].alias(name) for name, n in names))
+            values = [slots[str(slot)].alias(name) for name, slot in names]
+            return slots.where(is_own).select(*key, *values)
 
         def write(part: int) -> None:
             group(part).write.parquet(f"{self._first.path}/{home}/{part}")

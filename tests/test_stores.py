@@ -118,12 +118,10 @@ def test_facts_that_come_after_an_export_give_the_origins_of_a_single_run(spark,
     store = RatioStore(Workspace(spark))
     exported = ratio_line("A", "Tax", {2020: 1, 2021: 2, 2022: 3, 2023: 4}, fetched_at=at(5))
     store.merge(table("ratio_facts", exported))
-    earlier_tied_later = {2020: at(4), 2021: at(5), 2022: at(6)}.items()
-    late = [ratio_line("A", "Debt", {year: 9}, fetched_at=time)[0] for year, time in earlier_tied_later]
-    store.upsert(table("ratio_facts", late))
-    cells = filled_cells(store.rows(), "origin").selectExpr("year(period_end)", "amount", "origin")
-    expected = [(2020, 1, "replaced"), (2021, 2, "replaced"), (2022, 9, "kept"), (2023, 4, "inserted")]
-    assert rows_of(cells) == expected
+    earlier_tied_later = [("A", "Debt", {2020 + n: 9}, 0, 0, at(4 + n)) for n in range(3)]
+    store.upsert(table("ratio_facts", [ratio_line(*line)[0] for line in earlier_tied_later]))
+    cells = filled_cells(store.rows(), "origin").orderBy("period_end").select("amount", "origin")
+    assert cells.collect() == [(1, "replaced"), (2, "replaced"), (9, "kept"), (4, "inserted")]
 
 
 def test_the_statement_store_does_not_depend_on_the_batches_and_purges_once(spark, awkward_dir):
