@@ -5,17 +5,18 @@ title on each side has it, those two titles name the same item. Each company tha
 a vote for its wording, so a wording is understood also for companies that the provider lacks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factorpanel.functions.names import words
 from factorpanel.functions.numbers import is_finite
-from factorpanel.models.titles import wording
 from factorpanel.operators.metrics import TITLE
 
 # A wording is translated if more than this share of its votes agree.
 MIN_AGREEMENT = 0.6
 # One equal amount may be chance, so a company votes only on this many periods.
 MIN_PERIODS = 2
+FILLER_WORDS = ["and", "of", "the", "total"]
 
 _FIGURE = ["ticker", "report_type", "period_end", "amount"]
 _WORDING = ["report_type", "wording"]
@@ -33,11 +34,20 @@ def _sole_titles(facts: DataFrame, name: str) -> DataFrame:
     )
 
 
+def wording(title: Column | str) -> Column:
+    """The words of ``title`` that carry its meaning; a title without any stands for itself."""
+    telling = F.filter(words(title, r"[\p{L}\p{N}]+"), lambda word: ~word.isin(FILLER_WORDS))
+    singular = F.regexp_replace(F.array_join(telling, " "), r"(?<=\p{L}{2}[^s ])s(?= |\z)", "")
+    return F.coalesce(F.nullif(singular, F.lit("")), title)
+
+
 def _with_wording(titles: DataFrame) -> DataFrame:
     return titles.withColumn("wording", wording(F.regexp_replace("title", _NOTE, "")))
 
 
-def titles_by_amounts(filed: DataFrame, standard: DataFrame) -> DataFrame:
+def titles_by_amounts(
+    filed: DataFrame, standard: DataFrame, min_agreement: float = MIN_AGREEMENT
+) -> DataFrame:
     """Every title of ``filed`` with the ``canonical_title`` that it has in ``standard``.
 
     That is null where the votes are lacking or disagree. ``tickers`` counts the companies that use
@@ -68,7 +78,7 @@ def titles_by_amounts(filed: DataFrame, standard: DataFrame) -> DataFrame:
         .select(
             *TITLE,
             "tickers",
-            F.when(confidence > MIN_AGREEMENT, F.col("best.usual")).alias("canonical_title"),
+            F.when(confidence > min_agreement, F.col("best.usual")).alias("canonical_title"),
             F.zeroifnull("best.votes").alias("votes"),
             confidence.alias("confidence"),
         )

@@ -1,120 +1,178 @@
-"""Learn which differently worded statement titles mean the same line item.
-
-Two kinds of evidence are used. Titles are *spelled* alike if they have the same words apart
-from case, punctuation, filler words and plural endings. And a wording *stands in* for another if
-it keeps turning up in a slot of the statement (same parent, same neighbours) that most companies
-fill with the other, while hardly any report has both. A wording is compared only with the usual
-occupant of its slots, never with all other wordings. Whatever the evidence, two titles that one
-report has side by side are never merged.
+"""Learn which differently worded statement titles mean the same line, from the filings alone.
+
+A line behaves alike whatever it is called: it stands at about the same place, between the same
+other lines, and is about the same share of its parent. So each *wording*, a title apart from case,
+spaces, marks and note numbers, is described by such traits of its items. At first every wording is
+a line of its own. It is then classified among the common lines by naive Bayes, and joins the best
+one unless its reports have that line already. Each pass sharpens the traits that name other lines.
+
+Wordings are compared only with the common lines, never with each other.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorpanel.functions.names import STATEMENT_SOURCE, metric_key, words
-from factorpanel.operators.keyed import attach, newest, top_rows
-from factorpanel.operators.metrics import (
-    PER_SHARE_ENDING,
-    SHARE_COUNT_ENDING,
-    SHARE_TITLES,
-    TITLE,
-)
-from factorpanel.operators.trees import REPORT
-from factorpanel.runtime import materialize
-
-FILLER_WORDS = ["and", "of", "the", "total"]
-
-# A stand-in needs this many companies, with at least this share of its uses in the other's slots.
-MIN_COMPANIES = 2
-MIN_SLOT_SHARE = 0.6
-# The share of a stand-in's companies that may also report the item it stands in for.
+from factorpanel.functions.names import STATEMENT_SOURCE, metric_key
+from factorpanel.functions.numbers import finite
+from factorpanel.operators.keyed import attach, top_rows, with_group_totals
+from factorpanel.operators.metrics import PER_SHARE_ENDING, SHARE_COUNT_ENDING, SHARE_TITLES, TITLE
+from factorpanel.runtime import broadcast_if_small, materialize, stage
+from factorpanel.sources.tables import DOWNLOAD
+
+PASSES = 2
+# The lines that wordings can join: the most used of a statement, if this share of reports has them.
+COMMON_LINES = 500
+MIN_LINE_SHARE = 0.15
+# The chance that a trait of an item says nothing about its line.
+NOISE = 0.1
+# To join a line, a wording's items must on average be this much likelier there, as a logarithm.
+MIN_EVIDENCE = 2.5
+# The share of a wording's items whose report may already have the line that it joins.
 MAX_OVERLAP = 0.1
 
-_WORDING = ["report_type", "wording"]
-_SLOT = ["report_type", "parent", "preceding", "following"]
+_REPORT = [*DOWNLOAD, "report_type"]
+_RELATIVES = ("parent", "first_child", "preceding", "following")
+# Coarse figures of an item: where it stands, how many lines lie under it, and how large it is.
+_FIGURES = (
+    "int(8 * place)",
+    "least(coalesce(children, 0), 3)",
+    "sign(highest)",
+    "round(4 * (ln(size) - ln(parent_size)))",
+    "round(2 * (ln(size) - ln(largest)))",
+)
 
 
-def wording(title: Column | str) -> Column:
-    """The words of ``title`` that carry its meaning; a title without any stands for itself."""
-    telling = F.filter(words(title, r"[\p{L}\p{N}]+"), lambda word: ~word.isin(FILLER_WORDS))
-    singular = F.regexp_replace(F.array_join(telling, " "), r"(?<=\p{L}{2}[^s ])s(?= |\z)", "")
-    return F.coalesce(F.nullif(singular, F.lit("")), title)
+def _wording() -> Column:
+    """A hash of a statement's title, which a title of nothing but marks keeps those for."""
+    packed = F.upper(F.replace("title", F.lit(" ")))
+    plain = F.regexp_replace(packed, r"\([^()\d]*+\d++\)|[^\p{L}\p{N}]", "")
+    return F.xxhash64("report_type", F.coalesce(F.nullif(plain, F.lit("")), packed))
 
 
-def _placed_items(facts: DataFrame) -> DataFrame:
-    """The items of each company's latest reports, with their wording and their slot."""
-    lines = facts.select(*REPORT, "fetched_at", "item_no", "parent_no", "title").distinct()
-    items = newest(lines, REPORT).withColumns(
-        {"wording": wording("title"), "parent_no": F.expr("if(parent_no < item_no, parent_no, -1)")}
+def _described_items(facts: DataFrame) -> DataFrame:
+    """Every item of every report, with its ``figures`` and its own and its relatives' wordings."""
+    amount, report = finite("amount"), F.xxhash64(*_REPORT).alias("report")
+    items = materialize(
+        facts.groupBy(report, *TITLE, "item_no", "parent_no")
+        .agg(F.max(F.abs(amount)).alias("size"), F.max(amount).alias("highest"))
+        .withColumn("parent_no", F.expr("if(parent_no < item_no, parent_no, -1)"))
+        .withColumn("wording", _wording())
+        .drop("title")
+    )
+    parents = items.selectExpr(
+        "report", "item_no AS parent_no", "wording AS parent", "size AS parent_size"
     )
-    parents = items.selectExpr(*REPORT, "item_no AS parent_no", "wording AS parent")
-    siblings = Window.partitionBy(*REPORT, "parent_no").orderBy("item_no")
-    return items.join(parents, [*REPORT, "parent_no"], "left").select(
-        *REPORT,
-        "wording",
-        "parent",
-        F.lag("wording").over(siblings).alias("preceding"),
-        F.lead("wording").over(siblings).alias("following"),
+    children = items.groupBy("report", F.col("parent_no").alias("item_no")).agg(
+        F.count("*").alias("children"), F.min_by("wording", "item_no").alias("first_child")
+    )
+    whole = Window.partitionBy("report")
+    siblings = Window.partitionBy("report", "parent_no").orderBy("item_no")
+    surroundings = {
+        "preceding": F.lag("wording").over(siblings),
+        "following": F.lead("wording").over(siblings),
+        "place": F.percent_rank().over(whole.orderBy("item_no")),
+        "largest": F.max("size").over(whole),
+    }
+    figures = F.array(*map(F.expr, _FIGURES)).cast("array<long>").alias("figures")
+    return stage(
+        items.join(parents, ["report", "parent_no"], "left")
+        .join(children, ["report", "item_no"], "left")
+        .withColumns(surroundings)
+        .select("report", "report_type", "wording", *_RELATIVES, figures)
     )
 
 
-def _likely_stand_ins(items: DataFrame) -> DataFrame:
-    """For each wording, the ``usual`` one in whose slots it mostly stands."""
-    occupants = materialize(items.groupBy(*_SLOT, "wording").agg(F.count("*").alias("uses")))
-    hold = F.max("uses") / F.sum("uses")
-    usual = (
-        occupants.where("preceding IS NOT NULL OR following IS NOT NULL")
-        .groupBy(*_SLOT)
-        .agg(F.max_by("wording", "uses").alias("usual"), hold.alias("hold"))
-        .where("hold > 0.5")
+def _trait_counts(items: DataFrame) -> DataFrame:
+    """How often each wording has each ``value`` of each ``trait``; the relatives' come first."""
+    traits = F.posexplode(F.concat(F.array(*_RELATIVES), "figures")).alias("trait", "value")
+    described = items.select("report_type", "wording", traits)
+    return stage(described.groupBy(described.columns).agg(F.count("*").alias("n")))
+
+
+def _best_lines(traits: DataFrame, wordings: DataFrame) -> DataFrame:
+    """Each wording's likeliest ``line`` among the common ones that a more used wording leads."""
+    sizes = wordings.groupBy("report_type", "reports", "line").agg(F.sum("items").alias("size"))
+    sizes = sizes.where(F.col("size") >= MIN_LINE_SHARE * F.col("reports"))
+    common = top_rows(sizes, ["report_type"], [F.desc("size"), "line"], COMMON_LINES)
+    common = broadcast_if_small(common.select("line", "size"))
+    # A relative counts by its line, and all those outside the common lines as one.
+    relatives = wordings.join(common, "line").selectExpr("wording AS value", "line.id AS known")
+    is_relative = (F.col("trait") < len(_RELATIVES)) & F.isnotnull("value")
+    value = F.when(is_relative, F.zeroifnull("known")).otherwise(F.col("value"))
+    counts = materialize(
+        attach(attach(traits, relatives, ["value"], "left"), wordings, ["report_type", "wording"])
+        .withColumn("feature", F.xxhash64("report_type", "trait", value))
+        .groupBy("feature", "wording", "own", "line", "items", "all_items")
+        .agg(F.sum("n").alias("n"))
     )
-    all_uses = occupants.groupBy(*_WORDING).agg(F.sum("uses").alias("all_uses"))
-    return (
-        attach(occupants, usual, _SLOT)
-        .where("wording <> usual")
-        .groupBy(*_WORDING, "usual")
-        .agg(F.sum("uses").alias("uses"))
-        .join(all_uses, _WORDING)
-        .select(*_WORDING, "usual", (F.col("uses") / F.col("all_uses")).alias("slot_share"))
-        .where(F.col("slot_share") >= MIN_SLOT_SHARE)
+    usual = counts.groupBy("feature").agg((F.sum("n") / F.first("all_items")).alias("usual"))
+    in_line = counts.join(common, "line").groupBy("feature", "line")
+    in_line = in_line.agg((F.sum("n") / F.first("size")).alias("share"))
+    weight = F.log1p((1 - NOISE) / NOISE * F.col("share") / F.col("usual")).alias("weight")
+    if_none_fits = (len(_RELATIVES) + len(_FIGURES)) * math.log(NOISE)
+    # A line whose own items show no such evidence turns up anywhere, and none can be told to be it.
+    typical = F.sum(F.expr("share * weight")).over(Window.partitionBy("line")) + if_none_fits
+    weights = broadcast_if_small(
+        in_line.join(usual, "feature")
+        .select("feature", "line", "share", weight)
+        .withColumn("typical", typical)
+        .where(F.col("typical") > MIN_EVIDENCE)
     )
 
+    evidence = F.round(F.sum(F.expr("n * weight / items")) + if_none_fits, 6).alias("evidence")
+    scores = attach(counts.drop("line"), weights, ["feature"]).where("line > own")
+    scores = scores.groupBy("wording", "line").agg(evidence).where(f"evidence > {MIN_EVIDENCE}")
+    return top_rows(scores, ["wording"], [F.desc("evidence"), F.desc("line")], 1)
+
 
-def _stand_ins(facts: DataFrame) -> DataFrame:
-    """The likely stand-ins that several companies use, and seldom beside the usual wording."""
-    items = materialize(_placed_items(facts))
-    reported = items.select(*REPORT, "wording").distinct()
-    beside = reported.selectExpr(*REPORT, "wording AS usual", "true AS has_both")
-    confirmed = materialize(
-        attach(reported, _likely_stand_ins(items), _WORDING)
-        .join(beside, [*REPORT, "usual"], "left")
-        .groupBy(*_WORDING, "usual", "slot_share")
-        .agg(F.count("*").alias("companies"), (F.count("has_both") / F.count("*")).alias("overlap"))
-        .where((F.col("companies") >= MIN_COMPANIES) & (F.col("overlap") <= MAX_OVERLAP))
-        .select(*_WORDING, "usual", "slot_share")
+def _regrouped(items: DataFrame, traits: DataFrame, wordings: DataFrame) -> DataFrame:
+    """One pass: every wording chooses its line anew."""
+    choices = _best_lines(traits, wordings).selectExpr("wording", "line AS choice")
+    wordings = broadcast_if_small(wordings.join(choices, "wording", "left"))
+    # An item meets those that its report has of the chosen line. It yields to a more used wording.
+    claims = attach(items.select("report", "wording"), wordings, ["wording"]).selectExpr(
+        "report", "own", "stack(2, line, own, choice, NULL) AS (line, holder)"
     )
-    # A wording that others stand in for keeps its own column, so that no chain or cycle forms.
-    targets = confirmed.selectExpr("report_type", "usual AS wording")
-    return confirmed.join(targets, _WORDING, "left_anti")
-
-
-def _clashing_titles(facts: DataFrame, meanings: DataFrame) -> DataFrame:
-    """The titles that some report has beside a more widely used title of the same meaning."""
-    report = [*REPORT, "fetched_at"]
-    rivals = Window.partitionBy(*report, "meaning").orderBy(*_most_used())
-    return (
-        facts.select(*report, "title")
-        .distinct()
-        .join(meanings, TITLE)
-        .withColumn("clashes", F.row_number().over(rivals) > 1)
-        .where("clashes")
-        .select(*TITLE, "clashes")
-        .distinct()
+    yields = F.max("holder").over(Window.partitionBy("report", "line")) > F.col("own")
+    moves = broadcast_if_small(
+        claims.withColumn("yields", yields)
+        .where("holder IS NULL AND line IS NOT NULL")
+        .groupBy("own", F.col("line").alias("target"))
+        .agg((F.count_if("yields") / F.count("*")).alias("overlap"))
+        .where(F.col("overlap") <= MAX_OVERLAP)
+        .drop("overlap")
     )
+    moved = attach(wordings, moves, ["own"], "left")
+    followed = attach(moved, moves.toDF("target", "further"), ["target"], "left")
+    settled = followed.withColumn("line", F.coalesce("further", "target", "own"))
+    return broadcast_if_small(settled.drop("choice", "target", "further"))
 
 
-def _most_used() -> list[Column | str]:
-    return [F.isnotnull("usual"), F.desc("tickers"), "title"]
+def harmonised_titles(facts: DataFrame, passes: int = PASSES) -> DataFrame:
+    """Every title with its ``tickers``, and the ``group_title`` that most use for the same line.
+
+    Ties go to the least title. Titles that differ only in case and spaces always share a group.
+    """
+    items = _described_items(facts)
+    totals = items.groupBy("report_type").agg(
+        F.count_distinct("report").alias("reports"), F.count("*").alias("all_items")
+    )
+    # A line goes by its leading wording, in a form that sorts by use.
+    own = F.struct("items", F.col("wording").alias("id"))
+    counted = items.groupBy("report_type", "wording").agg(F.count("*").alias("items"))
+    counted = attach(counted, broadcast_if_small(totals), ["report_type"])
+    traits = _trait_counts(items)
+    wordings = broadcast_if_small(counted.withColumns({"own": own, "line": own}))
+    for _ in range(passes):
+        wordings = _regrouped(items, traits, wordings)
+
+    titles = facts.groupBy(*TITLE).agg(F.count_distinct("ticker").alias("tickers"))
+    lines = wordings.select("wording", "line")
+    titles = materialize(attach(titles.withColumn("wording", _wording()), lines, ["wording"]))
+    most_used = F.min(F.struct(-F.col("tickers"), "title"))["title"].alias("group_title")
+    return with_group_totals(titles, ["line"], most_used).select(*TITLE, "tickers", "group_title")
 
 
 def panel_keys(title: str) -> Column:
@@ -127,32 +185,29 @@ def panel_keys(title: str) -> Column:
     return F.when(is_shared, F.array(keys[1:])).otherwise(F.array(keys[0]))
 
 
-def harmonised_titles(facts: DataFrame) -> DataFrame:
-    """Every title with the most widely used title of its meaning, once per metric key of that.
+def panel_titles(groups: DataFrame) -> DataFrame:
+    """The groups as a panel applies them: each title's ``canonical_title`` and ``metric_keys``."""
+    renamed = groups.withColumnRenamed("group_title", "canonical_title")
+    return renamed.withColumn("metric_keys", panel_keys("canonical_title"))
 
-    ``evidence`` is ``itself``, ``spelling`` or ``position``, and ``confidence`` is below 1 only
-    for a stand-in that is also seen outside the other's slots.
+
+def pair_agreement(groups: DataFrame, meanings: DataFrame) -> DataFrame:
+    """How well ``groups`` match the titles that have a ``canonical_title`` in ``meanings``.
+
+    ``precision`` is the share of the pairs in one group that have one meaning, and ``recall`` the
+    share of the pairs with one meaning that are in one group. Pairs are counted, never listed.
     """
-    titles = facts.groupBy(*TITLE).agg(F.count_distinct("ticker").alias("tickers"))
-    meanings = materialize(
-        titles.withColumn("wording", wording("title"))
-        .join(_stand_ins(facts), _WORDING, "left")
-        .withColumn("meaning", F.coalesce("usual", "wording"))
-    )
-    meaning = ["report_type", "meaning"]
-    commonest = top_rows(meanings, meaning, _most_used(), 1).selectExpr(*meaning, "title AS common")
-    is_itself = F.col("title") == F.col("canonical_title")
-    evidence = F.when(is_itself, "itself").when(F.isnull("usual"), "spelling").otherwise("position")
-    return (
-        attach(meanings, commonest, meaning)
-        .join(_clashing_titles(facts, meanings), TITLE, "left")
-        .withColumn("canonical_title", F.expr("if(clashes, title, common)"))
-        .select(
-            *TITLE,
-            "tickers",
-            "canonical_title",
-            F.explode(panel_keys("canonical_title")).alias("metric_key"),
-            evidence.alias("evidence"),
-            F.coalesce(F.when(~is_itself, F.col("slot_share")), F.lit(1.0)).alias("confidence"),
-        )
+    known = groups.join(meanings.select(*TITLE, "canonical_title").dropna(), TITLE)
+    group, meaning = ["report_type", "group_title"], ["report_type", "canonical_title"]
+    sizes = known.groupingSets([group, meaning, [*group, meaning[1]]], *group, meaning[1]).count()
+    in_group, of_meaning = F.isnull("canonical_title"), F.isnull("group_title")
+    both = ~in_group & ~of_meaning
+
+    def pairs(of: Column) -> Column:
+        return F.sum(F.when(of, F.expr("count * (count - 1D) / 2")))
+
+    return sizes.agg(
+        F.zeroifnull(F.sum(F.when(both, F.col("count")))).alias("known_titles"),
+        F.try_divide(pairs(both), pairs(in_group)).alias("precision"),
+        F.try_divide(pairs(both), pairs(of_meaning)).alias("recall"),
     )

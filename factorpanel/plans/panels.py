@@ -88,15 +88,22 @@ def statement_panel(
     return statement_inputs(Inputs(spark, data_dir).statement_lines(keys.values(), titles), keys)
 
 
-def filed_statement_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def filed_statement_panel(
+    spark: SparkSession, data_dir: str, titles_dir: str | None = None
+) -> DataFrame:
     """Give the six statement inputs from each company's latest filing, whatever its wording.
 
-    The titles are translated as by ``filed_title_meanings``. Filings come without units, so one
-    counts as finished once it has a balance sheet, and there is no currency.
+    The titles are translated as by ``filed_title_meanings``, or by the groups that
+    ``title_harmonisation`` saved in ``titles_dir``. Filings come without units, so one counts as
+    finished once it has a balance sheet, and there is no currency.
     """
     inputs = Inputs(spark, data_dir)
     filed = inputs.table("filed_facts")
-    facts = retitled(filed, materialize(titles_by_amounts(filed, inputs.table("statement_facts"))))
+    if titles_dir:
+        titles = Workspace(spark, titles_dir).load("titles")
+    else:
+        titles = materialize(titles_by_amounts(filed, inputs.table("statement_facts")))
+    facts = retitled(filed, titles)
     units = filed.where("report_type = 'bs'").selectExpr(*DOWNLOAD, "string(NULL) AS currency")
     lines = statement_lines(facts, units, STATEMENT_INPUTS.values())
     return statement_inputs(lines).drop("currency")
