@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from factorpanel.llm.frames import per_text
 from factorpanel.llm.transducer import START, Transducer, read_tokenizer
-from factorpanel.llm.words import offsets_of
+from factorpanel.llm.words import offsets_of, pieces
 
 TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2_048
@@ -85,7 +85,12 @@ def prefix_scan(maps: StateMaps, first_state: int) -> tuple[np.ndarray, int]:
 
 
 def counts_of(texts: pa.Array, machine: Transducer) -> pa.Array:
-    """The number of tokens in each text. Spaces fill up its last chunk, and end its last word."""
+    """The number of tokens in each text. No token spans white space, so pieces add up."""
+    return pa.array(sum(_scanned(piece, machine) for piece, _ in pieces(texts)))
+
+
+def _scanned(texts: pa.Array, machine: Transducer) -> np.ndarray:
+    """Spaces fill up each text's last chunk, and so end its last word."""
     symbols = [machine.symbols(text) for text in texts.to_pylist()]
     lengths = [len(own) // CHUNK_SYMBOLS + 1 for own in symbols]
     stream = "".join(own.ljust(n * CHUNK_SYMBOLS) for own, n in zip(symbols, lengths, strict=True))
@@ -96,7 +101,7 @@ def counts_of(texts: pa.Array, machine: Transducer) -> pa.Array:
         state = machine.trimmed(state)
         so_far, state = prefix_scan(state_maps(machine, chunks, state), state)
         totals.append(totals[-1][-1] + so_far)
-    return pa.array(np.diff(np.concatenate(totals)[offsets_of(lengths)]))
+    return np.diff(np.concatenate(totals)[offsets_of(lengths)])
 
 
 def _count(texts: pa.Array, shared: Broadcast) -> pa.Array:

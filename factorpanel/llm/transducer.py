@@ -69,6 +69,7 @@ def read_tokenizer(path: str) -> dict:
         or model["type"] != "BPE"
         or any(map(model.get, model_options))
         or any(token[option] for token in added for option in token_options)
+        or any(re.search(r"\s", token["content"]) for token in added)
         or any({byte, byte + suffix} - model["vocab"].keys() for byte in _byte_spellings())
     ):
         raise ValueError(f"cannot compile the tokenizer in {path}")
