@@ -7,9 +7,10 @@ the text. A document is clean only if all its sentences are:
 ``score = 1 - (1 - leak) * product(1 - sentence score)``. The leak stands for toxic labels that no
 sentence explains.
 
-Any number of features may be cues. In each pass, Spark sums the gradient of the log loss over the
-examples, as the blame that the model expects for a cue less the blame that the labels give it. The
-cue's strength is then multiplied by the ratio of the two, so a penalty soon takes most to zero.
+Every slot of the hashed feature space may hold a cue. In each pass, Spark sums the gradient of the
+log loss over the examples, as the blame that the model expects for a cue less the blame that the
+labels give it. The cue's strength is then multiplied by the ratio of the two, so a penalty soon
+takes most to zero.
 """
 
 from collections.abc import Iterator
@@ -44,6 +45,9 @@ STEM_LENGTHS = (4, 5, 6, 7, 8)
 # still condemn a text, if nothing else explains that document's label.
 PENALTY = 0.7
 PASSES = 10
+# Features are hashed into this many slots. A slot remembers the whole hash of its strongest
+# feature, so a collision never makes a clean word toxic.
+SLOTS = 1 << 24
 # Multiplying never reaches zero, so a smaller strength is rounded to it.
 NEGLIGIBLE = 1e-3
 
@@ -98,8 +102,11 @@ def _first_guess(examples: DataFrame, toxic_share: float) -> pa.Table:
         examples.mapInArrow(_feature_counts, "feature long, n long, toxic long")
         .groupBy("feature")
         .agg(((excess / (n + 3)) ** 2).alias("strength"), n.alias("n"))
+        .where(F.col("strength") >= NEGLIGIBLE)
+        .groupBy(F.pmod("feature", F.lit(SLOTS)))
+        .agg(F.max(F.struct("strength", "feature", "n")).alias("cue"))
     )
-    return guesses.where(F.col("strength") >= NEGLIGIBLE).toArrow().sort_by("feature")
+    return guesses.select("cue.feature", "cue.strength", "cue.n").toArrow().sort_by("feature")
 
 
 def _bags(texts: pa.Array, cues: np.ndarray) -> pa.Array:
