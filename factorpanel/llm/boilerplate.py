@@ -66,17 +66,23 @@ def remove_boilerplate(
     site: Column | str = "source",
     min_sites: int = MIN_SITES,
     sketch_bits: int = SKETCH_BITS,
+    copies_once: bool = False,
 ) -> DataFrame:
     """Cut from ``text`` each line that ``min_sites`` or more sites have; add ``n_removed_lines``.
 
-    Lines are equal but for white space at their ends. Blank lines stay, and so does a line that
-    few sites repeat however often. Copies of a document on many sites all lose their lines, so
-    drop duplicates first. A null site counts as no site, but its documents are cleaned too. Every
-    row stays, repeated or without an id, a null text stays null, and a very long one is read whole.
+    Lines are equal but for white space at their ends. Blank lines stay, and so does a line that few
+    sites repeat however often. Copies of a document on many sites all lose their lines, unless
+    ``copies_once`` is set: equal texts then count for one of their sites only. A null site counts
+    as no site, but its documents are cleaned too. Every row stays, repeated or without an id, a
+    null text stays null, and a very long one is read whole.
     """
     lines = stage(_lines(docs, site))
+    counted = lines
+    if copies_once:
+        homes = lines.groupBy("digest").agg(F.min("site").alias("site"))
+        counted = stage(attach(lines, homes, ["digest", "site"], "left_semi"))
     findings = (
-        lines.join(stage(widespread_lines(lines, min_sites, sketch_bits)), "line", "left_semi")
+        lines.join(stage(widespread_lines(counted, min_sites, sketch_bits)), "line", "left_semi")
         .groupBy(*row_key())
         .agg(F.collect_set("position").alias("positions"))
     )

@@ -41,13 +41,18 @@ def defining_sql(name: str) -> str:
     return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by its URL: by the longest rule, else by the list of sites."""
-    rules, blocked = (
-        build_index(small_table(spark, rows, settings.RULE_COLUMNS))
+def url_verdicts(spark: SparkSession, data_dir: str, blocklist: str | None = None) -> DataFrame:
+    """Allow or block every page by its URL: by the longest rule, else by the list of sites.
+
+    ``blocklist`` is a Parquet table of ``host, path, verdict`` to use in place of the standard
+    list.
+    """
+    rules, sites = (
+        small_table(spark, rows, settings.RULE_COLUMNS)
         for rows in (settings.URL_RULES, settings.BLOCKED_SITES)
     )
-    judged = judge_urls(read_corpus_table(spark, data_dir, "pages"), rules, blocked)
+    blocked = build_index(spark.read.parquet(blocklist) if blocklist else sites)
+    judged = judge_urls(read_corpus_table(spark, data_dir, "pages"), build_index(rules), blocked)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
@@ -86,9 +91,15 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept")
 
 
-def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text without the lines that ten or more sources share."""
-    cleaned = remove_boilerplate(read_corpus_table(spark, data_dir, "documents"))
+def texts_without_boilerplate(
+    spark: SparkSession, data_dir: str, copies_once: bool = False
+) -> DataFrame:
+    """Every text without the lines that ten or more sources share.
+
+    With ``copies_once``, a text does not become boilerplate by being copied whole to many sources.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    cleaned = remove_boilerplate(docs, copies_once=copies_once)
     return cleaned.select("doc_id", "text", "n_removed_lines")
 
 

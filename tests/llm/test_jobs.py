@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from factorpanel.llm import jobs
+from factorpanel.llm import jobs, settings
 from factorpanel.runtime import concurrently, stage
 from factorpanel.sources.tables import table_path
 from tests.helpers import assert_same_table, landed, rows_of, run_sql
@@ -49,6 +49,14 @@ def test_held_out_labels_are_predicted(spark, sample_dir, sql, job, label):
     assert accuracy > 0.95 and recall > 0.8 and precision > 0.7
 
 
+def test_a_given_blocklist_decides_where_no_rule_does(spark, sample_dir, tmp_path):
+    everything = [(ending, "", "block") for ending in ("com", "net", "org")]
+    make_table(spark, everything, settings.RULE_COLUMNS).write.parquet(str(tmp_path / "sites"))
+    judged = jobs.url_verdicts(spark, sample_dir, str(tmp_path / "sites"))
+    verdicts = judged.where("host LIKE '%.com'").select("rule", "verdict").distinct()
+    assert dict(verdicts.collect()) == {None: "block", "com/de/": "block", "com/fr/": "allow"}
+
+
 def test_the_documents_that_quote_an_item_are_marked(spark, sample_dir, sql):
     marked = jobs.benchmark_leaks(spark, sample_dir).where("contaminated").select("doc_id")
     quoting = sql(LEAKS, docs=landed(sample_dir, "documents")).select(["doc_id"])

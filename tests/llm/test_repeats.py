@@ -113,6 +113,14 @@ def test_lines_go_by_their_sites_and_not_by_their_copies(spark):
     assert_same_rows(remove_boilerplate(docs, min_sites=3), expected)
 
 
+def test_a_much_copied_text_can_be_counted_once(spark):
+    rows = [(n, f"{'story' if n < 5 else n}\nfooter", f"site {n}") for n in range(8)]
+    docs = make_table(spark, rows, "doc_id long, text string, source string")
+    for copies_once, left in [(False, ""), (True, "story")]:
+        cleaned = remove_boilerplate(docs, min_sites=3, copies_once=copies_once)
+        assert_same_rows(cleaned.select("text"), zip([left] * 5 + ["5", "6", "7"]))
+
+
 def test_lines_of_odd_rows(odd_docs, odd_rows, no_docs):
     assert_only_adds(remove_boilerplate(odd_docs), odd_docs, "n_removed_lines")
     emptied = remove_boilerplate(odd_docs, min_sites=1).select("text")
