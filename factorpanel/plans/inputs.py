@@ -34,6 +34,10 @@ class Inputs:
         self.spark = spark
         self.folders = str(data_dir).split(",")
 
+    def without(self, folder: str) -> "Inputs":
+        """The inputs in the other folders."""
+        return Inputs(self.spark, ",".join(other for other in self.folders if other != folder))
+
     def _find(self, name: str) -> tuple[str, str | None]:
         """The folder that has a table, and the table's name there if a job saved it."""
         for folder in self.folders:
