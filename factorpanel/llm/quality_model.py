@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from factorpanel.llm.frames import per_text
 from factorpanel.llm.words import (
     chunks,
+    classes_of,
     ngrams,
     opens_run,
     pieces,
@@ -75,7 +76,7 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 def _cells(texts: pa.Array, repeated: int) -> Iterator[np.ndarray]:
     """The row and feature of each n-gram that does not lie within the first ``repeated`` words."""
     words, (data, _) = split_words(texts), utf8(texts)
-    classes = _SHAPES.take(data)
+    classes = classes_of(data, _SHAPES)
     changes = opens_run(classes)
     changes[words.starts] = True
     changes = np.flatnonzero(changes)

@@ -20,6 +20,7 @@ from factorpanel.llm.frames import per_text, struct_array
 from factorpanel.llm.words import (
     NOT_SPACE,
     chunks,
+    classes_of,
     offsets_of,
     opens_run,
     pieces,
@@ -40,12 +41,12 @@ def _marked_per_row(marked: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _count_bytes(wanted: np.ndarray, texts: pa.Array) -> np.ndarray:
     encoded = (utf8(piece) for piece, _ in pieces(texts))
-    return sum(_marked_per_row(wanted.take(data), offsets) for data, offsets in encoded)
+    return sum(_marked_per_row(classes_of(data, wanted), offsets) for data, offsets in encoded)
 
 
 def _count_words(texts: pa.Array) -> np.ndarray:
     def in_piece(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        inside = NOT_SPACE.take(data)
+        inside = classes_of(data, NOT_SPACE)
         after_gap = np.append(True, ~inside)
         after_gap[offsets] = True
         return _marked_per_row(inside & after_gap[:-1], offsets)

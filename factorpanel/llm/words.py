@@ -81,6 +81,11 @@ def from_utf8(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
 
 
+def classes_of(data: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Each byte's entry in a ``table`` of 256 bytes, without widening the bytes to indices."""
+    return np.frombuffer(data.tobytes().translate(table.tobytes()), table.dtype)
+
+
 def chunks(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
     """Runs of whole texts of about :data:`CHUNK_BYTES` and their rows; null becomes empty.
 
@@ -105,7 +110,7 @@ def pieces(
     """
     data, start, width = utf8(chunk)[0], 0, CHUNK_BYTES
     while len(chunk) == 1 and start + width < len(data):
-        inside = word_bytes[data[start : start + width]]
+        inside = classes_of(data[start : start + width], word_bytes)
         opens = np.flatnonzero(inside & opens_run(inside))
         if len(opens) <= 2 * overlap + 1:
             width *= 2
@@ -134,7 +139,7 @@ def tally_all(parts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 def _split_piece(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     data, text_offsets = utf8(texts)
-    inside = word_bytes.take(data)
+    inside = classes_of(data, word_bytes)
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[text_offsets] = False
