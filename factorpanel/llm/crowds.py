@@ -36,12 +36,13 @@ def _tokens(sets: DataFrame) -> DataFrame:
 def _with_prospects(crowd: DataFrame, tokens: DataFrame, block_shingles: int) -> DataFrame:
     """The sets that can still link, and whether it ``pays`` to meet in circles of their own.
 
-    It does if a set's first circles hold under half of its crowd, and are fewer than the blocks in
-    which that crowd lies. Near copies share even their rarest tokens, and so gain nothing.
+    It does if a set's first circles together are smaller than its crowd, and are fewer than the
+    blocks in which that crowd lies. Near copies share even their rarest tokens, and so gain
+    nothing.
     """
     is_first, holders = F.col("rest") >= F.col("need"), F.col("holders")
     alike = F.max(F.when(2 * F.col("rest") >= F.col("need"), holders))
-    is_selective = 2 * F.sum(F.when(is_first, holders)) < alike
+    is_selective = F.sum(F.when(is_first, holders)) < alike
     is_cheaper = F.count_if(is_first) * block_shingles < alike * F.col("weight")
     return (
         crowd.join(tokens, "doc_id")
