@@ -20,6 +20,7 @@ class Folder:
     """A folder on local disk, HDFS or an object store, reached through Hadoop."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -28,7 +29,13 @@ class Folder:
         """The names of the folder's entries; none if the folder does not exist."""
         if not self._files.exists(self._path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        # As one text, since asking the JVM for each name would slow every run by all earlier ones.
+        to_paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        to_text = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString
+        if not len(paths := to_paths(self._files.listStatus(self._path))):
+            return []
+        parent = paths[0].toString().rpartition("/")[0]
+        return sorted(f",{to_text(paths)[1:-1]}".split(f",{parent}/")[1:])
 
     def has(self, name: str) -> bool:
         """Whether there is such an entry."""

@@ -24,7 +24,8 @@ class PriceStore:
         history = day_prices(prices).withColumnRenamed("price", "adj_close")
         history = history.selectExpr("*", "bigint(NULL) AS sheet_id", "'kept' AS origin")
         is_first = not self.table.exists()
-        history = self.table.upsert(history)
+        # In the order of days, so that a reader of year ends can skip the other pages of a file.
+        history = self.table.upsert(history.sortWithinPartitions("trade_date"))
         if not is_first:
             # A day that a sheet brought before the history did has now replaced a close after all.
             from_sheets = self.table.read().where("origin = 'inserted'")
