@@ -1,7 +1,8 @@
 """A Parquet table with a column for every metric, however many metrics there are.
 
 One row of many thousand columns is more than Spark can plan or Parquet buffer. The columns are
-therefore dealt into groups, the most used first, and each group is a table with the panel's key::
+therefore dealt into groups, the most used into the first and the others by a hash of their names.
+Each group is a table with the panel's key::
 
     panel/000001/                         every row, with the first group's columns
     panel/column_groups/000001/2/         the rows that have a value in the second group
@@ -12,13 +13,12 @@ The first group is written last and names the others, so an interrupted write ch
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorpanel.functions.names import column_named
 from factorpanel.operators.keyed import attach, union_all
-from factorpanel.operators.ranking import with_positions
-from factorpanel.runtime import broadcast_counted, concurrently, stage
+from factorpanel.runtime import broadcast_counted, concurrently, materialize_and_count, stage
 from factorpanel.sinks.folder import Folder
 from factorpanel.sinks.table import Table
 
@@ -27,10 +27,19 @@ GROUP_COLUMNS = 400
 _GROUPS = "column_groups"
 
 
-def with_slots(columns: DataFrame, width: int) -> DataFrame:
-    """Add the ``part`` (from 1) and the ``slot`` in it (from 0) that go with a ``position``."""
-    part, slot = f"int((position - 1) div {width}) + 1", f"int((position - 1) % {width})"
-    return columns.withColumns({"part": F.expr(part), "slot": F.expr(slot)})
+def _dealt(cells: DataFrame, width: int) -> DataFrame:
+    """Each column's ``name``, its ``part`` (from 1) and its ``slot`` there (from 0)."""
+    named = cells.dropna(subset="name")
+    uses, count = materialize_and_count(named.groupBy("name").agg(F.count("value").alias("uses")))
+    most_used = F.broadcast(uses.orderBy(F.desc("uses"), "name").limit(width))
+    later = F.pmod(F.hash("name"), F.lit(max((count - 1) // width, 1))) + 2
+    slot = F.row_number().over(Window.partitionBy("part").orderBy("name")) - 1
+    return (
+        uses.select("name")
+        .join(most_used, "name", "left")
+        .select("name", F.when(F.isnull("uses"), later).otherwise(1).alias("part"))
+        .withColumn("slot", slot)
+    )
 
 
 class WideTable:
@@ -48,23 +57,21 @@ class WideTable:
         """Save ``cells`` with a row for each ``key``, and their ``value`` under each ``name``.
 
         A key, which holds no null, has one cell of a name at most. A cell without a name only says
-        that its row exists.
+        that its row exists. The first group has ``width`` columns, and the others about as many.
         """
         home = f"{_GROUPS}/{Folder(self.spark, f'{self._first.path}/{_GROUPS}').next_number()}"
-        uses = cells.dropna(subset="name").groupBy("name").agg((-F.count("value")).alias("rank"))
-        placed = with_slots(with_positions(uses, [], ["rank", "name"]), width)
-        placed.select("name", "part", "slot").write.parquet(f"{self._first.path}/{home}/columns")
+        _dealt(cells, width).write.parquet(f"{self._first.path}/{home}/columns")
         columns = self._scan(home, "columns")
-        count = columns.count()
+        count, parts, last_slot = columns.selectExpr("count(*)", "max(part)", "max(slot)").first()
 
         filled = attach(cells.dropna(), broadcast_counted(columns, count), ["name"])
         slots = (
             union_all([filled, cells.select(*key, F.lit(1).alias("part"))])
             .groupBy(*key, "part")
-            .pivot("slot", list(range(max(min(count, width), 1))))
+            .pivot("slot", list(range((last_slot or 0) + 1)))
             .agg(F.first("value"))
         )
-        later_parts = range(2, (count - 1) // width + 2)
+        later_parts = range(2, (parts or 1) + 1)
         slots = stage(slots.hint("rebalance", "part"), "part") if later_parts else slots
 
         def group(part: int) -> DataFrame:
