@@ -159,7 +159,11 @@ def _hits(terms: Words, vocabulary: np.ndarray, part: _Part, threshold: int) ->
         places = starts[own, None] + np.arange(2 * PIECE_TERMS)
         cursors = postings[np.where(places < text_ends[own, None], places, -1)]
         passages, pieces, scores = retrieve(index, cursors, threshold).T
-        found.append([part.item_of[pieces], rows[own][passages], starts[own][passages], scores])
+        items = part.item_of[pieces]
+        # A passage that has all of a short item gives it the full score.
+        is_short = part.offsets[items + 1] - part.offsets[items] <= SHORT_ITEM_TERMS
+        hits = np.array([items, rows[own][passages], starts[own][passages], scores])
+        found.append(hits[:, ~is_short | (scores >= _FULL_SCORE)])
     hits = np.hstack(found)
     return hits[:, np.lexsort(hits[::-1])]
 
