@@ -11,7 +11,7 @@ import numpy as np
 
 from factorpanel.llm.words import opens_run
 
-BLOCK_ENTRIES = 32
+BLOCK_ENTRIES = 8
 
 
 class InvertedIndex(NamedTuple):
@@ -25,6 +25,8 @@ class InvertedIndex(NamedTuple):
     impacts: np.ndarray
     list_maxima: np.ndarray
     block_maxima: np.ndarray
+    # The first posting of the same list in a later block.
+    skips: np.ndarray
     # A posting's list starts at `bases` in the space of `keys`; `postings` are in their order.
     bases: np.ndarray
     keys: np.ndarray
@@ -39,6 +41,15 @@ class InvertedIndex(NamedTuple):
         places = np.searchsorted(self.keys, terms.astype(np.int64) * (self.n_entries + 1))
         return np.where(terms < 0, np.int32(self.end()), self.postings[places])
 
+    def advanced(self, cursors: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The first posting of each cursor's list from its target on; mostly one skip away."""
+        skipped = self.skips.take(cursors)
+        in_block = self.entries.take(cursors) // BLOCK_ENTRIES == targets // BLOCK_ENTRIES
+        missed = np.flatnonzero(in_block | (self.entries.take(skipped) < targets))
+        sought = self.bases.take(cursors[missed]) + targets[missed]
+        skipped[missed] = self.postings.take(np.searchsorted(self.keys, sought))
+        return skipped
+
 
 def _run_maxima(runs: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.maximum.reduceat(values, np.flatnonzero(runs))[np.cumsum(runs) - 1]
@@ -53,6 +64,9 @@ def invert(entries: np.ndarray, terms: np.ndarray, impacts: np.ndarray) -> Inver
     new_block = new_list | opens_run(entries[by_term] // BLOCK_ENTRIES)
     maxima = np.zeros((2, end + 1), np.int32)
     maxima[:, by_term] = [_run_maxima(runs, impacts[by_term]) for runs in (new_list, new_block)]
+    block_starts, skips = np.flatnonzero(new_block)[1:], np.full(end + 1, end, np.int32)
+    next_blocks = np.append(np.where(new_list[block_starts], end, by_term[block_starts]), end)
+    skips[by_term] = next_blocks[np.cumsum(new_block) - 1]
 
     keys = np.concatenate([bases + entries, bases[by_term][new_list] + n_entries])
     order = np.argsort(keys)
@@ -61,6 +75,7 @@ def invert(entries: np.ndarray, terms: np.ndarray, impacts: np.ndarray) -> Inver
         np.append(entries, n_entries).astype(np.int32),
         np.append(impacts, 0).astype(np.int32),
         *maxima,
+        skips,
         np.append(bases, 0),
         keys[order],
         np.minimum(order, end).astype(np.int32),
@@ -101,6 +116,5 @@ def retrieve(index: InvertedIndex, cursors: np.ndarray, threshold: int) -> np.nd
         going = targets < index.n_entries
         queries, cursors, targets = queries[going], cursors[going], targets[going]
         behind = entries[going] < targets[:, None]
-        sought = index.bases.take(cursors[behind]) + np.repeat(targets, behind.sum(axis=1))
-        cursors[behind] = index.postings.take(np.searchsorted(index.keys, sought))
+        cursors[behind] = index.advanced(cursors[behind], np.repeat(targets, behind.sum(axis=1)))
     return np.concatenate(hits)
