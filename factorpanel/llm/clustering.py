@@ -109,7 +109,7 @@ def _changes(batches: Iterator[pa.RecordBatch], shape: tuple) -> Iterator[pa.Rec
     sums = np.zeros(shape, object)
     for batch in batches:
         vectors = _vectors(batch)
-        vectors = np.column_stack([vectors, np.ones(len(vectors), vectors.dtype)])
+        vectors = np.column_stack([vectors, np.ones(len(vectors), np.int64)])
         # A vector that had no cluster leaves a spare one.
         own = np.zeros((shape[0] + 1, shape[1]), vectors.dtype)
         np.add.at(own, batch["cluster"].to_numpy(), vectors)

@@ -37,16 +37,18 @@ class Centroids(NamedTuple):
 
 
 def exact(vectors: np.ndarray) -> np.ndarray:
-    """Whole numbers in 64 bits, or as Python's own where a squared distance might not fit those."""
-    if 4 * int(np.abs(vectors).max(initial=0)) ** 2 * vectors.shape[1] < 1 << 63:
-        return vectors.astype(np.int64)
+    """Whole numbers in the narrowest type that holds any squared distance between such vectors."""
+    farthest = 4 * int(np.abs(vectors).max(initial=0)) ** 2 * vectors.shape[1]
+    for kind in (np.int32, np.int64):
+        if farthest <= np.iinfo(kind).max:
+            return vectors.astype(kind)
     return np.frompyfunc(int, 1, 1)(vectors)
 
 
 def squared_distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The squared distance between the rows of two :func:`exact` arrays."""
     steps = vectors - others
-    return (steps * steps).sum(axis=1)
+    return np.einsum("ij,ij->i", steps, steps)
 
 
 def _root(squares: np.ndarray) -> np.ndarray:

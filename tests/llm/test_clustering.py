@@ -93,7 +93,7 @@ def test_ties_a_hot_vector_and_empty_clusters(spark, without_broadcasts):
     assert rows_of(report) == plain_report(rows, settings)
 
 
-@pytest.mark.parametrize(("clusters", "largest"), [(1, 2.0), (3, 5e6), (3, 3e38), (50, 2.0)])
+@pytest.mark.parametrize(("clusters", "largest"), [(1, 2), (3, 900), (3, 5e6), (3, 3e38), (50, 2)])
 def test_odd_rows(spark, clusters, largest):
     unusable = [None, [], [1.0], [1.0] * 9_000, [None, 1.0], [NAN, 1.0], [1.0, -INF]]
     usable = [[-0.001, 0.3], [-0.0, 1e-30], [largest, -largest], [0.5, 0.5], [-1.0, 0.7]]
