@@ -18,10 +18,7 @@ def spark():
         {
             "spark.master": "local[8]",
             "spark.driver.memory": "8g",
-            # The tables are tiny, so the time goes into planning, where quick compilation pays.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",

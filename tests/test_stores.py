@@ -1,5 +1,6 @@
 """The ratio, statement and price stores."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from decimal import ROUND_HALF_UP, Decimal
 from random import Random
 
@@ -151,29 +152,42 @@ def test_ingested_statements_match_brute_force_also_when_run_again(spark, sample
         assert_same_rows(stored, expected)
 
 
-@pytest.mark.parametrize(
-    ("job", "growing"),
-    [
-        (stores.ratio_ingest_to_store, "ratio_payloads"),
-        (stores.ratio_ingest_to_store, "ratio_facts"),
-        (stores.statement_ingest_to_store, "statement_payloads"),
-        (stores.statement_ingest_to_store, "statement_facts"),
-        (stores.price_merge, "price_sheets"),
-        (stores.price_merge, "prices"),
-    ],
-)
+GROWING = {
+    "ratio_payloads": stores.ratio_ingest_to_store,
+    "ratio_facts": stores.ratio_ingest_to_store,
+    "statement_payloads": stores.statement_ingest_to_store,
+    "statement_facts": stores.statement_ingest_to_store,
+    "price_sheets": stores.price_merge,
+    "prices": stores.price_merge,
+}
+
+
+@pytest.fixture(scope="module")
+def merged_in_halves(spark, awkward_dir, tmp_path_factory) -> dict[str, Future]:
+    """For each growing table: its job's rows at once, after two halves, and after a rerun."""
+    folders = {growing: tmp_path_factory.mktemp(growing) for growing in GROWING}
+
+    def merge(growing: str) -> tuple:
+        job, data_dir, out_dir = GROWING[growing], str(folders[growing]), folders[growing] / "out"
+        half = landed(awkward_dir, growing).num_rows // 2
+        for name in SCHEMAS:
+            land(data_dir, name, landed(awkward_dir, name)[: half if name == growing else None])
+        job(spark, data_dir, str(out_dir))
+        land(data_dir, growing, landed(awkward_dir, growing)[half:])
+
+        def rows_and_files() -> tuple:
+            return rows_of(job(spark, data_dir, str(out_dir))), set(out_dir.rglob("*"))
+
+        return rows_of(job(spark, awkward_dir)), rows_and_files(), rows_and_files()
+
+    with ThreadPoolExecutor() as pool:
+        return {growing: pool.submit(merge, growing) for growing in GROWING}
+
+
+@pytest.mark.parametrize("growing", GROWING)
 def test_files_merged_one_by_one_give_the_same_store_and_a_rerun_writes_nothing(
-    spark, awkward_dir, tmp_path, job, growing
+    merged_in_halves, growing
 ):
-    data_dir, out_dir = str(tmp_path / "in"), tmp_path / "out"
-    half = landed(awkward_dir, growing).num_rows // 2
-    for name in SCHEMAS:
-        land(data_dir, name, landed(awkward_dir, name)[: half if name == growing else None])
-    job(spark, data_dir, str(out_dir))
-    land(data_dir, growing, landed(awkward_dir, growing)[half:])
-
-    at_once = rows_of(job(spark, awkward_dir))
-    assert rows_of(job(spark, data_dir, str(out_dir))) == at_once
-    written = set(out_dir.rglob("*"))
-    assert rows_of(job(spark, data_dir, str(out_dir))) == at_once
-    assert set(out_dir.rglob("*")) == written
+    at_once, (rows, written), rerun = merged_in_halves[growing].result()
+    assert rows == at_once
+    assert rerun == (at_once, written)
