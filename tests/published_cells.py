@@ -8,23 +8,7 @@ from factorpanel.plans.catalog import defining_sql
 from tests import brute_force
 from tests.helpers import arrow_table, run_sql
 
-CELLS = f"""
-    WITH items AS ({defining_sql("stored_statement_rows")}), units AS (
-        SELECT DISTINCT * FROM statement_units
-        QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY ticker)
-    )
-    SELECT fetched_at, table_name, ticker, period_end::VARCHAR AS row_key, column_name, amount,
-           NULL::VARCHAR AS text_value
-    FROM ({defining_sql("stored_ratio_cells")})
-    UNION ALL
-    SELECT fetched_at, table_name, ticker, item_no::VARCHAR, name, value, NULL
-    FROM (UNPIVOT items ON parent_no, COLUMNS('year_.*'))
-    UNION ALL
-    SELECT fetched_at, table_name, ticker, item_no::VARCHAR, 'title', NULL, title FROM items
-    UNION ALL
-    SELECT fetched_at, 'fin_unit', ticker, '', unnest(['fiscal_year_end', 'currency']),
-           unnest([fiscal_year_end, NULL]), unnest([NULL, currency])
-    FROM units"""
+CELLS = defining_sql("published_cells")
 
 
 def cells_after_runs(data_dir: str, cut: datetime) -> pa.Table:
