@@ -38,21 +38,22 @@ def _in_earlier_slices(amount: str, group: Sequence[str]) -> Column:
 
 
 def _positioned(
-    df: DataFrame, group: Sequence[str], order: Sequence[str], summed: str | None = None
+    df: DataFrame, group: Sequence[str], order: Sequence[str], summed: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``position`` and ``group_size``, and the sum of ``summed`` in earlier slices."""
+    """Add ``position`` and ``group_size``, and the sum of each of ``summed`` in earlier slices."""
     sliced = _sorted_slices(df, group, order)
+    before = {f"_before_{amount}": amount for amount in summed}
     slices = sliced.groupBy(*group, "_slice").agg(
         F.min("_serial").alias("_start"),
         F.count("*").alias("rows"),
-        F.sum(summed or F.lit(0)).alias("total"),
+        *(F.sum(amount).alias(name) for name, amount in before.items()),
     )
     offsets = slices.select(
         *group,
         "_slice",
         "_start",
         _in_earlier_slices("rows", group).alias("_rows_before"),
-        _in_earlier_slices("total", group).alias("_sum_before"),
+        *(_in_earlier_slices(name, group).alias(name) for name in before),
         F.sum("rows").over(Window.partitionBy(*group)).alias("group_size"),
     )
     placed = attach(sliced, broadcast_if_small(offsets), [*group, "_slice"])
@@ -69,15 +70,27 @@ def share_of_group(numerator: int, denominator: int) -> Column:
     return F.expr(f"({numerator} * group_size + {denominator - 1}) div {denominator}")
 
 
+def with_running_sums(
+    df: DataFrame, group: Sequence[str], order: Sequence[str], amounts: Mapping[str, str]
+) -> DataFrame:
+    """Like :func:`with_positions`, plus sums up to and with the row, all from one sort.
+
+    ``amounts`` maps the name of each sum to the column that it adds up.
+    """
+    in_slice = Window.partitionBy(*group, "_slice").orderBy("position")
+    sums = [
+        (F.col(f"_before_{amount}") + F.sum(amount).over(in_slice)).alias(name)
+        for name, amount in amounts.items()
+    ]
+    placed = _positioned(df, group, order, list(amounts.values()))
+    return placed.select(*df.columns, "position", "group_size", *sums)
+
+
 def with_running_sum(
     df: DataFrame, group: Sequence[str], order: Sequence[str], amount: str
 ) -> DataFrame:
     """Like :func:`with_positions`, plus ``running_sum`` of ``amount`` up to and with the row."""
-    in_slice = Window.partitionBy(*group, "_slice").orderBy("position")
-    running_sum = F.col("_sum_before") + F.sum(amount).over(in_slice)
-    return _positioned(df, group, order, amount).select(
-        *df.columns, "position", "group_size", running_sum.alias("running_sum")
-    )
+    return with_running_sums(df, group, order, {"running_sum": amount})
 
 
 def with_middle(

@@ -37,6 +37,15 @@ def test_positions_and_running_sums(spark, skewed):
     assert_same_rows(summed.drop("team", "value"), zip(*expected))
 
 
+def test_several_running_sums_share_one_order(spark, skewed):
+    rows, sums = spark.createDataFrame(skewed), {"ids": "id", "values": "value"}
+    summed = ranking.with_running_sums(rows, ["team"], ["value", "id"], sums)
+    ordered = skewed.sort_values(["value", "id"])
+    teams = ordered.groupby("team", dropna=False)
+    expected = [ordered.id, teams.id.cumsum(), teams.value.cumsum()]
+    assert_same_rows(summed.select("id", *sums), zip(*expected))
+
+
 def test_ties_that_span_slices_share_their_ranks(spark, skewed):
     measures = {"up": F.col("value"), "down": -F.col("value")}
     spans = ranking.tie_spans(spark.createDataFrame(skewed), ["team"], ["id"], measures)
