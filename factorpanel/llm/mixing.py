@@ -4,17 +4,19 @@ A node can supply its tokens up to ``max_epochs`` times. Budgets flow from the r
 divides its own among its children by weight, and what a child cannot supply goes to its siblings.
 Only what a whole family cannot supply moves to the parent's siblings. Each leaf then reads seeded
 shuffles of its documents, epoch after epoch, until its budget is met. Only built-in functions are
-used, and the texts are not shuffled as long as the leaves are few enough to broadcast.
+used, and the texts are not shuffled as long as the leaves are few enough to broadcast. A node may
+have any number of children: they never meet in one task.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorpanel.llm.frames import with_looked_up
 from factorpanel.llm.quantiles import weighted_cuts
 from factorpanel.operators.keyed import attach
+from factorpanel.operators.ranking import with_running_sums
 from factorpanel.runtime import broadcast_if_small, materialize, stage
 
 # Columns from the top of the tree down, each with the relative weights of its values. A weight may
@@ -23,6 +25,8 @@ type Weights = Mapping[str, Mapping[str | tuple[str, ...], float]]
 
 MAX_EPOCHS = 2
 SEED = 0
+# Weights are counted in so many parts of a level's greatest, which makes their sums exact.
+WEIGHT_PARTS = 1 << 80
 
 
 def word_count() -> Column:
@@ -45,6 +49,13 @@ def _weight(path: Sequence[str], weights: Weights) -> Column:
     return F.coalesce(*(weight for _, weight in longest_first), F.lit(1.0))
 
 
+def _parts(path: Sequence[str], weights: Weights) -> Column:
+    """A positive :func:`_weight` as a whole number."""
+    greatest = max([1.0, *weights[path[-1]].values()])
+    parts = _weight(path, weights) / float(greatest) * float(WEIGHT_PARTS)
+    return F.greatest(parts, F.lit(1.0)).cast("decimal(38, 0)")
+
+
 def _divide(children: DataFrame, path: Sequence[str]) -> DataFrame:
     """Turn the parent's ``_budget`` into each child's, in whole tokens that add up to it.
 
@@ -52,21 +63,35 @@ def _divide(children: DataFrame, path: Sequence[str]) -> DataFrame:
     those before it left would give it its capacity; the others share the rest by weight.
     """
     capacity, weight, budget = F.col("_capacity"), F.col("_weight"), F.col("_budget")
-    family = Window.partitionBy(*path[:-1]).orderBy(capacity / weight, path[-1])
-    so_far = family.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everyone = family.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    supplied, weighed = F.col("_supplied"), F.col("_weighed")
+    siblings = children.select(
+        F.struct(F.lit(True).alias("_root"), *path[:-1]).alias("_family"),
+        F.struct(*path).alias("_path"),
+        (capacity / weight.cast("double")).alias("_lasts"),
+        capacity,
+        weight,
+        budget,
+    )
+    sums = {"_supplied": "_capacity", "_weighed": "_weight"}
+    queue = with_running_sums(siblings, ["_family"], ["_lasts", "_path"], sums)
+    queue = attach(queue, queue.groupBy("_family").agg(F.sum(weight).alias("_all")), ["_family"])
+
+    left, waiting = budget - supplied + capacity, F.col("_all") - weighed + weight
+    is_full = left * weight.cast("double") >= capacity * waiting.cast("double")
+    # The full children come first, so the sums of the last of them are the sums of all.
+    full = queue.groupBy("_family").agg(
+        F.max(F.when(is_full, supplied).otherwise(0)).alias("_full_capacity"),
+        F.max(F.when(is_full, weighed).otherwise(0)).alias("_full_weight"),
+    )
+    rest, full_weight = budget - F.col("_full_capacity"), F.col("_full_weight")
 
-    left = budget - (F.sum(capacity).over(so_far) - capacity)
-    waiting = F.sum(weight).over(everyone) - F.sum(weight).over(so_far) + weight
-    marked = children.withColumn("_full", left * weight >= capacity * waiting)
+    def reached(so_far: Column) -> Column:
+        part, whole = ((end - full_weight).cast("double") for end in (so_far, F.col("_all")))
+        return F.round(rest * (part / whole)).cast("long")
 
-    rest = budget - F.sum(F.when(F.col("_full"), capacity).otherwise(0)).over(everyone)
-    sharing = F.sum(F.when(~F.col("_full"), weight))
-    reached = F.round(rest * (sharing.over(so_far) / sharing.over(everyone))).cast("long")
-    shared = marked.withColumn("_reached", F.coalesce(reached, F.lit(0)))
-    share = F.col("_reached") - F.lag("_reached", 1, 0).over(family)
-    own = F.when(F.col("_full"), capacity).otherwise(F.least(share, capacity))
-    return shared.select(*path, own.alias("_budget"))
+    share = F.least(reached(weighed) - reached(weighed - weight), capacity)
+    own = F.when(weighed <= full_weight, capacity).otherwise(share)
+    return materialize(attach(queue, full, ["_family"]).select("_path.*", own.alias("_budget")))
 
 
 def plan_budgets(
@@ -92,7 +117,7 @@ def plan_budgets(
     budgets = None
     for path in paths:
         nodes = usable.groupBy(*path).agg((F.sum("tokens") * max_epochs).alias("_capacity"))
-        nodes = nodes.withColumn("_weight", _weight(path, weights))
+        nodes = nodes.withColumn("_weight", _parts(path, weights))
         if budgets is None:
             nodes = nodes.withColumn("_budget", F.lit(total_tokens).cast("long"))
         else:

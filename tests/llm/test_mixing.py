@@ -59,6 +59,20 @@ def test_budgets_are_those_of_a_recursive_division(spark, seed):
     assert sum(budgets.values()) == total and budgets == pytest.approx(expected, abs=len(levels))
 
 
+def test_a_large_family_is_divided_alike_in_any_number_of_slices(spark, as_on_a_cluster):
+    supply = spark.range(30_000).selectExpr(
+        "if(id < 10, NULL, 'en') AS lang", "id AS position", "if(id % 3 = 0, 7, 1000) AS tokens"
+    )
+    weights = {"lang": {"en": 0.1}, "position": {11: 0.3, 13: 1e-300}}
+    budgets = plan_budgets(supply, weights, 1_000_003, max_epochs=1).collect()
+    assert sum(row.budget for row in budgets) == 1_000_003
+    sharing = {row.position: row.budget for row in budgets if row.budget < row.tokens}
+    assert sharing.keys() == {n for n in range(10, 30_000) if n % 3}
+    rate = sum(sharing.values()) / (len(sharing) - 1.7)
+    assert all(abs(own - rate * weights["position"].get(n, 1)) < 1 for n, own in sharing.items())
+    assert_same_rows(plan_budgets(supply.repartition(7), weights, 1_000_003, 1), budgets)
+
+
 def test_each_leaf_takes_the_nearest_prefix_of_its_epochs(spark, without_broadcasts):
     rng = Random(14)
     rows = [(n, rng.choice("abbbbbbc"), rng.choice("xxxy"), rng.randint(0, 50)) for n in range(400)]
