@@ -8,6 +8,7 @@ confirms each hit, so a collision never gives a wrong verdict.
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,7 @@ ENTRIES_PER_FILE = 1_000_000
 _SEED = 42
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_RULE = pa.struct({"entry": pa.string(), "verdict": pa.string()})
 
 
 class RuleIndex(NamedTuple):
@@ -79,63 +81,94 @@ def _range_image(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield file_image(pa.concat_batches(batches))
 
 
-def find_entries(parts: Sequence[pa.RecordBatch], wanted: Sequence[str]) -> dict[str, dict]:
-    """The stored entry of each ``wanted`` string that is in one of the sorted ``parts``."""
-    strings = pa.array(wanted, pa.string())
-    digests = (xxhash.xxh64_intdigest(string.encode(), _SEED) for string in wanted)
-    probes = np.fromiter(digests, np.uint64, len(wanted)).view(np.int64)
-    found = {}
+def _digests(strings: pa.Array) -> np.ndarray:
+    """The key of each string. One that repeats is hashed once."""
+    coded = strings.dictionary_encode()
+    distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    digests = np.fromiter(map(xxhash.xxh64_intdigest, distinct, repeat(_SEED)), np.uint64)
+    return digests.view(np.int64)[coded.indices.to_numpy()]
+
+
+def find_entries(parts: Sequence[pa.RecordBatch], wanted: pa.Array) -> pa.RecordBatch:
+    """The entries of the sorted ``parts`` that are ``wanted``, each with its ``place`` there."""
+    probes = _digests(wanted)
+    order = np.argsort(probes)
+    ascending = probes[order]
+    found = [parts[0].slice(0, 0).append_column("place", pa.array(order[:0]))]
     for part in parts:
         keys = part["key"].to_numpy()
-        asking = np.flatnonzero((probes >= keys[0]) & (probes <= keys[-1]))
-        places = np.searchsorted(keys, probes[asking])
+        asking = order[ascending.searchsorted(keys[0]) : ascending.searchsorted(keys[-1], "right")]
+        slots = np.searchsorted(keys, probes[asking])
         # Entries with one digest lie side by side, and each of them is compared.
         while len(asking):
-            hit = (places < len(keys)) & (keys.take(places, mode="clip") == probes[asking])
-            asking, places = asking[hit], places[hit]
-            stored = part.take(places)
-            confirmed = stored.filter(pc.equal(stored["entry"], strings.take(asking)))
-            found.update((entry["entry"], entry) for entry in confirmed.to_pylist())
-            places += 1
-    return found
+            hit = (slots < len(keys)) & (keys.take(slots, mode="clip") == probes[asking])
+            asking, slots = asking[hit], slots[hit]
+            stored = part.take(slots).append_column("place", pa.array(asking))
+            found.append(stored.filter(pc.equal(stored["entry"], wanted.take(asking))))
+            slots += 1
+    return pa.concat_batches(found)
+
+
+def _domains(hosts: pa.Array, most_labels: int) -> tuple[np.ndarray, pa.Array]:
+    """Every host's endings of up to ``most_labels`` labels, and before them the row of each."""
+    labels = pc.split_pattern(hosts, ".", max_splits=most_labels, reverse=True)
+    rows, names, ends = np.arange(len(hosts)), labels.values, labels.offsets.to_numpy()
+    levels = [(rows, names.take(ends[1:] - 1))]
+    for depth in range(2, most_labels + 1):
+        rows, endings = levels[-1]
+        goes_on = ends[rows + 1] - ends[rows] >= depth
+        label = names.take(ends[rows[goes_on] + 1] - depth)
+        levels.append((rows[goes_on], _joined(label, ".", endings.filter(goes_on))))
+    rows, endings = zip(*levels, strict=True)
+    return np.concatenate(rows), pa.concat_arrays(endings)
+
+
+def _joined(left: pa.Array, between: str, right: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(left, right, pa.scalar(between, left.type))
 
 
 def _longest_rules(
-    parts: Sequence[pa.RecordBatch], most_labels: int, hosts: list[str], paths: list[str]
-) -> list[dict | None]:
-    domains = {}
-    for host in set(hosts):
-        labels = host.rsplit(".", most_labels)
-        domains[host] = [".".join(labels[first:]) for first in range(len(labels))]
-    listed = find_entries(parts, [domain for own in domains.values() for domain in own])
-    candidates = [
-        [
-            domain + path[:length]
-            for domain in domains[host]
-            if domain in listed
-            for length in listed[domain]["path_lengths"]
-            if length <= len(path)
-        ]
-        for host, path in zip(hosts, paths, strict=True)
-    ]
-    rules = find_entries(parts, list({rule for own in candidates for rule in own}))
-    return [
-        rules.get(max((rule for rule in own if rule in rules), key=len, default=None))
-        for own in candidates
-    ]
+    parts: Sequence[pa.RecordBatch], most_labels: int, hosts: pa.Array, paths: pa.Array
+) -> pa.Array:
+    """Probe for the listed domains, and then for their paths, one length at a time."""
+    rows, domains = _domains(hosts, most_labels)
+    listed = find_entries(parts, domains)
+    lengths = pc.list_flatten(listed["path_lengths"]).to_numpy()
+    places = listed["place"].take(pc.list_parent_indices(listed["path_lengths"])).to_numpy()
+    is_long_enough = pc.utf8_length(paths).to_numpy()[rows[places]] >= lengths
+    lengths, places, fitting = lengths[is_long_enough], places[is_long_enough], []
+    for length in np.unique(lengths).tolist():
+        asking = places[lengths == length]
+        domain, row = domains.take(asking), pa.array(rows[asking])
+        prefix = pc.utf8_slice_codeunits(paths.take(row), 0, length)
+        rules = find_entries(parts, _joined(domain, "", prefix))
+        fit = {
+            "row": row.take(rules["place"]),
+            "length": pc.utf8_length(rules["entry"]),
+            "host_length": pc.utf8_length(domain).take(rules["place"]),
+            "rule": rules.select(_RULE.names).to_struct_array().cast(_RULE),
+        }
+        fitting.append(pa.record_batch(fit))
+    if not fitting:
+        return pa.nulls(len(hosts), _RULE)
+    longest_first = [("length", "descending"), ("host_length", "descending")]
+    ranked = pa.concat_batches(fitting).sort_by(longest_first)
+    return ranked["rule"].take(pc.index_in(np.arange(len(hosts)), ranked["row"]))
 
 
 def fitting_rule(index: RuleIndex, host: Column, path: Column) -> Column:
     """The longest rule that fits, as ``entry, verdict``; the longer host wins a tie."""
-    result_type = pa.struct({"entry": pa.string(), "verdict": pa.string()})
+    result_type = "struct<entry string, verdict string>"
+    if not index.files:
+        return F.lit(None).cast(result_type)
 
     def look_up_rules(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         parts = mapped(index.files)
-        for hosts, paths in batches:
-            rules = _longest_rules(parts, index.most_labels, hosts.to_pylist(), paths.to_pylist())
-            yield pa.array(rules, result_type)
+        for batch in batches:
+            hosts, paths = (column.cast(pa.large_string()) for column in batch)
+            yield _longest_rules(parts, index.most_labels, hosts, paths)
 
-    return F.arrow_udf(look_up_rules, "entry string, verdict string")(host, path)
+    return F.arrow_udf(look_up_rules, result_type)(host, path)
 
 
 def judge_urls(pages: DataFrame, rules: RuleIndex, fallback: RuleIndex | None = None) -> DataFrame:

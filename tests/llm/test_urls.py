@@ -60,7 +60,25 @@ def test_an_index_of_several_files_matches_trying_every_rule(spark):
     assert_same_rows(judge_urls(pages, index), expected)
 
 
+def test_empty_labels_and_batches_that_no_rule_fits(spark):
+    rules = [("a..b", "/x", "block"), ("b.", "", "block"), ("b", "/long/path", "block")]
+    index = build_index(make_table(spark, rules, RULE_COLUMNS))
+    expected = [
+        ("x://c.a..b/xy", "c.a..b", "/xy", "a..b/x", "block"),
+        ("x://.b./", ".b.", "/", "b.", "block"),
+        ("x://a.b/long", "a.b", "/long", None, "allow"),
+        ("x://.../x", "...", "/x", None, "allow"),
+    ]
+    for rows in (expected, expected[2:3], expected[3:]):
+        pages = make_table(spark, [row[:1] for row in rows], "url string")
+        assert_same_rows(judge_urls(pages, index), rows)
+
+
 def test_colliding_digests_are_told_apart_by_their_strings(monkeypatch):
     monkeypatch.setattr(urls.xxhash, "xxh64_intdigest", lambda encoded, _: len(encoded))
     part = pa.record_batch({"key": [1, 2, 2, 2], "entry": ["a", "bb", "cc", "dd"]})
-    assert sorted(find_entries([part], ["dd", "zz", "bb", "z", "long"])) == ["bb", "dd"]
+    found = find_entries([part], pa.array(["dd", "zz", "bb", "z", "long", "dd"])).sort_by("place")
+    assert found.select(["place", "entry"]).to_pydict() == {
+        "place": [0, 2, 5],
+        "entry": ["dd", "bb", "dd"],
+    }
