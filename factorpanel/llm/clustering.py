@@ -2,7 +2,8 @@
 
 Vectors are never shuffled. Each pass searches them where they lie with :mod:`shallot`, and writes
 them with their bounds to shared storage, which cuts the lineage and outlives any executor. Only the
-vectors that changed cluster then count towards the new centroids, summed within each task first.
+vectors that changed cluster count towards the new centroids. Each task sums those as it goes and
+writes the sums behind its vectors, where Spark adds them up without reading any vector again.
 """
 
 from collections.abc import Iterator
@@ -16,6 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from factorpanel.llm.frames import limit_batches
 from factorpanel.llm.shallot import Bounds, Centroids, arrange, exact, reassign, squared_distances
@@ -26,6 +29,11 @@ from factorpanel.sinks.table import Table
 MAX_CLUSTERS = 4_096
 # Sums travel as digits of this many bits, so that they are exact at any size.
 _DIGIT_BITS = 60
+# How components are stored: most fit two bytes, and a double holds any other exactly.
+_SHORT, _WIDE = np.dtype("<i2"), np.dtype("<f8")
+# A row that a pass writes is either a vector with its bounds, or one digit of a task's sums.
+_SEARCHED = "vector binary, cluster int, second int, upper double, lower double"
+_DIGIT = "cell long, place long, digit long"
 
 
 class KMeans(NamedTuple):
@@ -71,62 +79,95 @@ def _as_long(number: int | None) -> int | None:
     return int(number) if number is not None and number < 1 << 63 else None
 
 
-def _quantised(embeddings: DataFrame, settings: KMeans) -> DataFrame:
-    """``vec_id, vector``. The whole numbers are kept as doubles, which hold any float exactly."""
-    components, largest = F.col("embedding").cast("array<double>"), float(np.finfo(np.float32).max)
-    usable = F.forall(components, lambda component: F.abs(component) <= largest)
-    kept = embeddings.where((F.size("embedding") == settings.dimensions) & usable)
+def _usable(embeddings: DataFrame, dimensions: int) -> DataFrame:
+    """``vec_id, vector`` for the embeddings that have so many finite components."""
+    vector, largest = F.col("embedding").cast("array<double>"), float(np.finfo(np.float32).max)
+    # This is null, and so not true, where a component is null.
+    all_numbers = ~F.array_contains(vector, float("nan"))
+    in_range = F.greatest(F.array_max(vector), -F.array_min(vector)) <= largest
+    kept = embeddings.where((F.size("embedding") == dimensions) & all_numbers & in_range)
+    return kept.select("vec_id", vector.alias("vector"))
 
-    def round_down(lists: pa.Array) -> pa.Array:
-        values = np.floor(pc.list_flatten(lists).to_numpy() * settings.scale)
-        return pa.ListArray.from_arrays(np.arange(len(lists) + 1) * settings.dimensions, values)
 
-    vector = F.arrow_udf(round_down, "array<double>")(components)
-    return kept.select("vec_id", vector.alias("vector"))
+def _packed(vectors: np.ndarray) -> pa.Array:
+    """The bytes of each vector, which cost far less to write and read than a list of numbers."""
+    kind = _SHORT if np.abs(vectors).max() <= np.iinfo(_SHORT).max else _WIDE
+    width, data = kind.itemsize * vectors.shape[1], pa.py_buffer(vectors.astype(kind))
+    return pa.Array.from_buffers(pa.binary(width), len(vectors), [None, data]).cast(pa.binary())
 
 
-def _vectors(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-    return exact(pc.list_flatten(rows["vector"]).to_numpy().reshape(rows.num_rows, -1))
+def _whole_numbers(column: pa.Array, settings: KMeans) -> np.ndarray:
+    """The rounded vectors in a column of embeddings, or in one of :func:`_packed` vectors."""
+    shape = (-1, settings.dimensions)
+    if pa.types.is_nested(column.type):
+        return exact(np.floor(pc.list_flatten(column).to_numpy() * settings.scale).reshape(shape))
+    vectors, widths = np.empty((len(column), shape[1])), pc.binary_length(column).to_numpy()
+    for kind in (_SHORT, _WIDE):
+        rows = widths == kind.itemsize * settings.dimensions
+        data = b"".join(column.filter(rows).to_numpy(zero_copy_only=False))
+        vectors[rows] = np.frombuffer(data, kind).reshape(shape)
+    return exact(vectors)
 
 
-def _search(
-    batches: Iterator[pa.RecordBatch], centroids: Centroids, is_last: bool
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        vectors, known = _vectors(batch), [batch[name].to_numpy() for name in Bounds._fields]
-        found = reassign(vectors, Bounds(*known), centroids)
-        if is_last:
-            squares = squared_distances(vectors, centroids.points[found.cluster]).tolist()
-            distance = pa.array(map(_as_long, squares), pa.int64())
-            columns = {"cluster": found.cluster, "distance": distance}
-        else:
-            columns = {"vector": batch["vector"], "former": batch["former"], **found._asdict()}
-        yield pa.record_batch({"vec_id": batch["vec_id"], **columns})
-
-
-def _changes(batches: Iterator[pa.RecordBatch], shape: tuple) -> Iterator[pa.RecordBatch]:
-    """What a task's moved vectors add to each cluster's sums, whose last column is the count."""
-    sums = np.zeros(shape, object)
-    for batch in batches:
-        vectors = _vectors(batch)
-        vectors = np.column_stack([vectors, np.ones(len(vectors), np.int64)])
-        # A vector that had no cluster leaves a spare one.
-        own = np.zeros((shape[0] + 1, shape[1]), vectors.dtype)
-        np.add.at(own, batch["cluster"].to_numpy(), vectors)
-        np.subtract.at(own, batch["former"].fill_null(-1).to_numpy(), vectors)
-        sums += own[:-1].astype(object)
+def _known(batch: pa.RecordBatch) -> Bounds:
+    return Bounds(*(batch[name].to_numpy() for name in Bounds._fields))
+
+
+def _changes(vectors: np.ndarray, known: Bounds, found: Bounds, clusters: int) -> np.ndarray:
+    """What the moved vectors add to each cluster's sums, whose last column is the count."""
+    # A vector that was never searched leaves a spare cluster.
+    former = np.where(np.isinf(known.upper), clusters, known.cluster)
+    moved = np.flatnonzero(former != found.cluster)
+    counted = np.column_stack([vectors[moved], np.ones(len(moved), np.int64)])
+    sums = np.zeros((clusters + 1, counted.shape[1]), counted.dtype)
+    np.add.at(sums, found.cluster[moved], counted)
+    np.subtract.at(sums, former[moved], counted)
+    return sums[:-1].astype(object)
+
+
+def _digits(sums: np.ndarray) -> Iterator[dict[str, np.ndarray]]:
     signs, rest = np.sign(sums).ravel(), np.abs(sums).ravel()
     for place in count():
         if not len(cells := np.flatnonzero(rest)):
             break
         digits = (signs[cells] * (rest[cells] % (1 << _DIGIT_BITS))).astype(np.int64)
-        yield pa.record_batch({"cell": cells, "place": np.full(len(cells), place), "digit": digits})
+        yield {"cell": cells, "place": np.full(len(cells), place), "digit": digits}
         rest >>= _DIGIT_BITS
 
 
-def _summed_changes(searched: DataFrame, shape: tuple) -> np.ndarray:
-    moved = searched.where("former IS DISTINCT FROM cluster").select("vector", "former", "cluster")
-    digits = moved.mapInArrow(partial(_changes, shape=shape), "cell long, place long, digit long")
+def _iterate(
+    batches: Iterator[pa.RecordBatch], settings: KMeans, centroids: Centroids, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """A task's vectors with their new bounds, and then the digits of its :func:`_changes`."""
+
+    def padded(columns: dict, rows: int) -> pa.RecordBatch:
+        blanks = {field.name: pa.nulls(rows, field.type) for field in schema}
+        return pa.record_batch(blanks | columns, schema=schema)
+
+    sums = np.zeros((len(centroids.points), settings.dimensions + 1), object)
+    for batch in batches:
+        vectors, known = _whole_numbers(batch["vector"], settings), _known(batch)
+        found = reassign(vectors, known, centroids)
+        sums += _changes(vectors, known, found, len(sums))
+        searched = {"vec_id": batch["vec_id"], "vector": _packed(vectors), **found._asdict()}
+        yield padded(searched, len(vectors))
+    for digits in _digits(sums):
+        yield padded(digits, len(digits["cell"]))
+
+
+def _assign(
+    batches: Iterator[pa.RecordBatch], settings: KMeans, centroids: Centroids
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        vectors = _whole_numbers(batch["vector"], settings)
+        cluster = reassign(vectors, _known(batch), centroids).cluster
+        squares = squared_distances(vectors, centroids.points[cluster]).tolist()
+        distance = pa.array(map(_as_long, squares), pa.int64())
+        yield pa.record_batch({"vec_id": batch["vec_id"], "cluster": cluster, "distance": distance})
+
+
+def _summed_changes(written: DataFrame, shape: tuple) -> np.ndarray:
+    digits = written.where("digit IS NOT NULL")
     totals = digits.groupBy("cell", "place").agg(F.sum(F.col("digit").cast("decimal(38, 0)")))
     sums = np.zeros(shape, object)
     for cell, place, total in totals.collect():
@@ -152,29 +193,28 @@ def cluster_vectors(embeddings: DataFrame, settings: KMeans = KMeans()) -> Clust
     spark, id_type = embeddings.sparkSession, dict(embeddings.dtypes)["vec_id"]
     limit_batches(spark)
     member_type = f"vec_id {id_type}, cluster int, distance long"
-    saved = Table(spark, scratch_folder(spark))
-    vectors = saved.replace(_quantised(embeddings, settings))
+    vectors = _usable(embeddings, settings.dimensions)
     lot = F.sha2(F.concat(F.lit(f"{settings.seed}:"), F.col("vec_id").cast("string")), 256)
     drawn = vectors.withColumn("lot", lot).orderBy(F.asc_nulls_last("lot"), "vector")
     if not (seeds := [row.vector for row in drawn.take(settings.clusters)]):
         return Clustering(small_table(spark, [], member_type), np.empty((0, settings.dimensions)))
 
-    points = exact(np.array(seeds)).astype(object)
+    points = _whole_numbers(pa.array(seeds), settings).astype(object)
     centroids, sums = arrange(points, points), np.zeros((len(points), points.shape[1] + 1), object)
     nothing_known = Bounds(cluster=0, second=min(1, len(points) - 1), upper=np.inf, lower=0.0)
-    state = vectors.withColumn("former", F.lit(None).cast("int")).withColumns(
-        {name: F.lit(value) for name, value in nothing_known._asdict().items()}
-    )
+    state = vectors.withColumns({name: F.lit(at) for name, at in nothing_known._asdict().items()})
+    row_type = StructType.fromDDL(f"vec_id {id_type}, {_SEARCHED}, {_DIGIT}")
+    iterate = partial(_iterate, settings=settings, schema=to_arrow_schema(row_type))
+    saved = Table(spark, scratch_folder(spark))
     for _ in range(settings.iterations):
-        search = partial(_search, centroids=centroids, is_last=False)
-        searched = saved.replace(state.mapInArrow(search, state.schema.toNullable()))
+        written = saved.replace(state.mapInArrow(partial(iterate, centroids=centroids), row_type))
         saved.discard_superseded()
-        sums += _summed_changes(searched, sums.shape)
+        sums += _summed_changes(written, sums.shape)
         filled = np.flatnonzero(sums[:, -1])
         points[filled] = sums[filled, :-1] // sums[filled, -1:]
         centroids = arrange(points, centroids.points)
-        state = searched.withColumn("former", F.col("cluster"))
-    search = partial(_search, centroids=centroids, is_last=True)
-    members = saved.replace(state.mapInArrow(search, member_type))
+        state = written.where("vector IS NOT NULL").select(state.columns)
+    assign = partial(_assign, settings=settings, centroids=centroids)
+    members = saved.replace(state.mapInArrow(assign, member_type))
     saved.discard_superseded()
     return Clustering(members, centroids.points)
