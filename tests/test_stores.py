@@ -89,6 +89,9 @@ def test_stray_labels_are_stored_without_widening_everyone_elses_rows(spark, tab
     written = store.table("fin_part_0").read().columns
     assert "tax" in written and len(written) < 100
     assert filled_cells(store.rows()).count() == 3_002 and store.labels().count() == 3_001
+    picked = store.wide("fin_part_0", ["tax", "stray_2999"])
+    cells = picked.drop("period_end", "fetched_at", "origin")
+    assert rows_of(cells) == [("A", 2_999, 5), ("B", None, 5)]
 
 
 def test_rare_tables_and_columns_read_like_the_others(spark, awkward_dir, monkeypatch):
