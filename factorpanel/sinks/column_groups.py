@@ -13,12 +13,18 @@ The first group is written last and names the others, so an interrupted write ch
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorpanel.functions.names import column_named
 from factorpanel.operators.keyed import attach, union_all
-from factorpanel.runtime import broadcast_counted, concurrently, materialize_and_count, stage
+from factorpanel.runtime import (
+    broadcast_counted,
+    collect_small,
+    concurrently,
+    materialize_and_count,
+    stage,
+)
 from factorpanel.sinks.folder import Folder
 from factorpanel.sinks.table import Table
 
@@ -42,6 +48,24 @@ def _dealt(cells: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _headed(columns: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add each column's ``heading``: its name, unless Spark would take that for another's.
+
+    Spark ignores case in column names. Of names that differ in nothing else the least stays as it
+    is, unless a ``key`` column is among them. The others end in a digest of their exact spelling.
+    """
+
+    def folded(name: Column) -> Column:
+        # Some letters meet only in lower case and some only in upper, and İ leaves a dot behind.
+        return F.upper(F.replace(F.lower(name), F.lit("\N{COMBINING DOT ABOVE}")))
+
+    name = F.col("name")
+    is_free = ~folded(name).isin([folded(F.lit(column)) for column in key])
+    is_least = name == F.min(name).over(Window.partitionBy(folded(name)))
+    marked = F.concat_ws("~", name, F.sha2(name, 256).substr(1, 12))
+    return columns.withColumn("heading", F.when(is_free & is_least, name).otherwise(marked))
+
+
 class WideTable:
     """The table at ``path``, replaced whole."""
 
@@ -60,7 +84,7 @@ class WideTable:
         that its row exists. The first group has ``width`` columns, and the others about as many.
         """
         home = f"{_GROUPS}/{Folder(self.spark, f'{self._first.path}/{_GROUPS}').next_number()}"
-        _dealt(cells, width).write.parquet(f"{self._first.path}/{home}/columns")
+        _headed(_dealt(cells, width), key).write.parquet(f"{self._first.path}/{home}/columns")
         columns = self._scan(home, "columns")
         count, parts, last_slot = columns.selectExpr("count(*)", "max(part)", "max(slot)").first()
 
@@ -76,8 +100,8 @@ class WideTable:
 
         def group(part: int) -> DataFrame:
             is_own = F.col("part") == part
-            names = sorted(columns.where(is_own).select("name", "slot").collect())
-            values = [slots[str(slot)].alias(name) for name, slot in names]
+            headings = sorted(columns.where(is_own).select("slot", "heading").collect())
+            values = [slots[str(slot)].alias(heading) for slot, heading in headings]
             return slots.where(is_own).select(*key, *values)
 
         def write(part: int) -> None:
@@ -87,18 +111,21 @@ class WideTable:
         self._first.replace(group(1), tag=home)
 
     def columns(self) -> DataFrame:
-        """The ``name`` and ``part`` of every column outside the key."""
-        return self._scan(self._first.versions()[-1].tag, "columns").drop("slot")
+        """The ``name`` and ``part`` of every column outside the key, and its ``heading`` there."""
+        reader = self.spark.read.schema("name string, part int, heading string")
+        listed = reader.parquet(f"{self._first.path}/{self._first.versions()[-1].tag}/columns")
+        return listed.withColumn("heading", F.coalesce("heading", "name"))
 
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         """The key and the columns ``names``, by default all. Only their groups are joined."""
         rows, home, columns = self._first.read(), self._first.versions()[-1].tag, self.columns()
         key = rows.columns[: len(rows.columns) - columns.where("part = 1").count()]
         wanted = columns if names is None else columns.where(F.col("name").isin(list(names)))
-        parts = dict(wanted.collect())
-        for part in sorted(set(parts.values()) - {1}):
+        found = {column.name: column for column in collect_small(wanted, "columns in one read")}
+        for part in sorted({column.part for column in found.values()} - {1}):
             rows = rows.join(self._scan(home, part), key, "left")
-        return rows.select(*key, *map(column_named, sorted(parts) if names is None else names))
+        headings = [found[name].heading for name in (sorted(found) if names is None else names)]
+        return rows.select(*key, *map(column_named, headings))
 
     def _scan(self, home: str, name: str | int) -> DataFrame:
         return self.spark.read.parquet(f"{self._first.path}/{home}/{name}")

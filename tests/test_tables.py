@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from factorpanel.plans import stores
@@ -163,3 +164,15 @@ def test_rare_columns_cost_only_their_rows_and_a_stopped_write_changes_nothing(
         wide.replace(cells("(1, 'x', 1D), (1, 'y', 1D)"), ["id"], 1)
     assert wide.read().columns == ["id", "a.b", "z"]
     assert rows_of(wide.read()) == [(1, None, 1), (2, 3, 2), (3, None, None)]
+
+
+@pytest.mark.parametrize("width", [2, 400])
+def test_names_that_spark_takes_for_one_get_columns_of_their_own(spark, tmp_path, width):
+    names = ["\N{ANGSTROM SIGN}R", "ÅR", "år", "ID", "İd", "ıd", "other"]
+    given = pa.table({"id": [1] * len(names), "name": names, "value": range(len(names))})
+    wide = Workspace(spark, str(tmp_path)).wide("t")
+    wide.replace(spark.createDataFrame(given), ["id"], width)
+    headings = dict(rows_of(wide.columns().select("name", "heading")))
+    assert [name for name in names if headings[name] == name] == ["ÅR", "other"]
+    assert wide.read().first().asDict() == {"id": 1} | {headings[x]: n for n, x in enumerate(names)}
+    assert rows_of(wide.read(["år", "ID"])) == [(1, 2, 3)]
