@@ -4,10 +4,11 @@ import math
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from factorpanel.llm import jobs, shallot
+from factorpanel.llm import clustering, jobs, shallot
 from factorpanel.llm.clustering import KMeans, cluster_vectors
 from factorpanel.llm.shallot import Bounds, arrange, reassign
 from tests.helpers import INF, NAN, landed, rows_of
@@ -104,6 +105,14 @@ def test_odd_rows(spark, clusters, largest):
     assert rows_of(cluster_vectors(embeddings, settings).report()) == plain_report(rows, settings)
 
 
+def test_vectors_packed_in_different_widths_are_read_back_from_one_batch():
+    batches = [[[1, -32_767], [0, 32_767]], [[32_768, -5]], [[7, 8]], [[-(2**100), 3]]]
+    packed = pa.concat_arrays([clustering._packed(np.array(own, object)) for own in batches])
+    assert [len(vector) for vector in packed.to_pylist()] == [4, 4, 16, 4, 16]
+    vectors = clustering._whole_numbers(packed[1:], KMeans(dimensions=2))
+    assert vectors.tolist() == sum(batches, [])[1:]
+
+
 def test_no_vectors_give_no_rows(spark):
     report = cluster_vectors(make_table(spark, [], EMBEDDINGS)).report()
     assert report.isEmpty() and len(report.columns) == 6
