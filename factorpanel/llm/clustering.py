@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from factorpanel.llm.frames import limit_batches
 from factorpanel.llm.shallot import Bounds, Centroids, arrange, exact, reassign, squared_distances
-from factorpanel.runtime import scratch_folder, small_table
+from factorpanel.runtime import limit_batches, scratch_folder, small_table
 from factorpanel.sinks.table import Table
 
 # Every task gets the gaps between all pairs of centroids: 200 MB at this number.

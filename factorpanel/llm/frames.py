@@ -9,18 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from factorpanel.llm.words import chunks
-
-BATCH_BYTES = 2 << 20
-
-
-def limit_batches(spark: SparkSession) -> None:
-    """Have Spark send Python at most :data:`BATCH_BYTES` at once, unless a size has been set.
-
-    A batch is held several times over outside the heap, so Spark's own 64 MB would cost an executor
-    hundreds of megabytes per core. No result depends on the size.
-    """
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    spark.conf.set(setting, spark.conf.get(setting, str(BATCH_BYTES)))
+from factorpanel.runtime import limit_batches
 
 
 def row_key() -> dict[str, Column]:

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorpanel.llm.frames import limit_batches, per_text, struct_array
+from factorpanel.llm.frames import per_text, struct_array
 from factorpanel.llm.words import (
     Words,
     chunks,
@@ -36,7 +36,7 @@ from factorpanel.llm.words import (
     string_hashes,
     tally,
 )
-from factorpanel.runtime import stage
+from factorpanel.runtime import limit_batches, stage
 
 THRESHOLD = 0.5
 # A term also counts by its beginnings of these lengths, which carries over to unseen inflections.
