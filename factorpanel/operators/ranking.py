@@ -15,18 +15,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorpanel.operators.keyed import attach
-from factorpanel.runtime import broadcast_if_small, collect_small, materialize
+from factorpanel.runtime import broadcast_if_small, collect_small, materialize, stage, tasks_for
 
 HISTOGRAM_BINS = 10_000
 
 
-def _sorted_slices(df: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _sorted_slices(
+    df: DataFrame, group: Sequence[str], order: Sequence[str], tasks: int | None = None
+) -> DataFrame:
     """Add ``_slice``, and a ``_serial`` that counts up by one through each slice.
 
     Slice bounds come from a sample and would differ between two evaluations, so the result is
-    materialized.
+    materialized. Without a number of ``tasks``, Spark decides how many slices there are.
     """
-    ordered = df.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    key = [*group, *order]
+    ranges = df.repartitionByRange(tasks, *key) if tasks else df.repartitionByRange(*key)
+    ordered = ranges.sortWithinPartitions(*key)
     places = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     return materialize(ordered.withColumns(places))
 
@@ -38,10 +42,14 @@ def _in_earlier_slices(amount: str, group: Sequence[str]) -> Column:
 
 
 def _positioned(
-    df: DataFrame, group: Sequence[str], order: Sequence[str], summed: Sequence[str] = ()
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    summed: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``position`` and ``group_size``, and the sum of each of ``summed`` in earlier slices."""
-    sliced = _sorted_slices(df, group, order)
+    sliced = _sorted_slices(df, group, order, tasks)
     before = {f"_before_{amount}": amount for amount in summed}
     slices = sliced.groupBy(*group, "_slice").agg(
         F.min("_serial").alias("_start"),
@@ -106,7 +114,7 @@ def with_middle(
     return placed.select(*df.columns, F.when(is_middle, F.col(value)).alias("middle"))
 
 
-def _with_tie_span(placed: DataFrame, tie: Sequence[str]) -> DataFrame:
+def _with_tie_span(placed: DataFrame, tie: Sequence[str], tasks: int) -> DataFrame:
     """Add the ``first`` and ``last`` position of the rows that are equal in ``tie``."""
     # Only the value that opens a slice can reach back into another, so both broadcast tables
     # have at most one row per slice.
@@ -117,7 +125,8 @@ def _with_tie_span(placed: DataFrame, tie: Sequence[str]) -> DataFrame:
         .agg(F.min("position").alias("first"), F.max("position").alias("last"))
     )
     in_slice = Window.partitionBy("_slice", *tie)
-    return attach(placed, F.broadcast(across_slices), tie, "left").withColumns(
+    slices = placed.repartitionById(tasks, "_slice")
+    return attach(slices, F.broadcast(across_slices), tie, "left").withColumns(
         {
             "first": F.coalesce("first", F.min("position").over(in_slice)),
             "last": F.coalesce("last", F.max("position").over(in_slice)),
@@ -131,17 +140,21 @@ def tie_spans(
     """For each row and measure, the positions ``NAME_first`` to ``NAME_last`` of its equals.
 
     ``NAME_first`` is the rank that ties share, and the mean of the two is the mid-rank.
-    ``measures`` maps names to values, which must not be null; all are ranked in one sort.
+    ``measures`` maps names to values, which must not be null; all are ranked in one sort. The rows
+    are counted first, so that more of them make more tasks and not larger ones.
     """
     row = [*group, *row_key]
-    long = df.select(*row, F.posexplode(F.array(*measures.values())).alias("_measure", "_value"))
-    placed = _positioned(long, [*group, "_measure"], ["_value", *row_key])
+    rows = stage(df.select(*row, F.array(*measures.values()).alias("_values")))
+    tasks = tasks_for(df.sparkSession, rows.count() * len(measures))
+    long = rows.select(*row, F.posexplode("_values").alias("_measure", "_value"))
+    placed = _positioned(long, [*group, "_measure"], ["_value", *row_key], tasks=tasks)
     ends = [
         F.max(F.when(F.col("_measure") == number, F.col(end))).alias(f"{name}_{end}")
         for number, name in enumerate(measures)
         for end in ("first", "last")
     ]
-    return _with_tie_span(placed, ["_value", *group, "_measure"]).groupBy(*row).agg(*ends)
+    spans = _with_tie_span(placed, ["_value", *group, "_measure"], tasks)
+    return spans.repartition(tasks, *row).groupBy(*row).agg(*ends)
 
 
 def kth_least(df: DataFrame, value: str, k: int, below: int) -> int:

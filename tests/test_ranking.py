@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from factorpanel import runtime
 from factorpanel.analytics.distributions import CORE_FACTORS, sigma_clipped_ranges
 from factorpanel.operators import neighbours, ranking
 from factorpanel.operators.components import connected_components
@@ -55,6 +56,16 @@ def test_ties_that_span_slices_share_their_ranks(spark, skewed):
     assert_same_rows(spans.drop("team"), zip(skewed.id, *ranks))
 
 
+def test_many_rows_are_ranked_in_many_small_tasks(spark, skewed, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 25)
+    rows = spark.createDataFrame(skewed)
+    spans = ranking.tie_spans(rows, ["team"], ["id"], {"x": F.col("value")})
+    teams = skewed.groupby("team", dropna=False).value
+    ranks = [teams.rank(end).astype(int) for end in ("min", "max")]
+    assert_same_rows(spans.drop("team"), zip(skewed.id, *ranks))
+    assert max(dict(spans.groupBy(F.spark_partition_id()).count().collect()).values()) < 50
+
+
 def test_medians_leave_out_nulls(spark, skewed):
     rows = spark.createDataFrame(skewed).withColumn("value", F.nullifzero("value"))
     medians = ranking.with_middle(rows, ["team"], "value", ["id"]).groupBy("team").avg("middle")
