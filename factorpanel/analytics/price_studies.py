@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from factorpanel.defaults import BENCHMARK, WINNER_MARGIN
 from factorpanel.functions.aggregates import distinct_sketch, varies
 from factorpanel.functions.numbers import finite, flag, growth, is_finite, positive
+from factorpanel.operators.keyed import attach
 from factorpanel.operators.prices import beats_benchmark, day_prices, month_end_prices
+from factorpanel.runtime import broadcast_if_small, tasks_for
 
 TRADING_DAYS_PER_YEAR = 252
 # A daily return may span a weekend and holidays, but not a trading halt.
@@ -21,6 +23,8 @@ LONGEST_GAP_DAYS = 5
 MIN_PAIRED_DAYS = 30
 # A move by more than this factor between two closes is taken for an error.
 JUMP_FACTOR = 10
+# A symbol with more rows than this has the same days many times over.
+CROWDED_ROWS = 50_000
 
 
 def _by_day(*within: str) -> WindowSpec:
@@ -106,14 +110,41 @@ def yearly_risk(prices: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     )
 
 
-def quality_report(prices: DataFrame) -> DataFrame:
-    """Per symbol, its raw rows and its priced, empty, revised, impossible and jumping days."""
+def _merged_by_day(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("symbol", "trade_date").agg(
+        F.sum("raw_rows").alias("raw_rows"),
+        F.max_by("price", "priced_at").alias("price"),
+        F.max("priced_at").alias("priced_at"),
+        F.min("lowest").alias("lowest"),
+        F.max("highest").alias("highest"),
+    )
+
+
+def _audited_days(prices: DataFrame) -> DataFrame:
+    """Each day's ``raw_rows``, ``price`` and whether it was ``revised``, partitioned by symbol.
+
+    Most days come once, so merging them before the shuffle would only fill a task's memory. It is
+    done just for crowded symbols such as the benchmark, which no task should get whole.
+    """
     close = finite("adj_close")
-    days = prices.groupBy("symbol", "trade_date").agg(
-        F.count("*").alias("raw_rows"),
-        F.max_by(close, F.when(close.isNotNull(), F.col("fetched_at"))).alias("price"),
-        varies(close).alias("revised"),
+    tallies = prices.select(
+        "symbol",
+        "trade_date",
+        F.lit(1).alias("raw_rows"),
+        F.when(close.isNotNull(), F.col("fetched_at")).alias("priced_at"),
+        *(close.alias(name) for name in ("price", "lowest", "highest")),
     )
+    sizes = prices.groupBy("symbol").count()
+    crowded = broadcast_if_small(sizes.where(F.col("count") > CROWDED_ROWS).select("symbol"))
+    merged = _merged_by_day(attach(tallies, crowded, ["symbol"], "left_semi"))
+    thinned = attach(tallies, crowded, ["symbol"], "left_anti").unionByName(merged)
+    by_symbol = thinned.repartition(tasks_for(prices.sparkSession, prices.count()), "symbol")
+    return _merged_by_day(by_symbol).withColumn("revised", F.col("lowest") < F.col("highest"))
+
+
+def quality_report(prices: DataFrame) -> DataFrame:
+    """Per symbol, its raw rows and its priced, empty, revised, impossible and jumping days."""
+    days = _audited_days(prices)
     price, previous = positive("price"), F.col("previous")
     jumps = (price > JUMP_FACTOR * previous) | (previous > JUMP_FACTOR * price)
     priced_on = F.when(F.isnotnull("price"), F.col("trade_date"))
